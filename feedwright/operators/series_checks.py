@@ -1,0 +1,113 @@
+"""Checks for the flaws in observations that would distort the reports."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedwright.functions import cells, periods
+from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key, is_bad_cell, last_values
+
+# The median absolute deviation of a normal distribution, in standard deviations.
+NORMAL_MAD = 0.6745
+
+
+def strict_verdicts(raw_rows: DataFrame) -> DataFrame:
+    """Per feed: its counts of rows and bad cells, its first bad row, and whether it has none."""
+    bad_year, bad_value = F.col("bad_year"), F.col("bad_value")
+    flagged = raw_rows.withColumns({"bad_year": is_bad_cell("year"), "bad_value": is_bad_cell("value")})
+    verdicts = flagged.groupBy("feed_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(bad_year).alias("bad_years"),
+        F.count_if(bad_value).alias("bad_values"),
+        F.min(F.when(bad_year | bad_value, F.col("row_id"))).alias("first_bad_row_id"),
+    )
+    return verdicts.withColumn("accepted", F.col("first_bad_row_id").isNull())
+
+
+def key_conflicts(observations: DataFrame) -> DataFrame:
+    """Observations that occur more than once; ``conflict`` marks those whose values disagree."""
+    grouped = observations.where(has_whole_key()).groupBy(*OBSERVATION_KEY)
+    repeats = grouped.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("feed_id").alias("feed_count"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    return repeats.where(F.col("row_count") > 1).withColumn("conflict", F.col("distinct_values") > 1)
+
+
+def profiles(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Coverage and value statistics of every series that is observed, catalogued or both."""
+    observed = observations.groupBy("series_id").agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("value_count"),
+        F.count_distinct("year").alias("year_count"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+    )
+    joined = observed.join(catalog.select("series_id", F.lit(True).alias("listed")), "series_id", "full")
+    return joined.select(
+        "series_id",
+        F.col("listed").isNotNull().alias("in_catalog"),
+        *(F.zeroifnull(name).alias(name) for name in ("row_count", "value_count", "year_count")),
+        "first_year",
+        "last_year",
+        "mean",
+        "std",
+    )
+
+
+def gaps(points: DataFrame) -> DataFrame:
+    """Each stretch of quarters that a series lacks between two that it has."""
+    first, last = F.col("quarter") + 1, F.col("next_quarter") - 1
+    linked = points.withColumn("next_quarter", F.lead("quarter").over(Window.partitionBy("series_id").orderBy("quarter")))
+    return linked.where(first <= last).select(
+        "series_id",
+        periods.year_of(first).alias("start_year"),
+        periods.season_of(first).alias("start_quarter"),
+        periods.year_of(last).alias("end_year"),
+        periods.season_of(last).alias("end_quarter"),
+        (last - first + 1).alias("quarters"),
+    )
+
+
+def wrong_annual_averages(observations: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Published annual averages that are further than ``tolerance`` from the mean of a complete year."""
+    average_of = {code: average for average, parts in periods.ANNUAL_AVERAGES.items() for code in (average, *parts)}
+    part_counts = {average: len(parts) for average, parts in periods.ANNUAL_AVERAGES.items()}
+    is_part = F.col("period") != F.col("average")
+    values = last_values(observations, list(average_of)).withColumn("average", _lookup(average_of, "period"))
+    years = values.groupBy("series_id", "year", "average").agg(
+        F.max(F.when(~is_part, F.col("value"))).alias("published"),
+        F.sum(F.when(is_part, cells.exact(F.col("value")))).cast("decimal(33,15)").alias("total"),
+        F.count_if(is_part).cast("decimal(2,0)").alias("parts"),
+    )
+    # Multiplying out the mean keeps the comparison in exact decimals.
+    parts = F.col("parts")
+    is_off = F.abs(cells.exact(F.col("published")) * parts - F.col("total")) > cells.exact(F.lit(tolerance)) * parts
+    return years.where((parts == _lookup(part_counts, "average")) & is_off).select(
+        "series_id",
+        "year",
+        F.col("average").alias("period"),
+        "published",
+        (F.col("total") / parts).cast("double").alias("computed"),
+    )
+
+
+def outliers(points: DataFrame, threshold: float = 3.5, min_points: int = 8) -> DataFrame:
+    """Points whose modified z-score, from their series' exact median and MAD, is beyond ``threshold``."""
+    series = Window.partitionBy("series_id")
+    distance = F.col("value") - F.col("median")
+    scored = (
+        points.withColumns({"point_count": F.count("*").over(series), "median": F.median("value").over(series)})
+        .where(F.col("point_count") >= min_points)
+        .withColumn("mad", F.median(F.abs(distance)).over(series))
+        .withColumn("score", F.try_divide(NORMAL_MAD * distance, F.col("mad")))
+    )
+    return scored.where(F.abs("score") > threshold).select(*OBSERVATION_KEY, "value", "median", "mad", "score")
+
+
+def _lookup(table: dict, column: str) -> Column:
+    return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), column)

@@ -1,0 +1,83 @@
+"""Where a refresh finds a feed's observations and population. Every call reads them as they are then."""
+
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedwright.functions import json_values
+from feedwright.layout import CURRENT_FILE_SUFFIX, LATEST_SNAPSHOT_KEY
+from feedwright.operators.observations import clean_cells
+from feedwright.sinks.store import Store
+from feedwright.sources.data_files import file_observations, rejection
+from feedwright.sources.snapshots import newest_documents
+from feedwright.sources.tables import read_table
+
+
+class ReportInputs(Protocol):
+    """Each method takes distinct ``feed_id`` values and returns rows of those feeds only."""
+
+    def feeds_with_series(self, feeds: DataFrame) -> DataFrame:
+        """``feed_id``, once for each feed whose observations can be loaded."""
+
+    def observations(self, feeds: DataFrame) -> DataFrame:
+        """Cleaned observations with their ``feed_id``."""
+
+    def latest_documents(self, feeds: DataFrame) -> DataFrame:
+        """``feed_id, doc``: the snapshot to report on, at most one per feed."""
+
+
+def feed_problems(inputs: ReportInputs, feeds: DataFrame) -> DataFrame:
+    """Each feed with the ``reason`` why it cannot be reported on, or null if it can."""
+    series = inputs.feeds_with_series(feeds).withColumn("has_series", F.lit(True))
+    snapshots = inputs.latest_documents(feeds).select("feed_id", json_values.parse(F.col("doc")).isNull().alias("broken"))
+    reason = (
+        F.when(F.col("has_series").isNull(), "no_series")
+        .when(F.col("broken").isNull(), "no_snapshot")
+        .when(F.col("broken"), "bad_snapshot")
+    )
+    return feeds.join(series, "feed_id", "left").join(snapshots, "feed_id", "left").select("feed_id", reason.alias("reason"))
+
+
+@dataclass(frozen=True)
+class TableInputs:
+    """The raw rows and the snapshot history of a data folder."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def feeds_with_series(self, feeds: DataFrame) -> DataFrame:
+        return self._read("series_rows").select("feed_id").distinct().join(feeds, "feed_id")
+
+    def observations(self, feeds: DataFrame) -> DataFrame:
+        return clean_cells(self._read("series_rows").join(feeds, "feed_id", "left_semi"))
+
+    def latest_documents(self, feeds: DataFrame) -> DataFrame:
+        return newest_documents(self._read("snapshot_docs")).join(feeds, "feed_id").select("feed_id", "doc")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+
+@dataclass(frozen=True)
+class MirroredInputs:
+    """The current data file that a feed's last full sync copied, and its latest stored snapshot."""
+
+    store: Store
+
+    def feeds_with_series(self, feeds: DataFrame) -> DataFrame:
+        return self._current_files(feeds).where(rejection().isNull()).select("feed_id")
+
+    def observations(self, feeds: DataFrame) -> DataFrame:
+        return file_observations(self._current_files(feeds), "feed_id")
+
+    def latest_documents(self, feeds: DataFrame) -> DataFrame:
+        latest = self.store.objects.current().where(F.col("object_key") == LATEST_SNAPSHOT_KEY)
+        return latest.join(feeds, "feed_id").select("feed_id", F.col("content").cast("string").alias("doc"))
+
+    def _current_files(self, feeds: DataFrame) -> DataFrame:
+        copied = self.store.copy_outcomes.read().where(F.col("copied") & F.col("href").endswith(CURRENT_FILE_SUFFIX))
+        chosen = copied.groupBy("feed_id").agg(F.min_by("object_key", "href").alias("object_key")).join(feeds, "feed_id")
+        stored = self.store.objects.current().where(F.col("object_key").endswith(CURRENT_FILE_SUFFIX))
+        return stored.join(chosen, ["feed_id", "object_key"]).select("feed_id", "content")
