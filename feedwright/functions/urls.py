@@ -32,7 +32,7 @@ def resolve(base: Column, href: Column) -> Column:
         .when(href.startswith("/"), root)
         .when(href.startswith("?"), F.concat(root, path))
         .when((href == "") | href.startswith("#"), F.substring_index(base, "#", 1))
-        .otherwise(folder)
+        .otherwise(F.concat(root, folder))
     )
     return bind(F.concat(inherited, href), _without_dot_segments)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import cells
 from feedwright.operators.observations import quarter_points
+from feedwright.operators.reports import has_period_prefix
 from feedwright.sources.snapshots import population_records
 
 
@@ -52,7 +53,7 @@ def projections(snapshots: DataFrame, horizon: int = 3, min_years: int = 3) -> D
 
 def per_capita(observations: DataFrame, snapshots: DataFrame, period_prefix: str = "Q") -> DataFrame:
     """Each feed's yearly sums per series, and per million people where the population is known."""
-    kept = observations.where(F.col("period").startswith(period_prefix)).dropna(subset=["series_id", "year"])
+    kept = observations.where(has_period_prefix(period_prefix)).dropna(subset=["series_id", "year"])
     totals = kept.groupBy("feed_id", "series_id", "year").agg(
         F.sum(cells.exact(F.col("value"))).cast("double").alias("total")
     )

@@ -7,7 +7,7 @@ from feedwright.functions import urls
 from feedwright.layout import CURRENT_FILE_SUFFIX
 from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key
 from feedwright.operators.ordering import Timeline, first_per
-from feedwright.operators.reports import best_of_years, ranked_sum
+from feedwright.operators.reports import best_of_years, has_period_prefix, ranked_sum
 from feedwright.scratch import stage
 from feedwright.sources.data_files import file_observations, published_data_files
 
@@ -64,7 +64,7 @@ def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
 
 def best_year_changes(observations: DataFrame, updates: DataFrame, period_prefix: str = "Q") -> DataFrame:
     """Each series' best year and its sum, before and after the releases."""
-    wanted = F.col("period").startswith(period_prefix)
+    wanted = has_period_prefix(period_prefix)
     before = _last_value(observations.where(wanted), "row_id").select(*OBSERVATION_KEY, _boxed_value("old"))
     after = latest_prints(updates.where(wanted)).select(*OBSERVATION_KEY, _boxed_value("new"))
     grouped = before.join(after, list(OBSERVATION_KEY), "full").groupBy("series_id", "year")

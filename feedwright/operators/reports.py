@@ -39,6 +39,14 @@ def population_stats(snapshots: DataFrame, first_year: int, last_year: int, *key
     )
 
 
+def has_period_prefix(prefix: str) -> Column:
+    return F.col("period").startswith(prefix)
+
+
+def is_series_period(series_id: str, period: str) -> Column:
+    return (F.col("series_id") == series_id) & (F.col("period") == period)
+
+
 def ranked_sum(value: Column) -> Column:
     """The sum by which years are ranked: exact at six places, so 0.1 + 0.2 ties with 0.3."""
     return F.sum(cells.exact(value, SUM_PLACES))
@@ -46,7 +54,7 @@ def ranked_sum(value: Column) -> Column:
 
 def yearly_sums(observations: DataFrame, period_prefix: str = "Q", *scope: str) -> DataFrame:
     """``total`` and ``value_count`` per series and year, over the periods that start with the prefix."""
-    kept = observations.where(F.col("period").startswith(period_prefix))
+    kept = observations.where(has_period_prefix(period_prefix))
     return kept.groupBy(*scope, "series_id", "year").agg(
         ranked_sum(F.col("value")).alias("total"), F.count("value").alias("value_count")
     )
@@ -69,10 +77,14 @@ def best_of_years(total: Column, among: Column) -> Column:
     return F.max_by(F.struct(year, total.cast("double").alias("value")), F.when(among, F.struct(total, -year)))
 
 
+def join_population(observations: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each observation beside every record of the same year in its feed's snapshot, or beside nulls."""
+    return observations.join(population_records(snapshots, "feed_id"), ["feed_id", "year"], "left")
+
+
 def series_with_population(observations: DataFrame, snapshots: DataFrame, series_id: str, period: str) -> DataFrame:
-    """One series and period beside every record of the same year in its feed's snapshot, if there is one."""
-    chosen = observations.where((F.col("series_id") == series_id) & (F.col("period") == period))
-    joined = chosen.join(population_records(snapshots, "feed_id"), ["feed_id", "year"], "left")
+    """One series and period, with the population of each year where it is known."""
+    joined = join_population(observations.where(is_series_period(series_id, period)), snapshots)
     return joined.select("feed_id", "series_id", "year", "period", "value", "population")
 
 
@@ -81,6 +93,10 @@ def coverage_conditions() -> dict[str, Column]:
     return {"total_records": F.lit(True), "records_with_population": F.col("population").isNotNull()}
 
 
+def coverage_counts() -> list[Column]:
+    return [F.count_if(condition).alias(name) for name, condition in coverage_conditions().items()]
+
+
 def bundles(feeds: DataFrame, observations: DataFrame, snapshots: DataFrame, options: ReportOptions) -> DataFrame:
     """One nested summary per feed, from that feed's observations and its one parsed snapshot."""
     stats = population_stats(snapshots, options.first_year, options.last_year, "feed_id")

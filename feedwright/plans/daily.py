@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import times
 from feedwright.layout import COMPLETION_EVENT_TYPE
-from feedwright.operators.ordering import first_per
 from feedwright.operators.reports import ReportOptions, bundle_figures
 from feedwright.plans.report_inputs import MirroredInputs
 from feedwright.plans.snapshots import ingest_responses
 from feedwright.plans.sync import copy_counts, sync_full
 from feedwright.sinks.store import Store
+from feedwright.sources.api import scheduled_responses
 from feedwright.sources.origin import Origin
 from feedwright.streaming.consumer import PROCESSED, QueueConsumer
 from feedwright.streaming.inputs import completion_messages
@@ -38,8 +38,7 @@ def daily_ingest(config: DailyConfig, run_time: datetime) -> DataFrame:
     store = config.store
     copied = copy_counts(sync_full(config.feeds, config.origin, store, run_time))
     mirrored = config.feeds.join(copied.dropna(subset="files_synced"), "feed_id", "left_semi")
-    scheduled = first_per(config.origin.responses(mirrored), ["feed_id"], [F.asc("fetched_at"), F.asc("response_id")])
-    answers = ingest_responses(config.feeds, scheduled.join(mirrored, "feed_id", "left_semi"), store)
+    answers = ingest_responses(config.feeds, scheduled_responses(mirrored, config.origin), store)
 
     statuses = store.ingest_statuses.write(_statuses(copied, answers).withColumn("run_time", times.instant(run_time)))
     if config.announce:

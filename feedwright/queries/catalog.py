@@ -1,0 +1,39 @@
+"""The ready-made runs by name, for the command line."""
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Run = Callable[[SparkSession, str], DataFrame]
+
+AREAS = (
+    "mirror",
+    "ingest",
+    "loading",
+    "reports",
+    "population",
+    "series",
+    "modelling",
+    "storage",
+    "streams",
+    "ingest_steps",
+    "report_steps",
+)
+
+
+def runs() -> dict[str, Run]:
+    """Every public function of the area modules, in their order."""
+    modules = [import_module(f"{__package__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_statement(run: Run) -> str | None:
+    """The DuckDB statement of a run's result, if SQL can state it."""
+    return getattr(import_module(f"{run.__module__}_sql"), run.__name__.upper(), None)

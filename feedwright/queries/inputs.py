@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators.observations import clean_cells, quarter_points
 from feedwright.operators.sync_diff import plan_sync
+from feedwright.plans.sync import sync_full
+from feedwright.queries.defaults import RUN_TIME
+from feedwright.sinks.store import Store
 from feedwright.sources.listings import feed_listings, listed_files
 from feedwright.sources.origin import RecordedOrigin
 from feedwright.sources.snapshots import latest_snapshots
@@ -37,3 +40,17 @@ def sync_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, manifests = read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "manifest_docs")
     outcomes, _ = plan_sync(feeds, RecordedOrigin(spark, data_dir), manifests)
     return outcomes
+
+
+def last_synced(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedOrigin, Store]:
+    """The feeds, their origin, and a new store that holds the manifests of the last sync."""
+    store = Store.in_scratch(spark)
+    store.manifests.replace(read_table(spark, data_dir, "manifest_docs"))
+    return read_table(spark, data_dir, "feeds"), RecordedOrigin(spark, data_dir), store
+
+
+def fully_synced(spark: SparkSession, data_dir: str) -> Store:
+    """A new store into which every listed file has been copied."""
+    store = Store.in_scratch(spark)
+    sync_full(read_table(spark, data_dir, "feeds"), RecordedOrigin(spark, data_dir), store, RUN_TIME)
+    return store

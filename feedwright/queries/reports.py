@@ -39,8 +39,7 @@ def report_series_population(
     """
     observations, snapshots = inputs.observations(spark, data_dir), inputs.snapshots(spark, data_dir)
     joined = reports.series_with_population(observations, snapshots, series_id, period)
-    counts = [F.count_if(condition).alias(name) for name, condition in reports.coverage_conditions().items()]
-    return joined.orderBy("feed_id", "year", "population", "value").observe("coverage", *counts)
+    return joined.orderBy("feed_id", "year", "population", "value").observe("coverage", *reports.coverage_counts())
 
 
 def report_bundle(spark: SparkSession, data_dir: str, options: reports.ReportOptions = REPORTS) -> DataFrame:

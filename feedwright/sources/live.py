@@ -74,6 +74,25 @@ class LiveOrigin:
         lanes = distinct.repartition(tasks, urls.host(F.col("url")), lane)
         return stage(lanes.mapInArrow(self._download_all, from_arrow_schema(_DOWNLOADS)), "downloads")
 
+    def download_feeds(self, feeds: DataFrame, files: DataFrame) -> DataFrame:
+        """Fetch the feeds' listed ``files`` and their API answers in one pass, with one row per feed and URL."""
+        calls = feeds.select("feed_id", F.lit("api").alias("kind"), call_url().alias("url"))
+        links = files.select("feed_id", F.lit("file").alias("kind"), "url", F.col("index_url").alias("referer"))
+        requests = stage(links.unionByName(calls, allowMissingColumns=True).distinct(), "requests")
+        succeeded = F.col("error").isNull()
+        return requests.join(self.fetch(requests), "url").select(
+            "feed_id",
+            "kind",
+            "url",
+            "status",
+            "attempts",
+            succeeded.alias("succeeded"),
+            F.when(succeeded, F.octet_length("content")).cast("bigint").alias("size_bytes"),
+            F.when(succeeded, F.md5("content")).alias("file_hash"),
+            "content",
+            "error",
+        )
+
     def pages(self, requests: DataFrame) -> DataFrame:
         return self.fetch(requests).select("url", "status", _text(F.col("content")).alias("html"))
 
