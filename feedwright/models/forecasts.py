@@ -18,22 +18,20 @@ _DAMPING = 0.8
 _SHARPNESS = 8
 
 
-def backtest(points: DataFrame) -> DataFrame:
+def backtest(years: DataFrame) -> DataFrame:
     """``actual``, ``naive`` and ``forecast`` for each quarter of every year that follows five complete years."""
 
     @F.pandas_udf("array<double>")
     def forecast(histories: pd.Series) -> pd.Series:
         return pd.Series(list(forecast_next_year(np.stack(histories.to_list()))), dtype=object)
 
-    quarters = F.array(*(F.max(F.when(F.col("period") == code, F.col("value"))) for code in periods.QUARTERS))
-    years = points.repartition("series_id").groupBy("series_id", "year").agg(quarters.alias("naive"))
     calendar = Window.partitionBy("series_id").orderBy("year")
     origins = years.select(
         "series_id",
         (F.col("year") + 1).alias("target"),
-        "naive",
-        F.first("naive").over(calendar.rangeBetween(1, 1)).alias("actual"),
-        F.array_compact(F.flatten(F.collect_list("naive").over(calendar.rangeBetween(1 - HISTORY_YEARS, 0)))).alias("history"),
+        F.col("values").alias("naive"),
+        F.first("values").over(calendar.rangeBetween(1, 1)).alias("actual"),
+        F.array_compact(F.flatten(F.collect_list("values").over(calendar.rangeBetween(1 - HISTORY_YEARS, 0)))).alias("history"),
     ).where(F.size("history") == 4 * HISTORY_YEARS)
     place = F.col("place")
     return origins.select("*", F.posexplode_outer(forecast("history")).alias("place", "forecast")).select(

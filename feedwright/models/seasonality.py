@@ -20,7 +20,7 @@ def decompose(points: DataFrame, average: Callable[[Column], Column] = F.avg) ->
     weighted = sum(weight * F.lead("value", offset).over(calendar) for offset, weight in _TREND_WEIGHTS.items())
     trended = points.withColumn("trend", F.when(unbroken, weighted / sum(_TREND_WEIGHTS.values())))
 
-    season = periods.season_of(F.col("quarter"))
+    season = periods.season_of("quarter")
     effects = [average(F.when(season == number, F.col("value") - F.col("trend"))).over(series) for number in range(1, 5)]
     centred = F.element_at("effects", season) - sum(F.col("effects")[place] for place in range(4)) / 4
     return trended.withColumn("effects", F.array(*effects)).withColumn("seasonal", centred).drop("effects")

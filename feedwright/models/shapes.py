@@ -3,24 +3,25 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.functions.reuse import bind
 from feedwright.scratch import stage
 
 
-def series_shapes(points: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def series_shapes(years: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """``series_id`` and its standardised ``shape``, for the series that have every quarter and are not flat."""
-    grouped = points.where(F.col("year").between(first_year, last_year)).groupBy("series_id")
-    described = grouped.agg(
-        F.sort_array(F.collect_list(F.struct("quarter", "value")))["value"].alias("values"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("spread"),
+    length = 4 * (last_year - first_year + 1)
+    in_order = F.sort_array(F.collect_list(F.struct("year", "values")))["values"]
+    grouped = years.where(F.col("year").between(first_year, last_year)).groupBy("series_id")
+    series = grouped.agg(F.array_compact(F.flatten(in_order)).alias("values"))
+    return (
+        series.where((F.size("values") == length) & (F.array_min("values") < F.array_max("values")))
+        .withColumn("shape", bind(_total(F.col("values")) / length, lambda mean: F.transform("values", lambda value: value - mean)))
+        .withColumn("shape", bind(_norm(F.col("shape")) / length**0.5, lambda spread: F.transform("shape", lambda value: value / spread)))
+        .select("series_id", "shape")
     )
-    complete = F.size("values") == 4 * (last_year - first_year + 1)
-    varies = (F.array_min("values") < F.array_max("values")) & (F.col("spread") > 0)
-    shape = F.transform("values", lambda value: (value - F.col("mean")) / F.col("spread"))
-    return described.where(complete & varies).select("series_id", shape.alias("shape"))
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = 6, starts: int = 3) -> DataFrame:
@@ -32,6 +33,13 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, starts: int = 3) -> Dat
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
     # The model's centres lag one step behind its last assignment, so the means are taken afresh.
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = _norm(F.zip_with("shape", "centre", lambda own, mean: own - mean))
     return assigned.join(F.broadcast(means), "cluster").select("series_id", "cluster", distance.alias("distance"))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _norm(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), F.hypot)

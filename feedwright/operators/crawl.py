@@ -38,9 +38,7 @@ def directory_tree(feeds: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _directories(pages: DataFrame) -> DataFrame:
-    readable = pages.where(F.col("status") == HTTP_OK).select(
-        "url", F.array_distinct(markup.hrefs(F.coalesce("html", F.lit("")))).alias("hrefs")
-    )
+    readable = pages.where(F.col("status") == HTTP_OK).withColumn("hrefs", F.array_distinct(markup.hrefs("html")))
     followed = F.filter("hrefs", markup.is_directory_link)
     return readable.select(
         "url",

@@ -26,7 +26,7 @@ def clone_groups(feeds: DataFrame, files: DataFrame, min_bytes: int = 200) -> Da
     to its smallest holder rather than to each other, so a much-copied file adds one edge per copy.
     """
     substantial = published_data_files(files).where(F.octet_length("content") >= min_bytes)
-    bodies = substantial.select(urls.directory(F.col("url")).alias("index_url"), F.sha2("content", 256).alias("digest"))
+    bodies = substantial.select(urls.directory("url").alias("index_url"), F.sha2("content", 256).alias("digest"))
     holders = stage(bodies.join(feeds, "index_url").select("digest", F.col("feed_id").alias("node")), "holders")
     edges = holders.join(holders.groupBy("digest").agg(F.min("node").alias("other")), "digest")
     linked = smallest_connected(edges).withColumnRenamed("node", "feed_id")

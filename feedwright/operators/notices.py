@@ -17,7 +17,7 @@ _QUANTILE_ACCURACY = 5000
 def delay_percentiles(messages: DataFrame) -> DataFrame:
     """Per UTC day, approximate percentiles of the seconds between a write and the sending of its notice."""
     delay = (F.unix_micros("sent_at") - F.unix_micros("event_time")) / times.micros(times.SECOND)
-    day = times.utc_day(F.col("sent_at")).alias("day")
+    day = times.utc_day("sent_at").alias("day")
     once_each = notice_records(messages).groupBy("message_id", "record_no", day).agg(F.min(delay).alias("delay"))
     shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     quantiles = F.percentile_approx("delay", list(shares.values()), _QUANTILE_ACCURACY)

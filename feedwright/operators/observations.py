@@ -5,7 +5,9 @@ reductions here are aggregates, which Spark applies before the shuffle too. Afte
 one row per calendar period, at most 40,000 quarters, and windows over it are safe.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,7 @@ def clean_cells(rows: DataFrame, missing_tokens: Sequence[str] = ()) -> DataFram
     """Trim and type the five raw cells. Blank or unparsable cells, and ``missing_tokens``, become null."""
 
     def cleaned(name: str) -> Column:
-        cell = F.col(name)
-        if missing_tokens:
-            cell = cells.null_if_missing(cells.strip(cell), missing_tokens)
+        cell = cells.null_if_missing(cells.strip(name), missing_tokens) if missing_tokens else name
         return _NUMERIC_CELLS.get(name, cells.to_text)(cell)
 
     return rows.withColumns({name: cleaned(name) for name in CELL_COLUMNS})
@@ -32,31 +32,60 @@ def clean_cells(rows: DataFrame, missing_tokens: Sequence[str] = ()) -> DataFram
 
 def is_bad_cell(name: str) -> Column:
     """Whether the raw ``year`` or ``value`` cell holds something, yet does not parse."""
-    return _NUMERIC_CELLS[name](F.col(name)).isNull() & cells.is_filled(F.col(name))
+    return _NUMERIC_CELLS[name](name).isNull() & cells.is_filled(name)
 
 
+@cache
 def has_whole_key() -> Column:
     return F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("period").isNotNull()
 
 
-def last_values(observations: DataFrame, codes: Sequence[str], *scope: str) -> DataFrame:
-    """The last printed value of each series, year and period among ``codes``, within each ``scope``.
+def yearly_values(observations: DataFrame, codes: Sequence[str], *scope: str) -> DataFrame:
+    """One row per ``scope``, series and year, whose list ``values`` has the last value of each period in ``codes``.
 
-    Rows without a value are passed over. They are masked inside the aggregate rather than filtered
-    first, because Spark would clean every cell a second time to evaluate such a filter.
+    Rows without a value are passed over, and a period without any is null. Folding a year's periods into
+    one row before the shuffle makes that several times smaller.
     """
-    counts = has_whole_key() & F.col("value").isNotNull()
-    grouped = observations.where(F.col("period").isin(*codes)).groupBy(*scope, *OBSERVATION_KEY)
-    last = grouped.agg(F.max_by("value", F.when(counts, F.col("row_id"))).alias("value"))
-    return last.where(F.col("value").isNotNull())
+    wanted = observations.where(F.col("period").isin(*codes)).withColumn("slot", F.array_position(F.lit(list(codes)), F.col("period")))
+    # Useless rows are masked rather than filtered, since Spark would clean each cell again for a filter.
+    slotted = wanted.withColumn("slot", F.when(_is_usable(), F.col("slot")))
+    values = [F.max_by("value", F.when(F.col("slot") == slot, F.col("row_id"))) for slot, _ in enumerate(codes, start=1)]
+    years = slotted.groupBy(*scope, "series_id", "year").agg(F.array(*values).alias("values"), F.count("slot").alias("rows"))
+    return years.where(F.col("rows") > 0).drop("rows")
 
 
-def quarter_points(observations: DataFrame, *scope: str) -> DataFrame:
-    """One value per series and calendar quarter: ``series_id, year, period, value`` and the running ``quarter``."""
-    points = last_values(observations, periods.QUARTERS, *scope)
-    return points.withColumn("quarter", periods.running_quarter(F.col("year"), F.col("period")))
+def quarter_years(observations: DataFrame, *scope: str) -> DataFrame:
+    """``series_id, year`` and the ``values`` of its four quarters, for every year that has at least one."""
+    return yearly_values(observations, periods.QUARTERS, *scope)
+
+
+def quarter_points(observations: DataFrame) -> DataFrame:
+    """``series_id, year, period, value`` and the running ``quarter``, partitioned for windows over each series."""
+    years = quarter_years(observations).repartition("series_id")
+    exploded = years.select("series_id", "year", F.posexplode_outer("values").alias("index", "value"))
+    return exploded.where(F.col("value").isNotNull()).select(
+        "series_id",
+        "year",
+        periods.quarter_code(F.col("index") + 1).alias("period"),
+        "value",
+        (4 * F.col("year") + F.col("index")).alias("quarter"),
+    )
+
+
+def exact_total(values: Column, length: int) -> Column:
+    """The exact decimal sum of the first ``length`` entries of a list, nulls counting as nothing."""
+    return reduce(operator.add, (cells.exact(F.zeroifnull(F.get(values, place))) for place in range(length)))
+
+
+def value_count(values: Column) -> Column:
+    return F.size(F.array_compact(values))
 
 
 def without_whole_key(raw_rows: DataFrame) -> DataFrame:
     """The rows that lack a series, year or period once cleaned, with their cells still raw."""
     return clean_cells(raw_rows.withColumn("raw", F.struct("*"))).where(~has_whole_key()).select("raw.*")
+
+
+@cache
+def _is_usable() -> Column:
+    return F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("value").isNotNull()

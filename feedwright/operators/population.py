@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells
-from feedwright.operators.observations import quarter_points
+from feedwright.operators.observations import exact_total, quarter_years, value_count
 from feedwright.operators.reports import has_period_prefix
 from feedwright.sources.snapshots import population_records
 
@@ -65,9 +65,9 @@ def per_capita(observations: DataFrame, snapshots: DataFrame, period_prefix: str
 
 def correlations(observations: DataFrame, snapshots: DataFrame, min_years: int = 5) -> DataFrame:
     """Pearson's correlation of each series' complete years with its feed's population; null if either is flat."""
-    grouped = quarter_points(observations, "feed_id").groupBy("feed_id", "series_id", "year")
-    totals = grouped.agg(F.count("*").alias("quarters"), F.sum(cells.exact(F.col("value"))).cast("double").alias("total"))
-    pairs = totals.where(F.col("quarters") == 4).join(known_figures(snapshots), ["feed_id", "year"])
+    complete = quarter_years(observations, "feed_id").where(value_count(F.col("values")) == 4)
+    joined = complete.join(known_figures(snapshots), ["feed_id", "year"])
+    pairs = joined.withColumn("total", exact_total(F.col("values"), 4).cast("double"))
     both_vary = (F.min("total") < F.max("total")) & (F.min("population") < F.max("population"))
     correlation = F.try_divide(F.covar_pop("total", "population"), F.stddev_pop("total") * F.stddev_pop("population"))
     summary = pairs.groupBy("feed_id", "series_id").agg(

@@ -90,7 +90,7 @@ def fresh_observations(feeds: DataFrame, files: DataFrame) -> DataFrame:
     If that one failed to download or is rejected, no other stands in.
     """
     is_current = F.col("url").endswith(CURRENT_FILE_SUFFIX)
-    chosen = files.where(is_current).groupBy(urls.directory(F.col("url")).alias("index_url")).agg(F.min("url").alias("url"))
+    chosen = files.where(is_current).groupBy(urls.directory("url").alias("index_url")).agg(F.min("url").alias("url"))
     owned = feeds.join(chosen, "index_url").select("feed_id", "url")
     return file_observations(published_data_files(files).where(is_current).join(owned, "url"), "feed_id")
 

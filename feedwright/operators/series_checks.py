@@ -1,10 +1,11 @@
 """Checks for the flaws in observations that would distort the reports."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells, periods
-from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key, is_bad_cell, last_values
+from feedwright.operators.observations import OBSERVATION_KEY, is_bad_cell, yearly_values
+from feedwright.scratch import stage
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 NORMAL_MAD = 0.6745
@@ -24,16 +25,21 @@ def strict_verdicts(raw_rows: DataFrame) -> DataFrame:
 
 
 def key_conflicts(observations: DataFrame) -> DataFrame:
-    """Observations that occur more than once; ``conflict`` marks those whose values disagree."""
-    grouped = observations.where(has_whole_key()).groupBy(*OBSERVATION_KEY)
-    repeats = grouped.agg(
+    """Observations that occur more than once; ``conflict`` marks those whose values disagree.
+
+    Counting distinct values triples the rows that are shuffled, so a plain count first finds the few keys
+    that are worth it.
+    """
+    counted = observations.groupBy(*OBSERVATION_KEY).count()
+    repeated = stage(counted.where(F.col("count") > 1).drop("count"), "repeated-keys")
+    grouped = observations.join(repeated, list(OBSERVATION_KEY)).groupBy(*OBSERVATION_KEY)
+    return grouped.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("feed_id").alias("feed_count"),
         F.count_distinct("value").alias("distinct_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-    )
-    return repeats.where(F.col("row_count") > 1).withColumn("conflict", F.col("distinct_values") > 1)
+    ).withColumn("conflict", F.col("distinct_values") > 1)
 
 
 def profiles(observations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -75,25 +81,23 @@ def gaps(points: DataFrame) -> DataFrame:
 
 def wrong_annual_averages(observations: DataFrame, tolerance: float = 0.5) -> DataFrame:
     """Published annual averages that are further than ``tolerance`` from the mean of a complete year."""
-    average_of = {code: average for average, parts in periods.ANNUAL_AVERAGES.items() for code in (average, *parts)}
-    part_counts = {average: len(parts) for average, parts in periods.ANNUAL_AVERAGES.items()}
-    is_part = F.col("period") != F.col("average")
-    values = last_values(observations, list(average_of)).withColumn("average", _lookup(average_of, "period"))
-    years = values.groupBy("series_id", "year", "average").agg(
-        F.max(F.when(~is_part, F.col("value"))).alias("published"),
-        F.sum(F.when(is_part, cells.exact(F.col("value")))).cast("decimal(33,15)").alias("total"),
-        F.count_if(is_part).cast("decimal(2,0)").alias("parts"),
-    )
-    # Multiplying out the mean keeps the comparison in exact decimals.
-    parts = F.col("parts")
-    is_off = F.abs(cells.exact(F.col("published")) * parts - F.col("total")) > cells.exact(F.lit(tolerance)) * parts
-    return years.where((parts == _lookup(part_counts, "average")) & is_off).select(
-        "series_id",
-        "year",
-        F.col("average").alias("period"),
-        "published",
-        (F.col("total") / parts).cast("double").alias("computed"),
-    )
+    codes = [code for average, parts in periods.ANNUAL_AVERAGES.items() for code in (*parts, average)]
+    checks = [
+        F.struct(
+            F.lit(average).alias("period"),
+            F.col("values")[codes.index(average)].alias("published"),
+            F.slice("values", codes.index(parts[0]) + 1, len(parts)).alias("parts"),
+        )
+        for average, parts in periods.ANNUAL_AVERAGES.items()
+    ]
+    averages = yearly_values(observations, codes).select("series_id", "year", F.inline(F.array(*checks)))
+    # One missing part makes the total null. Multiplying out the mean keeps the comparison in exact decimals.
+    wide = "decimal(33,15)"
+    total = F.aggregate("parts", F.lit(0).cast(wide), lambda so_far, part: (so_far + cells.exact(part)).cast(wide))
+    count = F.size("parts").cast("decimal(2,0)")
+    is_off = F.abs(cells.exact(F.col("published")) * count - total) > cells.exact(F.lit(tolerance)) * count
+    wrong = averages.where(F.col("published").isNotNull() & is_off)
+    return wrong.select(*OBSERVATION_KEY, "published", (total.cast("double") / F.size("parts")).alias("computed"))
 
 
 def outliers(points: DataFrame, threshold: float = 3.5, min_points: int = 8) -> DataFrame:
@@ -107,7 +111,3 @@ def outliers(points: DataFrame, threshold: float = 3.5, min_points: int = 8) ->
         .withColumn("score", F.try_divide(NORMAL_MAD * distance, F.col("mad")))
     )
     return scored.where(F.abs("score") > threshold).select(*OBSERVATION_KEY, "value", "median", "mad", "score")
-
-
-def _lookup(table: dict, column: str) -> Column:
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), column)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells, periods
-from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key, last_values
+from feedwright.operators.observations import OBSERVATION_KEY, exact_total, has_whole_key, value_count, yearly_values
 
 UNKNOWN_CODE = "unknown"
 
@@ -13,16 +13,18 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
 
 
-def quarters_by_year(points: DataFrame, catalog: DataFrame) -> DataFrame:
+def quarters_by_year(years: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per series and year with a column per quarter, labelled from the catalog where it can be."""
-    columns = {f"q{number}": code for number, code in enumerate(periods.QUARTERS, start=1)}
-    years = points.groupBy("series_id", "year").agg(
-        *(F.max(F.when(F.col("period") == code, F.col("value"))).alias(name) for name, code in columns.items()),
-        F.count("*").cast("int").alias("quarters"),
-        F.sum(cells.exact(F.col("value"))).cast("double").alias("total"),
+    values = F.col("values")
+    return years.join(catalog, "series_id", "left").select(
+        "series_id",
+        "year",
+        "sector_code",
+        "title",
+        *(values[place].alias(f"q{place + 1}") for place in range(4)),
+        value_count(values).alias("quarters"),
+        exact_total(values, 4).cast("double").alias("total"),
     )
-    labelled = years.join(catalog.select("series_id", "sector_code", "title"), "series_id", "left")
-    return labelled.select("series_id", "year", "sector_code", "title", *columns, "quarters", "total")
 
 
 def growth_rates(points: DataFrame) -> DataFrame:
@@ -46,27 +48,36 @@ def growth_rates(points: DataFrame) -> DataFrame:
 
 def months_to_quarters(observations: DataFrame) -> DataFrame:
     """The mean and the closing value of the months present in each quarter."""
-    month = periods.period_number(F.col("period"))
-    monthly = last_values(observations, periods.MONTHS).withColumns(
-        {"month": month, "period": periods.quarter_code(F.ceil(month / 3))}
-    )
-    return monthly.groupBy(*OBSERVATION_KEY).agg(
-        F.count("*").cast("int").alias("months"),
-        (F.sum(cells.exact(F.col("value"))).cast("double") / F.count("*")).alias("value"),
-        F.max_by("value", "month").alias("closing_value"),
+    in_threes = F.array(*(F.slice("values", first, 3) for first in (1, 4, 7, 10)))
+    years = yearly_values(observations, periods.MONTHS)
+    quarters = years.select("series_id", "year", F.posexplode(F.transform(in_threes, F.array_compact)).alias("index", "present"))
+    months = F.size("present")
+    return quarters.where(months > 0).select(
+        "series_id",
+        "year",
+        periods.quarter_code(F.col("index") + 1).alias("period"),
+        months.alias("months"),
+        (exact_total(F.col("present"), 3).cast("double") / months).alias("value"),
+        F.element_at("present", -1).alias("closing_value"),
     )
 
 
-def sector_rollup(points: DataFrame, catalog: DataFrame) -> DataFrame:
+def sector_rollup(years: DataFrame, catalog: DataFrame) -> DataFrame:
     """Value statistics by measure, sector and year, with subtotals per sector and per measure.
 
     Each series is counted in the subtotals through its first year alone, which makes the distinct
     count a plain sum. There is no grand total, as measures differ in unit.
     """
-    years = points.groupBy("series_id", "year").agg(
-        F.count("*").alias("points"), F.sum("value").alias("total"), F.min("value").alias("low"), F.max("value").alias("high")
+    values = F.col("values")
+    marked = years.select(
+        "series_id",
+        "year",
+        (F.col("year") == F.min("year").over(Window.partitionBy("series_id"))).alias("is_first"),
+        value_count(values).alias("points"),
+        F.aggregate(F.array_compact(values), F.lit(0.0), lambda total, value: total + value).alias("total"),
+        F.array_min(values).alias("low"),
+        F.array_max(values).alias("high"),
     )
-    marked = years.withColumn("is_first", F.col("year") == F.min("year").over(Window.partitionBy("series_id")))
     levels = ["measure_code", "sector_code", "year"]
     grouped = _with_codes(marked, catalog, levels[:2]).groupingSets([levels, levels[:2], levels[:1]], *levels)
     by_year, by_sector = F.grouping("year") == 0, F.grouping("sector_code") == 0

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import times
+from feedwright.functions.reuse import evaluated_once
 from feedwright.operators.ordering import Timeline
 from feedwright.sources.snapshots import parse_snapshots, record_members
 
@@ -35,7 +36,7 @@ def missed_days(feeds: DataFrame, docs: DataFrame, first_day: date, last_day: da
 
     Days are due from a feed's first snapshot on, or from ``first_day`` if it has none.
     """
-    covered = docs.select("feed_id", times.utc_day(F.col("written_at")).alias("day")).distinct()
+    covered = docs.select("feed_id", times.utc_day("written_at").alias("day")).distinct()
     days = feeds.select("feed_id").join(covered, "feed_id", "left")
     day = F.coalesce("day", F.lit(first_day - timedelta(days=1)))
     following = F.lead("day").over(Window.partitionBy("feed_id").orderBy("day"))
@@ -99,6 +100,5 @@ def _is_figure(record: Column) -> Column:
 
 
 def _non_empty(snapshots: DataFrame, records: Column, name: str) -> DataFrame:
-    """The documents whose list is not empty. A filter would parse each document again; a generator does not."""
-    kept = F.explode(F.filter(F.array(records), lambda found: F.size(found) > 0))
-    return snapshots.select("feed_id", "written_at", "snapshot_id", kept.alias(name))
+    documents = snapshots.select("feed_id", "written_at", "snapshot_id", evaluated_once(records).alias(name))
+    return documents.where(F.size(name) > 0)

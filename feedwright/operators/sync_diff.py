@@ -1,5 +1,7 @@
 """Comparing each feed's listing with its manifest. Nothing here writes, so it also serves as a dry run."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from feedwright.sources.origin import Origin, delivered
 ACTIONS = ("added", "updated", "deleted", "failed", "unchanged")
 
 
+@cache
 def is_written() -> Column:
     return F.col("action").isin("added", "updated")
 
@@ -46,12 +49,11 @@ def pair_with_manifests(listings: DataFrame, manifest_docs: DataFrame) -> DataFr
     files = exploded.groupBy(*feed, "href").agg(
         F.max(F.when(F.col("entry").isNull(), F.col("place"))).alias("position"), F.max_by("entry", "place").alias("entry")
     )
-    href = F.col("href")
     return files.withColumns(
         {
-            "url": F.coalesce(urls.resolve(F.col("index_url"), href), F.col("index_url")),
-            "object_key": urls.object_key(href),
-            "wanted": (F.col("status") == "ok") & F.col("position").isNotNull() & ~urls.climbs(href),
+            "url": F.coalesce(urls.resolve("index_url", "href"), "index_url"),
+            "object_key": urls.object_key("href"),
+            "wanted": (F.col("status") == "ok") & F.col("position").isNotNull() & ~urls.climbs("href"),
         }
     )
 
@@ -85,7 +87,7 @@ def merged_manifests(outcomes: DataFrame) -> DataFrame:
     entry = F.when(F.col("action") == "added", new_entry).when(
         F.col("action") != "deleted", F.col("entry").withField("file_hash", F.col("file_hash"))
     )
-    last_sync = times.iso_text(F.col("run_time"))
+    last_sync = times.iso_text("run_time")
     synced = outcomes.where(F.col("status") == "ok")
     return render_manifests(synced.select("feed_id", last_sync.alias("last_sync"), "href", entry.alias("entry")))
 

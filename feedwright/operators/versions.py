@@ -87,7 +87,7 @@ def daily_bytes(versions: DataFrame, first_day: date, last_day: date, days: int
     superseded_at = F.col("superseded_at")
     moves = F.array(
         move(start, 0, 0),
-        move(times.next_midnight(F.col("written_at")), 1, 0),
+        move(times.next_midnight("written_at"), 1, 0),
         move(times.next_midnight(superseded_at), -1, 1),
         move(times.next_midnight(times.shift(superseded_at, timedelta(days=days))), 0, -1),
     )
@@ -104,7 +104,7 @@ def daily_bytes(versions: DataFrame, first_day: date, last_day: date, days: int
 def integrity_findings(manifest_docs: DataFrame, versions: DataFrame) -> DataFrame:
     """Where a sound manifest and the live mirror disagree: ``missing``, ``orphan`` or ``hash_mismatch``."""
     audited = parse_manifests(manifest_docs).groupBy("feed_id").agg(F.bool_or("corrupt").alias("corrupt"))
-    entries = manifest_entries(manifest_docs).withColumn("object_key", urls.prefixed_key(F.col("href")))
+    entries = manifest_entries(manifest_docs).withColumn("object_key", urls.prefixed_key("href"))
     newest = first_per(versions.where(is_mirrored_file()), OBJECT, [F.desc("written_at"), F.desc("version_id")])
     live = newest.where(is_upload()).join(audited.where(~F.col("corrupt")), "feed_id", "left_semi")
     problem = (

@@ -51,7 +51,7 @@ def announce(statuses: DataFrame, store: Store) -> DataFrame:
     events = statuses.where(F.col("failed_stage").isNull()).select(
         "feed_id",
         F.lit(COMPLETION_EVENT_TYPE).alias("type"),
-        times.iso_text(F.col("run_time")).alias("timestamp"),
+        times.iso_text("run_time").alias("timestamp"),
         F.col("files_synced").alias("bls_files"),
         "population_key",
     )

@@ -14,30 +14,58 @@ from feedwright.sources.data_files import file_observations, rejection
 from feedwright.sources.snapshots import newest_documents
 from feedwright.sources.tables import read_table
 
+MAX_LISTED_FEEDS = 10_000
+
+
+@dataclass(frozen=True)
+class FeedSet:
+    """The feeds that one pass is about, as distinct ``rows`` and, if they are few, as a list of ``ids``."""
+
+    rows: DataFrame
+    ids: list[int] | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, max_listed: int = MAX_LISTED_FEEDS) -> "FeedSet":
+        feeds = rows.select("feed_id").distinct()
+        first = feeds.limit(max_listed + 1).toArrow()
+        if len(first) > max_listed:
+            return cls(feeds, None)
+        return cls(rows.sparkSession.createDataFrame(first), first["feed_id"].to_pylist())
+
+    @property
+    def is_empty(self) -> bool:
+        return self.ids == []
+
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows of these feeds. A list of ids reaches the scan, which can then skip the other feeds' data."""
+        if self.ids is None:
+            return rows.join(self.rows, "feed_id", "left_semi")
+        return rows.where(f"feed_id IN ({', '.join(map(str, self.ids)) or 'NULL'})")
+
 
 class ReportInputs(Protocol):
-    """Each method takes distinct ``feed_id`` values and returns rows of those feeds only."""
+    """Each method returns rows of the given feeds only."""
 
-    def feeds_with_series(self, feeds: DataFrame) -> DataFrame:
+    def feeds_with_series(self, feeds: FeedSet) -> DataFrame:
         """``feed_id``, once for each feed whose observations can be loaded."""
 
-    def observations(self, feeds: DataFrame) -> DataFrame:
+    def observations(self, feeds: FeedSet) -> DataFrame:
         """Cleaned observations with their ``feed_id``."""
 
-    def latest_documents(self, feeds: DataFrame) -> DataFrame:
+    def latest_documents(self, feeds: FeedSet) -> DataFrame:
         """``feed_id, doc``: the snapshot to report on, at most one per feed."""
 
 
-def feed_problems(inputs: ReportInputs, feeds: DataFrame) -> DataFrame:
+def feed_problems(inputs: ReportInputs, feeds: FeedSet) -> DataFrame:
     """Each feed with the ``reason`` why it cannot be reported on, or null if it can."""
     series = inputs.feeds_with_series(feeds).withColumn("has_series", F.lit(True))
-    snapshots = inputs.latest_documents(feeds).select("feed_id", json_values.parse(F.col("doc")).isNull().alias("broken"))
+    snapshots = inputs.latest_documents(feeds).select("feed_id", json_values.parse("doc").isNull().alias("broken"))
     reason = (
         F.when(F.col("has_series").isNull(), "no_series")
         .when(F.col("broken").isNull(), "no_snapshot")
         .when(F.col("broken"), "bad_snapshot")
     )
-    return feeds.join(series, "feed_id", "left").join(snapshots, "feed_id", "left").select("feed_id", reason.alias("reason"))
+    return feeds.rows.join(series, "feed_id", "left").join(snapshots, "feed_id", "left").select("feed_id", reason.alias("reason"))
 
 
 @dataclass(frozen=True)
@@ -47,14 +75,14 @@ class TableInputs:
     spark: SparkSession
     data_dir: str
 
-    def feeds_with_series(self, feeds: DataFrame) -> DataFrame:
-        return self._read("series_rows").select("feed_id").distinct().join(feeds, "feed_id")
+    def feeds_with_series(self, feeds: FeedSet) -> DataFrame:
+        return feeds.restrict(self._read("series_rows").select("feed_id").distinct())
 
-    def observations(self, feeds: DataFrame) -> DataFrame:
-        return clean_cells(self._read("series_rows").join(feeds, "feed_id", "left_semi"))
+    def observations(self, feeds: FeedSet) -> DataFrame:
+        return clean_cells(feeds.restrict(self._read("series_rows")))
 
-    def latest_documents(self, feeds: DataFrame) -> DataFrame:
-        return newest_documents(self._read("snapshot_docs")).join(feeds, "feed_id").select("feed_id", "doc")
+    def latest_documents(self, feeds: FeedSet) -> DataFrame:
+        return feeds.restrict(newest_documents(self._read("snapshot_docs"))).select("feed_id", "doc")
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -66,18 +94,18 @@ class MirroredInputs:
 
     store: Store
 
-    def feeds_with_series(self, feeds: DataFrame) -> DataFrame:
+    def feeds_with_series(self, feeds: FeedSet) -> DataFrame:
         return self._current_files(feeds).where(rejection().isNull()).select("feed_id")
 
-    def observations(self, feeds: DataFrame) -> DataFrame:
+    def observations(self, feeds: FeedSet) -> DataFrame:
         return file_observations(self._current_files(feeds), "feed_id")
 
-    def latest_documents(self, feeds: DataFrame) -> DataFrame:
+    def latest_documents(self, feeds: FeedSet) -> DataFrame:
         latest = self.store.objects.current().where(F.col("object_key") == LATEST_SNAPSHOT_KEY)
-        return latest.join(feeds, "feed_id").select("feed_id", F.col("content").cast("string").alias("doc"))
+        return feeds.restrict(latest).select("feed_id", F.col("content").cast("string").alias("doc"))
 
-    def _current_files(self, feeds: DataFrame) -> DataFrame:
+    def _current_files(self, feeds: FeedSet) -> DataFrame:
         copied = self.store.copy_outcomes.read().where(F.col("copied") & F.col("href").endswith(CURRENT_FILE_SUFFIX))
-        chosen = copied.groupBy("feed_id").agg(F.min_by("object_key", "href").alias("object_key")).join(feeds, "feed_id")
+        chosen = feeds.restrict(copied).groupBy("feed_id").agg(F.min_by("object_key", "href").alias("object_key"))
         stored = self.store.objects.current().where(F.col("object_key").endswith(CURRENT_FILE_SUFFIX))
         return stored.join(chosen, ["feed_id", "object_key"]).select("feed_id", "content")

@@ -31,13 +31,12 @@ def distinct_file_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolved_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute URL of every anchor of every page."""
     links = page_links(read_table(spark, data_dir, "index_pages"))
-    return links.select("page_url", "position", urls.resolve(F.col("page_url"), F.col("href")).alias("url"))
+    return links.select("page_url", "position", urls.resolve("page_url", "href").alias("url"))
 
 
 def storage_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full and the short key under which each file link would be stored."""
-    href = F.col("href")
-    keys = {"object_key": urls.object_key(href), "short_key": urls.short_key(href, F.col("page_url"))}
+    keys = {"object_key": urls.object_key("href"), "short_key": urls.short_key("href", "page_url")}
     return file_links(spark, data_dir).withColumns(keys)
 
 
@@ -114,9 +113,8 @@ def scheduled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_time_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer's fetch time as it appears in an object's name and in an envelope."""
-    fetched_at = F.col("fetched_at")
     return read_table(spark, data_dir, "api_responses").select(
-        "response_id", times.name_stamp(fetched_at).alias("name_stamp"), times.iso_text(fetched_at).alias("iso_text")
+        "response_id", times.name_stamp("fetched_at").alias("name_stamp"), times.iso_text("fetched_at").alias("iso_text")
     )
 
 

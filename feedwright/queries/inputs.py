@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.operators.observations import clean_cells, quarter_points
+from feedwright.operators.observations import clean_cells, quarter_points, quarter_years
 from feedwright.operators.sync_diff import plan_sync
 from feedwright.plans.sync import sync_full
 from feedwright.queries.defaults import RUN_TIME
@@ -21,6 +21,10 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_cells(read_table(spark, data_dir, "series_updates"))
 
 
+def years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarter_years(observations(spark, data_dir))
+
+
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarter_points(observations(spark, data_dir))
 

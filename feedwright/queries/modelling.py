@@ -29,7 +29,7 @@ def detect_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_series_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year-ahead forecast from every year end, beside the naive forecast and what was published."""
-    return forecasts.backtest(inputs.points(spark, data_dir))
+    return forecasts.backtest(inputs.years(spark, data_dir))
 
 
 def impute_missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +39,9 @@ def impute_missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_series_shapes(spark: SparkSession, data_dir: str, years: tuple[int, int] = SHAPE_YEARS) -> DataFrame:
     """Six groups of series with a similar recent course, whatever their level or unit."""
-    return shapes.cluster_shapes(shapes.series_shapes(inputs.points(spark, data_dir), *years))
+    return shapes.cluster_shapes(shapes.series_shapes(inputs.years(spark, data_dir), *years))
 
 
 def approx_similar_series(spark: SparkSession, data_dir: str, years: tuple[int, int] = SHAPE_YEARS) -> DataFrame:
     """For every series, five others that move most like it."""
-    return neighbours.similar_series(shapes.series_shapes(inputs.points(spark, data_dir), *years))
+    return neighbours.similar_series(shapes.series_shapes(inputs.years(spark, data_dir), *years))

@@ -112,7 +112,7 @@ def published_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's population as a report prints it."""
-    text = cells.with_thousands(F.col("population")).alias("population_text")
+    text = cells.with_thousands("population").alias("population_text")
     return unwrapped_records(spark, data_dir).select("snapshot_id", "record_no", text)
 
 

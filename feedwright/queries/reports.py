@@ -20,8 +20,8 @@ def report_population_stats(
         "mean",
         "std",
         reports.comma_list(F.col("years_analyzed")).alias("years_analyzed"),
-        cells.with_thousands(F.col("mean")).alias("mean_text"),
-        cells.with_thousands(F.col("std")).alias("std_text"),
+        cells.with_thousands("mean").alias("mean_text"),
+        cells.with_thousands("std").alias("std_text"),
     )
 
 

@@ -34,7 +34,7 @@ def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_quarter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled row per series and year, with a column for each quarter."""
-    return series_tables.quarters_by_year(inputs.points(spark, data_dir), _catalog(spark, data_dir))
+    return series_tables.quarters_by_year(inputs.years(spark, data_dir), _catalog(spark, data_dir))
 
 
 def series_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def monthly_to_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly values by measure, sector and year, with subtotals."""
-    return series_tables.sector_rollup(inputs.points(spark, data_dir), _catalog(spark, data_dir))
+    return series_tables.sector_rollup(inputs.years(spark, data_dir), _catalog(spark, data_dir))
 
 
 def series_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Results depend on these: a JSON object may repeat a name (the last counts), and a ragged
@@ -12,18 +11,30 @@ REQUIRED_SETTINGS = {
     "spark.sql.csv.parser.columnPruning.enabled": "false",
 }
 
-# These only affect speed and resources, so they give way to whatever the cluster has set.
+# These only affect speed, so they give way to whatever the cluster has set. A hot join key is split even
+# at the price of a further shuffle. The inputs compress up to fifty-fold and are costly to parse, so
+# fewer bytes than usual are worth a task of their own.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# These are for sessions that the library starts. Recording the call site of every column operator would
+# triple the time it takes to build a plan.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Make an existing session fit for this library."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    set_defaults(spark, DEFAULT_SETTINGS)
     return spark
 
 
@@ -36,8 +47,5 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 def build_session(app_name: str = "feedwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a configured session. Master and memory come from ``settings`` or spark-submit."""
-    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    set_defaults(spark, DEFAULT_SETTINGS)
-    return configure(spark)
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())

@@ -1,9 +1,12 @@
 """Tab-separated data files whose bodies are rows of a table, each read by its own header."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells
+from feedwright.functions.reuse import evaluated_once
 from feedwright.layout import DATA_FILE_MARK
 from feedwright.operators.observations import CELL_COLUMNS, clean_cells
 from feedwright.sources.origin import delivered
@@ -19,6 +22,7 @@ def published_data_files(files: DataFrame) -> DataFrame:
     return delivered(files).where(F.col("url").contains(DATA_FILE_MARK)).select("url", "content")
 
 
+@cache
 def rejection() -> Column:
     """Why the file in ``content`` cannot be loaded: ``invalid_utf8``, ``missing_columns``, or null if it can."""
     lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), _header())
@@ -73,6 +77,7 @@ def _text() -> Column:
     return F.col("content").cast("string")
 
 
+@cache
 def _header() -> Column:
     first_line = F.regexp_replace(F.substring_index(_text(), "\n", 1), "\\A\ufeff", "")
     return F.transform(F.split(first_line, "\t"), cells.strip)
@@ -84,10 +89,7 @@ def _loadable(files: DataFrame, keys) -> DataFrame:
 
 def _lines(files: DataFrame) -> DataFrame:
     exploded = files.select("*", F.posexplode_outer("lines").alias("offset", "line"))
-    return exploded.withColumns(
-        {
-            "line_no": (F.col("offset") + 1).cast("bigint"),
-            "is_data": (F.col("offset") > 0) & cells.is_filled(F.col("line")),
-            "cells": F.split("line", "\t"),
-        }
-    ).drop("lines", "offset")
+    numbered = exploded.withColumns(
+        {"line_no": (F.col("offset") + 1).cast("bigint"), "is_data": (F.col("offset") > 0) & cells.is_filled("line")}
+    )
+    return numbered.drop("lines", "offset").withColumn("cells", evaluated_once(F.split("line", "\t")))

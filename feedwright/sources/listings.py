@@ -9,12 +9,12 @@ from feedwright.sources.origin import HTTP_OK
 
 def page_links(pages: DataFrame) -> DataFrame:
     """One row per anchor of every page: ``page_url, position, href, is_file``."""
-    anchors = pages.select("url", F.posexplode(markup.hrefs(F.col("html"))).alias("index", "href"))
+    anchors = pages.select("url", F.posexplode(markup.hrefs("html")).alias("index", "href"))
     return anchors.select(
         F.col("url").alias("page_url"),
         (F.col("index") + 1).alias("position"),
         "href",
-        markup.is_file_link(F.col("href")).alias("is_file"),
+        markup.is_file_link("href").alias("is_file"),
     )
 
 
@@ -22,7 +22,7 @@ def feed_listings(feeds: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per feed: ``feed_id, index_url`` and its page's ``file_links``, null if it is unreadable."""
     readable = pages.where(F.col("status") == HTTP_OK).select(
         F.col("url").alias("index_url"),
-        F.filter(markup.hrefs(F.coalesce("html", F.lit(""))), markup.is_file_link).alias("file_links"),
+        F.filter(markup.hrefs("html"), markup.is_file_link).alias("file_links"),
     )
     return feeds.select("feed_id", "index_url").join(readable, "index_url", "left")
 
@@ -34,7 +34,6 @@ def listed_files(listings: DataFrame, keep_idle_feeds: bool = False) -> DataFram
     keeps one row with a null ``href``, on which ``readable`` tells an empty page from a missing one.
     """
     explode = F.posexplode_outer if keep_idle_feeds else F.posexplode
-    href, index_url = F.col("href"), F.col("index_url")
     links = listings.select(
         "feed_id",
         "index_url",
@@ -44,8 +43,8 @@ def listed_files(listings: DataFrame, keep_idle_feeds: bool = False) -> DataFram
     distinct = links.groupBy("feed_id", "index_url", "readable", "href").agg(F.max("position").alias("position"))
     return distinct.withColumns(
         {
-            "url": urls.resolve(index_url, href),
-            "object_key": urls.object_key(href),
-            "short_key": urls.short_key(href, index_url),
+            "url": urls.resolve("index_url", "href"),
+            "object_key": urls.object_key("href"),
+            "short_key": urls.short_key("href", "index_url"),
         }
     )

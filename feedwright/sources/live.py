@@ -71,7 +71,7 @@ class LiveOrigin:
         distinct = requests.groupBy("url").agg(F.min(referer).alias("referer"))
         lane = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
         tasks = requests.sparkSession.sparkContext.defaultParallelism
-        lanes = distinct.repartition(tasks, urls.host(F.col("url")), lane)
+        lanes = distinct.repartition(tasks, urls.host("url"), lane)
         return stage(lanes.mapInArrow(self._download_all, from_arrow_schema(_DOWNLOADS)), "downloads")
 
     def download_feeds(self, feeds: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queue messages: notices that an object was written, and events that an ingest is complete."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ BODY_SCHEMA = """struct<
     type: string, timestamp: variant, bls_files: variant, population_key: variant>"""
 
 
+@cache
 def parsed_body() -> Column:
     """A message's body as JSON, null if it is broken. A message without a body reads as ``{}``."""
     return json_values.parse(F.coalesce("body", F.lit("{}")))
@@ -54,10 +57,10 @@ def message_records(messages: DataFrame) -> DataFrame:
         "sent_at",
         "kind",
         json_values.as_text(F.coalesce("notice.s3.object.key", "event.population_key")).alias("object_key"),
-        json_values.as_text(F.col("notice.s3.object.eTag")).alias("etag"),
-        json_values.as_integer(F.col("event.bls_files")).alias("file_count"),
+        json_values.as_text("notice.s3.object.eTag").alias("etag"),
+        json_values.as_integer("event.bls_files").alias("file_count"),
         json_values.as_text(F.coalesce("notice.eventTime", "event.timestamp")).alias("event_time"),
-    ).withColumn("event_time", times.parse_iso(F.col("event_time")))
+    ).withColumn("event_time", times.parse_iso("event_time"))
 
 
 def notice_records(messages: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def notice_records(messages: DataFrame) -> DataFrame:
     notices = F.transform(json_values.member(parsed_body(), "$", BODY_SCHEMA)["Records"], typed)
     exploded = messages.select(*keys, F.posexplode(notices).alias("index", "notice"))
     records = exploded.select(*keys, (F.col("index") + 1).alias("record_no"), "notice.*")
-    return records.withColumn("event_time", times.parse_iso(F.col("event_time")))
+    return records.withColumn("event_time", times.parse_iso("event_time"))
 
 
 def unpack_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -83,6 +86,6 @@ def unpack_deliveries(deliveries: DataFrame) -> DataFrame:
     A delivery without such a list holds no messages. Each message takes its delivery's id as
     ``message_id`` and its place in the list as ``part``; the two together identify it.
     """
-    records = json_values.member(json_values.parse(F.col("delivery")), "$.Records", "array<struct<body: string>>")
+    records = json_values.member(json_values.parse("delivery"), "$.Records", "array<struct<body: string>>")
     exploded = deliveries.select("delivery_id", "feed_id", "sent_at", F.posexplode(records).alias("part", "record"))
     return exploded.select(F.col("delivery_id").alias("message_id"), "part", "feed_id", "sent_at", "record.body")

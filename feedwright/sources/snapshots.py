@@ -1,10 +1,12 @@
 """Population snapshots: JSON documents that hold their records in one of four shapes."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells, json_values
-from feedwright.functions.binding import bind
+from feedwright.functions.reuse import bind
 from feedwright.operators.ordering import first_per
 
 UNREADABLE = "unreadable"
@@ -28,24 +30,8 @@ def parse_snapshots(docs: DataFrame) -> DataFrame:
     Besides the list shapes there is ``columns``, a root object of parallel lists. Any other
     document is ``unreadable`` and has no records.
     """
-    document = F.col("_document")
-    found = {shape: json_values.member(document, path, f"array<{RECORD_SCHEMA}>") for shape, path in LIST_SHAPES.items()}
-    found["columns"] = F.arrays_zip(
-        F.coalesce(json_values.member(document, "$.Nation", "array<variant>"), F.array()),
-        json_values.member(document, "$.Year", "array<string>"),
-        json_values.member(document, "$.Population", "array<string>"),
-    ).cast(f"array<{RECORD_SCHEMA}>")
-    candidates = docs.withColumn("_document", json_values.parse(F.col("doc"))).withColumns(
-        {f"_{shape}": records for shape, records in found.items()}
-    )
-    shapes = [F.when(F.col(f"_{shape}").isNotNull(), shape) for shape in found]
-    records = F.coalesce(*(f"_{shape}" for shape in found), F.array())
-    return candidates.select(
-        *docs.columns,
-        F.coalesce(*shapes, F.lit(UNREADABLE)).alias("shape"),
-        json_values.as_integer(json_values.member(document, "$.metadata.record_count")).alias("declared_count"),
-        F.transform(records, _typed_record).alias("records"),
-    )
+    candidates = docs.withColumn("_document", json_values.parse("doc")).withColumns(_candidate_lists())
+    return candidates.select(*docs.columns, *_findings())
 
 
 def latest_snapshots(docs: DataFrame) -> DataFrame:
@@ -68,9 +54,34 @@ def record_members(docs: DataFrame) -> DataFrame:
         return F.coalesce(*lists)
 
     keys = ["snapshot_id", "feed_id", "written_at"]
-    records = docs.select(*keys, F.explode(bind(json_values.parse(F.col("doc")), listed_records)).alias("record"))
+    records = docs.select(*keys, F.explode(bind(json_values.parse("doc"), listed_records)).alias("record"))
     members = records.select(*keys, F.explode("record").alias("field", "member"))
-    return members.select(*keys, "field", json_values.type_name(F.col("member")).alias("json_type"))
+    return members.select(*keys, "field", json_values.type_name("member").alias("json_type"))
+
+
+@cache
+def _candidate_lists() -> dict[str, Column]:
+    """For each shape, as column ``_SHAPE``: the raw records that ``_document`` holds in it, or null."""
+    document = F.col("_document")
+    records = f"array<{RECORD_SCHEMA}>"
+    side_by_side = F.arrays_zip(
+        F.coalesce(json_values.member(document, "$.Nation", "array<variant>"), F.array()),
+        json_values.member(document, "$.Year", "array<string>"),
+        json_values.member(document, "$.Population", "array<string>"),
+    )
+    listed = {f"_{shape}": json_values.member(document, path, records) for shape, path in LIST_SHAPES.items()}
+    return listed | {"_columns": side_by_side.cast(records)}
+
+
+@cache
+def _findings() -> list[Column]:
+    shapes = [F.when(F.col(name).isNotNull(), name.removeprefix("_")) for name in _candidate_lists()]
+    declared = json_values.member(F.col("_document"), "$.metadata.record_count")
+    return [
+        F.coalesce(*shapes, F.lit(UNREADABLE)).alias("shape"),
+        json_values.as_integer(declared).alias("declared_count"),
+        F.transform(F.coalesce(*_candidate_lists(), F.array()), _typed_record).alias("records"),
+    ]
 
 
 def _typed_record(record: Column) -> Column:

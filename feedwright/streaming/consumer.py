@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedwright.operators.reports import ReportOptions, bundles
-from feedwright.plans.report_inputs import ReportInputs, feed_problems
+from feedwright.plans.report_inputs import FeedSet, ReportInputs, feed_problems
+from feedwright.scratch import checkpoint
 from feedwright.sinks.store import Store
 from feedwright.sources.messages import parsed_body
 from feedwright.sources.snapshots import parse_snapshots
@@ -59,15 +60,12 @@ class QueueConsumer:
         )
 
     def _take_batch(self, batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            new = batch.withColumn("attempts", F.lit(0))
-            self._attempt(self._last_pass(WAITING).unionByName(new, allowMissingColumns=True), label)
-        finally:
-            batch.unpersist()
-
-    def _attempt(self, due: DataFrame, label: str) -> None:
-        problems = feed_problems(self.inputs, due.select("feed_id").distinct())
+        new = batch.withColumn("attempts", F.lit(0))
+        self._attempt(self._last_pass(WAITING).unionByName(new, allowMissingColumns=True), label)
+
+    def _attempt(self, messages: DataFrame, label: str) -> None:
+        due = checkpoint(messages)
+        problems = feed_problems(self.inputs, FeedSet.of(due))
         reason = F.when(parsed_body().isNull(), "bad_body").otherwise(F.col("reason"))
         state = (
             F.when(F.col("reason").isNull(), PROCESSED)
@@ -84,12 +82,10 @@ class QueueConsumer:
         if self.reports is None or not passes:
             return
         label = f"pass.{passes[-1].number}"
-        processed = self._last_pass(PROCESSED)
-        if self.store.reports.folder.has(label) or processed.isEmpty():
+        if self.store.reports.folder.has(label) or (feeds := FeedSet.of(self._last_pass(PROCESSED))).is_empty:
             return
-        feeds = processed.select("feed_id").distinct()
         snapshots = parse_snapshots(self.inputs.latest_documents(feeds))
-        self.store.reports.write(bundles(feeds, self.inputs.observations(feeds), snapshots, self.reports), label)
+        self.store.reports.write(bundles(feeds.rows, self.inputs.observations(feeds), snapshots, self.reports), label)
 
     def _last_pass(self, state: str) -> DataFrame:
         log = self.store.message_log

@@ -46,6 +46,6 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
 def completion_messages(store: Store) -> DataFrame:
     """The store's completion events as queue messages. An event's id is its run time, so a repeat is recognised."""
     reader = store.spark.readStream.schema(schemas.COMPLETION_EVENTS).option("recursiveFileLookup", True)
-    events = reader.json(store.completion_events.folder.path).withColumn("sent_at", times.parse_iso(F.col("timestamp")))
+    events = reader.json(store.completion_events.folder.path).withColumn("sent_at", times.parse_iso("timestamp"))
     body = F.to_json(F.struct("type", "timestamp", "bls_files", "population_key"))
     return events.select(F.unix_micros("sent_at").alias("message_id"), "feed_id", "sent_at", body.alias("body"))

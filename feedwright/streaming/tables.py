@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedwright.functions.reuse import evaluated_once
 from feedwright.operators.observations import OBSERVATION_KEY, clean_cells, has_whole_key, without_whole_key
 from feedwright.sinks.store import Store
 from feedwright.sources.snapshots import UNREADABLE, parse_snapshots, population_records
@@ -27,7 +28,8 @@ def keep_current_population(docs: DataFrame, store: Store) -> list[DataStreamWri
     candidate = F.when(F.size("records") > 0, F.struct("written_at", "snapshot_id", "records"))
     newest = parsed.groupBy("feed_id").agg(F.max(candidate).alias("held")).select("feed_id", "held.*")
     records = population_records(newest, "feed_id", "snapshot_id")
+    unreadable = parsed.withColumn("shape", evaluated_once(F.col("shape"))).where(F.col("shape") == UNREADABLE)
     return [
         once_per_batch(records, store, "current-population", store.current_population),
-        once_per_batch(parsed.where(F.col("shape") == UNREADABLE).select(docs.columns), store, "unreadable-snapshots", store.rejected_snapshots),
+        once_per_batch(unreadable.select(docs.columns), store, "unreadable-snapshots", store.rejected_snapshots),
     ]
