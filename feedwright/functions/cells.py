@@ -78,6 +78,7 @@ def to_number(cell: Column) -> Column:
     )
 
 
+@accepts_names
 def to_whole_number(cell: Column) -> Column:
     """A decimal number with a whole value (``7``, ``7.0``, ``7e2``) that fits 64 bits, else null."""
     number = strip(cell).try_cast("decimal(38,19)")

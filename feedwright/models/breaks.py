@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import periods
 from feedwright.models.robust import running_median, without_spikes
+from feedwright.operators.series_checks import NORMAL_MAD
 
 # A new level must hold for this many quarters, and trends are compared over this many on either side.
 _LEVEL_QUARTERS = 4
@@ -35,36 +36,47 @@ def structural_breaks(points: DataFrame, threshold: float = 6.0, min_points: int
 def find_breaks(quarters: np.ndarray, values: np.ndarray, threshold: float) -> Iterator[dict]:
     """The breaks of one series.
 
-    The work is done on quarter-to-quarter steps, where the wandering of an index is plain noise. A level
-    break is one outsized step that is not taken back. A trend break is a change in the mean step.
+    The work is done on quarter-to-quarter steps, where the wandering of an index is plain noise. A step
+    across a gap counts with its mean per quarter.
     """
     values = without_spikes(values)
     # A series that moves by small percentages has noise in proportion to its level.
     in_logs = values.min() > 0 and np.median(np.abs(np.diff(values)) / values[1:]) < 0.1
-    units = values if in_logs else np.ones_like(values)
-    steps = _steps_without_season(quarters, np.log(values) if in_logs else values)
+    spans = np.diff(quarters)
+    steps = _steps_without_season(quarters, np.log(values) if in_logs else values) / spans
     noise = _noise(steps)
-    if noise == 0:
-        return
 
     jumps = steps - running_median(steps, _LEVEL_QUARTERS)
+    for place, score in _level_breaks(jumps, noise, threshold):
+        jump = jumps[place] * spans[place]
+        size = np.expm1(jump) * values[place] if in_logs else jump
+        yield {"quarter": quarters[place + 1], "kind": "level", "size": size, "score": score}
+
+    calm = np.where(np.abs(jumps) > threshold * noise, steps - jumps, steps)
+    for place, change, score in _trend_breaks(calm, noise, threshold):
+        size = change * values[place] if in_logs else change
+        yield {"quarter": quarters[place + 1], "kind": "trend", "size": size, "score": score}
+
+
+def _level_breaks(jumps: np.ndarray, noise: float, threshold: float) -> list[tuple[int, float]]:
+    """The outsized steps of which the nearby steps take back less than half, with their scores."""
     nearby = np.convolve(jumps, np.ones(2 * _LEVEL_QUARTERS - 1), mode="same")
-    scores = np.where(nearby * jumps > jumps**2 / 2, np.abs(jumps) / (noise * np.diff(quarters)), 0)
+    scores = np.where(nearby * jumps > jumps**2 / 2, np.abs(jumps) / noise, 0)
     scores[: _LEVEL_QUARTERS - 1] = scores[1 - _LEVEL_QUARTERS :] = 0
-    for place in _peaks(scores, _LEVEL_QUARTERS - 1, threshold):
-        size = np.expm1(jumps[place]) * values[place] if in_logs else jumps[place]
-        yield {"quarter": quarters[place + 1], "kind": "level", "size": size, "score": scores[place]}
-
-    if len(steps) >= 2 * _TREND_QUARTERS:
-        calm = np.where(np.abs(jumps) > threshold * noise, steps - jumps, steps)
-        slopes = sliding_window_view(calm, _TREND_QUARTERS).mean(axis=1)
-        changes = slopes[_TREND_QUARTERS:] - slopes[:-_TREND_QUARTERS]
-        # Steps tend to follow one another, so the noise of their mean is judged from whole years of them.
-        yearly = sliding_window_view(calm, 4).sum(axis=1) / 2
-        scores = np.abs(changes) / (max(noise, _noise(yearly)) * np.sqrt(2 / _TREND_QUARTERS))
-        for place in _peaks(scores, _TREND_QUARTERS, threshold):
-            start = place + _TREND_QUARTERS + 1
-            yield {"quarter": quarters[start], "kind": "trend", "size": changes[place] * units[start], "score": scores[place]}
+    return [(place, scores[place]) for place in _peaks(scores, _LEVEL_QUARTERS - 1, threshold)]
+
+
+def _trend_breaks(steps: np.ndarray, noise: float, threshold: float) -> list[tuple[int, float, float]]:
+    """The steps from which on the mean step is another, with that change and its score."""
+    if len(steps) < 2 * _TREND_QUARTERS:
+        return []
+    slopes = sliding_window_view(steps, _TREND_QUARTERS).mean(axis=1)
+    changes = slopes[_TREND_QUARTERS:] - slopes[:-_TREND_QUARTERS]
+    # Steps tend to follow one another, so the noise of their mean is judged from whole years of them.
+    yearly = sliding_window_view(steps, 4).sum(axis=1) / 2
+    scores = np.abs(changes) / (max(noise, _noise(yearly)) * np.sqrt(2 / _TREND_QUARTERS))
+    peaks = _peaks(scores, _TREND_QUARTERS, threshold)
+    return [(place + _TREND_QUARTERS, changes[place], scores[place]) for place in peaks]
 
 
 def _steps_without_season(quarters: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -78,8 +90,8 @@ def _steps_without_season(quarters: np.ndarray, levels: np.ndarray) -> np.ndarra
 def _noise(steps: np.ndarray) -> float:
     """A standard deviation from year-on-year differences, which neither seasons nor a few breaks inflate."""
     differences = np.abs(steps[4:] - steps[:-4])
-    # The floor gives a series that stands still between rare jumps a finite score.
-    return max(np.median(differences) / (0.6745 * np.sqrt(2)), differences.mean() / 4, 1e-9 * bool(differences.any()))
+    # The floors give a series that stands still between rare jumps a finite score.
+    return max(np.median(differences) / (NORMAL_MAD * np.sqrt(2)), differences.mean() / 4, 1e-9)
 
 
 def _peaks(scores: np.ndarray, reach: int, threshold: float) -> np.ndarray:

@@ -29,7 +29,9 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, starts: int = 3) -> Dat
     vectors = stage(shapes, "shapes").withColumn("features", array_to_vector("shape"))
     if vectors.isEmpty():
         return vectors.select("series_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    fits = [KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster").fit(vectors) for seed in range(starts)]
+    # The row solver, unlike the block solver, copes with fewer distinct shapes than clusters.
+    search = KMeans(k=clusters, tol=0.01, solver="row", predictionCol="cluster")
+    fits = [search.setSeed(seed).fit(vectors) for seed in range(starts)]
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
     # The model's centres lag one step behind its last assignment, so the means are taken afresh.
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))

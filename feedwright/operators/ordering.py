@@ -118,4 +118,5 @@ class Timeline:
 
     def _across_blocks(self) -> WindowSpec:
         """A key's edge rows form one partition; every other row stays with its block."""
-        return Window.partitionBy(*self.keys, F.when(~F.col("_edge"), F.col("_block"))).orderBy(self.time, self.tie)
+        own_block = F.when(~F.col("_edge"), F.col("_block"))
+        return Window.partitionBy(*self.keys, "_edge", own_block).orderBy(self.time, self.tie)

@@ -11,6 +11,7 @@ OBJECT_VERSIONS = """version_id bigint, feed_id bigint, object_key string, writt
 API_RESPONSES = "response_id bigint, feed_id bigint, fetched_at timestamp, status int, body string"
 SNAPSHOT_DOCS = "snapshot_id bigint, feed_id bigint, object_key string, written_at timestamp, doc string"
 QUEUE_MESSAGES = "message_id bigint, feed_id bigint, sent_at timestamp, body string"
+QUEUE_DELIVERIES = "delivery_id bigint, feed_id bigint, sent_at timestamp, delivery string"
 
 RAW_CELLS = "series_id string, year string, period string, value string, footnote_codes string"
 TYPED_CELLS = "series_id string, year int, period string, value double, footnote_codes string"

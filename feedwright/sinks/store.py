@@ -129,6 +129,12 @@ class Store:
     def folder(self, name: str) -> CommitFolder:
         return CommitFolder(self.spark, self.path(name))
 
+    def compact(self) -> None:
+        """Compact the keyed tables. The logs stay as they are, since jobs resume from their last commit."""
+        for table in self.tables.values():
+            if table.keys:
+                table.compact()
+
     def _declare(self, name: str, schema: str, keys=(), **options) -> Table:
         self.tables[name] = Table(self.folder(name), schema, keys, **options)
         return self.tables[name]

@@ -1,15 +1,7 @@
 """Downloading from the publishers' hosts, in parallel across hosts and gently on each."""
 
-import time
-import urllib.error
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from http.client import HTTPException
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -17,50 +9,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedwright.functions import urls
 from feedwright.scratch import stage
 from feedwright.sources.api import call_url
-from feedwright.sources.origin import HTTP_OK
-
-Transport = Callable[[str, Mapping[str, str], float], tuple[int, bytes | None]]
-"""Takes a URL, headers and a timeout in seconds; gives status and body, or raises ``OSError``."""
-
-_DOWNLOADS = pa.schema(
-    [
-        ("url", pa.string()),
-        ("status", pa.int32()),
-        ("content", pa.binary()),
-        ("error", pa.string()),
-        ("attempts", pa.int32()),
-        ("fetched_at", pa.timestamp("us", "UTC")),
-    ]
-)
-_FLUSH_BYTES = 32 * 2**20
-
-
-def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
-    """One GET request. Links come from foreign pages, so schemes such as ``file:`` are refused."""
-    if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
-        raise ValueError("not an HTTP URL")
-    address = urllib.parse.quote(url.partition("#")[0], safe="%/:?@!$&'()*+,;=[]")
-    try:
-        with urllib.request.urlopen(urllib.request.Request(address, headers=dict(headers)), timeout=timeout) as answer:
-            return answer.status, answer.read()
-    except urllib.error.HTTPError as refusal:
-        return refusal.code, refusal.read()
+from feedwright.sources.downloader import DOWNLOADS, Downloader
 
 
 @dataclass(frozen=True)
 class LiveOrigin:
     """An origin that downloads on the executors.
 
-    ``user_agent`` should say how to reach the operator, since publishers block anonymous robots.
-    A host sees at most ``connections_per_host`` requests at a time, as long as speculation is off.
+    Each host's URLs are dealt into ``connections_per_host`` lanes, and a lane belongs to one task. So no
+    host sees more requests at a time than that, as long as speculative execution is off.
     """
 
-    user_agent: str
+    downloader: Downloader
     connections_per_host: int = 4
-    pause_seconds: float = 0.1
-    timeout_seconds: float = 60.0
-    max_attempts: int = 2
-    transport: Transport = http_get
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Download each distinct ``url`` into ``url, status, content, error, attempts, fetched_at``.
@@ -72,7 +33,7 @@ class LiveOrigin:
         lane = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
         tasks = requests.sparkSession.sparkContext.defaultParallelism
         lanes = distinct.repartition(tasks, urls.host("url"), lane)
-        return stage(lanes.mapInArrow(self._download_all, from_arrow_schema(_DOWNLOADS)), "downloads")
+        return stage(lanes.mapInArrow(self.downloader.download_batches, from_arrow_schema(DOWNLOADS)), "downloads")
 
     def download_feeds(self, feeds: DataFrame, files: DataFrame) -> DataFrame:
         """Fetch the feeds' listed ``files`` and their API answers in one pass, with one row per feed and URL."""
@@ -109,30 +70,6 @@ class LiveOrigin:
             _text(F.col("content")).alias("body"),
         )
 
-    def _download_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done, held_bytes = [], 0
-            for request in batch.to_pylist():
-                done.append(self._download(request["url"], request["referer"]))
-                held_bytes += len(done[-1]["content"] or b"")
-                if held_bytes >= _FLUSH_BYTES:
-                    yield pa.RecordBatch.from_pylist(done, _DOWNLOADS)
-                    done, held_bytes = [], 0
-            yield pa.RecordBatch.from_pylist(done, _DOWNLOADS)
-
-    def _download(self, url: str, referer: str | None) -> dict:
-        headers = {"User-Agent": self.user_agent} | ({"Referer": referer} if referer else {})
-        for attempt in range(1, self.max_attempts + 1):
-            time.sleep(self.pause_seconds * attempt)
-            try:
-                status, content = self.transport(url, headers, self.timeout_seconds)
-                error = None if status == HTTP_OK else f"HTTP {status}"
-            except (OSError, HTTPException, ValueError) as failure:
-                status, content, error = None, None, f"{type(failure).__name__}: {failure}"
-            if error is None:
-                break
-        return dict(url=url, status=status, content=content, error=error, attempts=attempt, fetched_at=datetime.now(UTC))
-
 
 def _text(content: Column) -> Column:
     return F.make_valid_utf8(content.cast("string"))

@@ -13,8 +13,6 @@ from feedwright.sinks.store import Store
 from feedwright.sources.messages import unpack_deliveries
 from feedwright.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
-DELIVERIES = "delivery_id bigint, feed_id bigint, sent_at timestamp, delivery string"
-
 _ROWS_PER_REPLAY_FILE = 100_000
 
 
@@ -23,9 +21,14 @@ def follow_folder(spark: SparkSession, path: str, schema: str, files_per_batch:
     return configure(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table that is a folder, as its files land."""
+    return follow_folder(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
 def follow_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The messages inside a folder of deliveries, each of which is JSON text ``{Records: [{body}]}``."""
-    return unpack_deliveries(follow_folder(spark, path, DELIVERIES, files_per_batch))
+    return unpack_deliveries(follow_folder(spark, path, schemas.QUEUE_DELIVERIES, files_per_batch))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from feedwright.session import set_defaults
 from feedwright.sinks.store import Store
@@ -18,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_POLL_SECONDS = 5
+
 
 def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
     """A writer whose progress and state are kept in the store under ``name``."""
@@ -47,17 +49,22 @@ def once_per_batch(
 
 def run_until_idle(writers: Sequence[DataStreamWriter]) -> None:
     """Process all input that is there now, with the writers side by side, and return."""
-    queries = []
+    _run([writer.trigger(availableNow=True) for writer in writers])
+
+
+def run_continuously(writers: Sequence[DataStreamWriter], interval: str = "1 minute") -> None:
+    """Look for new input at every ``interval``, until a stream fails or all are stopped."""
+    _run([writer.trigger(processingTime=interval) for writer in writers])
+
+
+def _run(writers: Sequence[DataStreamWriter]) -> None:
+    """Wait for all streams. If one fails, its error is raised and the others are stopped."""
+    running = []
     try:
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+            running.append(writer.start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
-
-
-def run_continuously(writers: Sequence[DataStreamWriter], interval: str = "1 minute") -> list[StreamingQuery]:
-    """Start the writers and leave them running."""
-    return [writer.trigger(processingTime=interval).start() for writer in writers]
