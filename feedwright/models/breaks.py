@@ -61,7 +61,9 @@ def find_breaks(quarters: np.ndarray, values: np.ndarray, threshold: float) -> I
 def _level_breaks(jumps: np.ndarray, noise: float, threshold: float) -> list[tuple[int, float]]:
     """The outsized steps of which the nearby steps take back less than half, with their scores."""
     nearby = np.convolve(jumps, np.ones(2 * _LEVEL_QUARTERS - 1), mode="same")
-    scores = np.where(nearby * jumps > jumps**2 / 2, np.abs(jumps) / noise, 0)
+    # A seasonal pattern that grows or fades leaves regular jumps behind, which count as noise here.
+    usual = max(noise, np.median(np.abs(jumps)) / NORMAL_MAD)
+    scores = np.where(nearby * jumps > jumps**2 / 2, np.abs(jumps) / usual, 0)
     scores[: _LEVEL_QUARTERS - 1] = scores[1 - _LEVEL_QUARTERS :] = 0
     return [(place, scores[place]) for place in _peaks(scores, _LEVEL_QUARTERS - 1, threshold)]
 
