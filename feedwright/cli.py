@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators.reports import ReportOptions
 from feedwright.operators.sync_diff import run_summary
-from feedwright.plans import daily, publishing, snapshots, sync
+from feedwright.operators.versions import RETENTION_DAYS
+from feedwright.plans import daily, publishing, retention, snapshots, sync
 from feedwright.plans.file_reports import reports_from_files
-from feedwright.plans.report_inputs import TableInputs
-from feedwright.queries.catalog import runs
+from feedwright.queries.registry import runs
 from feedwright.session import build_session
 from feedwright.sinks.store import Store
 from feedwright.sources.downloader import Downloader
@@ -21,6 +21,7 @@ from feedwright.sources.tables import read_table
 from feedwright.streaming import monitors, tables
 from feedwright.streaming.consumer import QueueConsumer
 from feedwright.streaming.inputs import follow_table
+from feedwright.streaming.report_inputs import TableInputs
 from feedwright.streaming.runtime import run_continuously, run_until_idle
 
 # Each stream job with the tables that it follows.
@@ -44,6 +45,7 @@ OPTIONS = {
     "--years": dict(
         nargs=2, type=int, default=(ReportOptions.first_year, ReportOptions.last_year), metavar=("FIRST", "LAST")
     ),
+    "--retention-days": dict(type=int, default=RETENTION_DAYS, help="days for which a superseded version is kept"),
     "--follow": dict(action="store_true", help="keep running; default: stop when the input is used up"),
     "--full": dict(action="store_true", help="copy every file, without a manifest"),
     "--ingest-only": dict(action="store_true", help="announce the ingest but leave the reports to another job"),
@@ -89,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     command("consume", _consume, "--data-dir", "--store", *reporting, "--follow")
     command("stream", _stream, "--data-dir", "--store", "--follow").add_argument("name", choices=STREAMS)
     command("publish", _publish, "--store", "--target", "--output")
-    command("compact", _compact, "--store")
+    command("compact", _compact, "--store", "--run-time", "--retention-days")
     return parser
 
 
@@ -154,8 +156,10 @@ def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Fold the commits of each keyed table into one. No other job may write to the store meanwhile."""
-    Store(spark, arguments.store).compact()
+    """Fold each table's commits into one and drop expired objects. No other job may write meanwhile."""
+    store = Store(spark, arguments.store)
+    store.compact()
+    retention.expire_objects(store, _run_time(arguments), arguments.retention_days)
 
 
 def _ingest_inputs(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, Origin, Store]:

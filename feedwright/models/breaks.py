@@ -26,10 +26,12 @@ def structural_breaks(points: DataFrame, threshold: float = 6.0, min_points: int
 
     @F.pandas_udf("array<struct<quarter: int, kind: string, size: double, score: double>>")
     def detect(quarters: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series([list(find_breaks(*series, threshold)) for series in zip(quarters, values, strict=True)], dtype=object)
+        breaks = [list(find_breaks(*series, threshold)) for series in zip(quarters, values, strict=True)]
+        return pd.Series(breaks, dtype=object)
 
     series = points.groupBy("series_id").agg(F.sort_array(F.collect_list(F.struct("quarter", "value"))).alias("points"))
-    found = series.where(F.size("points") >= min_points).select("series_id", F.inline(detect("points.quarter", "points.value")))
+    long_enough = series.where(F.size("points") >= min_points)
+    found = long_enough.select("series_id", F.inline(detect("points.quarter", "points.value")))
     return found.select("series_id", *periods.year_and_period(F.col("quarter")), "kind", "size", "score")
 
 
@@ -44,7 +46,8 @@ def find_breaks(quarters: np.ndarray, values: np.ndarray, threshold: float) -> I
     in_logs = values.min() > 0 and np.median(np.abs(np.diff(values)) / values[1:]) < 0.1
     spans = np.diff(quarters)
     steps = _steps_without_season(quarters, np.log(values) if in_logs else values) / spans
-    noise = _noise(steps)
+    # In a coarsely printed series, a move of the last digit is no news.
+    noise = np.hypot(_noise(steps), _last_digit(values) / 4 / (values.min() if in_logs else 1))
 
     jumps = steps - running_median(steps, _LEVEL_QUARTERS)
     for place, score in _level_breaks(jumps, noise, threshold):
@@ -96,6 +99,11 @@ def _noise(steps: np.ndarray) -> float:
     return max(np.median(differences) / (NORMAL_MAD * np.sqrt(2)), differences.mean() / 4, 1e-9)
 
 
+def _last_digit(values: np.ndarray) -> float:
+    """The worth of the last decimal place that the values use."""
+    return next((10.0**-places for places in range(7) if np.array_equal(values, np.around(values, places))), 0.0)
+
+
 def _peaks(scores: np.ndarray, reach: int, threshold: float) -> np.ndarray:
     """The places whose score meets the threshold and is the first highest within ``reach``."""
     windows = sliding_window_view(np.pad(scores, reach), 2 * reach + 1)

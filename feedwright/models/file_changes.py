@@ -16,7 +16,7 @@ _MIN_VARIATION = 0.1
 
 
 def change_probabilities(versions: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:
-    """For each file that is live at ``cut``: its ``etag`` then, and the ``probability`` of new bytes within ``horizon``.
+    """Each file that is live at ``cut``: its ``etag``, and the ``probability`` of new bytes within ``horizon``.
 
     Each file changes at its own steady rate, and the rates of one kind of file (``data.0``, ``series``,
     ``txt``) follow a gamma distribution that is fitted by moments. A young file is so judged mostly by
@@ -30,7 +30,9 @@ def change_probabilities(versions: DataFrame, cut: datetime, horizon: timedelta)
     total = {name: F.sum(value) + _PRIOR_FILES * (average[name] or 0.0) for name, value in moments.items()}
     mean = total["changes"] / total["days"]
     variance = F.greatest(total["change_pairs"] / total["days_squared"] - mean * mean, _MIN_VARIATION * mean * mean)
-    priors = files.groupBy("kind").agg(mean.alias("usual_rate"), F.zeroifnull(F.try_divide(mean, variance)).alias("prior_days"))
+    priors = files.groupBy("kind").agg(
+        mean.alias("usual_rate"), F.zeroifnull(F.try_divide(mean, variance)).alias("prior_days")
+    )
 
     exposure = days + F.col("prior_days")
     evidence = changes + F.col("usual_rate") * F.col("prior_days")
@@ -61,4 +63,6 @@ def _file_records(versions: DataFrame, cut: datetime) -> DataFrame:
     )
     name = F.lower(F.substring_index("object_key", "/", -1))
     kind = F.regexp_extract(name, r".\.([a-z]+(?:\.[0-9]+)?)", 1)
-    return records.where(~F.col("last.is_delete_marker")).select(*OBJECT, "last.etag", kind.alias("kind"), "changes", "days")
+    return records.where(~F.col("last.is_delete_marker")).select(
+        *OBJECT, "last.etag", kind.alias("kind"), "changes", "days"
+    )

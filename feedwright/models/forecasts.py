@@ -26,12 +26,13 @@ def backtest(years: DataFrame) -> DataFrame:
         return pd.Series(list(forecast_next_year(np.stack(histories.to_list()))), dtype=object)
 
     calendar = Window.partitionBy("series_id").orderBy("year")
+    recent_years = F.collect_list("values").over(calendar.rangeBetween(1 - HISTORY_YEARS, 0))
     origins = years.select(
         "series_id",
         (F.col("year") + 1).alias("target"),
         F.col("values").alias("naive"),
         F.first("values").over(calendar.rangeBetween(1, 1)).alias("actual"),
-        F.array_compact(F.flatten(F.collect_list("values").over(calendar.rangeBetween(1 - HISTORY_YEARS, 0)))).alias("history"),
+        F.array_compact(F.flatten(recent_years)).alias("history"),
     ).where(F.size("history") == 4 * HISTORY_YEARS)
     place = F.col("place")
     return origins.select("*", F.posexplode_outer(forecast("history")).alias("place", "forecast")).select(

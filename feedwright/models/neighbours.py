@@ -12,7 +12,8 @@ from math import ceil, isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.operators.ordering import top_per
@@ -37,9 +38,12 @@ def similar_series(shapes: DataFrame, count: int = 5, tolerance: float = 0.02, c
     form = F.md5(F.to_json(F.transform("shape", lambda value: F.floor(value * 1e8 + 0.5))))
     formed = stage(shapes.withColumn("form", form), "shapes")
     # Copies of one shape would swamp a cell. Any count + 1 of them are perfect neighbours for all the rest.
-    searched, measures = stage_and_measure(top_per(formed, ["form"], [F.asc("series_id")], count + 1), "shapes", size=F.count("*"))
-    spokesmen = searched.where(F.col("place") <= count).select("form", "place", F.col("series_id").alias("neighbour_id"))
-    copies = formed.join(searched, "series_id", "left_anti").join(spokesmen, "form").withColumn("correlation", F.lit(1.0))
+    distinctive = top_per(formed, ["form"], [F.asc("series_id")], count + 1)
+    searched, measures = stage_and_measure(distinctive, "shapes", size=F.count("*"))
+    perfect = searched.where(F.col("place") <= count).select(
+        "form", "place", F.col("series_id").alias("neighbour_id"), F.lit(1.0).alias("correlation")
+    )
+    copies = formed.join(searched, "series_id", "left_anti").join(perfect, "form")
 
     columns = ["series_id", "place", "neighbour_id", "correlation"]
     if measures["size"] == 0:
@@ -75,7 +79,7 @@ def _search(shapes: DataFrame, size: int, count: int, tolerance: float, coverage
     return routed.groupBy("cell", "lane").applyInPandas(lambda group: _match_cell(group, count), schema)
 
 
-def _route(cell, lane, is_member: bool):
+def _route(cell: Column, lane: Column, is_member: bool) -> Column:
     return F.struct(cell.alias("cell"), lane.alias("lane"), F.lit(is_member).alias("is_member"))
 
 
@@ -83,26 +87,32 @@ def _match_cell(group: pd.DataFrame, count: int) -> pd.DataFrame:
     return _matches(group[~group["is_member"]], group[group["is_member"]], count).drop(columns=["visitor", "member"])
 
 
-def _probes_needed(shapes: DataFrame, pivots, trial: pd.DataFrame, count: int, tolerance: float, coverage: float) -> int:
+def _probes_needed(
+    shapes: DataFrame, pivots: Broadcast, trial: pd.DataFrame, count: int, tolerance: float, coverage: float
+) -> int:
     """The fewest cells to visit for which the share ``coverage`` of the trial series comes within the tolerance."""
     if trial.empty:
         return len(pivots.value)
     depth = 4 * count
     scan = partial(_trial_matches, pivots, trial, depth)
     matches = shapes.mapInPandas(scan, "series_id string, correlation double, probes long")
-    truth = pd.DataFrame(top_per(matches, ["series_id"], [F.desc("correlation")], depth).collect(), columns=[*matches.columns, "place"])
+    truth = top_per(matches, ["series_id"], [F.desc("correlation")], depth).toPandas()
 
     def enough(candidates: pd.DataFrame) -> int:
         correlations, reach = candidates["correlation"].to_numpy(), candidates["probes"].to_numpy()
         best = correlations[:count]
         found = ((probes, correlations[reach <= probes][:count]) for probes in np.unique(reach))
-        return next(probes for probes, seen in found if len(seen) == len(best) and seen.mean() >= best.mean() - tolerance)
+        return next(
+            probes for probes, seen in found if len(seen) == len(best) and seen.mean() >= best.mean() - tolerance
+        )
 
     needed = [enough(candidates) for _, candidates in truth.sort_values("place").groupby("series_id")]
     return int(np.quantile(needed, coverage, method="higher"))
 
 
-def _trial_matches(pivots, trial: pd.DataFrame, depth: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _trial_matches(
+    pivots: Broadcast, trial: pd.DataFrame, depth: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     """Each trial series' best matches in each batch, with how many cells it must visit to meet each."""
     visit_number = np.argsort(np.argsort(-_matrix(trial["shape"]) @ pivots.value.T)) + 1
     for batch in batches:
@@ -112,7 +122,7 @@ def _trial_matches(pivots, trial: pd.DataFrame, depth: int, batches: Iterator[pd
 
 
 def _matches(visitors: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
-    """Each visitor's best ``count`` members other than itself, or one more; ``visitor`` and ``member`` are row numbers."""
+    """At least the best ``count`` other members for each visitor. ``visitor`` and ``member`` are row numbers."""
     if visitors.empty or members.empty:
         return pd.DataFrame(columns=["series_id", "neighbour_id", "correlation", "visitor", "member"])
     places, correlations = _best(_matrix(visitors["shape"]), _matrix(members["shape"]), count + 1)

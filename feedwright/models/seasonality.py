@@ -21,7 +21,9 @@ def decompose(points: DataFrame, average: Callable[[Column], Column] = F.avg) ->
     trended = points.withColumn("trend", F.when(unbroken, weighted / sum(_TREND_WEIGHTS.values())))
 
     season = periods.season_of("quarter")
-    effects = [average(F.when(season == number, F.col("value") - F.col("trend"))).over(series) for number in range(1, 5)]
+    effects = [
+        average(F.when(season == number, F.col("value") - F.col("trend"))).over(series) for number in range(1, 5)
+    ]
     centred = F.element_at("effects", season) - sum(F.col("effects")[place] for place in range(4)) / 4
     return trended.withColumn("effects", F.array(*effects)).withColumn("seasonal", centred).drop("effects")
 
@@ -29,7 +31,9 @@ def decompose(points: DataFrame, average: Callable[[Column], Column] = F.avg) ->
 def seasonally_adjusted(points: DataFrame) -> DataFrame:
     """The points of every series that can be decomposed, with the seasonal effect taken out in ``adjusted``."""
     decomposed = decompose(points).where(F.col("seasonal").isNotNull())
-    return decomposed.select(*OBSERVATION_KEY, "value", "trend", "seasonal", (F.col("value") - F.col("seasonal")).alias("adjusted"))
+    return decomposed.select(
+        *OBSERVATION_KEY, "value", "trend", "seasonal", (F.col("value") - F.col("seasonal")).alias("adjusted")
+    )
 
 
 def imputed_quarters(points: DataFrame, min_points: int = 12, hold_out_every: int | None = 13) -> DataFrame:
@@ -61,7 +65,9 @@ def imputed_quarters(points: DataFrame, min_points: int = 12, hold_out_every: in
     seasoned = decompose(grid, F.median).fillna(0, ["seasonal"])
     anchor = F.when(F.col("value").isNotNull(), F.struct(quarter, (F.col("value") - F.col("seasonal")).alias("level")))
     nearest = F.last(anchor, ignorenulls=True)
-    anchored = seasoned.withColumns({"before": nearest.over(calendar), "after": nearest.over(series.orderBy(quarter.desc()))})
+    anchored = seasoned.withColumns(
+        {"before": nearest.over(calendar), "after": nearest.over(series.orderBy(quarter.desc()))}
+    )
     share = (quarter - F.col("before.quarter")) / (F.col("after.quarter") - F.col("before.quarter"))
     estimate = F.col("before.level") + share * (F.col("after.level") - F.col("before.level")) + F.col("seasonal")
     missing = anchored.where(F.col("value").isNull())

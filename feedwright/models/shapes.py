@@ -1,11 +1,15 @@
 """The shape of a series: its recent values, freed of level and unit."""
 
+from functools import partial
+from math import sqrt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.concurrency import side_by_side
 from feedwright.functions.reuse import bind
 from feedwright.scratch import stage
 
@@ -16,22 +20,22 @@ def series_shapes(years: DataFrame, first_year: int, last_year: int) -> DataFram
     in_order = F.sort_array(F.collect_list(F.struct("year", "values")))["values"]
     grouped = years.where(F.col("year").between(first_year, last_year)).groupBy("series_id")
     series = grouped.agg(F.array_compact(F.flatten(in_order)).alias("values"))
-    return (
-        series.where((F.size("values") == length) & (F.array_min("values") < F.array_max("values")))
-        .withColumn("shape", bind(_total(F.col("values")) / length, lambda mean: F.transform("values", lambda value: value - mean)))
-        .withColumn("shape", bind(_norm(F.col("shape")) / length**0.5, lambda spread: F.transform("shape", lambda value: value / spread)))
-        .select("series_id", "shape")
-    )
+    complete = series.where((F.size("values") == length) & (F.array_min("values") < F.array_max("values")))
+    centred = bind(_total(F.col("values")) / length, lambda mean: F.transform("values", lambda value: value - mean))
+    spread = _norm(F.col("centred")) / sqrt(length)
+    scaled = bind(spread, lambda divisor: F.transform("centred", lambda value: value / divisor))
+    return complete.withColumn("centred", centred).select("series_id", scaled.alias("shape"))
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int = 6, starts: int = 3) -> DataFrame:
-    """Each series' k-means ``cluster`` from the best of several starts, and its ``distance`` from the cluster's mean."""
+    """Each series' k-means ``cluster`` from the best of several starts, and its ``distance`` from the centre."""
     vectors = stage(shapes, "shapes").withColumn("features", array_to_vector("shape"))
     if vectors.isEmpty():
         return vectors.select("series_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     # The row solver, unlike the block solver, copes with fewer distinct shapes than clusters.
     search = KMeans(k=clusters, tol=0.01, solver="row", predictionCol="cluster")
-    fits = [search.setSeed(seed).fit(vectors) for seed in range(starts)]
+    runs = [partial(search.copy().setSeed(seed).fit, vectors) for seed in range(starts)]
+    fits = side_by_side(shapes.sparkSession, *runs)
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
     # The model's centres lag one step behind its last assignment, so the means are taken afresh.
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))

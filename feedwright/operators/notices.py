@@ -22,7 +22,9 @@ def delay_percentiles(messages: DataFrame) -> DataFrame:
     shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     quantiles = F.percentile_approx("delay", list(shares.values()), _QUANTILE_ACCURACY)
     grouped = once_each.where(F.col("delay").isNotNull()).groupBy("day")
-    return grouped.agg(F.count("*").alias("notices"), *(quantiles[place].alias(name) for place, name in enumerate(shares)))
+    return grouped.agg(
+        F.count("*").alias("notices"), *(quantiles[place].alias(name) for place, name in enumerate(shares))
+    )
 
 
 def slotted_sightings(arrivals: DataFrame, messages: DataFrame, deadline: timedelta) -> DataFrame:
@@ -32,10 +34,11 @@ def slotted_sightings(arrivals: DataFrame, messages: DataFrame, deadline: timede
     the one before, whose writes it may still be in time for. Works on tables or streams.
     """
     slot = times.slot(F.col("seen_at"), deadline)
-    writes = arrivals.select(*WRITE_IDENTITY, "version_id", F.col("written_at").alias("seen_at")).withColumn("slot", slot)
+    writes = arrivals.select(*WRITE_IDENTITY, "version_id", F.col("written_at").alias("seen_at"))
     notices = notice_records(messages).dropna(subset=list(WRITE_IDENTITY))
     notices = notices.select(*WRITE_IDENTITY, "message_id", F.col("sent_at").alias("seen_at"))
-    return writes.unionByName(notices.withColumn("slot", F.explode(F.array(slot, slot - 1))), allowMissingColumns=True)
+    in_two_slots = notices.withColumn("slot", F.explode(F.array(slot, slot - 1)))
+    return writes.withColumn("slot", slot).unionByName(in_two_slots, allowMissingColumns=True)
 
 
 def match_sightings(sightings: DataFrame, deadline: timedelta) -> DataFrame:
@@ -56,11 +59,12 @@ def match_sightings(sightings: DataFrame, deadline: timedelta) -> DataFrame:
     )
     from_here = Window.partitionBy(*group).orderBy(F.desc("offset"))
     up_to_here = Window.partitionBy(*group).orderBy("offset")
+    earliest = F.coalesce(F.min("sent_in_slot").over(from_here), F.min("sent_in_next").over(up_to_here))
     matched = rows.select(
         "version_id",
         "feed_id",
         "object_key",
         (F.count("sent_in_slot").over(from_here) + F.count("sent_in_next").over(up_to_here)).alias("notices"),
-        F.coalesce(F.min("sent_in_slot").over(from_here), F.min("sent_in_next").over(up_to_here)).alias("first_sent_at"),
+        earliest.alias("first_sent_at"),
     )
     return matched.where(F.col("version_id").isNotNull())

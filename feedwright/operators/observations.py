@@ -20,6 +20,16 @@ CELL_COLUMNS = (*OBSERVATION_KEY, "value", "footnote_codes")
 _NUMERIC_CELLS = {"year": cells.to_year, "value": cells.to_number}
 
 
+def mentioning(raw_rows: DataFrame, **texts: str) -> DataFrame:
+    """The rows whose named cells contain these texts, as every cell does that has them once trimmed.
+
+    Unlike a test of the cleaned cell, this one reaches the Parquet scan.
+    """
+    for name, text in texts.items():
+        raw_rows = raw_rows.where(F.col(name).contains(text))
+    return raw_rows
+
+
 def clean_cells(rows: DataFrame, missing_tokens: Sequence[str] = ()) -> DataFrame:
     """Trim and type the five raw cells. Blank or unparsable cells, and ``missing_tokens``, become null."""
 
@@ -46,11 +56,13 @@ def yearly_values(observations: DataFrame, codes: Sequence[str], *scope: str) ->
     Rows without a value are passed over, and a period without any is null. Folding a year's periods into
     one row before the shuffle makes that several times smaller.
     """
-    wanted = observations.where(F.col("period").isin(*codes)).withColumn("slot", F.array_position(F.lit(list(codes)), F.col("period")))
+    slots = {code: place for place, code in enumerate(codes, start=1)}
     # Useless rows are masked rather than filtered, since Spark would clean each cell again for a filter.
-    slotted = wanted.withColumn("slot", F.when(_is_usable(), F.col("slot")))
-    values = [F.max_by("value", F.when(F.col("slot") == slot, F.col("row_id"))) for slot, _ in enumerate(codes, start=1)]
-    years = slotted.groupBy(*scope, "series_id", "year").agg(F.array(*values).alias("values"), F.count("slot").alias("rows"))
+    slot = F.when(_is_usable(), F.array_position(F.lit(list(slots)), F.col("period")))
+    slotted = observations.where(F.col("period").isin(*codes)).withColumn("slot", slot)
+    values = [F.max_by("value", F.when(F.col("slot") == place, F.col("row_id"))) for place in slots.values()]
+    grouped = slotted.groupBy(*scope, "series_id", "year")
+    years = grouped.agg(F.array(*values).alias("values"), F.count("slot").alias("rows"))
     return years.where(F.col("rows") > 0).drop("rows")
 
 

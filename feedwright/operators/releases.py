@@ -1,9 +1,11 @@
 """Later releases of observations, set against what is stored. Publication time decides, never arrival."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.functions import urls
+from feedwright.functions import cells, times, urls
 from feedwright.layout import CURRENT_FILE_SUFFIX
 from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key
 from feedwright.operators.ordering import Timeline, first_per
@@ -48,12 +50,12 @@ def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     grouped = updates.where(has_whole_key()).groupBy(*key, F.col("published_at").alias("valid_from"))
     released = grouped.agg(F.max_by("value", "update_id").alias("value"))
     touched = released.select(*key, F.lit(True).alias("touched")).distinct()
-    stored = stage(_last_value(observations, "row_id").join(touched, key, "left"), "stored-values")
-    stored = stored.withColumn("valid_from", no_time)
+    stored = _last_value(observations, "row_id").join(touched, key, "left").withColumn("valid_from", no_time)
 
     states = stored.where(F.col("touched")).drop("touched").unionByName(released)
     compared = _STATES.with_previous(states, "before", F.struct("value"))
-    changes = compared.where(F.col("before").isNull() | ~F.col("value").eqNullSafe(F.col("before.value"))).drop("before")
+    is_reprint = F.col("before").isNotNull() & F.col("value").eqNullSafe(F.col("before.value"))
+    changes = compared.where(~is_reprint).drop("before")
     numbered = _STATES.with_running_count(changes, "version", F.lit(True))
     revised = _STATES.with_next(numbered, "valid_to", F.col("valid_from"))
 
@@ -62,6 +64,33 @@ def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     return revised.select(columns).unionByName(settled.select(columns))
 
 
+def values_as_of(observations: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
+    """Every key's value as it stood at ``moment``, and the release that it came from, if any."""
+    known = latest_prints(updates.where(F.col("published_at") <= times.instant(moment)))
+    stored = _last_value(observations, "row_id").withColumnRenamed("value", "stored_value")
+    value = F.when(F.col("published_at").isNull(), F.col("stored_value")).otherwise(F.col("value"))
+    joined = stored.join(known, list(OBSERVATION_KEY), "full")
+    return joined.select(*OBSERVATION_KEY, value.alias("value"), "published_at")
+
+
+def revision_sizes(updates: DataFrame) -> DataFrame:
+    """Per series, how far its observations moved between their first and their latest release with a value.
+
+    A ``mean_revision`` far from 0, relative to ``mean_absolute_revision``, shows that early figures are biased.
+    """
+    printed = F.when(F.col("value").isNotNull(), F.struct("published_at", "update_id", "value"))
+    grouped = updates.where(has_whole_key()).groupBy(*OBSERVATION_KEY)
+    ends = grouped.agg(F.min(printed).alias("first"), F.max(printed).alias("latest"))
+    reprinted = ends.where(F.col("first.published_at") < F.col("latest.published_at"))
+    revision = cells.exact(F.col("latest.value")) - cells.exact(F.col("first.value"))
+    return reprinted.groupBy("series_id").agg(
+        F.count("*").alias("reprinted"),
+        F.count_if(revision != 0).alias("revised"),
+        (F.sum(revision).cast("double") / F.count("*")).alias("mean_revision"),
+        (F.sum(F.abs(revision)).cast("double") / F.count("*")).alias("mean_absolute_revision"),
+    )
+
+
 def best_year_changes(observations: DataFrame, updates: DataFrame, period_prefix: str = "Q") -> DataFrame:
     """Each series' best year and its sum, before and after the releases."""
     wanted = has_period_prefix(period_prefix)

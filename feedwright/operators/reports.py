@@ -63,7 +63,9 @@ def yearly_sums(observations: DataFrame, period_prefix: str = "Q", *scope: str)
 def top_years(sums: DataFrame, count: int, *scope: str) -> DataFrame:
     """Each series' ``count`` largest yearly sums. Null sums rank last, and ties go to the earlier year."""
     ranked = top_per(sums, [*scope, "series_id"], [F.desc_nulls_last("total"), F.asc_nulls_last("year")], count)
-    return ranked.select(*scope, "series_id", "place", "year", F.col("total").cast("double").alias("value"), "value_count")
+    return ranked.select(
+        *scope, "series_id", "place", "year", F.col("total").cast("double").alias("value"), "value_count"
+    )
 
 
 def best_year(observations: DataFrame, period_prefix: str = "Q", *scope: str) -> DataFrame:

@@ -24,6 +24,13 @@ def strict_verdicts(raw_rows: DataFrame) -> DataFrame:
     return verdicts.withColumn("accepted", F.col("first_bad_row_id").isNull())
 
 
+def bad_rows(raw_rows: DataFrame) -> DataFrame:
+    """The raw rows that have a bad cell, with the names of those cells in ``bad_columns``."""
+    bad_year, bad_value = is_bad_cell("year"), is_bad_cell("value")
+    names = F.array_compact(F.array(F.when(bad_year, "year"), F.when(bad_value, "value")))
+    return raw_rows.where(bad_year | bad_value).withColumn("bad_columns", names)
+
+
 def key_conflicts(observations: DataFrame) -> DataFrame:
     """Observations that occur more than once; ``conflict`` marks those whose values disagree.
 
@@ -68,7 +75,8 @@ def profiles(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 def gaps(points: DataFrame) -> DataFrame:
     """Each stretch of quarters that a series lacks between two that it has."""
     first, last = F.col("quarter") + 1, F.col("next_quarter") - 1
-    linked = points.withColumn("next_quarter", F.lead("quarter").over(Window.partitionBy("series_id").orderBy("quarter")))
+    calendar = Window.partitionBy("series_id").orderBy("quarter")
+    linked = points.withColumn("next_quarter", F.lead("quarter").over(calendar))
     return linked.where(first <= last).select(
         "series_id",
         periods.year_of(first).alias("start_year"),

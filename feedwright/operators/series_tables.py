@@ -50,7 +50,9 @@ def months_to_quarters(observations: DataFrame) -> DataFrame:
     """The mean and the closing value of the months present in each quarter."""
     in_threes = F.array(*(F.slice("values", first, 3) for first in (1, 4, 7, 10)))
     years = yearly_values(observations, periods.MONTHS)
-    quarters = years.select("series_id", "year", F.posexplode(F.transform(in_threes, F.array_compact)).alias("index", "present"))
+    quarters = years.select(
+        "series_id", "year", F.posexplode(F.transform(in_threes, F.array_compact)).alias("index", "present")
+    )
     months = F.size("present")
     return quarters.where(months > 0).select(
         "series_id",

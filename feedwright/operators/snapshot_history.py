@@ -16,7 +16,9 @@ _SNAPSHOTS = Timeline(("feed_id",), "written_at", "snapshot_id")
 def validation(docs: DataFrame) -> DataFrame:
     """Each document's shape, its counts of declared, found, bad and repeated records, and a verdict."""
     count = F.size("records").cast("bigint")
-    identities = F.transform("records", lambda record: F.concat_ws(":", F.ifnull(record["year"], F.lit(-1)), record["nation"]))
+    identities = F.transform(
+        "records", lambda record: F.concat_ws(":", F.ifnull(record["year"], F.lit(-1)), record["nation"])
+    )
     counted = parse_snapshots(docs).select(
         "snapshot_id",
         "feed_id",
@@ -41,7 +43,9 @@ def missed_days(feeds: DataFrame, docs: DataFrame, first_day: date, last_day: da
     day = F.coalesce("day", F.lit(first_day - timedelta(days=1)))
     following = F.lead("day").over(Window.partitionBy("feed_id").orderBy("day"))
     stretches = days.select(
-        "feed_id", F.date_add(day, 1).alias("first_day"), F.least(F.date_sub(following, 1), F.lit(last_day)).alias("last_day")
+        "feed_id",
+        F.date_add(day, 1).alias("first_day"),
+        F.least(F.date_sub(following, 1), F.lit(last_day)).alias("last_day"),
     )
     return stretches.where(F.col("first_day") <= F.col("last_day")).withColumns(
         {"days": F.date_diff("last_day", "first_day") + 1, "ongoing": F.col("last_day") == F.lit(last_day)}
@@ -73,7 +77,9 @@ def revisions(docs: DataFrame) -> DataFrame:
     """Figures that were ``added``, ``removed`` or ``revised`` since the feed's previous document with figures."""
     documents = _non_empty(parse_snapshots(docs), F.sort_array(F.filter("records", _is_figure)), "figures")
     changed = _SNAPSHOTS.with_previous(documents, "before", F.col("figures")).where(F.col("before") != F.col("figures"))
-    sides = changed.select("snapshot_id", "feed_id", F.posexplode(F.array("before", "figures")).alias("side", "figures"))
+    sides = changed.select(
+        "snapshot_id", "feed_id", F.posexplode(F.array("before", "figures")).alias("side", "figures")
+    )
     figures = sides.select("snapshot_id", "feed_id", "side", F.inline("figures"))
     old, new = (F.max(F.when(F.col("side") == side, F.col("population"))) for side in (0, 1))
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "revised")

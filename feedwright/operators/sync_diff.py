@@ -40,14 +40,17 @@ def pair_with_manifests(listings: DataFrame, manifest_docs: DataFrame) -> DataFr
         .otherwise("ok")
     )
     listed = F.transform("file_links", lambda href: F.struct(href.alias("href"), F.lit(None).alias("entry")))
-    held = F.transform("entries", lambda entry: F.struct(entry["href"].alias("href"), entry.dropFields("href").alias("entry")))
+    held = F.transform(
+        "entries", lambda entry: F.struct(entry["href"].alias("href"), entry.dropFields("href").alias("entry"))
+    )
     both = F.concat(F.coalesce(listed, F.array()), F.coalesce(held, F.array()))
     sides = listings.join(parse_manifests(manifest_docs), "feed_id", "left").withColumn("status", status)
     feed = ["feed_id", "index_url", "status", "corrupt"]
     exploded = sides.select(*feed, F.posexplode_outer(both).alias("place", "side")).select(*feed, "place", "side.*")
     # Entries follow links in the combined list, so an href's last item is its last entry, if it has one.
     files = exploded.groupBy(*feed, "href").agg(
-        F.max(F.when(F.col("entry").isNull(), F.col("place"))).alias("position"), F.max_by("entry", "place").alias("entry")
+        F.max(F.when(F.col("entry").isNull(), F.col("place"))).alias("position"),
+        F.max_by("entry", "place").alias("entry"),
     )
     return files.withColumns(
         {
@@ -110,7 +113,10 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
 
 def renames(outcomes: DataFrame) -> DataFrame:
     """Added files whose bytes a deleted entry of the same feed had. Candidates are counted, not paired up."""
-    grouped = outcomes.where(F.col("action") == "deleted").groupBy("feed_id", F.col("entry.file_hash").alias("file_hash"))
+    deleted = outcomes.where(F.col("action") == "deleted").select("feed_id", "href", "entry.file_hash")
+    grouped = deleted.groupBy("feed_id", "file_hash")
     vanished = grouped.agg(F.min("href").alias("old_href"), F.count("*").alias("candidates"))
     matched = outcomes.where(F.col("action") == "added").join(vanished, ["feed_id", "file_hash"])
-    return matched.select("feed_id", F.col("href").alias("new_href"), "old_href", "candidates", "file_hash", "size_bytes")
+    return matched.select(
+        "feed_id", F.col("href").alias("new_href"), "old_href", "candidates", "file_hash", "size_bytes"
+    )

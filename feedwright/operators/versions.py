@@ -23,7 +23,9 @@ def is_mirrored_file() -> Column:
     return F.col("object_key").startswith(layout.MIRROR_PREFIX) & (F.col("object_key") != layout.MANIFEST_KEY)
 
 
-def arrivals(versions: DataFrame, prefix: str = layout.SNAPSHOT_PREFIX, suffix: str = layout.SNAPSHOT_SUFFIX) -> DataFrame:
+def arrivals(
+    versions: DataFrame, prefix: str = layout.SNAPSHOT_PREFIX, suffix: str = layout.SNAPSHOT_SUFFIX
+) -> DataFrame:
     """The uploads that should trigger a refresh. Works on a table or a stream."""
     key = F.col("object_key")
     wanted = versions.where(is_upload() & key.startswith(prefix) & key.endswith(suffix))
@@ -55,7 +57,7 @@ def redundant_upload_counts(versions: DataFrame) -> DataFrame:
 
 
 def restore_plan(versions: DataFrame, as_of: datetime) -> DataFrame:
-    """For each object that was or is live, its version at ``as_of`` and whether to ``keep``, ``restore`` or ``remove``."""
+    """Each object that was or is live: its version at ``as_of``, and ``keep``, ``restore`` or ``remove``."""
     order = F.struct("written_at", "version_id")
     live = F.when(is_upload(), F.struct("version_id", "etag"))
     states = versions.groupBy(*OBJECT).agg(

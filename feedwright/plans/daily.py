@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from feedwright.functions import times
 from feedwright.layout import COMPLETION_EVENT_TYPE
 from feedwright.operators.reports import ReportOptions, bundle_figures
-from feedwright.plans.report_inputs import MirroredInputs
 from feedwright.plans.snapshots import ingest_responses
 from feedwright.plans.sync import copy_counts, sync_full
 from feedwright.sinks.store import Store
@@ -17,6 +16,7 @@ from feedwright.sources.api import scheduled_responses
 from feedwright.sources.origin import Origin
 from feedwright.streaming.consumer import PROCESSED, QueueConsumer
 from feedwright.streaming.inputs import completion_messages
+from feedwright.streaming.report_inputs import MirroredInputs
 
 
 @dataclass(frozen=True)

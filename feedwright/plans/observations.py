@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.concurrency import side_by_side
 from feedwright.operators import releases
-from feedwright.operators.observations import OBSERVATION_KEY, clean_cells, is_bad_cell, without_whole_key
+from feedwright.operators.observations import OBSERVATION_KEY, clean_cells, without_whole_key
 from feedwright.operators.ordering import with_position
-from feedwright.operators.series_checks import strict_verdicts
+from feedwright.operators.series_checks import bad_rows, strict_verdicts
 from feedwright.sinks.commits import CommitFolder
 from feedwright.sinks.plain_files import write_delimited
 from feedwright.sinks.store import Store
@@ -23,10 +24,12 @@ def load_rows(raw_rows: DataFrame, store: Store, missing_tokens: Sequence[str] =
 def load_rows_strictly(raw_rows: DataFrame, store: Store) -> DataFrame:
     """Load only the feeds without a bad cell, and quarantine the bad rows of the others. Returns the verdicts."""
     verdicts = store.strict_verdicts.write(strict_verdicts(raw_rows))
-    load_rows(raw_rows.join(verdicts.where("accepted"), "feed_id", "left_semi"), store)
-    bad_year, bad_value = is_bad_cell("year"), is_bad_cell("value")
-    named = F.array_compact(F.array(F.when(bad_year, "year"), F.when(bad_value, "value")))
-    store.rejected_rows.write(raw_rows.where(bad_year | bad_value).withColumn("bad_columns", named), clearing=verdicts)
+    accepted = raw_rows.join(verdicts.where("accepted"), "feed_id", "left_semi")
+    side_by_side(
+        store.spark,
+        lambda: load_rows(accepted, store),
+        lambda: store.rejected_rows.write(bad_rows(raw_rows), clearing=verdicts),
+    )
     return verdicts
 
 
@@ -36,16 +39,24 @@ def load_data_files(origin_files: DataFrame, store: Store) -> DataFrame:
     A rejected file is quarantined with its reason, and the lines of its last good version stay.
     """
     files = published_data_files(origin_files)
-    store.rejected_files.write(files.withColumn("reason", rejection()).dropna(subset="reason"), clearing=files)
-    accepted = files.where(rejection().isNull())
-    return store.file_lines.write(file_observations(files, "url"), clearing=accepted)
+    judged = files.withColumn("reason", rejection())
+    accepted, rejected = judged.where(F.col("reason").isNull()), judged.where(F.col("reason").isNotNull())
+    lines, _ = side_by_side(
+        store.spark,
+        lambda: store.file_lines.write(file_observations(files, "url"), clearing=accepted),
+        lambda: store.rejected_files.write(rejected, clearing=files),
+    )
+    return lines
 
 
 def seed_current_values(raw_rows: DataFrame, store: Store) -> None:
     """Start the table of one value per key afresh from the stored rows."""
-    store.keyless_rows.replace(without_whole_key(raw_rows))
     unreleased = {"published_at": F.lit(None), "update_id": F.lit(None), "change": F.lit("unchanged")}
-    store.current_values.replace(releases.stored_values(clean_cells(raw_rows)).withColumns(unreleased))
+    side_by_side(
+        store.spark,
+        lambda: store.current_values.replace(releases.stored_values(clean_cells(raw_rows)).withColumns(unreleased)),
+        lambda: store.keyless_rows.replace(without_whole_key(raw_rows)),
+    )
 
 
 def merge_releases(raw_updates: DataFrame, store: Store) -> DataFrame:
@@ -53,8 +64,12 @@ def merge_releases(raw_updates: DataFrame, store: Store) -> DataFrame:
 
     Only keys with a newer print are written, so merging the same releases again changes nothing.
     """
-    store.keyless_updates.write(without_whole_key(raw_updates))
-    store.current_values.write(releases.newer_prints(store.current_values.read(), clean_cells(raw_updates)))
+    newer = releases.newer_prints(store.current_values.read(), clean_cells(raw_updates))
+    side_by_side(
+        store.spark,
+        lambda: store.current_values.write(newer),
+        lambda: store.keyless_updates.write(without_whole_key(raw_updates)),
+    )
     return store.current_values.read()
 
 

@@ -1,10 +1,11 @@
-"""Applying the retention rule to a version log."""
+"""The retention rule: a version is kept for a number of days after it was superseded."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.functions import times
 from feedwright.operators.versions import RETENTION_DAYS, retention_states
 from feedwright.sinks.store import Store
 
@@ -25,3 +26,8 @@ def surviving_versions(store: Store) -> DataFrame:
 def expired_versions(store: Store) -> DataFrame:
     """The versions whose bodies may be purged."""
     return store.version_states.read().where(F.col("state") == "expired").drop("state")
+
+
+def expire_objects(store: Store, cutoff: datetime, days: int = RETENTION_DAYS) -> None:
+    """Apply the rule to the store's own objects."""
+    store.objects.drop_superseded(by=times.as_utc(cutoff) - timedelta(days=days))

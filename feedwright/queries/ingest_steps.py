@@ -44,7 +44,9 @@ def downloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the origin answers for every listed file: its status, and its size if there is a body."""
     files = inputs.files(spark, data_dir)
     answered = files.join(RecordedOrigin(spark, data_dir).files(files), "url", "left")
-    return answered.select("feed_id", "href", "url", "status", F.octet_length("content").cast("bigint").alias("size_bytes"))
+    return answered.select(
+        "feed_id", "href", "url", "status", F.octet_length("content").cast("bigint").alias("size_bytes")
+    )
 
 
 def file_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,9 @@ def scheduled_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_time_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answer's fetch time as it appears in an object's name and in an envelope."""
     return read_table(spark, data_dir, "api_responses").select(
-        "response_id", times.name_stamp("fetched_at").alias("name_stamp"), times.iso_text("fetched_at").alias("iso_text")
+        "response_id",
+        times.name_stamp("fetched_at").alias("name_stamp"),
+        times.iso_text("fetched_at").alias("iso_text"),
     )
 
 
@@ -140,6 +144,10 @@ def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.in_scratch(spark)
-    snapshots.ingest_responses(read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "api_responses"), store)
+    snapshots.ingest_responses(
+        read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "api_responses"), store
+    )
     stored = parse_snapshots(store.objects.current().withColumn("doc", F.col("content").cast("string")))
-    return stored.select("feed_id", "object_key", "metadata.fetched_at", "declared_count", F.size("records").alias("record_count"))
+    return stored.select(
+        "feed_id", "object_key", "metadata.fetched_at", "declared_count", F.size("records").alias("record_count")
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.operators.observations import clean_cells, quarter_points, quarter_years
+from feedwright.operators.observations import clean_cells, mentioning, quarter_points, quarter_years
 from feedwright.operators.sync_diff import plan_sync
 from feedwright.plans.sync import sync_full
 from feedwright.queries.defaults import RUN_TIME
@@ -13,8 +13,9 @@ from feedwright.sources.snapshots import latest_snapshots
 from feedwright.sources.tables import read_table
 
 
-def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_cells(read_table(spark, data_dir, "series_rows"))
+def observations(spark: SparkSession, data_dir: str, **texts: str) -> DataFrame:
+    """The cleaned rows. A run that needs only some can name ``texts`` that their cells contain."""
+    return clean_cells(mentioning(read_table(spark, data_dir, "series_rows"), **texts))
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +23,11 @@ def updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarter_years(observations(spark, data_dir))
+    return quarter_years(observations(spark, data_dir, period="Q"))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarter_points(observations(spark, data_dir))
+    return quarter_points(observations(spark, data_dir, period="Q"))
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def is_decimal(cell: str) -> str:
 
 def whole_number(cell: str) -> str:
     number = f"try_cast({stripped(cell)} AS DECIMAL(38, 18))"
-    return f"CASE WHEN {is_decimal(stripped(cell))} AND {number} = trunc({number}) THEN try_cast({number} AS BIGINT) END"
+    is_whole = f"{is_decimal(stripped(cell))} AND {number} = trunc({number})"
+    return f"CASE WHEN {is_whole} THEN try_cast({number} AS BIGINT) END"
 
 
 def typed_cells(table: str) -> str:
@@ -268,8 +269,9 @@ best_summaries AS (
         array_to_string(list(concat(series_id, ':', year) ORDER BY series_id NULLS FIRST)[:5], ',') AS best_sample
     FROM feed_best_years GROUP BY ALL),
 combined_summaries AS (
-    SELECT feed_id, count(*) AS total_records, count(population) AS records_with_population, array_to_string(
-        list(concat(year, ':', population) ORDER BY year NULLS FIRST, population NULLS FIRST)[:5], ',') AS combined_sample
+    SELECT feed_id, count(*) AS total_records, count(population) AS records_with_population,
+        array_to_string(list(concat(year, ':', population) ORDER BY year NULLS FIRST, population NULLS FIRST)[:5], ',')
+            AS combined_sample
     FROM combined GROUP BY ALL),
 bundles AS (
     SELECT * FROM stats FULL JOIN best_summaries USING (feed_id) FULL JOIN combined_summaries USING (feed_id))"""

@@ -1,10 +1,13 @@
 """Getting observations in from files and releases, and out again."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators import releases
 from feedwright.plans import observations
 from feedwright.queries import inputs
+from feedwright.queries.defaults import RESTORE_POINT
 from feedwright.sinks.store import Store
 from feedwright.sources.data_files import column_profiles, published_data_files
 from feedwright.sources.tables import read_table
@@ -12,7 +15,8 @@ from feedwright.sources.tables import read_table
 
 def load_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of all readable data files, with ragged lines flagged."""
-    return observations.load_data_files(read_table(spark, data_dir, "origin_files"), Store.in_scratch(spark)).drop("raw_line")
+    files = read_table(spark, data_dir, "origin_files")
+    return observations.load_data_files(files, Store.in_scratch(spark)).drop("raw_line")
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,8 @@ def validate_series_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_series_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all observations as sorted tab-separated files, and give each row's place in them."""
-    exported = observations.export_sorted(inputs.observations(spark, data_dir), Store.in_scratch(spark).folder("export"))
+    folder = Store.in_scratch(spark).folder("export")
+    exported = observations.export_sorted(inputs.observations(spark, data_dir), folder)
     return exported.select("row_id", "position", "series_id", "year", "period", "value")
 
 
@@ -49,6 +54,16 @@ def series_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.rebuild_value_history(rows, updates, Store.in_scratch(spark))
 
 
+def series_values_as_of(spark: SparkSession, data_dir: str, moment: datetime = RESTORE_POINT) -> DataFrame:
+    """All observations as they had been published at a past moment, to reproduce a report of that day."""
+    return releases.values_as_of(inputs.observations(spark, data_dir), inputs.updates(spark, data_dir), moment)
+
+
+def series_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later releases revise each series, and so how far its newest figures can be trusted."""
+    return releases.revision_sizes(inputs.updates(spark, data_dir))
+
+
 def best_year_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the releases move each series' best year."""
     return releases.best_year_changes(inputs.observations(spark, data_dir), inputs.updates(spark, data_dir))
@@ -56,5 +71,6 @@ def best_year_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_file_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in which each feed's freshly published file differs from what is stored."""
-    fresh = releases.fresh_observations(read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "origin_files"))
+    feeds, files = read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "origin_files")
+    fresh = releases.fresh_observations(feeds, files)
     return releases.row_differences(fresh, inputs.observations(spark, data_dir))

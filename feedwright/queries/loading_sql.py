@@ -46,7 +46,8 @@ WITH {DELIVERED}, {FILE_LINES},
 names AS (
     SELECT url, generate_subscripts(header, 1)::INTEGER AS position, unnest(header) AS column_name FROM accepted_files),
 grid AS (
-    SELECT names.*, line_no, {stripped("cells[position]")} AS cell, coalesce(cell NOT IN {MISSING_TOKENS}, false) AS present
+    SELECT names.*, line_no, {stripped("cells[position]")} AS cell,
+        coalesce(cell NOT IN {MISSING_TOKENS}, false) AS present
     FROM names LEFT JOIN data_lines USING (url))
 SELECT url, position, column_name, CASE
         WHEN NOT bool_or(present) THEN 'empty'
@@ -66,7 +67,8 @@ bad_cells AS (
 
 VALIDATE_SERIES_STRICT = f"""
 WITH {BAD_CELLS}
-SELECT feed_id, count(*) AS row_count, count(*) FILTER (bad_year) AS bad_years, count(*) FILTER (bad_value) AS bad_values,
+SELECT feed_id, count(*) AS row_count, count(*) FILTER (bad_year) AS bad_years,
+    count(*) FILTER (bad_value) AS bad_values,
     min(row_id) FILTER (bad_year OR bad_value) AS first_bad_row_id, NOT bool_or(bad_year OR bad_value) AS accepted
 FROM bad_cells GROUP BY feed_id"""
 
@@ -93,6 +95,26 @@ SELECT series_id, year, period, (row_number() OVER kept)::INTEGER AS version, va
     lead(valid_from) OVER kept AS valid_to
 FROM changes WINDOW kept AS (PARTITION BY series_id, year, period ORDER BY valid_from NULLS FIRST)"""
 
+SERIES_VALUES_AS_OF = f"""
+WITH {OBSERVATIONS}, {UPDATES},
+prints AS (
+    SELECT series_id, year, period, value, NULL::TIMESTAMP AS published_at, row_id AS id FROM observations
+    UNION ALL
+    SELECT series_id, year, period, value, {utc("published_at")}, update_id FROM updates)
+SELECT * EXCLUDE (id) FROM prints WHERE {WHOLE_KEY} AND (published_at > TIMESTAMP '2024-02-15') IS NOT TRUE
+QUALIFY row_number() OVER (PARTITION BY series_id, year, period ORDER BY published_at DESC NULLS LAST, id DESC) = 1"""
+
+SERIES_REVISION_SIZES = f"""
+WITH {UPDATES},
+revisions AS (
+    SELECT series_id, list({exact("value")} ORDER BY published_at, update_id) AS prints, prints[-1] - prints[1] AS size
+    FROM updates WHERE {WHOLE_KEY} AND value IS NOT NULL
+    GROUP BY series_id, year, period HAVING count(DISTINCT published_at) > 1)
+SELECT series_id, count(*) AS reprinted, count(*) FILTER (size <> 0) AS revised,
+    {as_double("sum(size)")} / count(*) AS mean_revision,
+    {as_double("sum(abs(size))")} / count(*) AS mean_absolute_revision
+FROM revisions GROUP BY series_id"""
+
 BEST_YEAR_AFTER_UPDATES = f"""
 WITH {_MERGED}
 SELECT series_id, was.year AS old_year, was.value AS old_value, now.year AS new_year, now.value AS new_value,

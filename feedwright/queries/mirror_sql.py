@@ -31,7 +31,8 @@ SELECT feed_id, corrupt FROM manifests WHERE corrupt"""
 SYNC_RUN_SUMMARY = f"""
 WITH {SYNC_ACTIONS},
 counted AS (
-    SELECT feed_id, status, count(*) FILTER (action = 'added') AS added, count(*) FILTER (action = 'updated') AS updated,
+    SELECT feed_id, status, count(*) FILTER (action = 'added') AS added,
+        count(*) FILTER (action = 'updated') AS updated,
         count(*) FILTER (action = 'deleted') AS deleted, count(*) FILTER (action = 'failed') AS failed,
         count(*) FILTER (action = 'unchanged') AS unchanged,
         coalesce(sum(size_bytes) FILTER (action IN ('added', 'updated')), 0)::BIGINT AS bytes_written

@@ -18,6 +18,7 @@ FROM trended JOIN effects USING (series_id, period)"""
 
 FIT_SERIES_TREND = f"""
 WITH {POINTS}
-SELECT series_id, count(*) AS point_count, regr_slope(value, moment) AS slope, regr_intercept(value, moment) AS intercept,
+SELECT series_id, count(*) AS point_count, regr_slope(value, moment) AS slope,
+    regr_intercept(value, moment) AS intercept,
     CASE WHEN count(DISTINCT value) > 1 THEN regr_r2(value, moment) END AS r_squared
 FROM (SELECT *, quarter / 4 - 2000 AS moment FROM points) GROUP BY series_id HAVING count(*) >= 8"""

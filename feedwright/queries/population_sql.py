@@ -23,7 +23,8 @@ FROM snapshots LEFT JOIN counted USING (snapshot_id)"""
 MISSED_DAILY_RUNS = f"""
 WITH covered AS (SELECT DISTINCT feed_id, {utc("written_at")}::DATE AS day FROM snapshot_docs),
 starts AS (
-    SELECT feed_id, coalesce(min(day), DATE '2024-01-01') AS start FROM feeds LEFT JOIN covered USING (feed_id) GROUP BY ALL),
+    SELECT feed_id, coalesce(min(day), DATE '2024-01-01') AS start
+    FROM feeds LEFT JOIN covered USING (feed_id) GROUP BY ALL),
 missed AS (
     SELECT feed_id, unnest(generate_series(start, DATE '2024-02-29', INTERVAL 1 DAY))::DATE AS day FROM starts
     EXCEPT SELECT * FROM covered)
@@ -42,7 +43,8 @@ starts AS (
     SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY feed_id ORDER BY seen, snapshot_id) AS is_new
     FROM contents),
 numbered AS (
-    SELECT *, sum(is_new::INTEGER) OVER (PARTITION BY feed_id ORDER BY seen, snapshot_id)::INTEGER AS edition FROM starts)
+    SELECT *, sum(is_new::INTEGER) OVER (PARTITION BY feed_id ORDER BY seen, snapshot_id)::INTEGER AS edition
+    FROM starts)
 SELECT feed_id, edition, first(snapshot_id ORDER BY seen, snapshot_id) AS snapshot_id, min(seen) AS first_seen,
     max(seen) AS last_seen, count(*) AS snapshots, min(record_count) AS record_count
 FROM numbered GROUP BY feed_id, edition"""
@@ -58,7 +60,8 @@ GROUP BY ALL"""
 POPULATION_REVISIONS = f"""
 WITH {ALL_RECORDS}, {_FIGURES},
 steps AS (
-    SELECT snapshot_id AS later, lag(snapshot_id) OVER (PARTITION BY feed_id ORDER BY written_at, snapshot_id) AS earlier
+    SELECT snapshot_id AS later, lag(snapshot_id) OVER (PARTITION BY feed_id ORDER BY written_at, snapshot_id)
+        AS earlier
     FROM (SELECT DISTINCT snapshot_id, feed_id, written_at FROM figures) QUALIFY earlier IS NOT NULL),
 was AS (SELECT later, figures.* FROM steps JOIN figures ON snapshot_id = earlier),
 now AS (SELECT later, figures.* FROM steps JOIN figures ON snapshot_id = later)
@@ -87,7 +90,8 @@ years AS (
     SELECT feed_id, nation, unnest(generate_series(min(year), max(year)))::INTEGER AS wanted
     FROM figures GROUP BY feed_id, nation),
 around AS (
-    SELECT years.*, max(year) FILTER (year <= wanted) AS low, arg_max(population, year) FILTER (year <= wanted) AS at_low,
+    SELECT years.*, max(year) FILTER (year <= wanted) AS low,
+        arg_max(population, year) FILTER (year <= wanted) AS at_low,
         min(year) FILTER (year >= wanted) AS high, arg_min(population, year) FILTER (year >= wanted) AS at_high
     FROM years JOIN figures ON years.feed_id = figures.feed_id AND years.nation IS NOT DISTINCT FROM figures.nation
     GROUP BY ALL)

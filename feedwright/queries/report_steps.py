@@ -91,7 +91,8 @@ def unwrapped_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_in_report_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all snapshots whose year the population report covers."""
-    return unwrapped_records(spark, data_dir).drop("shape").where(F.col("year").between(REPORTS.first_year, REPORTS.last_year))
+    records = unwrapped_records(spark, data_dir).drop("shape")
+    return records.where(F.col("year").between(REPORTS.first_year, REPORTS.last_year))
 
 
 def mean_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def report_population_stats(
 
 def report_best_year(spark: SparkSession, data_dir: str, period_prefix: str = REPORTS.period_prefix) -> DataFrame:
     """For every series, in order, the year with the largest sum of its quarterly values."""
-    return reports.best_year(inputs.observations(spark, data_dir), period_prefix).orderBy("series_id")
+    observations = inputs.observations(spark, data_dir, period=period_prefix)
+    return reports.best_year(observations, period_prefix).orderBy("series_id")
 
 
 def report_series_population(
@@ -37,8 +38,8 @@ def report_series_population(
 
     Evaluating it also counts all rows and those with a population, as the observed metric ``coverage``.
     """
-    observations, snapshots = inputs.observations(spark, data_dir), inputs.snapshots(spark, data_dir)
-    joined = reports.series_with_population(observations, snapshots, series_id, period)
+    observations = inputs.observations(spark, data_dir, series_id=series_id, period=period)
+    joined = reports.series_with_population(observations, inputs.snapshots(spark, data_dir), series_id, period)
     return joined.orderBy("feed_id", "year", "population", "value").observe("coverage", *reports.coverage_counts())
 
 
@@ -51,14 +52,14 @@ def report_bundle(spark: SparkSession, data_dir: str, options: reports.ReportOpt
 
 def top_years_per_series(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The best few years of every series, and how many values each sum rests on."""
-    return reports.top_years(reports.yearly_sums(inputs.observations(spark, data_dir)), count)
+    return reports.top_years(reports.yearly_sums(inputs.observations(spark, data_dir, period="Q")), count)
 
 
 def series_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' yearly sum per million people of its feed's population."""
-    return population.per_capita(inputs.observations(spark, data_dir), inputs.snapshots(spark, data_dir))
+    return population.per_capita(inputs.observations(spark, data_dir, period="Q"), inputs.snapshots(spark, data_dir))
 
 
 def series_population_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each series' yearly total follows its feed's population."""
-    return population.correlations(inputs.observations(spark, data_dir), inputs.snapshots(spark, data_dir))
+    return population.correlations(inputs.observations(spark, data_dir, period="Q"), inputs.snapshots(spark, data_dir))

@@ -55,5 +55,6 @@ totals AS (
     SELECT feed_id, series_id, year, {as_double(f"sum({exact('value')})")} AS total
     FROM quarters GROUP BY ALL HAVING count(*) = 4)
 SELECT feed_id, series_id, count(*)::INTEGER AS years,
-    CASE WHEN count(DISTINCT total) > 1 AND count(DISTINCT population) > 1 THEN corr(total, population) END AS correlation
+    CASE WHEN count(DISTINCT total) > 1 AND count(DISTINCT population) > 1
+        THEN corr(total, population) END AS correlation
 FROM totals JOIN populations USING (feed_id, year) GROUP BY ALL HAVING count(*) >= 5"""

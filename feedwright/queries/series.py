@@ -44,7 +44,7 @@ def series_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_to_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series as quarters, so that the quarterly reports can cover them."""
-    return series_tables.months_to_quarters(inputs.observations(spark, data_dir))
+    return series_tables.months_to_quarters(inputs.observations(spark, data_dir, period="M"))
 
 
 def sector_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate spread of the quarterly values of each measure and year."""
-    return series_tables.value_quantiles(inputs.observations(spark, data_dir), _catalog(spark, data_dir))
+    return series_tables.value_quantiles(inputs.observations(spark, data_dir, period="Q"), _catalog(spark, data_dir))
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

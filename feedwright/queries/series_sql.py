@@ -43,7 +43,8 @@ SERIES_OUTLIERS = f"""
 WITH {POINTS},
 centres AS (SELECT series_id, median(value) AS median FROM points GROUP BY ALL HAVING count(*) >= 8),
 spreads AS (
-    SELECT series_id, median, median(abs(value - median)) AS mad FROM points JOIN centres USING (series_id) GROUP BY ALL)
+    SELECT series_id, median, median(abs(value - median)) AS mad
+    FROM points JOIN centres USING (series_id) GROUP BY ALL)
 SELECT series_id, year, period, value, median, mad, 0.6745 * (value - median) / mad AS score
 FROM points JOIN spreads USING (series_id) WHERE mad > 0 AND abs(score) > 3.5"""
 
@@ -59,7 +60,8 @@ WITH {POINTS},
 framed AS (
     SELECT *, max(value) OVER (calendar RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS quarter_ago,
         max(value) OVER (calendar RANGE BETWEEN 4 PRECEDING AND 4 PRECEDING) AS year_ago,
-        count(*) OVER (calendar RANGE 3 PRECEDING) AS present, sum({exact("value")}) OVER (calendar RANGE 3 PRECEDING) AS total
+        count(*) OVER (calendar RANGE 3 PRECEDING) AS present,
+        sum({exact("value")}) OVER (calendar RANGE 3 PRECEDING) AS total
     FROM points WINDOW calendar AS (PARTITION BY series_id ORDER BY quarter))
 SELECT series_id, year, period, value, 100 * (value - quarter_ago) / abs(nullif(quarter_ago, 0)) AS qoq_percent,
     100 * (value - year_ago) / abs(nullif(year_ago, 0)) AS yoy_percent,

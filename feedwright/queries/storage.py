@@ -13,7 +13,10 @@ from feedwright.sources.tables import read_table
 
 
 def expire_versions(
-    spark: SparkSession, data_dir: str, cutoff: datetime = defaults.RETENTION_CUTOFF, days: int = versions.RETENTION_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = defaults.RETENTION_CUTOFF,
+    days: int = versions.RETENTION_DAYS,
 ) -> DataFrame:
     """Which versions are current, kept or expired under the retention rule."""
     states = retention.expire_versions(_versions(spark, data_dir), Store.in_scratch(spark), cutoff, days)

@@ -20,7 +20,8 @@ WITH {MANIFESTS}, {_VERSIONS},
 live AS (
     SELECT * FROM versions
     WHERE superseded_at IS NULL AND NOT is_delete_marker AND starts_with(object_key, 'bls-data/')
-        AND object_key <> 'bls-data/sync_metadata.json' AND feed_id IN (SELECT feed_id FROM manifests WHERE NOT corrupt))
+        AND object_key <> 'bls-data/sync_metadata.json'
+        AND feed_id IN (SELECT feed_id FROM manifests WHERE NOT corrupt))
 SELECT feed_id, object_key, href,
     CASE WHEN version_id IS NULL THEN 'missing' WHEN href IS NULL THEN 'orphan' ELSE 'hash_mismatch' END AS problem,
     file_hash, etag

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators import notices
 from feedwright.operators.reports import ReportOptions, bundle_figures
-from feedwright.plans.report_inputs import TableInputs
 from feedwright.queries.defaults import REPORTS
 from feedwright.sinks.store import Store
 from feedwright.sources.messages import message_records
@@ -12,6 +11,7 @@ from feedwright.sources.tables import read_table
 from feedwright.streaming import monitors, tables
 from feedwright.streaming.consumer import QueueConsumer
 from feedwright.streaming.inputs import replay_table
+from feedwright.streaming.report_inputs import TableInputs
 from feedwright.streaming.runtime import run_until_idle
 
 

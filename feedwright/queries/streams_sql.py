@@ -26,7 +26,8 @@ messages AS (SELECT DISTINCT ON (message_id) * FROM deliveries)"""
 MESSAGE_RECORDS = rf"""{_DELIVERIES},
 fields AS (
     SELECT message_id, record_no, feed_id, sent_at, kind, {json_text("item", "$.s3.object.key")} AS object_key,
-        {json_text("item", "$.s3.object.eTag")} AS etag, NULL::BIGINT AS file_count, {json_text("item", "$.eventTime")} AS moment
+        {json_text("item", "$.s3.object.eTag")} AS etag, NULL::BIGINT AS file_count,
+        {json_text("item", "$.eventTime")} AS moment
     FROM (
         SELECT *, unnest(items) AS item, generate_subscripts(items, 1)::INTEGER AS record_no
         FROM (SELECT *, json_extract(tree, '$.Records[*]') AS items FROM messages WHERE kind = 'notice'))
@@ -35,7 +36,8 @@ fields AS (
         {json_integer("tree", "$.bls_files")}, {json_text("tree", "$.timestamp")}
     FROM messages WHERE kind = 'completion'
     UNION ALL
-    SELECT message_id, 0, feed_id, sent_at, kind, NULL, NULL, NULL, NULL FROM messages WHERE kind IN ('broken', 'other')),
+    SELECT message_id, 0, feed_id, sent_at, kind, NULL, NULL, NULL, NULL
+    FROM messages WHERE kind IN ('broken', 'other')),
 message_records AS (
     SELECT * EXCLUDE (moment), if(regexp_matches(moment, 'T.*[Z+-]'),
         {utc("try_cast(moment AS TIMESTAMPTZ)")}, try_cast(moment AS TIMESTAMP)) AS event_time
@@ -66,7 +68,8 @@ counted AS (
 SELECT counted.*, {figures_if("processed_records > 0")} FROM counted LEFT JOIN bundles USING (feed_id)"""
 
 STREAM_DEAD_LETTER = f"""
-WITH {_VERDICTS} SELECT message_id, feed_id, sent_at, body, reason, 3 AS attempts FROM verdicts WHERE reason IS NOT NULL"""
+WITH {_VERDICTS} SELECT message_id, feed_id, sent_at, body, reason, 3 AS attempts
+FROM verdicts WHERE reason IS NOT NULL"""
 
 STREAM_SERIES_UPSERT = f"""
 WITH {UPDATES}
@@ -84,7 +87,8 @@ STREAM_TRIGGER_BURSTS = f"""
 WITH {_DELIVERIES},
 marked AS (
     SELECT feed_id, sent_at,
-        coalesce(sent_at > lag(sent_at) OVER (PARTITION BY feed_id ORDER BY sent_at) + INTERVAL 15 MINUTE, true) AS is_new
+        coalesce(sent_at > lag(sent_at) OVER (PARTITION BY feed_id ORDER BY sent_at) + INTERVAL 15 MINUTE, true)
+            AS is_new
     FROM messages)
 SELECT feed_id, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at, count(*) AS messages
 FROM (SELECT *, sum(is_new::INTEGER) OVER (PARTITION BY feed_id ORDER BY sent_at) AS burst FROM marked)
@@ -98,7 +102,8 @@ FROM deliveries GROUP BY ALL"""
 
 STREAM_NOTICE_MATCHING = f"""
 WITH {MESSAGE_RECORDS}, {_ARRIVALS}
-SELECT version_id, arrivals.feed_id, arrivals.object_key, count(DISTINCT message_id) AS notices, min(sent_at) AS first_sent_at
+SELECT version_id, arrivals.feed_id, arrivals.object_key, count(DISTINCT message_id) AS notices,
+    min(sent_at) AS first_sent_at
 FROM arrivals LEFT JOIN message_records notice
     ON notice.feed_id = arrivals.feed_id AND notice.object_key = arrivals.object_key AND notice.etag = arrivals.etag
     AND sent_at BETWEEN written_at AND written_at + INTERVAL 15 MINUTE

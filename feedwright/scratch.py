@@ -5,13 +5,15 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from feedwright.session import is_local
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="feedwright-")
     if context.getCheckpointDir() is None:

@@ -21,11 +21,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# On one machine, Spark's default way of writing a checkpoint file starts several processes.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # These are for sessions that the library starts. Recording the call site of every column operator would
 # triple the time it takes to build a plan.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,9 +43,16 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     set_defaults(spark, DEFAULT_SETTINGS)
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        set_defaults(spark, LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores})
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply each SQL setting unless the session already has a value for it."""
     for name, value in settings.items():

@@ -39,7 +39,8 @@ class CommitFolder:
 
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        return [Commit.parse(name) for name in sorted(marker.getParent().getName() for marker in self._glob("/_SUCCESS"))]
+        finished = sorted(marker.getParent().getName() for marker in self._glob("/_SUCCESS"))
+        return [Commit.parse(name) for name in finished]
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the present content. Any other subfolder is safe to expire."""

@@ -6,16 +6,15 @@ appends a delete marker, as in a versioned bucket.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.functions import times
 from feedwright.operators.ordering import first_per
 from feedwright.sinks.tables import Table
 
-SCHEMA = """feed_id bigint, object_key string, generation int, sequence bigint, written_at timestamp,
-    is_delete_marker boolean, size_bytes bigint, etag string, metadata map<string, string>, content binary"""
-
 _OBJECT = ["feed_id", "object_key"]
 
 
@@ -45,18 +44,26 @@ class ObjectLog:
         )
         return self.table.write(versions, label)
 
-    def put_if_newer(self, objects: DataFrame) -> None:
-        """Like ``put``, but skip an object whose key already holds the same bytes or was written later."""
-        held = self.current().select(*_OBJECT, F.col("written_at").alias("held_at"), F.col("etag").alias("held_etag"))
+    def put_if_newer(self, objects: DataFrame, prefix: str) -> None:
+        """Like ``put`` for keys under ``prefix``, but skip those that hold the same bytes or were written later."""
+        current = self.current().where(F.col("object_key").startswith(prefix))
+        held = current.select(*_OBJECT, F.col("written_at").alias("held_at"), F.col("etag").alias("held_etag"))
         is_new = (F.col("written_at") >= F.col("held_at")) & (F.md5("content") != F.col("held_etag"))
         self.put(objects.join(held, _OBJECT, "left").where(F.col("held_at").isNull() | is_new))
 
+    def drop_superseded(self, by: datetime) -> None:
+        """Rewrite the log without the versions that had been replaced or removed ``by`` that time."""
+        versions, order = self.table.read(), F.struct("generation", "sequence")
+        grouped = versions.where(F.col("written_at") <= times.instant(by)).groupBy(*_OBJECT)
+        joined = versions.join(grouped.agg(F.max(order).alias("current_then")), _OBJECT, "left")
+        self.table.replace(joined.where(F.col("current_then").isNull() | (order >= F.col("current_then"))))
+
     def current(self) -> DataFrame:
         """The live objects. Filter on the key and select few columns, and Spark skips the other bodies."""
         return _live(self.table.read())
 
     def measured(self) -> DataFrame:
-        """The live objects without their bodies, with ``size_bytes`` and ``etag`` taken afresh from the stored bytes."""
+        """The live objects without their bodies, with size and ``etag`` taken afresh from the stored bytes."""
         checksums = {"size_bytes": F.octet_length("content").cast("bigint"), "etag": F.md5("content")}
         return _live(self.table.read().withColumns(checksums).drop("content"))
 

@@ -1,119 +1,64 @@
 """Everything that the jobs keep under one root folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from feedwright import schemas
 from feedwright.layout import REPORTS_FOLDER
 from feedwright.scratch import new_folder
 from feedwright.session import configure
-from feedwright.sinks import objects
 from feedwright.sinks.commits import CommitFolder
+from feedwright.sinks.objects import ObjectLog
 from feedwright.sinks.tables import Table
 
-_KEY = "series_id string, year int, period string"
-_RECORD = "nation string, year int, population bigint"
-
-_SYNC_OUTCOMES = """run_time timestamp, feed_id bigint, status string, corrupt boolean, href string, position int,
-    url string, object_key string, action string, size_bytes bigint, file_hash string,
-    entry struct<url: string, last_modified: string, file_hash: string>"""
-_COPY_OUTCOMES = """feed_id bigint, readable boolean, href string, position int, source_url string, object_key string,
-    copied boolean, size_bytes bigint, file_hash string"""
-_INGEST_STATUSES = """run_time timestamp, feed_id bigint, status_code int, failed_stage string, error string,
-    files_synced bigint, population_key string"""
-_MESSAGE_LOG = f"{schemas.QUEUE_MESSAGES}, part int, reason string, attempts int, state string"
-_SIGHTINGS = """feed_id bigint, object_key string, etag string, slot bigint, seen_at timestamp,
-    version_id bigint, message_id bigint"""
-
 
 class Store:
-    """The tables of a store. Opening one reads and writes nothing."""
+    """The tables of a store, each with its folder, its schema and the keys by which a write replaces rows.
+
+    Opening a store reads and writes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self.tables: dict[str, Table] = {}
+        self._tables: list[Table] = []
         table = self._declare
         by_feed, by_url, by_snapshot = ["feed_id"], ["url"], ["snapshot_id"]
         by_observation = ["series_id", "year", "period"]
 
-        # The mirror and the ingest.
-        self.objects = objects.ObjectLog(table("objects", objects.SCHEMA))
+        self.objects = ObjectLog(table("objects", schemas.OBJECTS))
         self.manifests = table("manifests", schemas.MANIFEST_DOCS, by_feed)
-        self.sync_outcomes = table("runs/sync", _SYNC_OUTCOMES)
-        self.copy_outcomes = table("runs/copy", _COPY_OUTCOMES, by_feed)
-        self.ingest_statuses = table("runs/ingest", _INGEST_STATUSES, ["run_time", "feed_id"])
         self.completion_events = table("events/completion", schemas.COMPLETION_EVENTS, file_format="json")
-        self.published_files = table("runs/publish", "feed_id bigint, object_key string, root string, path string, error string")
-
-        # Curated observations and population.
-        self.observations = table("curated/observations", f"row_id bigint, feed_id bigint, {schemas.TYPED_CELLS}", by_feed)
-        self.strict_verdicts = table(
-            "runs/strict",
-            """feed_id bigint, row_count bigint, bad_years bigint, bad_values bigint,
-            first_bad_row_id bigint, accepted boolean""",
-            by_feed,
-        )
-        self.file_lines = table(
-            "curated/file_lines", f"url string, line_no bigint, {schemas.TYPED_CELLS}, ragged boolean, raw_line string", by_url
-        )
-        self.current_values = table(
-            "curated/current_values",
-            f"{schemas.TYPED_CELLS}, published_at timestamp, update_id bigint, change string",
-            by_observation,
-        )
-        self.released_values = table(
-            "curated/released_values",
-            f"{_KEY}, value double, published_at timestamp, update_id bigint, prints bigint",
-            by_observation,
-        )
-        self.value_history = table(
-            "curated/value_history", f"{_KEY}, version int, value double, valid_from timestamp, valid_to timestamp"
-        )
-        self.population_records = table(
-            "curated/population_records", f"snapshot_id bigint, record_no int, feed_id bigint, {_RECORD}", by_snapshot
-        )
-        self.current_population = table(
-            "curated/current_population", f"feed_id bigint, record_no int, snapshot_id bigint, {_RECORD}", by_feed
-        )
-        self.compacted_snapshots = table("curated/compacted_snapshots", f"{schemas.SNAPSHOT_DOCS}, edition int")
-
-        # Reports.
+        self.version_states = table("retention/versions", schemas.VERSION_STATES, partition_by=["state"])
+
+        self.sync_outcomes = table("runs/sync", schemas.SYNC_OUTCOMES)
+        self.copy_outcomes = table("runs/copy", schemas.COPY_OUTCOMES, by_feed)
+        self.ingest_statuses = table("runs/ingest", schemas.INGEST_STATUSES, ["run_time", "feed_id"])
+        self.strict_verdicts = table("runs/strict", schemas.STRICT_VERDICTS, by_feed)
+        self.published_files = table("runs/publish", schemas.PUBLISHED_FILES)
+
+        self.observations = table("curated/observations", schemas.OBSERVATIONS, by_feed)
+        self.file_lines = table("curated/file_lines", schemas.FILE_LINES, by_url)
+        self.current_values = table("curated/current_values", schemas.CURRENT_VALUES, by_observation)
+        self.released_values = table("curated/released_values", schemas.RELEASED_VALUES, by_observation)
+        self.value_history = table("curated/value_history", schemas.VALUE_HISTORY)
+        self.population_records = table("curated/population_records", schemas.POPULATION_RECORDS, by_snapshot)
+        self.current_population = table("curated/current_population", schemas.CURRENT_POPULATION, by_feed)
+        self.compacted_snapshots = table("curated/compacted_snapshots", schemas.COMPACTED_SNAPSHOTS)
+
         self.reports = table(REPORTS_FOLDER, schemas.REPORT_BUNDLES, by_feed, file_format="json")
-        self.population_history = table(
-            "reports/population_history",
-            "snapshot_id bigint, feed_id bigint, written_at timestamp, value_count bigint, mean double, std double, day date",
-            ["day"],
-            partition_by=["day"],
-        )
-
-        # Retention.
-        self.version_states = table(
-            "retention/versions", f"{schemas.OBJECT_VERSIONS}, superseded_at timestamp, state string", partition_by=["state"]
-        )
-
-        # The queue and its monitors.
-        self.message_log = table("queue/messages", _MESSAGE_LOG, partition_by=["state"])
-        self.hourly_counts = table(
-            "queue/hourly_counts",
-            "hour_start timestamp, kind string, deliveries bigint, messages bigint, feed_count bigint",
-            ["hour_start", "kind"],
-        )
-        self.message_slots = table(
-            "queue/message_slots",
-            "feed_id bigint, slot bigint, first_sent_at timestamp, last_sent_at timestamp, messages bigint",
-            ["feed_id", "slot"],
-        )
-        self.sightings = table("queue/sightings", _SIGHTINGS)
-        self.notice_matches = table(
-            "queue/notice_matches",
-            "version_id bigint, feed_id bigint, object_key string, notices bigint, first_sent_at timestamp",
-            ["version_id"],
-        )
-
-        # Input that was set aside, as it came.
-        self.rejected_responses = table("quarantine/responses", f"{schemas.API_RESPONSES}, reason string", ["response_id"])
-        self.rejected_files = table("quarantine/files", "url string, reason string, content binary", by_url)
-        self.rejected_rows = table("quarantine/bad_cells", f"{schemas.SERIES_ROWS}, bad_columns array<string>", by_feed)
+        self.population_history = table("population-stats", schemas.POPULATION_HISTORY, ["day"], partition_by=["day"])
+
+        self.message_log = table("queue/messages", schemas.MESSAGE_LOG, partition_by=["state"])
+        self.hourly_counts = table("queue/hourly_counts", schemas.HOURLY_COUNTS, ["hour_start", "kind"])
+        self.message_slots = table("queue/message_slots", schemas.MESSAGE_SLOTS, ["feed_id", "slot"])
+        self.sightings = table("queue/sightings", schemas.SIGHTINGS)
+        self.notice_matches = table("queue/notice_matches", schemas.NOTICE_MATCHES, ["version_id"])
+
+        self.rejected_responses = table("quarantine/responses", schemas.REJECTED_RESPONSES, ["response_id"])
+        self.rejected_files = table("quarantine/files", schemas.REJECTED_FILES, by_url)
+        self.rejected_rows = table("quarantine/bad_cells", schemas.REJECTED_ROWS, by_feed)
         self.rejected_snapshots = table("quarantine/snapshots", schemas.SNAPSHOT_DOCS, by_snapshot)
         self.keyless_rows = table("quarantine/keyless_rows", schemas.SERIES_ROWS)
         self.keyless_updates = table("quarantine/keyless_updates", schemas.SERIES_UPDATES, ["update_id"])
@@ -131,10 +76,10 @@ class Store:
 
     def compact(self) -> None:
         """Compact the keyed tables. The logs stay as they are, since jobs resume from their last commit."""
-        for table in self.tables.values():
+        for table in self._tables:
             if table.keys:
                 table.compact()
 
-    def _declare(self, name: str, schema: str, keys=(), **options) -> Table:
-        self.tables[name] = Table(self.folder(name), schema, keys, **options)
-        return self.tables[name]
+    def _declare(self, name: str, schema: str, keys: Sequence[str] = (), **options) -> Table:
+        self._tables.append(Table(self.folder(name), schema, keys, **options))
+        return self._tables[-1]

@@ -27,7 +27,7 @@ class Table:
     file_format: str = "parquet"
 
     def write(self, rows: DataFrame, label: str = "", clearing: DataFrame | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. The keys in ``clearing`` are replaced even if they have no new row."""
+        """Add ``rows`` and return them as stored. Keys in ``clearing`` are replaced even without a new row."""
         declared = self._declared(rows)
         if clearing is not None and self.folder.commits():
             cleared = clearing.select(*self.keys, F.lit(True).alias(_CLEARED)).distinct()

@@ -35,7 +35,9 @@ def file_observations(files: DataFrame, *keys: str) -> DataFrame:
     Short lines are padded and long ones cut. Both are flagged ``ragged`` and keep their ``raw_line``.
     """
     places = [F.array_position("header", name).cast("int").alias(name) for name in CELL_COLUMNS]
-    layouts = _loadable(files, keys).select(*keys, "lines", F.struct(F.size("header").alias("width"), *places).alias("at"))
+    layouts = _loadable(files, keys).select(
+        *keys, "lines", F.struct(F.size("header").alias("width"), *places).alias("at")
+    )
     lines = _lines(layouts).where(F.col("is_data"))
     ragged = F.size("cells") != F.col("at.width")
     raw = lines.select(
@@ -84,7 +86,9 @@ def _header() -> Column:
 
 
 def _loadable(files: DataFrame, keys) -> DataFrame:
-    return files.where(rejection().isNull()).select(*keys, _header().alias("header"), F.split(_text(), "\n").alias("lines"))
+    return files.where(rejection().isNull()).select(
+        *keys, _header().alias("header"), F.split(_text(), "\n").alias("lines")
+    )
 
 
 def _lines(files: DataFrame) -> DataFrame:

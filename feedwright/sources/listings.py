@@ -34,13 +34,10 @@ def listed_files(listings: DataFrame, keep_idle_feeds: bool = False) -> DataFram
     keeps one row with a null ``href``, on which ``readable`` tells an empty page from a missing one.
     """
     explode = F.posexplode_outer if keep_idle_feeds else F.posexplode
-    links = listings.select(
-        "feed_id",
-        "index_url",
-        F.col("file_links").isNotNull().alias("readable"),
-        explode("file_links").alias("position", "href"),
-    )
-    distinct = links.groupBy("feed_id", "index_url", "readable", "href").agg(F.max("position").alias("position"))
+    feed = ["feed_id", "index_url", "readable"]
+    flagged = listings.withColumn("readable", F.col("file_links").isNotNull())
+    links = flagged.select(*feed, explode("file_links").alias("position", "href"))
+    distinct = links.groupBy(*feed, "href").agg(F.max("position").alias("position"))
     return distinct.withColumns(
         {
             "url": urls.resolve("index_url", "href"),

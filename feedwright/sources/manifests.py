@@ -64,5 +64,7 @@ def render_manifests(entries: DataFrame) -> DataFrame:
 
 
 def _entry(member: Column) -> Column:
-    fields = [json_values.as_text(json_values.member(member["value"], f"$.{name}")).alias(name) for name in ENTRY_FIELDS]
+    fields = [
+        json_values.as_text(json_values.member(member["value"], f"$.{name}")).alias(name) for name in ENTRY_FIELDS
+    ]
     return F.struct(member["key"].alias("href"), *fields)

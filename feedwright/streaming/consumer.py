@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedwright.operators.reports import ReportOptions, bundles
-from feedwright.plans.report_inputs import FeedSet, ReportInputs, feed_problems
 from feedwright.scratch import checkpoint
 from feedwright.sinks.store import Store
 from feedwright.sources.messages import parsed_body
 from feedwright.sources.snapshots import parse_snapshots
+from feedwright.streaming.report_inputs import FeedSet, ReportInputs, feed_problems
 from feedwright.streaming.runtime import once_per_batch, run_until_idle
 
 PROCESSED, WAITING, QUARANTINED = "processed", "waiting", "quarantined"
@@ -72,7 +72,9 @@ class QueueConsumer:
             .when(F.col("attempts") < self.max_attempts, WAITING)
             .otherwise(QUARANTINED)
         )
-        tried = due.drop("reason").join(problems, "feed_id").withColumns({"reason": reason, "attempts": F.col("attempts") + 1})
+        tried = due.drop("reason").join(problems, "feed_id").withColumns(
+            {"reason": reason, "attempts": F.col("attempts") + 1}
+        )
         self.store.message_log.write(tried.withColumn("state", state), label)
         self._refresh()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedwright import schemas
 from feedwright.functions import times
 from feedwright.operators import notices, versions
 from feedwright.sinks.store import Store
@@ -24,8 +25,7 @@ def emit_arrivals(version_stream: DataFrame, store: Store) -> list[DataStreamWri
 
 
 def arrival_events(store: Store) -> DataFrame:
-    schema = "version_id bigint, feed_id bigint, object_key string, written_at timestamp, size_bytes bigint, etag string"
-    return store.spark.read.schema(schema).parquet(store.path(ARRIVALS_FOLDER))
+    return store.spark.read.schema(schemas.ARRIVAL_EVENTS).parquet(store.path(ARRIVALS_FOLDER))
 
 
 def count_by_hour(messages: DataFrame, store: Store) -> list[DataStreamWriter]:
@@ -39,7 +39,9 @@ def count_by_hour(messages: DataFrame, store: Store) -> list[DataStreamWriter]:
     mentions = deliveries.unpivot(group, ["message_id", "feed_id"], "counted", "id").dropDuplicates()
     tallies = mentions.drop("id").unionByName(deliveries.select(*group, F.lit("delivery").alias("counted")))
     counters = {"deliveries": "delivery", "messages": "message_id", "feed_count": "feed_id"}
-    counts = tallies.groupBy(*group).agg(*(F.count_if(F.col("counted") == what).alias(name) for name, what in counters.items()))
+    counts = tallies.groupBy(*group).agg(
+        *(F.count_if(F.col("counted") == what).alias(name) for name, what in counters.items())
+    )
     return [once_per_batch(counts, store, "hourly-counts", store.hourly_counts)]
 
 

@@ -65,7 +65,8 @@ def feed_problems(inputs: ReportInputs, feeds: FeedSet) -> DataFrame:
         .when(F.col("broken").isNull(), "no_snapshot")
         .when(F.col("broken"), "bad_snapshot")
     )
-    return feeds.rows.join(series, "feed_id", "left").join(snapshots, "feed_id", "left").select("feed_id", reason.alias("reason"))
+    joined = feeds.rows.join(series, "feed_id", "left").join(snapshots, "feed_id", "left")
+    return joined.select("feed_id", reason.alias("reason"))
 
 
 @dataclass(frozen=True)

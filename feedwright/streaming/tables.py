@@ -14,7 +14,9 @@ from feedwright.streaming.runtime import once_per_batch
 def keep_released_values(raw_updates: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Hold each key's most recently published print, in whatever order the releases arrive."""
     grouped = clean_cells(raw_updates).where(has_whole_key()).groupBy(*OBSERVATION_KEY)
-    newest = grouped.agg(F.max(F.struct("published_at", "update_id", "value")).alias("winner"), F.count("*").alias("prints"))
+    newest = grouped.agg(
+        F.max(F.struct("published_at", "update_id", "value")).alias("winner"), F.count("*").alias("prints")
+    )
     values = newest.select(*OBSERVATION_KEY, "winner.*", "prints")
     return [
         once_per_batch(values, store, "released-values", store.released_values),

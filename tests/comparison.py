@@ -21,7 +21,7 @@ def duckdb_result(data_dir: str, statement: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Floating-point numbers may differ in their last digits."""
     actual, expected = _without_zones(actual), _without_zones(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
     floats_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in floats_last]

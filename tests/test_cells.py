@@ -60,7 +60,9 @@ def test_whole_numbers(spark):
 
 def test_thousands_send_halves_to_the_even_neighbour(spark):
     numbers = [0.5, 1.5, 2.5, 12345.5, -1234567.0, None]
-    assert evaluate(spark, cells.with_thousands("x"), numbers, "double") == ["0", "2", "2", "12,346", "-1,234,567", None]
+    assert evaluate(spark, cells.with_thousands("x"), numbers, "double") == [
+        "0", "2", "2", "12,346", "-1,234,567", None
+    ]
 
 
 def test_generic_cleaning_leaves_other_types_alone(spark):

@@ -19,7 +19,9 @@ def data_dir(spark, tmp_path) -> str:
     return land(
         tmp_path / "data",
         feeds=[feed(number) for number in (1, 2, 3, 4)],
-        index_pages=[page(index_url(1), [f"z{CURRENT}", CURRENT]), page(index_url(3), []), page(index_url(4), [CURRENT])],
+        index_pages=[
+            page(index_url(1), [f"z{CURRENT}", CURRENT]), page(index_url(3), []), page(index_url(4), [CURRENT])
+        ],
         origin_files=[
             (index_url(1) + CURRENT, 200, data),
             (f"{index_url(1)}z{CURRENT}", 200, b""),

@@ -27,7 +27,9 @@ def test_forest_with_a_deep_chain_and_cycles_of_several_lengths(spark):
         ring = generator.sample(range(len(parents), len(parents) + length), length)
         parents |= dict(pairwise([*ring, ring[0]]))
     for node in range(len(parents), 400):
-        parents[node] = generator.choice([None, node - 1, node - 1, generator.randrange(node), generator.randrange(node)])
+        parents[node] = generator.choice(
+            [None, node - 1, node - 1, generator.randrange(node), generator.randrange(node)]
+        )
 
     def chain(node):
         seen = []
@@ -42,7 +44,9 @@ def test_forest_with_a_deep_chain_and_cycles_of_several_lengths(spark):
         subtree = [other for other in parents if node in chains[other]]
         place = (path[-1], len(path) - 1) if parents[path[-1]] is None else (None, None)
         expected.append((node, *place, len(subtree), sum(other % 7 for other in subtree)))
-    nodes = frame(spark, [(node, parent, node % 7) for node, parent in parents.items()], "node int, parent int, weight bigint")
+    nodes = frame(
+        spark, [(node, parent, node % 7) for node, parent in parents.items()], "node int, parent int, weight bigint"
+    )
     assert rows_of(resolve_forest(nodes)) == expected
 
 

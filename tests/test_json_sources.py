@@ -81,7 +81,9 @@ def test_drift_names_every_json_type(spark):
     record = {"a": [1], "b": True, "n": 1e300, "o": {}, "s": "1", "z": None}
     drift = snapshot_history.schema_drift(documents(spark, [json.dumps([record, record, 3])]))
     types = ["array", "boolean", "number", "object", "string", "null"]
-    assert rows_of(drift, "field", "json_type", "records", "snapshots") == [(*pair, 2, 1) for pair in zip(record, types)]
+    assert rows_of(drift, "field", "json_type", "records", "snapshots") == [
+        (*pair, 2, 1) for pair in zip(record, types)
+    ]
 
 
 def test_corrupt_manifests_are_told_from_empty_ones(spark):

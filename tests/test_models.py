@@ -46,7 +46,9 @@ def test_smooth_trend_solves_the_dense_system(spark):
         second = np.diff(np.eye(len(run)), 2, axis=0)
         return np.linalg.solve(np.eye(len(run)) + 1600 * second.T @ second, run)
 
-    np.testing.assert_allclose(found["trend"], np.concatenate([dense(run) for run in runs if len(run) >= 12]), atol=1e-5)
+    np.testing.assert_allclose(
+        found["trend"], np.concatenate([dense(run) for run in runs if len(run) >= 12]), atol=1e-5
+    )
     np.testing.assert_allclose(found["trend"] + found["cycle"], found["value"])
 
 
@@ -108,6 +110,7 @@ def test_breaks_are_found_where_they_were_planted_and_nowhere_else(spark):
         "SPIKE": plain() * np.where(time == 40, 10, 1),
         "GAP": [None if 30 <= place < 37 else value for place, value in enumerate(plain() + time)],
         "FLAT": [5.0] * 80,
+        "COARSE": np.rint(30 + np.sin(time / 9)),
         "STEP": [-5.0] * 40 + [-7.0] * 40,
     }
     found = by_quarter(breaks.structural_breaks(quarter_points(quarterly(spark, observed)))).reset_index()
@@ -151,7 +154,9 @@ def test_similar_series_in_pure_noise_with_a_third_of_copies(spark):
     vectors = pd.DataFrame(np.random.default_rng(9).normal(size=(1500, 32))).rename(index=str)
     vectors.iloc[:500] = vectors.iloc[0].to_numpy()
     vectors = vectors.sub(vectors.mean(axis=1), axis=0)
-    rows = frame(spark, [(name, list(row)) for name, row in vectors.iterrows()], "series_id string, shape array<double>")
+    rows = frame(
+        spark, [(name, list(row)) for name, row in vectors.iterrows()], "series_id string, shape array<double>"
+    )
     assert_near_best(neighbours.similar_series(rows), vectors)
 
 

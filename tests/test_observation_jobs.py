@@ -75,7 +75,9 @@ def test_strict_load_takes_a_feed_whole_or_not_at_all(spark, store):
     assert rows_of(store.rejected_rows.read(), "year", "value", "bad_columns") == [("2019p", " - ", ["year", "value"])]
 
 
-STORED = raw_rows([("A", "2000", "Q01", "9"), ("A", "2000", "Q01", "1"), ("B", "2000", "Q01", "2"), ("C", "", "Q01", "3")])
+STORED = raw_rows(
+    [("A", "2000", "Q01", "9"), ("A", "2000", "Q01", "1"), ("B", "2000", "Q01", "2"), ("C", "", "Q01", "3")]
+)
 RELEASES = [
     (1, 1, at(days=3), at(days=3), "A", "2000", "Q01", "-"),
     (2, 1, at(days=1), at(days=9), "A", "2000", "Q01", "1.00"),

@@ -30,7 +30,9 @@ def test_timeline_equals_a_plain_window(events):
     found = timeline.with_next(timeline.with_previous(events, "previous", value), "next", value)
     found = timeline.with_running_count(found, "ones", value == 1)
     plain = Window.partitionBy("key").orderBy("time", "tie")
-    expected = events.select("*", *(column.over(plain) for column in (F.lag(value), F.lead(value), F.count_if(value == 1))))
+    expected = events.select(
+        "*", *(column.over(plain) for column in (F.lag(value), F.lead(value), F.count_if(value == 1)))
+    )
     assert rows_of(found) == rows_of(expected)
 
 

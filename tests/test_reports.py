@@ -88,14 +88,18 @@ def test_bundles_are_stored_as_nested_json_with_whole_rows(spark, store):
 
 
 def test_reports_from_plain_files(spark, tmp_path):
-    lines = ["series_id   \tyear\tperiod\t  value", "PRS30006032 \t2018\tQ01\t   1.9", "", "PRS30006032\t2012\tQ01\t0.5"]
+    lines = [
+        "series_id   \tyear\tperiod\t  value", "PRS30006032 \t2018\tQ01\t   1.9", "", "PRS30006032\t2012\tQ01\t0.5"
+    ]
     (tmp_path / "data.txt").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (tmp_path / "population.json").write_text(api_body({2018: 327167439}))
     paths = str(tmp_path / "data.txt"), str(tmp_path / "population.json")
     found = reports_from_files(spark, *paths, reports.ReportOptions("PRS30006032"))
     assert rows_of(found["best_years"]) == [("PRS30006032", 2018, 1.9)]
     assert rows_of(found["population_stats"], "mean") == [(327167439.0,)]
-    assert rows_of(found["combined_report"], "year", "value", "population") == [(2012, 0.5, None), (2018, 1.9, 327167439)]
+    assert rows_of(found["combined_report"], "year", "value", "population") == [
+        (2012, 0.5, None), (2018, 1.9, 327167439)
+    ]
 
 
 def test_population_is_filled_inside_and_projected_beyond_the_known_years(spark):
@@ -108,6 +112,8 @@ def test_population_is_filled_inside_and_projected_beyond_the_known_years(spark)
 
 def test_correlation_is_null_for_a_flat_series(spark):
     snapshots = latest_snapshots(documents(spark, [api_body({2000 + year: 10 - year for year in range(5)})]))
-    series = quarterly(spark, {"FLAT": [0.1, 0.2, 0.3, 0.0] * 4 + [0.6, 0, 0, 0], "RISING": range(20), "SHORT": range(19)})
+    series = quarterly(
+        spark, {"FLAT": [0.1, 0.2, 0.3, 0.0] * 4 + [0.6, 0, 0, 0], "RISING": range(20), "SHORT": range(19)}
+    )
     found = dict(rows_of(population.correlations(series, snapshots), "series_id", "correlation"))
     assert found == {"FLAT": None, "RISING": pytest.approx(-1)}

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedwright.operators.reports import ReportOptions, bundle_figures
-from feedwright.plans.report_inputs import FeedSet, TableInputs
 from feedwright.sinks.tables import Table
 from feedwright.streaming import monitors, tables
 from feedwright.streaming.consumer import QueueConsumer
 from feedwright.streaming.inputs import follow_table
+from feedwright.streaming.report_inputs import FeedSet, TableInputs
 from feedwright.streaming.runtime import run_until_idle
 from tests.builders import api_body, at, frame, land, raw_rows, rows_of
 
@@ -66,7 +66,9 @@ def test_a_late_release_is_counted_but_replaces_nothing(store, feed_stream):
 def test_only_a_newer_snapshot_with_records_replaces_a_feed(store, feed_stream):
     first = [(n, n, "k", at(), api_body({2000: 1, 2001: 2})) for n in (1, 2)] + [(3, 3, "k", at(), "[]")]
     feed_stream(tables.keep_current_population, snapshot_docs=first)
-    second = [(4, 1, "k", at(), api_body({2001: 3})), (5, 2, "k", at(days=-9), api_body({})), (6, 2, "k", at(days=1), "{")]
+    second = [
+        (4, 1, "k", at(), api_body({2001: 3})), (5, 2, "k", at(days=-9), api_body({})), (6, 2, "k", at(days=1), "{")
+    ]
     feed_stream(tables.keep_current_population, snapshot_docs=[*second, (7, 2, "k", at(days=-1), api_body({1999: 9}))])
     held = rows_of(store.current_population.read(), "feed_id", "year", "population")
     assert held == [(1, 2001, 3), (2, 2000, 1), (2, 2001, 2)]
@@ -94,7 +96,8 @@ def test_notice_matching_equals_trying_every_pair(store, feed_stream):
     key = "api-data/a.json"
 
     def sighting(number):
-        return number, generator.choice([1, 2]), at(minutes=generator.randrange(200)), generator.choice(["x", "y", None])
+        time = at(minutes=generator.randrange(200))
+        return number, generator.choice([1, 2]), time, generator.choice(["x", "y", None])
 
     writes, notices = [sighting(n) for n in range(150)], [sighting(n) for n in range(150)]
     versions = [(n, feed_id, key, time, False, 1, etag) for n, feed_id, time, etag in writes]

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.plans.publishing import publish_files
+from feedwright.plans.retention import expire_objects
 from feedwright.sinks.commits import CommitFolder
 from feedwright.sinks.tables import Table
 from tests.builders import at, frame, rows_of
 
 SCHEMA = "key string, value int"
-OBJECTS = "feed_id bigint, object_key string, content binary, sequence int, written_at timestamp, metadata map<string,string>"
+OBJECTS = """feed_id bigint, object_key string, content binary, sequence int, written_at timestamp,
+    metadata map<string, string>"""
 
 
 @pytest.fixture
@@ -47,7 +49,9 @@ def test_a_write_that_stops_halfway_leaves_the_old_rows(spark, table):
 
 def test_published_files_hold_the_live_bytes_and_stay_inside_their_feed(spark, store, tmp_path):
     bodies = {"a": b"\xff\x00", "_empty": b"", "x/../../y": b"up", "/b//c": b"slashes", "d:%20é?.gz": b"odd"}
-    store.objects.put(frame(spark, [(1, key, body, 0, at()) for key, body in {**bodies, "gone": b"x"}.items()], OBJECTS))
+    store.objects.put(
+        frame(spark, [(1, key, body, 0, at()) for key, body in {**bodies, "gone": b"x"}.items()], OBJECTS)
+    )
     store.objects.put(frame(spark, [(1, "gone", None, 0, at()), (1, "n" * 300, b"long", 0, at())], OBJECTS))
 
     receipts = rows_of(publish_files(store, str(tmp_path / "site dir")), "object_key", "path", "error")
@@ -55,3 +59,12 @@ def test_published_files_hold_the_live_bytes_and_stay_inside_their_feed(spark, s
     assert {key: (release / path).read_bytes() for key, path, error in receipts if error is None} == bodies
     assert [key for key, _, error in receipts if error] == ["n" * 300]
     assert sum(path.is_file() for path in (release / "1").rglob("*")) == len(bodies)
+
+
+def test_objects_expire_thirty_days_after_they_were_superseded(spark, store):
+    history = [("a", b"1", -60), ("b", b"2", -60), ("a", b"3", -30), ("a", b"4", -29)]
+    for key, body, day in history:
+        store.objects.put(frame(spark, [(1, key, body, 0, at(days=day))], OBJECTS))
+    expire_objects(store, at())
+    assert rows_of(store.objects.table.read(), "content") == [(b"2",), (b"3",), (b"4",)]
+    assert rows_of(store.objects.current(), "content") == [(b"2",), (b"4",)]

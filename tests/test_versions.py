@@ -36,7 +36,9 @@ def test_an_upload_after_a_delete_marker_is_not_redundant(spark):
 
 
 def test_restore_keeps_objects_with_the_same_version_or_bytes(spark):
-    log = frame(spark, [*LOG, (7, 1, "c", at(days=-50), False, 1, "z"), (8, 1, "c", at(), True)], schemas.OBJECT_VERSIONS)
+    log = frame(
+        spark, [*LOG, (7, 1, "c", at(days=-50), False, 1, "z"), (8, 1, "c", at(), True)], schemas.OBJECT_VERSIONS
+    )
     assert rows_of(versions.restore_plan(log, at(days=-50)).drop("etag")) == [
         (1, "a", 9, "keep"),
         (1, "b", 5, "keep"),
