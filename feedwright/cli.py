@@ -2,17 +2,19 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright import schemas
 from feedwright.operators.reports import ReportOptions
 from feedwright.operators.sync_diff import run_summary
 from feedwright.operators.versions import RETENTION_DAYS
-from feedwright.plans import daily, publishing, retention, snapshots, sync
+from feedwright.plans import daily, observations, publishing, retention, snapshots, sync
 from feedwright.plans.file_reports import reports_from_files
 from feedwright.queries.registry import runs
 from feedwright.session import build_session
+from feedwright.sinks.commits import CommitFolder
 from feedwright.sinks.store import Store
 from feedwright.sources.downloader import Downloader
 from feedwright.sources.live import LiveOrigin
@@ -20,10 +22,23 @@ from feedwright.sources.origin import Origin, RecordedOrigin
 from feedwright.sources.tables import read_table
 from feedwright.streaming import monitors, tables
 from feedwright.streaming.consumer import QueueConsumer
-from feedwright.streaming.inputs import follow_table
+from feedwright.streaming.inputs import follow_folder, follow_table
 from feedwright.streaming.report_inputs import TableInputs
 from feedwright.streaming.runtime import run_continuously, run_until_idle
 
+# Each load with the tables that it reads.
+LOADS = {
+    "rows": (observations.load_rows, ["series_rows"]),
+    "rows-strictly": (observations.load_rows_strictly, ["series_rows"]),
+    "data-files": (observations.load_data_files, ["origin_files"]),
+    "current-values": (observations.seed_current_values, ["series_rows"]),
+    "releases": (observations.merge_releases, ["series_updates"]),
+    "value-history": (observations.rebuild_value_history, ["series_rows", "series_updates"]),
+    "population": (snapshots.load_records, ["snapshot_docs"]),
+    "editions": (snapshots.compact_history, ["snapshot_docs"]),
+    "latest-snapshots": (snapshots.publish_latest, ["snapshot_docs"]),
+}
+
 # Each stream job with the tables that it follows.
 STREAMS = {
     "arrivals": (monitors.emit_arrivals, ["object_versions"]),
@@ -46,10 +61,12 @@ OPTIONS = {
         nargs=2, type=int, default=(ReportOptions.first_year, ReportOptions.last_year), metavar=("FIRST", "LAST")
     ),
     "--retention-days": dict(type=int, default=RETENTION_DAYS, help="days for which a superseded version is kept"),
+    "--days": dict(nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="default: all days"),
+    "--deliveries": dict(help="Parquet folder of deliveries to follow in place of the table of messages"),
     "--follow": dict(action="store_true", help="keep running; default: stop when the input is used up"),
     "--full": dict(action="store_true", help="copy every file, without a manifest"),
     "--ingest-only": dict(action="store_true", help="announce the ingest but leave the reports to another job"),
-    "--target": dict(required=True, help="folder in which to make the release"),
+    "--target": dict(required=True, help="folder in which to make a new subfolder for the files"),
     "--series-file": dict(required=True, help="tab-separated data file"),
     "--snapshot-file": dict(required=True, help="JSON snapshot of the population"),
 }
@@ -88,8 +105,12 @@ def _parser() -> argparse.ArgumentParser:
     command("sync", _sync, *ingest, "--run-time", "--full")
     command("snapshot", _snapshot, *ingest)
     command("daily", _daily, *ingest, *reporting, "--run-time", "--ingest-only")
-    command("consume", _consume, "--data-dir", "--store", *reporting, "--follow")
+    command("consume", _consume, "--data-dir", "--store", *reporting, "--deliveries", "--follow")
     command("stream", _stream, "--data-dir", "--store", "--follow").add_argument("name", choices=STREAMS)
+    command("load", _load, "--data-dir", "--store", "--output").add_argument("name", choices=LOADS)
+    command("backfill", _backfill, "--data-dir", "--store", "--years", "--days", "--output")
+    command("expire", _expire, "--data-dir", "--store", "--run-time", "--retention-days", "--output")
+    command("export", _export, "--store", "--target")
     command("publish", _publish, "--store", "--target", "--output")
     command("compact", _compact, "--store", "--run-time", "--retention-days")
     return parser
@@ -116,7 +137,7 @@ def _import_manifests(spark: SparkSession, arguments: argparse.Namespace) -> Non
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Mirror the feeds' directories."""
     if arguments.full:
-        return sync.copy_counts(sync.sync_full(*_ingest_inputs(spark, arguments), _run_time(arguments)))
+        return sync.sync_full(*_ingest_inputs(spark, arguments), _run_time(arguments)).counts
     return run_summary(sync.sync_incremental(*_ingest_inputs(spark, arguments), _run_time(arguments)))
 
 
@@ -136,11 +157,14 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Refresh the reports of the feeds that queue messages name."""
     inputs = TableInputs(spark, arguments.data_dir)
     consumer = QueueConsumer(Store(spark, arguments.store), inputs, _report_options(arguments))
-    messages = follow_table(spark, arguments.data_dir, "queue_messages")
+    if arguments.deliveries:
+        queue = follow_folder(spark, arguments.deliveries, schemas.QUEUE_DELIVERIES)
+    else:
+        queue = follow_table(spark, arguments.data_dir, "queue_messages")
     if arguments.follow:
-        run_continuously([consumer.writer(messages)])
+        run_continuously([consumer.writer(queue)])
     else:
-        consumer.drain(messages)
+        consumer.drain(queue)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -150,6 +174,32 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     (run_continuously if arguments.follow else run_until_idle)(writers)
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    """Load one of the curated tables."""
+    job, sources = LOADS[arguments.name]
+    return job(*(read_table(spark, arguments.data_dir, name) for name in sources), Store(spark, arguments.store))
+
+
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Replay the population report over the snapshot history."""
+    docs = read_table(spark, arguments.data_dir, "snapshot_docs")
+    return snapshots.backfill_stats(docs, Store(spark, arguments.store), *arguments.years, arguments.days)
+
+
+def _expire(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """List the versions in the feeds' buckets that the retention rule lets go."""
+    versions, store = read_table(spark, arguments.data_dir, "object_versions"), Store(spark, arguments.store)
+    retention.expire_versions(versions, store, _run_time(arguments), arguments.retention_days)
+    return retention.expired_versions(store)
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Export the store's curated observations as sorted tab-separated files."""
+    folder = CommitFolder(spark, arguments.target)
+    observations.export_sorted(Store(spark, arguments.store).observations.read(), folder)
+    print(folder.location(folder.commits()[-1]))
+
+
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Write the store's live objects out as ordinary files."""
     return publishing.publish_files(Store(spark, arguments.store), arguments.target)

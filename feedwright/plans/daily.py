@@ -10,7 +10,7 @@ from feedwright.functions import times
 from feedwright.layout import COMPLETION_EVENT_TYPE
 from feedwright.operators.reports import ReportOptions, bundle_figures
 from feedwright.plans.snapshots import ingest_responses
-from feedwright.plans.sync import copy_counts, sync_full
+from feedwright.plans.sync import sync_full
 from feedwright.sinks.store import Store
 from feedwright.sources.api import scheduled_responses
 from feedwright.sources.origin import Origin
@@ -36,7 +36,7 @@ def daily_ingest(config: DailyConfig, run_time: datetime) -> DataFrame:
     Returns each feed's status. A rerun tries the failed feeds again and announces none twice.
     """
     store = config.store
-    copied = copy_counts(sync_full(config.feeds, config.origin, store, run_time))
+    copied = sync_full(config.feeds, config.origin, store, run_time).counts
     mirrored = config.feeds.join(copied.dropna(subset="files_synced"), "feed_id", "left_semi")
     answers = ingest_responses(config.feeds, scheduled_responses(mirrored, config.origin), store)
 

@@ -31,6 +31,7 @@ SYNC_OUTCOMES = """run_time timestamp, feed_id bigint, status string, corrupt bo
     entry struct<url: string, last_modified: string, file_hash: string>"""
 COPY_OUTCOMES = """feed_id bigint, readable boolean, href string, position int, source_url string, object_key string,
     copied boolean, size_bytes bigint, file_hash string"""
+COPY_COUNTS = "feed_id bigint, files_synced bigint"
 INGEST_STATUSES = """run_time timestamp, feed_id bigint, status_code int, failed_stage string, error string,
     files_synced bigint, population_key string"""
 COMPLETION_EVENTS = "feed_id bigint, type string, timestamp string, bls_files bigint, population_key string"

@@ -13,11 +13,12 @@ REQUIRED_SETTINGS = {
 
 # These only affect speed, so they give way to whatever the cluster has set. A hot join key is split even
 # at the price of a further shuffle. The inputs compress up to fifty-fold and are costly to parse, so
-# fewer bytes than usual are worth a task of their own.
+# fewer bytes than usual are worth a task of their own, and a file must be smaller to be broadcast.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

@@ -34,6 +34,7 @@ class Store:
 
         self.sync_outcomes = table("runs/sync", schemas.SYNC_OUTCOMES)
         self.copy_outcomes = table("runs/copy", schemas.COPY_OUTCOMES, by_feed)
+        self.copy_counts = table("runs/copy_counts", schemas.COPY_COUNTS, by_feed)
         self.ingest_statuses = table("runs/ingest", schemas.INGEST_STATUSES, ["run_time", "feed_id"])
         self.strict_verdicts = table("runs/strict", schemas.STRICT_VERDICTS, by_feed)
         self.published_files = table("runs/publish", schemas.PUBLISHED_FILES)
@@ -75,9 +76,10 @@ class Store:
         return CommitFolder(self.spark, self.path(name))
 
     def compact(self) -> None:
-        """Compact the keyed tables. The logs stay as they are, since jobs resume from their last commit."""
+        """Compact every table but the objects, which retention rewrites, and the logs that jobs resume from."""
+        exempt = [self.objects.table, self.sync_outcomes, self.completion_events, self.message_log]
         for table in self._tables:
-            if table.keys:
+            if table not in exempt:
                 table.compact()
 
     def _declare(self, name: str, schema: str, keys: Sequence[str] = (), **options) -> Table:

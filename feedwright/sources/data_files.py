@@ -1,20 +1,22 @@
 """Tab-separated data files whose bodies are rows of a table, each read by its own header."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells
-from feedwright.functions.reuse import evaluated_once
+from feedwright.functions.reuse import bind, evaluated_once
 from feedwright.layout import DATA_FILE_MARK
 from feedwright.operators.observations import CELL_COLUMNS, clean_cells
 from feedwright.sources.origin import delivered
 
 REQUIRED_COLUMNS = ("series_id", "year", "period", "value")
+LINES_PER_BLOCK = 2000
 
 # Column types from narrowest to widest. A column has the widest type of any of its cells.
-_TYPES = ("empty", "integer", "double", "string")
+_TYPES = ["empty", "integer", "double", "string"]
 
 
 def published_data_files(files: DataFrame) -> DataFrame:
@@ -30,20 +32,16 @@ def rejection() -> Column:
 
 
 def file_observations(files: DataFrame, *keys: str) -> DataFrame:
-    """One cleaned observation per data line of every loadable file, beside the file's ``keys``.
+    """One cleaned observation per data line of every loadable file, beside the ``keys`` that name the file.
 
     Short lines are padded and long ones cut. Both are flagged ``ragged`` and keep their ``raw_line``.
     """
-    places = [F.array_position("header", name).cast("int").alias(name) for name in CELL_COLUMNS]
-    layouts = _loadable(files, keys).select(
-        *keys, "lines", F.struct(F.size("header").alias("width"), *places).alias("at")
-    )
-    lines = _lines(layouts).where(F.col("is_data"))
-    ragged = F.size("cells") != F.col("at.width")
+    lines = _lines(files, keys, _column_places().alias("places")).where(F.col("line_no") > 1)
+    ragged = F.size("cells") != F.col("places.width")
     raw = lines.select(
         *keys,
         "line_no",
-        *(F.get("cells", F.col(f"at.{name}") - 1).alias(name) for name in CELL_COLUMNS),
+        *(F.get("cells", f"places.{name}").alias(name) for name in CELL_COLUMNS),
         ragged.alias("ragged"),
         F.when(ragged, F.regexp_replace("line", r"\r\z", "")).alias("raw_line"),
     )
@@ -52,26 +50,45 @@ def file_observations(files: DataFrame, *keys: str) -> DataFrame:
 
 def column_profiles(files: DataFrame) -> DataFrame:
     """For every header column of every loadable file: its inferred type and its count of missing cells."""
-    loadable = _loadable(files, ["url"])
-    # The header line stays in as the carrier of the names, which also covers files without data lines.
-    lines = _lines(loadable).where(F.col("is_data") | (F.col("line_no") == 1))
-    columns = lines.select("url", "is_data", "cells", F.posexplode_outer("header").alias("index", "column_name"))
     cell = F.col("cell")
-    width = (
-        F.when(cell.isNull() | cell.isin(*cells.MISSING_TOKENS), 0)
-        .when(cells.matches(cell, cells.INTEGER), 1)
-        .when(cells.matches(cell, f"{cells.DECIMAL}|Infinity"), 2)
-        .otherwise(3)
+    cell_type = (
+        F.when(cell.isNull() | cell.isin(*cells.MISSING_TOKENS), _TYPES.index("empty"))
+        .when(cell.rlike(rf"\A{cells.INTEGER}\z"), _TYPES.index("integer"))
+        .when(cell.rlike(rf"\A(?:{cells.DECIMAL}|Infinity)\z"), _TYPES.index("double"))
+        .otherwise(_TYPES.index("string"))
     )
+    # The header line stays in, without a type, so that a file without data lines still has its columns.
     typed = (
-        columns.withColumn("cell", F.get("cells", F.col("index")))
-        .withColumn("cell", cells.to_text(cell))
-        .withColumn("width", F.when(F.col("is_data"), width))
+        _lines(files, ["url"], _header().alias("header"))
+        .select("url", "line_no", "cells", F.posexplode_outer("header").alias("index", "column_name"))
+        .withColumn("cell", F.get("cells", "index"))
+        .withColumn("cell", cells.to_text("cell"))
+        .withColumn("type", F.when(F.col("line_no") > 1, cell_type))
     )
     return typed.groupBy("url", (F.col("index") + 1).alias("position"), "column_name").agg(
-        F.get(F.lit(list(_TYPES)), F.coalesce(F.max("width"), F.lit(0))).alias("inferred_type"),
-        F.count("width").alias("line_count"),
-        F.count_if(F.col("width") == 0).alias("missing"),
+        F.get(F.lit(_TYPES), F.zeroifnull(F.max("type"))).alias("inferred_type"),
+        F.count("type").alias("line_count"),
+        F.count_if(F.col("type") == _TYPES.index("empty")).alias("missing"),
+    )
+
+
+def _lines(files: DataFrame, keys: Sequence[str], about_header: Column) -> DataFrame:
+    """``line_no, line, cells`` for the non-blank lines of the loadable files, beside ``keys`` and ``about_header``.
+
+    The task that reads a file only cuts it into blocks of lines. The blocks are dealt out before the costly
+    work on cells, so one huge file keeps the whole cluster busy rather than one core.
+    """
+    block = rf"(?:[^\n]*+\n|[^\n]++\z){{1,{LINES_PER_BLOCK}}}+"
+    loadable = files.where(rejection().isNull())
+    cut = loadable.select(*keys, about_header, F.regexp_extract_all(_text(), F.lit(block), 0).alias("blocks"))
+    blocks = cut.select("*", F.posexplode_outer("blocks").alias("block_no", "block")).drop("blocks")
+    spread = blocks.repartition(*keys, "block_no")
+    lines = spread.select("*", F.posexplode(F.split("block", "\n")).alias("offset", "line"))
+    return (
+        lines.where(cells.is_filled("line"))
+        .withColumn("line_no", F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("offset") + 1)
+        .drop("block_no", "block", "offset")
+        .withColumn("cells", evaluated_once(F.split("line", "\t")))
     )
 
 
@@ -85,15 +102,12 @@ def _header() -> Column:
     return F.transform(F.split(first_line, "\t"), cells.strip)
 
 
-def _loadable(files: DataFrame, keys) -> DataFrame:
-    return files.where(rejection().isNull()).select(
-        *keys, _header().alias("header"), F.split(_text(), "\n").alias("lines")
-    )
+@cache
+def _column_places() -> Column:
+    """The header's ``width``, and where each known column first occurs in it: from 0, or -1 if it does not."""
 
+    def places(header: Column) -> Column:
+        found = [(F.array_position(header, name) - 1).cast("int").alias(name) for name in CELL_COLUMNS]
+        return F.struct(F.size(header).alias("width"), *found)
 
-def _lines(files: DataFrame) -> DataFrame:
-    exploded = files.select("*", F.posexplode_outer("lines").alias("offset", "line"))
-    numbered = exploded.withColumns(
-        {"line_no": (F.col("offset") + 1).cast("bigint"), "is_data": (F.col("offset") > 0) & cells.is_filled("line")}
-    )
-    return numbered.drop("lines", "offset").withColumn("cells", evaluated_once(F.split("line", "\t")))
+    return bind(_header(), places)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedwright.operators.reports import ReportOptions, bundles
 from feedwright.scratch import checkpoint
 from feedwright.sinks.store import Store
-from feedwright.sources.messages import parsed_body
+from feedwright.sources.messages import parsed_body, unpack_deliveries
 from feedwright.sources.snapshots import parse_snapshots
 from feedwright.streaming.report_inputs import FeedSet, ReportInputs, feed_problems
 from feedwright.streaming.runtime import once_per_batch, run_until_idle
@@ -33,17 +33,20 @@ class QueueConsumer:
     max_attempts: int = 3
     name: str = "queue"
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that makes one pass per batch. Redeliveries are dropped, however late they come."""
+    def writer(self, queue: DataFrame) -> DataStreamWriter:
+        """A writer that makes one pass per batch. Redeliveries are dropped, however late they come.
+
+        ``queue`` is a stream of single messages, or of deliveries ``{Records: [{body}]}``. A refresh that the
+        last run still owed when it stopped is made first.
+        """
         self._refresh()
-        if "part" not in messages.columns:
-            messages = messages.withColumn("part", F.lit(0))
+        messages = unpack_deliveries(queue) if "delivery" in queue.columns else queue.withColumn("part", F.lit(0))
         unseen = messages.dropDuplicates(["feed_id", "message_id", "part"])
         return once_per_batch(unseen, self.store, self.name, self.store.message_log, self._take_batch)
 
-    def drain(self, messages: DataFrame) -> None:
+    def drain(self, queue: DataFrame) -> None:
         """Consume what is there now, and return once every message is processed or quarantined."""
-        run_until_idle([self.writer(messages)])
+        run_until_idle([self.writer(queue)])
         while not (waiting := self._last_pass(WAITING)).isEmpty():
             self._attempt(waiting, f"{self.name}.retry")
 

@@ -10,7 +10,6 @@ from feedwright.functions import times
 from feedwright.scratch import new_folder
 from feedwright.session import configure
 from feedwright.sinks.store import Store
-from feedwright.sources.messages import unpack_deliveries
 from feedwright.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 _ROWS_PER_REPLAY_FILE = 100_000
@@ -26,11 +25,6 @@ def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return follow_folder(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def follow_deliveries(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The messages inside a folder of deliveries, each of which is JSON text ``{Records: [{body}]}``."""
-    return unpack_deliveries(follow_folder(spark, path, schemas.QUEUE_DELIVERIES, files_per_batch))
-
-
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """An input table as a stream of about ``batches`` batches.
 

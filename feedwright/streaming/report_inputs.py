@@ -14,7 +14,7 @@ from feedwright.sources.data_files import file_observations, rejection
 from feedwright.sources.snapshots import newest_documents
 from feedwright.sources.tables import read_table
 
-MAX_LISTED_FEEDS = 10_000
+MAX_LISTED_FEEDS = 1000
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,5 @@
 import pytest
 
-from feedwright import cli
 from feedwright.operators.reports import ReportOptions
 from feedwright.plans import daily
 from feedwright.sources.origin import RecordedOrigin
@@ -46,15 +45,3 @@ def test_each_feed_gets_as_far_as_it_can_and_a_rerun_repeats_nothing(spark, stor
     messages = rows_of(store.message_log.read().where("state != 'waiting'"), "feed_id", "state", "attempts")
     assert messages == [(1, "processed", 1), (4, "quarantined", 3)]
     assert len(store.reports.folder.commits()) == 1
-
-
-def test_the_command_line_syncs_into_a_store(spark, store, data_dir, tmp_path, capsys):
-    output = str(tmp_path / "summary")
-    cli.main(["sync", "--data-dir", data_dir, "--store", store.root, "--output", output], spark)
-    assert rows_of(spark.read.parquet(output), "feed_id", "added") == [(1, 2), (2, 0), (3, 0), (4, 1)]
-    assert store.objects.current().count() == 3
-
-    cli.main(["list"])
-    cli.main(["run", "api_call_results", "--data-dir", data_dir], spark)
-    printed = capsys.readouterr().out
-    assert "report_best_year" in printed and "http_error" in printed

@@ -4,7 +4,7 @@ from pathlib import Path
 from feedwright import schemas
 from feedwright.operators.observations import clean_cells
 from feedwright.plans import observations as jobs
-from feedwright.sources.data_files import column_profiles
+from feedwright.sources.data_files import LINES_PER_BLOCK, column_profiles, file_observations
 from feedwright.sources.plain_files import RAGGED_LINE, scan_delimited, scan_delimited_inferred
 from feedwright.sources.tables import read_table
 from tests.builders import at, frame, observations, raw_rows, rows_of
@@ -34,6 +34,13 @@ def test_data_files_are_read_by_their_own_header_or_rejected_whole(spark, store)
     assert rows_of(store.rejected_files.read(), "url", "reason") == reasons
 
 
+def test_lines_keep_their_numbers_across_the_blocks_of_a_large_file(spark):
+    numbers = range(2, 3 * LINES_PER_BLOCK + 2)
+    lines = ["series_id\tyear\tperiod\tvalue", *(f"A\t2000\tQ01\t{n}" if n % 7 else "" for n in numbers)]
+    found = file_observations(frame(spark, [("u", 200, "\n".join(lines).encode())], schemas.ORIGIN_FILES), "url")
+    assert rows_of(found, "line_no", "value") == [(n, n) for n in numbers if n % 7]
+
+
 def test_column_types_are_inferred_per_file(spark):
     profiles = column_profiles(frame(spark, [FILES[0], FILES[4]], schemas.ORIGIN_FILES))
     assert [row[2:] for row in rows_of(profiles)] == [

@@ -7,11 +7,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedwright import schemas
 from feedwright.operators.reports import ReportOptions, bundle_figures
 from feedwright.sinks.tables import Table
 from feedwright.streaming import monitors, tables
 from feedwright.streaming.consumer import QueueConsumer
-from feedwright.streaming.inputs import follow_table
+from feedwright.streaming.inputs import follow_folder, follow_table
 from feedwright.streaming.report_inputs import FeedSet, TableInputs
 from feedwright.streaming.runtime import run_until_idle
 from tests.builders import api_body, at, frame, land, raw_rows, rows_of
@@ -141,6 +142,16 @@ def test_the_consumer_retries_against_fresh_inputs_and_survives_a_crash(spark, s
     assert quarantined == [(2, "bad_body", 3), (4, "no_series", 3), (5, "bad_snapshot", 3)]
 
 
+def test_the_consumer_takes_each_message_of_a_delivery_once(spark, store, tmp_path):
+    texts = ['{"Records": [{}, {"body": "{}"}, {"body": ""}]}', "{}"]
+    deliveries = [(number, 1, at(), text) for number, text in enumerate(texts)]
+    frame(spark, deliveries * 2, schemas.QUEUE_DELIVERIES).write.parquet(str(tmp_path / "queue"))
+    data_dir = land(tmp_path / "data", series_rows=raw_rows([("S",)]), snapshot_docs=[(1, 1, "k", at(), "{}")])
+    consumer = QueueConsumer(store, TableInputs(spark, data_dir), max_attempts=1)
+    consumer.drain(follow_folder(spark, str(tmp_path / "queue"), schemas.QUEUE_DELIVERIES))
+    assert rows_of(consumer.counts()) == [(1, 2, 1)]
+
+
 @pytest.mark.parametrize("max_listed", [1, 10])
 def test_a_feed_set_restricts_alike_by_list_and_by_join(spark, max_listed):
     feeds = FeedSet.of(frame(spark, [(1,), (-3,), (1,)], "feed_id bigint"), max_listed)

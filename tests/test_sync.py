@@ -101,7 +101,7 @@ def test_full_sync_keeps_the_last_copied_of_files_that_share_a_key(spark, store,
     files = [(TOP + "a", 200, b"inner"), ("https://files.example.org/a", 200, b"outer")]
     pages = [page(TOP, ["a", "/a", "//a"]), page(index_url(2), [])]
     origin = RecordedOrigin(spark, land(tmp_path / "data", index_pages=pages, origin_files=files))
-    outcomes = sync.sync_full(frame(spark, [feed(1), feed(2), feed(3)], schemas.FEEDS), origin, store, at())
-    assert rows_of(sync.copy_counts(outcomes)) == [(1, 2), (2, 0), (3, None)]
+    done = sync.sync_full(frame(spark, [feed(1), feed(2), feed(3)], schemas.FEEDS), origin, store, at())
+    assert rows_of(done.counts) == [(1, 2), (2, 0), (3, None)]
     stored = rows_of(store.objects.current(), "object_key", "content", "metadata.synced_at")
     assert stored == [("bls-data/a", b"outer", "2024-03-01T00:00:00.000000")]
