@@ -30,12 +30,15 @@ LOCAL_SETTINGS = {
 }
 
 # These are for sessions that the library starts. Recording the call site of every column operator would
-# triple the time it takes to build a plan.
+# slow down the building of plans. A refresh runs more generated classes than Spark caches by
+# default, and with isolated artifacts every stream would compile its own.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedwright.operators.reports import ReportOptions, bundles
 from feedwright.scratch import checkpoint
 from feedwright.sinks.store import Store
-from feedwright.sources.messages import parsed_body, unpack_deliveries
+from feedwright.sources.messages import unpack_deliveries
 from feedwright.sources.snapshots import parse_snapshots
-from feedwright.streaming.report_inputs import FeedSet, ReportInputs, feed_problems
+from feedwright.streaming.report_inputs import FeedSet, ReportInputs, with_failure_reasons
 from feedwright.streaming.runtime import once_per_batch, run_until_idle
 
 PROCESSED, WAITING, QUARANTINED = "processed", "waiting", "quarantined"
@@ -67,18 +67,13 @@ class QueueConsumer:
         self._attempt(self._last_pass(WAITING).unionByName(new, allowMissingColumns=True), label)
 
     def _attempt(self, messages: DataFrame, label: str) -> None:
-        due = checkpoint(messages)
-        problems = feed_problems(self.inputs, FeedSet.of(due))
-        reason = F.when(parsed_body().isNull(), "bad_body").otherwise(F.col("reason"))
+        due = checkpoint(messages.withColumn("attempts", F.col("attempts") + 1))
         state = (
             F.when(F.col("reason").isNull(), PROCESSED)
             .when(F.col("attempts") < self.max_attempts, WAITING)
             .otherwise(QUARANTINED)
         )
-        tried = due.drop("reason").join(problems, "feed_id").withColumns(
-            {"reason": reason, "attempts": F.col("attempts") + 1}
-        )
-        self.store.message_log.write(tried.withColumn("state", state), label)
+        self.store.message_log.write(with_failure_reasons(due, self.inputs).withColumn("state", state), label)
         self._refresh()
 
     def _refresh(self) -> None:

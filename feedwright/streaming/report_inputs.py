@@ -11,6 +11,7 @@ from feedwright.layout import CURRENT_FILE_SUFFIX, LATEST_SNAPSHOT_KEY
 from feedwright.operators.observations import clean_cells
 from feedwright.sinks.store import Store
 from feedwright.sources.data_files import file_observations, rejection
+from feedwright.sources.messages import parsed_body
 from feedwright.sources.snapshots import newest_documents
 from feedwright.sources.tables import read_table
 
@@ -56,17 +57,19 @@ class ReportInputs(Protocol):
         """``feed_id, doc``: the snapshot to report on, at most one per feed."""
 
 
-def feed_problems(inputs: ReportInputs, feeds: FeedSet) -> DataFrame:
-    """Each feed with the ``reason`` why it cannot be reported on, or null if it can."""
+def with_failure_reasons(messages: DataFrame, inputs: ReportInputs) -> DataFrame:
+    """Set each message's ``reason`` to why it cannot lead to a refresh now, or to null if it can."""
+    feeds = FeedSet.of(messages)
     series = inputs.feeds_with_series(feeds).withColumn("has_series", F.lit(True))
     snapshots = inputs.latest_documents(feeds).select("feed_id", json_values.parse("doc").isNull().alias("broken"))
     reason = (
-        F.when(F.col("has_series").isNull(), "no_series")
+        F.when(parsed_body().isNull(), "bad_body")
+        .when(F.col("has_series").isNull(), "no_series")
         .when(F.col("broken").isNull(), "no_snapshot")
         .when(F.col("broken"), "bad_snapshot")
     )
-    joined = feeds.rows.join(series, "feed_id", "left").join(snapshots, "feed_id", "left")
-    return joined.select("feed_id", reason.alias("reason"))
+    joined = messages.join(series, "feed_id", "left").join(snapshots, "feed_id", "left")
+    return joined.withColumn("reason", reason).drop("has_series", "broken")
 
 
 @dataclass(frozen=True)
