@@ -149,7 +149,8 @@ def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Mirror, snapshot, announce and report. Repeat it with the same run time to finish a stopped run."""
-    config = daily.DailyConfig(*_ingest_inputs(spark, arguments), _report_options(arguments))
+    feeds, origin, store = _ingest_inputs(spark, arguments)
+    config = daily.DailyConfig(feeds, origin, store, _report_options(arguments), store.completion_events)
     return (daily.daily_ingest if arguments.ingest_only else daily.daily_run)(config, _run_time(arguments))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwright.functions.reuse import accepts_names
+from feedwright.functions.reuse import reusable
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -31,13 +31,13 @@ def matches(cell: Column, pattern: str) -> Column:
     return cell.rlike(rf"(?U)\A\s*+(?:{pattern})\s*+\z")
 
 
-@accepts_names
+@reusable
 def is_filled(cell: Column) -> Column:
     """Whether the cell holds anything but white space. Never null."""
     return cell.isNotNull() & cell.rlike(r"(?U)\S")
 
 
-@accepts_names
+@reusable
 def strip(cell: Column) -> Column:
     """The cell without leading and trailing Unicode white space."""
     return F.btrim(F.trim(cell), F.lit(WHITE_SPACE))
@@ -48,7 +48,7 @@ def null_if_missing(cell: Column, tokens: Sequence[str] = ()) -> Column:
     return F.when(~cell.isin("", *tokens), cell)
 
 
-@accepts_names
+@reusable
 def to_text(cell: Column) -> Column:
     """The stripped cell, or null if nothing is left."""
     trimmed = F.trim(cell)
@@ -57,7 +57,7 @@ def to_text(cell: Column) -> Column:
     return F.when(ends_are_visible, trimmed).otherwise(null_if_missing(strip(cell)))
 
 
-@accepts_names
+@reusable
 def to_year(cell: Column) -> Column:
     """The year in a cell of exactly four ASCII digits, else null."""
     number = cell.try_cast("int")
@@ -66,7 +66,7 @@ def to_year(cell: Column) -> Column:
     )
 
 
-@accepts_names
+@reusable
 def to_number(cell: Column) -> Column:
     """The value of an ASCII decimal number of size below 1e15, else null.
 
@@ -78,7 +78,7 @@ def to_number(cell: Column) -> Column:
     )
 
 
-@accepts_names
+@reusable
 def to_whole_number(cell: Column) -> Column:
     """A decimal number with a whole value (``7``, ``7.0``, ``7e2``) that fits 64 bits, else null."""
     number = strip(cell).try_cast("decimal(38,19)")
@@ -92,7 +92,7 @@ def exact(value: Column, places: int = 15) -> Column:
     return value.cast(f"decimal({16 + places},{places})")
 
 
-@accepts_names
+@reusable
 def with_thousands(number: Column) -> Column:
     """A number as whole-number text with commas between thousands; halves go to the even neighbour."""
     return F.format_number(number, 0)

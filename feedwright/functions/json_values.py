@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwright.functions.reuse import accepts_names, bind
+from feedwright.functions.reuse import bind, reusable
 
 _END_MARK = "feedwright: end of document"
 
 
-@accepts_names
+@reusable
 def parse(text: Column) -> Column:
     """The JSON value of ``text``, or SQL null unless all of the text is one valid value.
 
@@ -28,19 +28,19 @@ def is_object(value: Column) -> Column:
     return member(value, "$", "struct<any: variant>").isNotNull()
 
 
-@accepts_names
+@reusable
 def as_text(value: Column) -> Column:
     """A JSON string's text; null for every other type."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-@accepts_names
+@reusable
 def as_integer(value: Column) -> Column:
     """A JSON integer's value; null for every other type, ``3.0`` and ``"3"`` included."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
-@accepts_names
+@reusable
 def type_name(value: Column) -> Column:
     """JSON's own name for a value's type."""
     return bind(

@@ -11,7 +11,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwright.functions.reuse import accepts_names, bind
+from feedwright.functions.reuse import bind, reusable
 
 _VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+{_VALUE}"
@@ -36,14 +36,14 @@ _WINDOWS_CHARACTERS = {
 }
 
 
-@accepts_names
+@reusable
 def hrefs(html: Column) -> Column:
     """The ``href`` of every anchor, in document order: null if it has none, the last if it has several."""
     anchors = F.array_remove(F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(_TOKEN), 1), "")
     return F.transform(F.transform(anchors, _raw_href), decode_entities)
 
 
-@accepts_names
+@reusable
 def is_file_link(href: Column) -> Column:
     """Whether a link names a file, rather than nothing, a directory or a re-sorted view. Never null."""
     return href.isNotNull() & (href != "") & ~href.endswith("/") & ~href.startswith("?")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwright.functions.reuse import accepts_names
+from feedwright.functions.reuse import reusable
 
 QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 MONTHS = tuple(f"M{month:02d}" for month in range(1, 13))
@@ -13,7 +13,7 @@ HALF_YEARS = ("S01", "S02")
 ANNUAL_AVERAGES = {"Q05": QUARTERS, "M13": MONTHS, "S03": HALF_YEARS}
 
 
-@accepts_names
+@reusable
 def period_number(period: Column) -> Column:
     """3 for ``Q03`` or ``M03``."""
     return F.substring(period, 2, 2).try_cast("int")
@@ -24,12 +24,12 @@ def quarter_code(number: Column) -> Column:
     return F.concat(F.lit("Q0"), number.cast("string"))
 
 
-@accepts_names
+@reusable
 def year_of(quarter: Column) -> Column:
     return F.shiftright(quarter, 2)
 
 
-@accepts_names
+@reusable
 def season_of(quarter: Column) -> Column:
     """A running quarter's place in its year, from 1 to 4."""
     return quarter % 4 + 1

@@ -3,21 +3,23 @@
 from collections.abc import Callable
 from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def accepts_names(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Let a function of columns take column names instead, as Spark's own functions do.
+def reusable[Built](build: Callable[..., Built]) -> Callable[..., Built]:
+    """Let a function of columns take column names instead, and keep what it builds for given names.
 
-    Every operator in an expression is a call into the JVM, so the expression for given names is kept.
+    Every operator in an expression is a call into the JVM, so large ones take a while to build. What is
+    kept belongs to one Spark context.
     """
-    for_names = cache(lambda *names: build(*map(F.col, names)))
+    for_names = cache(lambda context, *names: build(*map(F.col, names)))
 
     @wraps(build)
-    def function(*columns: Column | str) -> Column:
+    def function(*columns: Column | str) -> Built:
         if all(isinstance(column, str) for column in columns):
-            return for_names(*columns)
+            return for_names(SparkContext.getOrCreate(), *columns)
         return build(*(F.col(column) if isinstance(column, str) else column for column in columns))
 
     return function

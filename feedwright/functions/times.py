@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwright.functions.reuse import accepts_names
+from feedwright.functions.reuse import reusable
 
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
@@ -52,18 +52,18 @@ def slot_start(time: Column, width: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - offset_in_slot(time, width))
 
 
-@accepts_names
+@reusable
 def utc_day(time: Column) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
-@accepts_names
+@reusable
 def next_midnight(time: Column) -> Column:
     """The first UTC day whose 00:00 is at or after ``time``."""
     return utc_day(shift(time, DAY - timedelta(microseconds=1)))
 
 
-@accepts_names
+@reusable
 def iso_text(time: Column) -> Column:
     """UTC text like ``2024-03-01T02:04:05.000000``."""
     parts = [F.floor(offset_in_slot(time, whole) / micros(unit)) for whole, unit in _CLOCK_UNITS]
@@ -71,13 +71,13 @@ def iso_text(time: Column) -> Column:
     return F.concat(utc_day(time).cast("string"), clock)
 
 
-@accepts_names
+@reusable
 def name_stamp(time: Column) -> Column:
     """UTC text like ``20240301_020405``, for use in object names."""
     return F.translate(F.substring_index(iso_text(time), ".", 1), "T-:", "_")
 
 
-@accepts_names
+@reusable
 def parse_iso(text: Column) -> Column:
     """The instant that ISO-8601 text names, in UTC unless it gives a zone; null for other text."""
     defaults = ["", "", "", "00", "00", "00", "0", "Z"]

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwright.functions.reuse import accepts_names, bind
+from feedwright.functions.reuse import bind, reusable
 from feedwright.layout import MIRROR_PREFIX
 
 _SCHEME_PATTERN = r"[A-Za-z][A-Za-z0-9+.-]*+:"
@@ -13,18 +13,18 @@ _PARTS = rf"(?s)\A(({_SCHEME_PATTERN})?(?://([^/?#]*+))?)([^?#]*+)(.*)"
 _ROOT, _SCHEME, _AUTHORITY, _PATH, _TAIL = range(1, 6)
 
 
-@accepts_names
+@reusable
 def host(url: Column) -> Column:
     return F.lower(_part(url, _AUTHORITY))
 
 
-@accepts_names
+@reusable
 def directory(url: Column) -> Column:
     """The text up to and including the last slash."""
     return F.regexp_extract(url, r"(?s)\A.*/", 0)
 
 
-@accepts_names
+@reusable
 def resolve(base: Column, href: Column) -> Column:
     """The absolute URL of a link found on the page ``base``, by RFC 3986 section 5.2."""
     root, path = _part(base, _ROOT), _part(base, _PATH)
@@ -47,19 +47,19 @@ def with_parameters(endpoint: Column, parameters: Mapping[str, Column]) -> Colum
     return F.when(query == "", endpoint).otherwise(F.concat(endpoint, F.lit("?"), query))
 
 
-@accepts_names
+@reusable
 def prefixed_key(name: Column) -> Column:
     """The mirror prefix followed by ``name`` without its leading slashes."""
     return F.concat(F.lit(MIRROR_PREFIX), F.ltrim(name, F.lit("/")))
 
 
-@accepts_names
+@reusable
 def object_key(href: Column) -> Column:
     """The key that keeps a link's whole path. Null if the link could climb out of the mirror."""
     return F.when(~climbs(href), prefixed_key(href))
 
 
-@accepts_names
+@reusable
 def short_key(href: Column, index_url: Column) -> Column:
     """Like ``object_key``, but relative to the mirrored directory if the link starts with its path."""
     path = _part(index_url, _PATH)
@@ -67,7 +67,7 @@ def short_key(href: Column, index_url: Column) -> Column:
     return F.when(~climbs(href), prefixed_key(name))
 
 
-@accepts_names
+@reusable
 def climbs(path: Column) -> Column:
     """Whether a path has a ``..`` segment."""
     return F.concat(F.lit("/"), path, F.lit("/")).contains("/../")

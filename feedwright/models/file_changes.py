@@ -55,7 +55,7 @@ def backtest(versions: DataFrame, cut: datetime, horizon: timedelta) -> DataFram
 def _file_records(versions: DataFrame, cut: datetime) -> DataFrame:
     past = versions.where(is_mirrored_file() & (F.col("written_at") < times.instant(cut)))
     age = F.unix_micros(times.instant(cut)) - F.unix_micros(F.min("written_at"))
-    grouped = VERSIONS.with_previous(past, "previous_etag", F.col("etag")).groupBy(*OBJECT)
+    grouped = VERSIONS.with_previous(VERSIONS.cut(past), "previous_etag", F.col("etag")).groupBy(*OBJECT)
     records = grouped.agg(
         F.count_if(is_upload() & (F.col("etag") != F.col("previous_etag"))).cast("double").alias("changes"),
         (age / times.micros(times.DAY)).alias("days"),

@@ -38,6 +38,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, starts: int = 3) -> Dat
     fits = side_by_side(shapes.sparkSession, *runs)
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
     # The model's centres lag one step behind its last assignment, so the means are taken afresh.
+    # They are one row per cluster, which bounds the broadcast.
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     distance = _norm(F.zip_with("shape", "centre", lambda own, mean: own - mean))
     return assigned.join(F.broadcast(means), "cluster").select("series_id", "cluster", distance.alias("distance"))

@@ -7,12 +7,13 @@ one row per calendar period, at most 40,000 quarters, and windows over it are sa
 
 import operator
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells, periods
+from feedwright.functions.reuse import reusable
 
 OBSERVATION_KEY = ("series_id", "year", "period")
 CELL_COLUMNS = (*OBSERVATION_KEY, "value", "footnote_codes")
@@ -45,7 +46,7 @@ def is_bad_cell(name: str) -> Column:
     return _NUMERIC_CELLS[name](name).isNull() & cells.is_filled(name)
 
 
-@cache
+@reusable
 def has_whole_key() -> Column:
     return F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("period").isNotNull()
 
@@ -98,6 +99,6 @@ def without_whole_key(raw_rows: DataFrame) -> DataFrame:
     return clean_cells(raw_rows.withColumn("raw", F.struct("*"))).where(~has_whole_key()).select("raw.*")
 
 
-@cache
+@reusable
 def _is_usable() -> Column:
     return F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("value").isNotNull()

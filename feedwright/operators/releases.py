@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from feedwright.functions import cells, times, urls
 from feedwright.layout import CURRENT_FILE_SUFFIX
 from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key
-from feedwright.operators.ordering import Timeline, first_per
+from feedwright.operators.ordering import first_per
 from feedwright.operators.reports import best_of_years, has_period_prefix, ranked_sum
+from feedwright.operators.timelines import Timeline
 from feedwright.scratch import stage
 from feedwright.sources.data_files import file_observations, published_data_files
 
@@ -47,13 +48,14 @@ def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     """
     key = list(OBSERVATION_KEY)
     no_time = F.lit(None).cast("timestamp")
-    grouped = updates.where(has_whole_key()).groupBy(*key, F.col("published_at").alias("valid_from"))
+    prints = updates.withColumnRenamed("published_at", "valid_from")
+    grouped = prints.where(has_whole_key()).groupBy(*key, "valid_from")
     released = grouped.agg(F.max_by("value", "update_id").alias("value"))
     touched = released.select(*key, F.lit(True).alias("touched")).distinct()
     stored = _last_value(observations, "row_id").join(touched, key, "left").withColumn("valid_from", no_time)
 
     states = stored.where(F.col("touched")).drop("touched").unionByName(released)
-    compared = _STATES.with_previous(states, "before", F.struct("value"))
+    compared = _STATES.with_previous(_STATES.cut(states, judged_by=prints), "before", F.struct("value"))
     is_reprint = F.col("before").isNotNull() & F.col("value").eqNullSafe(F.col("before.value"))
     changes = compared.where(~is_reprint).drop("before")
     numbered = _STATES.with_running_count(changes, "version", F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import times
 from feedwright.functions.reuse import evaluated_once
-from feedwright.operators.ordering import Timeline
+from feedwright.operators.timelines import BLOCK, Timeline
 from feedwright.sources.snapshots import parse_snapshots, record_members
 
 _SNAPSHOTS = Timeline(("feed_id",), "written_at", "snapshot_id")
@@ -54,13 +54,8 @@ def missed_days(feeds: DataFrame, docs: DataFrame, first_day: date, last_day: da
 
 def editions(docs: DataFrame) -> DataFrame:
     """One row per run of a feed's consecutive documents that hold the same records, in any order or shape."""
-    described = _non_empty(parse_snapshots(docs), F.sort_array("records"), "records").select(
-        "feed_id",
-        "written_at",
-        "snapshot_id",
-        F.size("records").cast("bigint").alias("record_count"),
-        F.unhex(F.sha2(F.to_json("records"), 256)).alias("fingerprint"),
-    )
+    summary = {"record_count": F.size("records").cast("bigint"), "fingerprint": F.sha2(F.to_json("records"), 256)}
+    described = _history_of(docs, F.sort_array("records"), "records").withColumns(summary).drop("records")
     compared = _SNAPSHOTS.with_previous(described, "before", F.col("fingerprint"))
     flagged = compared.withColumn("is_new", ~F.col("fingerprint").eqNullSafe(F.col("before")))
     grouped = _SNAPSHOTS.with_running_count(flagged, "edition", F.col("is_new")).groupBy("feed_id", "edition")
@@ -75,7 +70,7 @@ def editions(docs: DataFrame) -> DataFrame:
 
 def revisions(docs: DataFrame) -> DataFrame:
     """Figures that were ``added``, ``removed`` or ``revised`` since the feed's previous document with figures."""
-    documents = _non_empty(parse_snapshots(docs), F.sort_array(F.filter("records", _is_figure)), "figures")
+    documents = _history_of(docs, F.sort_array(F.filter("records", _is_figure)), "figures")
     changed = _SNAPSHOTS.with_previous(documents, "before", F.col("figures")).where(F.col("before") != F.col("figures"))
     sides = changed.select(
         "snapshot_id", "feed_id", F.posexplode(F.array("before", "figures")).alias("side", "figures")
@@ -105,6 +100,8 @@ def _is_figure(record: Column) -> Column:
     return record["year"].isNotNull() & record["population"].isNotNull()
 
 
-def _non_empty(snapshots: DataFrame, records: Column, name: str) -> DataFrame:
-    documents = snapshots.select("feed_id", "written_at", "snapshot_id", evaluated_once(records).alias(name))
-    return documents.where(F.size(name) > 0)
+def _history_of(docs: DataFrame, records: Column, name: str) -> DataFrame:
+    """The documents, cut for their timeline, whose list of ``records`` is not empty; that list is ``name``."""
+    snapshots = parse_snapshots(_SNAPSHOTS.cut(docs))
+    listed = snapshots.select("feed_id", "written_at", "snapshot_id", BLOCK, evaluated_once(records).alias(name))
+    return listed.where(F.size(name) > 0)

@@ -1,11 +1,10 @@
 """Comparing each feed's listing with its manifest. Nothing here writes, so it also serves as a dry run."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import times, urls
+from feedwright.functions.reuse import reusable
 from feedwright.layout import UNKNOWN_MODIFICATION_TIME
 from feedwright.sources.listings import feed_listings
 from feedwright.sources.manifests import parse_manifests, render_manifests
@@ -14,28 +13,30 @@ from feedwright.sources.origin import Origin, delivered
 ACTIONS = ("added", "updated", "deleted", "failed", "unchanged")
 
 
-@cache
+@reusable
 def is_written() -> Column:
     return F.col("action").isin("added", "updated")
 
 
-def plan_sync(feeds: DataFrame, origin: Origin, manifest_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def plan_sync(
+    feeds: DataFrame, origin: Origin, manifest_docs: DataFrame, allow_empty: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The outcome of every file, and the downloads that the outcomes rest on."""
     pages = origin.pages(feeds.select(F.col("index_url").alias("url")))
-    files = pair_with_manifests(feed_listings(feeds, pages), manifest_docs)
+    files = pair_with_manifests(feed_listings(feeds, pages), manifest_docs, allow_empty)
     downloads = delivered(origin.files(files.where("wanted").select("url", F.col("index_url").alias("referer"))))
     return decide_actions(files, downloads), downloads
 
 
-def pair_with_manifests(listings: DataFrame, manifest_docs: DataFrame) -> DataFrame:
+def pair_with_manifests(listings: DataFrame, manifest_docs: DataFrame, allow_empty: bool) -> DataFrame:
     """One row per feed and href on either side: its ``position`` if listed, its ``entry`` if it has one.
 
-    Every row carries its feed's ``status``. A feed is synced only if that is ``ok``: an unreadable or
-    empty listing would otherwise wipe its mirror. A feed without any href keeps one row.
+    Every row carries its feed's ``status``. A feed is synced only if that is ``ok``. An empty listing
+    would wipe the mirror, so it takes ``allow_empty``. A feed without any href keeps one row.
     """
     status = (
         F.when(F.col("file_links").isNull(), "no_listing")
-        .when(F.size("file_links") == 0, "empty_listing")
+        .when((F.size("file_links") == 0) & F.lit(not allow_empty), "empty_listing")
         .when(F.col("corrupt"), "corrupt_manifest")
         .otherwise("ok")
     )
@@ -65,7 +66,7 @@ def decide_actions(files: DataFrame, downloads: DataFrame) -> DataFrame:
     """Add each file's ``action``, null in skipped feeds, and the ``file_hash`` that its entry has afterwards."""
     fetched = downloads.select("url", "size_bytes", F.col("file_hash").alias("fetched_hash"))
     action = (
-        F.when(F.col("status") != "ok", None)
+        F.when((F.col("status") != "ok") | F.col("href").isNull(), None)
         .when(F.col("position").isNull(), "deleted")
         .when(~F.col("wanted") | F.col("fetched_hash").isNull(), "failed")
         .when(F.col("entry").isNull(), "added")
@@ -78,7 +79,7 @@ def decide_actions(files: DataFrame, downloads: DataFrame) -> DataFrame:
 
 def file_actions(outcomes: DataFrame) -> DataFrame:
     """The files of the synced feeds: ``feed_id, href, action, object_key, file_hash``."""
-    return outcomes.where(F.col("status") == "ok").select("feed_id", "href", "action", "object_key", "file_hash")
+    return outcomes.where(F.col("action").isNotNull()).select("feed_id", "href", "action", "object_key", "file_hash")
 
 
 def merged_manifests(outcomes: DataFrame) -> DataFrame:

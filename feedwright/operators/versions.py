@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from feedwright import layout
 from feedwright.functions import times, urls
-from feedwright.operators.ordering import Timeline, first_per
+from feedwright.operators.ordering import first_per
+from feedwright.operators.timelines import BLOCK, Timeline
 from feedwright.sources.manifests import manifest_entries, parse_manifests
 
 OBJECT = ("feed_id", "object_key")
@@ -40,14 +41,14 @@ def retention_states(versions: DataFrame, cutoff: datetime, days: int = RETENTIO
         .when(superseded_at <= times.shift(times.instant(cutoff), -timedelta(days=days)), "expired")
         .otherwise("kept")
     )
-    return VERSIONS.with_next(versions, "superseded_at", F.col("written_at")).withColumn("state", state)
+    return _with_superseded_at(versions).withColumn("state", state)
 
 
 def redundant_upload_counts(versions: DataFrame) -> DataFrame:
     """Per feed, how many uploads repeated the bytes of the upload directly before them."""
     uploaded_etag = F.when(is_upload(), F.col("etag"))
     redundant = uploaded_etag == F.col("previous_etag")
-    grouped = VERSIONS.with_previous(versions, "previous_etag", uploaded_etag).groupBy("feed_id")
+    grouped = VERSIONS.with_previous(VERSIONS.cut(versions), "previous_etag", uploaded_etag).groupBy("feed_id")
     return grouped.agg(
         F.count_if(is_upload()).alias("uploads"),
         F.count_if(redundant).alias("redundant"),
@@ -93,7 +94,7 @@ def daily_bytes(versions: DataFrame, first_day: date, last_day: date, days: int
         move(times.next_midnight(superseded_at), -1, 1),
         move(times.next_midnight(times.shift(superseded_at, timedelta(days=days))), 0, -1),
     )
-    linked = VERSIONS.with_next(versions, "superseded_at", F.col("written_at"))
+    linked = _with_superseded_at(versions)
     grouped = linked.select("feed_id", F.inline(moves)).where(F.col("day") < end).groupBy("feed_id", "day")
     calendar = Window.partitionBy("feed_id").orderBy("day")
     levels = grouped.agg(*(F.sum(name).alias(name) for name in totals)).withColumns(
@@ -117,3 +118,7 @@ def integrity_findings(manifest_docs: DataFrame, versions: DataFrame) -> DataFra
     )
     findings = entries.join(live, list(OBJECT), "full").withColumn("problem", problem)
     return findings.where(F.col("problem").isNotNull()).select(*OBJECT, "href", "problem", "file_hash", "etag")
+
+
+def _with_superseded_at(versions: DataFrame) -> DataFrame:
+    return VERSIONS.with_next(VERSIONS.cut(versions), "superseded_at", F.col("written_at")).drop(BLOCK)

@@ -12,6 +12,7 @@ from feedwright.operators.reports import ReportOptions, bundle_figures
 from feedwright.plans.snapshots import ingest_responses
 from feedwright.plans.sync import sync_full
 from feedwright.sinks.store import Store
+from feedwright.sinks.tables import Table
 from feedwright.sources.api import scheduled_responses
 from feedwright.sources.origin import Origin
 from feedwright.streaming.consumer import PROCESSED, QueueConsumer
@@ -21,13 +22,13 @@ from feedwright.streaming.report_inputs import MirroredInputs
 
 @dataclass(frozen=True)
 class DailyConfig:
-    """What a scheduler hands to the daily run. Without ``announce``, no completion events are written."""
+    """What a scheduler hands to the daily run. Completion events go to ``events``, if that is set."""
 
     feeds: DataFrame
     origin: Origin
     store: Store
     reports: ReportOptions
-    announce: bool = True
+    events: Table | None = None
 
 
 def daily_ingest(config: DailyConfig, run_time: datetime) -> DataFrame:
@@ -41,12 +42,12 @@ def daily_ingest(config: DailyConfig, run_time: datetime) -> DataFrame:
     answers = ingest_responses(config.feeds, scheduled_responses(mirrored, config.origin), store)
 
     statuses = store.ingest_statuses.write(_statuses(copied, answers).withColumn("run_time", times.instant(run_time)))
-    if config.announce:
-        announce(statuses, store)
+    if config.events is not None:
+        announce(statuses, config.events)
     return statuses
 
 
-def announce(statuses: DataFrame, store: Store) -> DataFrame:
+def announce(statuses: DataFrame, destination: Table) -> DataFrame:
     """Append a completion event for each successful feed that has none for its run time. Returns the new events."""
     events = statuses.where(F.col("failed_stage").isNull()).select(
         "feed_id",
@@ -55,8 +56,7 @@ def announce(statuses: DataFrame, store: Store) -> DataFrame:
         F.col("files_synced").alias("bls_files"),
         "population_key",
     )
-    sent = store.completion_events.read()
-    return store.completion_events.write(events.join(sent, ["feed_id", "timestamp"], "left_anti"))
+    return destination.write(events.join(destination.read(), ["feed_id", "timestamp"], "left_anti"))
 
 
 def daily_run(config: DailyConfig, run_time: datetime) -> DataFrame:
@@ -64,12 +64,12 @@ def daily_run(config: DailyConfig, run_time: datetime) -> DataFrame:
 
     Returns each feed's ``outcome`` and, if that is ``ok``, the figures of its reports.
     """
-    if not config.announce:
-        raise ValueError("The reports are triggered by completion events, so announce must be on.")
+    if config.events is None:
+        raise ValueError("The reports are triggered by completion events, so these need a destination.")
     store = config.store
     statuses = daily_ingest(config, run_time)
     consumer = QueueConsumer(store, MirroredInputs(store), config.reports, name="completion-events")
-    consumer.drain(completion_messages(store))
+    consumer.drain(completion_messages(config.events))
 
     this_run = F.col("sent_at") == times.instant(run_time)
     refreshed = store.message_log.read().where((F.col("state") == PROCESSED) & this_run)

@@ -37,7 +37,7 @@ def emit_completion_event(spark: SparkSession, data_dir: str, run_time: datetime
     """The completion events that the daily ingest leaves in its event folder."""
     config = _config(spark, data_dir)
     daily.daily_ingest(config, run_time)
-    return config.store.completion_events.read()
+    return config.events.read()
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -46,5 +46,5 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime
 
 
 def _config(spark: SparkSession, data_dir: str) -> daily.DailyConfig:
-    feeds = read_table(spark, data_dir, "feeds")
-    return daily.DailyConfig(feeds, RecordedOrigin(spark, data_dir), Store.in_scratch(spark), REPORTS)
+    feeds, store = read_table(spark, data_dir, "feeds"), Store.in_scratch(spark)
+    return daily.DailyConfig(feeds, RecordedOrigin(spark, data_dir), store, REPORTS, store.completion_events)

@@ -4,12 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results depend on these: a JSON object may repeat a name (the last counts), and a ragged
-# delimited line is flagged whichever columns are selected.
-REQUIRED_SETTINGS = {
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.csv.parser.columnPruning.enabled": "false",
-}
+# Results depend on this: a JSON object may repeat a name, and then the last counts.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 # These only affect speed, so they give way to whatever the cluster has set. A hot join key is split even
 # at the price of a further shuffle. The inputs compress up to fifty-fold and are costly to parse, so
@@ -29,9 +25,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
-# These are for sessions that the library starts. Recording the call site of every column operator would
-# slow down the building of plans. A refresh runs more generated classes than Spark caches by
-# default, and with isolated artifacts every stream would compile its own.
+# These are for sessions that the library starts. Recording the call site of every column operator slows
+# down the building of plans. A refresh runs more generated classes than Spark caches by default, and with
+# isolated artifacts every stream would compile its own.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

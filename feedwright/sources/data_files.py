@@ -1,13 +1,12 @@
 """Tab-separated data files whose bodies are rows of a table, each read by its own header."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells
-from feedwright.functions.reuse import bind, evaluated_once
+from feedwright.functions.reuse import bind, evaluated_once, reusable
 from feedwright.layout import DATA_FILE_MARK
 from feedwright.operators.observations import CELL_COLUMNS, clean_cells
 from feedwright.sources.origin import delivered
@@ -24,7 +23,7 @@ def published_data_files(files: DataFrame) -> DataFrame:
     return delivered(files).where(F.col("url").contains(DATA_FILE_MARK)).select("url", "content")
 
 
-@cache
+@reusable
 def rejection() -> Column:
     """Why the file in ``content`` cannot be loaded: ``invalid_utf8``, ``missing_columns``, or null if it can."""
     lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), _header())
@@ -96,13 +95,13 @@ def _text() -> Column:
     return F.col("content").cast("string")
 
 
-@cache
+@reusable
 def _header() -> Column:
     first_line = F.regexp_replace(F.substring_index(_text(), "\n", 1), "\\A\ufeff", "")
     return F.transform(F.split(first_line, "\t"), cells.strip)
 
 
-@cache
+@reusable
 def _column_places() -> Column:
     """The header's ``width``, and where each known column first occurs in it: from 0, or -1 if it does not."""
 

@@ -1,11 +1,10 @@
 """Queue messages: notices that an object was written, and events that an ingest is complete."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import json_values, times
+from feedwright.functions.reuse import reusable
 from feedwright.layout import COMPLETION_EVENT_TYPE
 
 BODY_SCHEMA = """struct<
@@ -13,7 +12,7 @@ BODY_SCHEMA = """struct<
     type: string, timestamp: variant, bls_files: variant, population_key: variant>"""
 
 
-@cache
+@reusable
 def parsed_body() -> Column:
     """A message's body as JSON, null if it is broken. A message without a body reads as ``{}``."""
     return json_values.parse(F.coalesce("body", F.lit("{}")))

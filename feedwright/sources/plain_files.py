@@ -21,7 +21,10 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = "\t", multi_line:
     """
     options = {"sep": sep, "header": True, "escape": '"', "multiLine": multi_line}
     header = configure(spark).read.options(**options).csv(path).schema
-    reader = spark.read.options(**options, columnNameOfCorruptRecord=RAGGED_LINE, enforceSchema=False)
+    # With column pruning, a line would count as ragged or not depending on the columns selected.
+    reader = spark.read.options(
+        **options, columnNameOfCorruptRecord=RAGGED_LINE, enforceSchema=False, columnPruning=False
+    )
     return reader.schema(header.add(RAGGED_LINE, StringType())).csv(path)
 
 

@@ -1,12 +1,10 @@
 """Population snapshots: JSON documents that hold their records in one of four shapes."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells, json_values
-from feedwright.functions.reuse import bind
+from feedwright.functions.reuse import bind, reusable
 from feedwright.operators.ordering import first_per
 
 UNREADABLE = "unreadable"
@@ -59,7 +57,7 @@ def record_members(docs: DataFrame) -> DataFrame:
     return members.select(*keys, "field", json_values.type_name("member").alias("json_type"))
 
 
-@cache
+@reusable
 def _candidate_lists() -> dict[str, Column]:
     """For each shape, as column ``_SHAPE``: the raw records that ``_document`` holds in it, or null."""
     document = F.col("_document")
@@ -73,7 +71,7 @@ def _candidate_lists() -> dict[str, Column]:
     return listed | {"_columns": side_by_side.cast(records)}
 
 
-@cache
+@reusable
 def _findings() -> list[Column]:
     shapes = [F.when(F.col(name).isNotNull(), name.removeprefix("_")) for name in _candidate_lists()]
     declared = json_values.member(F.col("_document"), "$.metadata.record_count")
@@ -85,7 +83,8 @@ def _findings() -> list[Column]:
 
 
 def _typed_record(record: Column) -> Column:
-    year = bind(cells.to_whole_number(record["Year"]), lambda number: F.when(number.between(0, MAX_YEAR), number))
+    any_year = cells.to_whole_number(record["Year"])
+    year = F.coalesce(cells.to_year(record["Year"]), F.when(any_year.between(0, MAX_YEAR), any_year))
     return F.struct(
         json_values.as_text(record["Nation"]).alias("nation"),
         year.cast("int").alias("year"),

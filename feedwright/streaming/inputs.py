@@ -5,11 +5,10 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright import schemas
 from feedwright.functions import times
 from feedwright.scratch import new_folder
 from feedwright.session import configure
-from feedwright.sinks.store import Store
+from feedwright.sinks.tables import Table
 from feedwright.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 _ROWS_PER_REPLAY_FILE = 100_000
@@ -21,8 +20,9 @@ def follow_folder(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 
 def follow_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table that is a folder, as its files land."""
-    return follow_folder(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    """An input table, as its files land."""
+    # Spark refuses to follow a single file by its path, but not by a pattern that matches only that path.
+    return follow_folder(spark, table_path(data_dir, f"{{{name}}}"), TABLE_SCHEMAS[name])
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
@@ -40,9 +40,9 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     return follow_folder(spark, path, TABLE_SCHEMAS[name], max(1, ceil(len(table.inputFiles()) / batches)))
 
 
-def completion_messages(store: Store) -> DataFrame:
-    """The store's completion events as queue messages. An event's id is its run time, so a repeat is recognised."""
-    reader = store.spark.readStream.schema(schemas.COMPLETION_EVENTS).option("recursiveFileLookup", True)
-    events = reader.json(store.completion_events.folder.path).withColumn("sent_at", times.parse_iso("timestamp"))
+def completion_messages(table: Table) -> DataFrame:
+    """A table of completion events as queue messages. An event's id is its run time, so a repeat is recognised."""
+    reader = table.folder.spark.readStream.format(table.file_format).option("recursiveFileLookup", True)
+    events = reader.schema(table.schema).load(table.folder.path).withColumn("sent_at", times.parse_iso("timestamp"))
     body = F.to_json(F.struct("type", "timestamp", "bls_files", "population_key"))
     return events.select(F.unix_micros("sent_at").alias("message_id"), "feed_id", "sent_at", body.alias("body"))

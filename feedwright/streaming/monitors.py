@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedwright import schemas
 from feedwright.functions import times
+from feedwright.layout import SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX
 from feedwright.operators import notices, versions
 from feedwright.sinks.store import Store
 from feedwright.sources.messages import classify_messages
@@ -18,9 +19,11 @@ BURST_GAP = timedelta(minutes=15)
 NOTICE_DEADLINE = timedelta(minutes=15)
 
 
-def emit_arrivals(version_stream: DataFrame, store: Store) -> list[DataStreamWriter]:
-    """Append an event for every JSON object that lands among the snapshots. Another stream can follow the folder."""
-    writer = checkpointed(versions.arrivals(version_stream), store, "arrivals")
+def emit_arrivals(
+    version_stream: DataFrame, store: Store, prefix: str = SNAPSHOT_PREFIX, suffix: str = SNAPSHOT_SUFFIX
+) -> list[DataStreamWriter]:
+    """Append an event for every upload under a matching key. Another stream can follow the folder."""
+    writer = checkpointed(versions.arrivals(version_stream, prefix, suffix), store, "arrivals")
     return [writer.format("parquet").option("path", store.path(ARRIVALS_FOLDER))]
 
 

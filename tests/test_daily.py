@@ -32,8 +32,9 @@ def data_dir(spark, tmp_path) -> str:
 
 def test_each_feed_gets_as_far_as_it_can_and_a_rerun_repeats_nothing(spark, store, data_dir):
     feeds, origin = read_table(spark, data_dir, "feeds"), RecordedOrigin(spark, data_dir)
+    config = daily.DailyConfig(feeds, origin, store, ReportOptions("S"), store.completion_events)
     for _ in range(2):
-        assert rows_of(daily.daily_run(daily.DailyConfig(feeds, origin, store, ReportOptions("S")), at())) == [
+        assert rows_of(daily.daily_run(config, at())) == [
             (1, "ok", 2, 10.0, None, 2, 1, 1),
             (2, "mirror_failed", None, *NO_FIGURES),
             (3, "snapshot_failed", 0, *NO_FIGURES),

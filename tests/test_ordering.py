@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedwright.operators.ordering import Timeline, counts_and_sample, with_position
+from feedwright.operators.ordering import counts_and_sample, with_position
+from feedwright.operators.timelines import BLOCK, Timeline
 from tests.builders import at, frame, rows_of
 
 
 @pytest.fixture(scope="module")
 def events(spark):
-    """One hot key and many light ones, with tied times, null times and null values."""
+    """One hot key with a burst at one instant, and many light keys; with null keys, times and values."""
     generator = random.Random(3)
     rows = [
         (
@@ -21,14 +22,16 @@ def events(spark):
         )
         for tie in generator.sample(range(10**6), 3000)
     ]
-    return frame(spark, rows, "key int, time timestamp, tie bigint, value int")
+    burst = [(0, at(), -tie, tie % 3) for tie in range(1, 1500)]
+    return frame(spark, rows + burst, "key int, time timestamp, tie bigint, value int")
 
 
-def test_timeline_equals_a_plain_window(events):
-    timeline = Timeline(("key",), "time", "tie")
+@pytest.mark.parametrize("crowded_rows", [100, 10**6])
+def test_timeline_equals_a_plain_window(events, crowded_rows):
+    timeline = Timeline(("key",), "time", "tie", crowded_rows=crowded_rows)
     value = F.col("value")
-    found = timeline.with_next(timeline.with_previous(events, "previous", value), "next", value)
-    found = timeline.with_running_count(found, "ones", value == 1)
+    found = timeline.with_next(timeline.with_previous(timeline.cut(events), "previous", value), "next", value)
+    found = timeline.with_running_count(found, "ones", value == 1).drop(BLOCK)
     plain = Window.partitionBy("key").orderBy("time", "tie")
     expected = events.select(
         "*", *(column.over(plain) for column in (F.lag(value), F.lead(value), F.count_if(value == 1)))
@@ -36,6 +39,11 @@ def test_timeline_equals_a_plain_window(events):
     assert rows_of(found) == rows_of(expected)
 
 
+def test_a_burst_is_split_into_blocks_of_even_size(events):
+    blocks = Timeline(("key",), "time", "tie", crowded_rows=100).cut(events).groupBy("key", BLOCK).count()
+    assert max(rows_of(blocks, "count"))[0] < events.count() / 5
+
+
 def test_positions_have_no_gaps_across_partitions(spark):
     rows = spark.range(200_000, numPartitions=5).select("id", F.xxhash64("id").alias("noise"))
     numbered = with_position(rows.withColumn("hot", F.when(F.col("id") >= 150_000, 1)), ["hot", "id"])

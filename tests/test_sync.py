@@ -97,6 +97,14 @@ def test_a_file_that_vanishes_after_a_stopped_run_is_removed(spark, world, store
     assert rows_of(store.objects.current(), "object_key", "content") == [("bls-data/edit", b"abc")]
 
 
+def test_an_empty_listing_empties_the_mirror_only_on_request(world, store):
+    feeds, origin, _ = world
+    for expected in ([("kept", "deleted")], []):
+        outcomes = sync.sync_incremental(feeds.where("feed_id = 2"), origin, store, at(), allow_empty=True)
+        assert rows_of(sync_diff.file_actions(outcomes), "href", "action") == expected
+    assert json.loads(dict(rows_of(store.manifests.read()))[2])["files"] == {}
+
+
 def test_full_sync_keeps_the_last_copied_of_files_that_share_a_key(spark, store, tmp_path):
     files = [(TOP + "a", 200, b"inner"), ("https://files.example.org/a", 200, b"outer")]
     pages = [page(TOP, ["a", "/a", "//a"]), page(index_url(2), [])]
