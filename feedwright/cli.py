@@ -73,6 +73,7 @@ OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Carry out one command, in ``spark`` or in a session of its own."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, run in runs().items():

@@ -25,6 +25,7 @@ def member(value: Column, path: str, schema: str = "variant") -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """Whether a value is a JSON object. Never null."""
     return member(value, "$", "struct<any: variant>").isNotNull()
 
 

@@ -50,6 +50,7 @@ def is_file_link(href: Column) -> Column:
 
 
 def is_directory_link(href: Column) -> Column:
+    """Whether a link leads to a directory. Never null."""
     return href.isNotNull() & href.endswith("/") & ~href.startswith("?")
 
 

@@ -13,12 +13,6 @@ HALF_YEARS = ("S01", "S02")
 ANNUAL_AVERAGES = {"Q05": QUARTERS, "M13": MONTHS, "S03": HALF_YEARS}
 
 
-@reusable
-def period_number(period: Column) -> Column:
-    """3 for ``Q03`` or ``M03``."""
-    return F.substring(period, 2, 2).try_cast("int")
-
-
 def quarter_code(number: Column) -> Column:
     """``Q03`` for 3."""
     return F.concat(F.lit("Q0"), number.cast("string"))
@@ -26,6 +20,7 @@ def quarter_code(number: Column) -> Column:
 
 @reusable
 def year_of(quarter: Column) -> Column:
+    """A running quarter's year."""
     return F.shiftright(quarter, 2)
 
 

@@ -20,6 +20,7 @@ _ANY_TIME = rf"\A(\d{{4}})-?(\d\d)-?(\d\d)(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:
 
 
 def micros(span: timedelta) -> int:
+    """A duration in microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -49,11 +50,13 @@ def slot(time: Column, width: timedelta) -> Column:
 
 
 def slot_start(time: Column, width: timedelta) -> Column:
+    """The instant at which the slot that holds ``time`` begins."""
     return F.timestamp_micros(F.unix_micros(time) - offset_in_slot(time, width))
 
 
 @reusable
 def utc_day(time: Column) -> Column:
+    """The date in UTC."""
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 

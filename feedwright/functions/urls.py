@@ -15,6 +15,7 @@ _ROOT, _SCHEME, _AUTHORITY, _PATH, _TAIL = range(1, 6)
 
 @reusable
 def host(url: Column) -> Column:
+    """The host and port of a URL, in lower case."""
     return F.lower(_part(url, _AUTHORITY))
 
 

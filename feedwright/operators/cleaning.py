@@ -15,6 +15,7 @@ _LENIENT_CASTS = {
 
 
 def trim_headers(rows: DataFrame) -> DataFrame:
+    """Strip Unicode white space from the column names."""
     return rows.toDF(*(name.strip(cells.WHITE_SPACE) for name in rows.columns))
 
 

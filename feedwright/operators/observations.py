@@ -48,6 +48,7 @@ def is_bad_cell(name: str) -> Column:
 
 @reusable
 def has_whole_key() -> Column:
+    """Whether a cleaned row has a series, a year and a period."""
     return F.col("series_id").isNotNull() & F.col("year").isNotNull() & F.col("period").isNotNull()
 
 
@@ -91,6 +92,7 @@ def exact_total(values: Column, length: int) -> Column:
 
 
 def value_count(values: Column) -> Column:
+    """How many entries of a list are not null."""
     return F.size(F.array_compact(values))
 
 

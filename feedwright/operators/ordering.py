@@ -26,6 +26,7 @@ def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each key."""
     return top_per(rows, keys, order, 1).drop("place")
 
 

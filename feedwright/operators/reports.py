@@ -40,10 +40,12 @@ def population_stats(snapshots: DataFrame, first_year: int, last_year: int, *key
 
 
 def has_period_prefix(prefix: str) -> Column:
+    """Whether an observation counts towards a yearly sum. With ``Q``, the annual average ``Q05`` does too."""
     return F.col("period").startswith(prefix)
 
 
 def is_series_period(series_id: str, period: str) -> Column:
+    """Whether an observation is of exactly this series and period."""
     return (F.col("series_id") == series_id) & (F.col("period") == period)
 
 
@@ -96,6 +98,7 @@ def coverage_conditions() -> dict[str, Column]:
 
 
 def coverage_counts() -> list[Column]:
+    """Those two counts, as aggregates."""
     return [F.count_if(condition).alias(name) for name, condition in coverage_conditions().items()]
 
 
@@ -165,4 +168,5 @@ def flatten_bundles(nested: DataFrame) -> DataFrame:
 
 
 def comma_list(values: Column) -> Column:
+    """A list as text, joined by commas without spaces."""
     return F.array_join(values.cast("array<string>"), ",")

@@ -15,6 +15,7 @@ ACTIONS = ("added", "updated", "deleted", "failed", "unchanged")
 
 @reusable
 def is_written() -> Column:
+    """Whether a file's action stores its body."""
     return F.col("action").isin("added", "updated")
 
 

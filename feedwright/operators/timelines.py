@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedwright.functions import times
+from feedwright.session import shuffle_partitions
 
 BLOCK = "_block"
 
@@ -38,7 +39,7 @@ class Timeline:
         on blocks of equal size. If ``rows`` is costly, ``judged_by`` is a cheaper table with the same bursts.
         """
         slot = times.slot(F.col(self.time), self.block_length)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(rows.sparkSession)
         if not self._is_crowded(rows if judged_by is None else judged_by, slot, tasks):
             return rows.withColumn(BLOCK, slot)
         ranges = rows.repartitionByRange(_RANGES_PER_TASK * tasks, *self.keys, self.time, self.tie)

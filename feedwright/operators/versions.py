@@ -17,10 +17,12 @@ RETENTION_DAYS = 30
 
 
 def is_upload() -> Column:
+    """Whether a version has a body, rather than being a delete marker."""
     return ~F.col("is_delete_marker")
 
 
 def is_mirrored_file() -> Column:
+    """Whether a version belongs to a copied file, rather than to a manifest or a snapshot."""
     return F.col("object_key").startswith(layout.MIRROR_PREFIX) & (F.col("object_key") != layout.MANIFEST_KEY)
 
 

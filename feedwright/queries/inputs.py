@@ -19,14 +19,17 @@ def observations(spark: SparkSession, data_dir: str, **texts: str) -> DataFrame:
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows of the later releases."""
     return clean_cells(read_table(spark, data_dir, "series_updates"))
 
 
 def years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly values, as one row per series and year."""
     return quarter_years(observations(spark, data_dir, period="Q"))
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly values, as one row per series and quarter."""
     return quarter_points(observations(spark, data_dir, period="Q"))
 
 

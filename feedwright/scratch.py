@@ -41,7 +41,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_and_measure(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
+def stage_and_measure(rows: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Stage one pass of a loop, and take the aggregates that steer the loop without a further job."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))

@@ -50,9 +50,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply each SQL setting unless the session already has a value for it."""
     for name, value in settings.items():

@@ -23,17 +23,21 @@ class Commit:
 
     @property
     def name(self) -> str:
+        """The subfolder's name, in the form that Spark reads as a partition column."""
         kind = "base" if self.base else "delta"
         return f"{COMMIT_COLUMN}={self.number:0{NUMBER_WIDTH}d}-{kind}-{self.label}".rstrip("-")
 
     @classmethod
     def parse(cls, name: str) -> "Commit":
+        """The commit that a subfolder name stands for."""
         number, kind, *label = name.partition("=")[2].split("-", 2)
         return cls(int(number), kind == "base", "".join(label))
 
 
 @dataclass(frozen=True)
 class CommitFolder:
+    """Lists and adds the commits under ``path``."""
+
     spark: SparkSession
     path: str
 
@@ -49,9 +53,11 @@ class CommitFolder:
         return commits[start:]
 
     def has(self, label: str) -> bool:
+        """Whether the unit of work with this label has been committed."""
         return any(commit.label == label for commit in self.commits())
 
     def location(self, commit: Commit) -> str:
+        """Where a commit's files lie."""
         return f"{self.path}/{commit.name}"
 
     def write(self, writer: DataFrameWriter, base: bool = False, label: str = "") -> Commit:

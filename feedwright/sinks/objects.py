@@ -25,6 +25,8 @@ def string_map(**values: Column) -> Column:
 
 @dataclass(frozen=True)
 class ObjectLog:
+    """Puts and gets on a table of versions. A key's last ``generation``, then ``sequence``, is current."""
+
     table: Table
 
     def put(self, objects: DataFrame, label: str = "") -> DataFrame:
@@ -47,9 +49,10 @@ class ObjectLog:
     def put_if_newer(self, objects: DataFrame, prefix: str) -> None:
         """Like ``put`` for keys under ``prefix``, but skip those that hold the same bytes or were written later."""
         current = self.current().where(F.col("object_key").startswith(prefix))
-        held = current.select(*_OBJECT, F.col("written_at").alias("held_at"), F.col("etag").alias("held_etag"))
-        is_new = (F.col("written_at") >= F.col("held_at")) & (F.md5("content") != F.col("held_etag"))
-        self.put(objects.join(held, _OBJECT, "left").where(F.col("held_at").isNull() | is_new))
+        recency = F.struct("written_at", F.col("sequence").cast("bigint").alias("sequence"))
+        held = current.select(*_OBJECT, recency.alias("held"), F.col("etag").alias("held_etag"))
+        is_new = (recency >= F.col("held")) & (F.md5("content") != F.col("held_etag"))
+        self.put(objects.join(held, _OBJECT, "left").where(F.col("held").isNull() | is_new))
 
     def drop_superseded(self, by: datetime) -> None:
         """Rewrite the log without the versions that had been replaced or removed ``by`` that time."""

@@ -70,9 +70,11 @@ class Store:
         return cls(spark, new_folder(spark, "store"))
 
     def path(self, name: str) -> str:
+        """A location under the root."""
         return f"{self.root}/{name}"
 
     def folder(self, name: str) -> CommitFolder:
+        """A folder of commits under the root."""
         return CommitFolder(self.spark, self.path(name))
 
     def compact(self) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ class Table:
 
     def write(self, rows: DataFrame, label: str = "", clearing: DataFrame | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. Keys in ``clearing`` are replaced even without a new row."""
-        declared = self._declared(rows)
+        declared = rows.to(self._fields)
         if clearing is not None and self.folder.commits():
             cleared = clearing.select(*self.keys, F.lit(True).alias(_CLEARED)).distinct()
             declared = declared.unionByName(cleared, allowMissingColumns=True)
@@ -36,9 +37,10 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole content and return them as stored."""
-        return self._commit(self._declared(rows), True, label)
+        return self._commit(rows.to(self._fields), True, label)
 
     def read(self) -> DataFrame:
+        """The present content. A table that was never written is empty."""
         commits = self.folder.live_commits()
         rows = self._scan(commits)
         if self.keys and len(commits) > 1:
@@ -58,12 +60,10 @@ class Table:
         if len(self.folder.live_commits()) > 1:
             self.replace(self.read())
 
+    @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields()))
-
     def _commit(self, rows: DataFrame, base: bool, label: str) -> DataFrame:
         writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
         return self.read_commit(self.folder.write(writer.option("ignoreNullFields", False), base, label))
@@ -77,7 +77,7 @@ class Table:
         return reader.load([self.folder.location(commit) for commit in commits])
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return (rows.where(F.col(_CLEARED).isNull()) if self.keys else rows).select(self._fields().names)
+        return (rows.where(F.col(_CLEARED).isNull()) if self.keys else rows).select(self._fields.names)
 
 
 def _commit_number() -> Column:

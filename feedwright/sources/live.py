@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedwright.functions import urls
 from feedwright.scratch import stage
+from feedwright.session import shuffle_partitions
 from feedwright.sources.api import call_url
 from feedwright.sources.downloader import DOWNLOADS, Downloader
 
@@ -31,7 +32,8 @@ class LiveOrigin:
         referer = F.col("referer") if "referer" in requests.columns else F.lit(None).cast("string")
         distinct = requests.groupBy("url").agg(F.min(referer).alias("referer"))
         lane = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
-        tasks = requests.sparkSession.sparkContext.defaultParallelism
+        # The count is spelled out, or Spark would merge the partitions for holding so few bytes.
+        tasks = shuffle_partitions(requests.sparkSession)
         lanes = distinct.repartition(tasks, urls.host("url"), lane)
         return stage(lanes.mapInArrow(self.downloader.download_batches, from_arrow_schema(DOWNLOADS)), "downloads")
 

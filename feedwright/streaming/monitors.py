@@ -28,6 +28,7 @@ def emit_arrivals(
 
 
 def arrival_events(store: Store) -> DataFrame:
+    """The events that ``emit_arrivals`` has committed so far."""
     return store.spark.read.schema(schemas.ARRIVAL_EVENTS).parquet(store.path(ARRIVALS_FOLDER))
 
 

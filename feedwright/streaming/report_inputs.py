@@ -27,6 +27,7 @@ class FeedSet:
 
     @classmethod
     def of(cls, rows: DataFrame, max_listed: int = MAX_LISTED_FEEDS) -> "FeedSet":
+        """The feeds that ``rows`` name. At most ``max_listed`` ids, and one more, are collected."""
         feeds = rows.select("feed_id").distinct()
         first = feeds.limit(max_listed + 1).toArrow()
         if len(first) > max_listed:

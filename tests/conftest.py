@@ -5,6 +5,15 @@ import pytest
 from feedwright.session import build_session
 from feedwright.sinks.store import Store
 
+# The tests run many short jobs, for which a quick start matters more than peak speed.
+JVM_OPTIONS = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,9 +26,7 @@ def spark():
             # A zone with a half-hour offset and summer time shows any result that depends on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("OFF")
