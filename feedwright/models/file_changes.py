@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import times
+from feedwright.operators.joins import join_summary
 from feedwright.operators.versions import OBJECT, VERSIONS, is_mirrored_file, is_upload
 from feedwright.scratch import stage_and_measure
 
@@ -37,7 +38,7 @@ def change_probabilities(versions: DataFrame, cut: datetime, horizon: timedelta)
     exposure = days + F.col("prior_days")
     evidence = changes + F.col("usual_rate") * F.col("prior_days")
     probability = 1 - F.pow(exposure / (exposure + horizon / times.DAY), evidence)
-    return files.join(priors, "kind").select(*OBJECT, "etag", probability.alias("probability"))
+    return join_summary(files, priors, "kind").select(*OBJECT, "etag", probability.alias("probability"))
 
 
 def backtest(versions: DataFrame, cut: datetime, horizon: timedelta) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import urls
 from feedwright.operators.graphs import smallest_connected
+from feedwright.operators.joins import join_summary
 from feedwright.scratch import stage
 from feedwright.sources.data_files import published_data_files
 from feedwright.sources.origin import delivered
@@ -28,10 +29,10 @@ def clone_groups(feeds: DataFrame, files: DataFrame, min_bytes: int = 200) -> Da
     substantial = published_data_files(files).where(F.octet_length("content") >= min_bytes)
     bodies = substantial.select(urls.directory("url").alias("index_url"), F.sha2("content", 256).alias("digest"))
     holders = stage(bodies.join(feeds, "index_url").select("digest", F.col("feed_id").alias("node")), "holders")
-    edges = holders.join(holders.groupBy("digest").agg(F.min("node").alias("other")), "digest")
+    edges = join_summary(holders, holders.groupBy("digest").agg(F.min("node").alias("other")), "digest")
     linked = smallest_connected(edges).withColumnRenamed("node", "feed_id")
     sizes = linked.groupBy(F.col("component").alias("group_feed_id")).agg(F.count("*").alias("others"))
     members = feeds.join(linked, "feed_id", "left").withColumn("group_feed_id", F.coalesce("component", "feed_id"))
-    return members.join(sizes, "group_feed_id", "left").select(
+    return join_summary(members, sizes, "group_feed_id", "left").select(
         "feed_id", "group_feed_id", (F.zeroifnull("others") + 1).alias("group_size")
     )

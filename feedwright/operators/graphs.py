@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.operators.joins import join_summary
 from feedwright.scratch import stage, stage_and_measure
 
 
@@ -24,13 +25,15 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
             return hubs.select(F.col("high").alias("node"), F.col("low").alias("component"))
         # Small star: a node and its smaller neighbours all link to the smallest of them.
         relinked = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-        links = hubs.join(smallest, "high").select(relinked.alias("high"), F.col("smallest").alias("low"))
+        joined = join_summary(hubs, smallest, "high")
+        links = joined.select(relinked.alias("high"), F.col("smallest").alias("low"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link to that end's own smallest neighbour."""
     shortcuts = links.groupBy("high").agg(F.min("low").alias("lower")).withColumnRenamed("high", "low")
-    grouped = links.join(shortcuts, "low", "left").groupBy("high", F.coalesce("lower", "low").alias("low"))
+    joined = join_summary(links, shortcuts, "low", "left")
+    grouped = joined.groupBy("high", F.coalesce("lower", "low").alias("low"))
     return grouped.agg(F.bool_or(F.col("lower").isNotNull()).alias("moved"))
 
 
@@ -96,7 +99,7 @@ def _close_cycles(state: DataFrame) -> DataFrame:
     on_cycle = looping.where("reached").select("node", F.col("label").alias("cycle"))
     grouped = looping.join(on_cycle.withColumnRenamed("node", "ancestor"), "ancestor").groupBy("cycle")
     totals = grouped.agg(F.count("*").alias("cycle_size"), F.sum("own_weight").alias("cycle_weight"))
-    return state.join(on_cycle.join(totals, "cycle"), "node", "left").select(
+    return state.join(join_summary(on_cycle, totals, "cycle"), "node", "left").select(
         "node",
         "root",
         F.when(F.col("root").isNotNull(), F.col("depth")).cast("int").alias("depth"),

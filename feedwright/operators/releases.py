@@ -129,7 +129,8 @@ def fresh_observations(feeds: DataFrame, files: DataFrame) -> DataFrame:
 def row_differences(fresh: DataFrame, observations: DataFrame) -> DataFrame:
     """Keys that a feed's fresh lines have ``added``, ``removed`` or ``revised``, from their first year on."""
     new = stage(_last_value(fresh, "line_no", "feed_id"), "fresh-values")
-    first_years = new.groupBy("feed_id").agg(F.min("year").alias("first_year"))
+    # Once staged, its size is known: Spark broadcasts it if it is small, and else can split a hot feed.
+    first_years = stage(new.groupBy("feed_id").agg(F.min("year").alias("first_year")), "first-years")
     recent = observations.join(first_years, "feed_id").where(F.col("year") >= F.col("first_year"))
     old = _last_value(recent, "row_id", "feed_id")
 

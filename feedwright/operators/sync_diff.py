@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedwright.functions import times, urls
 from feedwright.functions.reuse import reusable
 from feedwright.layout import UNKNOWN_MODIFICATION_TIME
+from feedwright.operators.joins import join_summary
 from feedwright.sources.listings import feed_listings
 from feedwright.sources.manifests import parse_manifests, render_manifests
 from feedwright.sources.origin import Origin, delivered
@@ -118,7 +119,7 @@ def renames(outcomes: DataFrame) -> DataFrame:
     deleted = outcomes.where(F.col("action") == "deleted").select("feed_id", "href", "entry.file_hash")
     grouped = deleted.groupBy("feed_id", "file_hash")
     vanished = grouped.agg(F.min("href").alias("old_href"), F.count("*").alias("candidates"))
-    matched = outcomes.where(F.col("action") == "added").join(vanished, ["feed_id", "file_hash"])
+    matched = join_summary(outcomes.where(F.col("action") == "added"), vanished, ["feed_id", "file_hash"])
     return matched.select(
         "feed_id", F.col("href").alias("new_href"), "old_href", "candidates", "file_hash", "size_bytes"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwright import layout
 from feedwright.functions import times, urls
+from feedwright.functions.reuse import evaluated_once
 from feedwright.operators.ordering import first_per
 from feedwright.operators.timelines import BLOCK, Timeline
 from feedwright.sources.manifests import manifest_entries, parse_manifests
@@ -108,7 +109,7 @@ def daily_bytes(versions: DataFrame, first_day: date, last_day: date, days: int
 
 def integrity_findings(manifest_docs: DataFrame, versions: DataFrame) -> DataFrame:
     """Where a sound manifest and the live mirror disagree: ``missing``, ``orphan`` or ``hash_mismatch``."""
-    audited = parse_manifests(manifest_docs).groupBy("feed_id").agg(F.bool_or("corrupt").alias("corrupt"))
+    audited = parse_manifests(manifest_docs).select("feed_id", evaluated_once(F.col("corrupt")).alias("corrupt"))
     entries = manifest_entries(manifest_docs).withColumn("object_key", urls.prefixed_key("href"))
     newest = first_per(versions.where(is_mirrored_file()), OBJECT, [F.desc("written_at"), F.desc("version_id")])
     live = newest.where(is_upload()).join(audited.where(~F.col("corrupt")), "feed_id", "left_semi")

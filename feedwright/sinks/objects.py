@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import times
+from feedwright.operators.joins import join_summary
 from feedwright.operators.ordering import first_per
 from feedwright.sinks.tables import Table
 
@@ -58,7 +59,7 @@ class ObjectLog:
         """Rewrite the log without the versions that had been replaced or removed ``by`` that time."""
         versions, order = self.table.read(), F.struct("generation", "sequence")
         grouped = versions.where(F.col("written_at") <= times.instant(by)).groupBy(*_OBJECT)
-        joined = versions.join(grouped.agg(F.max(order).alias("current_then")), _OBJECT, "left")
+        joined = join_summary(versions, grouped.agg(F.max(order).alias("current_then")), _OBJECT, "left")
         self.table.replace(joined.where(F.col("current_then").isNull() | (order >= F.col("current_then"))))
 
     def current(self) -> DataFrame:

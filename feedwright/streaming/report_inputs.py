@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import json_values
 from feedwright.layout import CURRENT_FILE_SUFFIX, LATEST_SNAPSHOT_KEY
+from feedwright.operators.joins import join_summary
 from feedwright.operators.observations import clean_cells
+from feedwright.scratch import stage
 from feedwright.sinks.store import Store
 from feedwright.sources.data_files import file_observations, rejection
 from feedwright.sources.messages import parsed_body
@@ -31,7 +33,7 @@ class FeedSet:
         feeds = rows.select("feed_id").distinct()
         first = feeds.limit(max_listed + 1).toArrow()
         if len(first) > max_listed:
-            return cls(feeds, None)
+            return cls(stage(feeds, "feeds"), None)
         return cls(rows.sparkSession.createDataFrame(first), first["feed_id"].to_pylist())
 
     @property
@@ -69,7 +71,7 @@ def with_failure_reasons(messages: DataFrame, inputs: ReportInputs) -> DataFrame
         .when(F.col("broken").isNull(), "no_snapshot")
         .when(F.col("broken"), "bad_snapshot")
     )
-    joined = messages.join(series, "feed_id", "left").join(snapshots, "feed_id", "left")
+    joined = join_summary(messages, series.join(snapshots, "feed_id", "left"), "feed_id", "left")
     return joined.withColumn("reason", reason).drop("has_series", "broken")
 
 

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedwright.operators.joins import join_summary
 from feedwright.queries import mirror, reports, series, storage, streams
+from feedwright.session import configure
 
 
 @pytest.fixture
@@ -43,6 +46,18 @@ def test_a_dry_run_shuffles_no_bodies(plan_of):
     assert exchanges and not any(re.search("content#|html#|doc#", columns) for columns in exchanges)
 
 
+def test_a_hot_key_is_split_when_joined_to_its_summary(spark, capsys):
+    large = configure(spark.newSession())
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = large.range(50_000, numPartitions=8).withColumn("key", F.least("id", F.lit(1000)))
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 50_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_reports_come_in_order(spark, sample_dir):
     names = [row.series_id or "" for row in reports.report_best_year(spark, sample_dir).collect()]
     years = [(row.feed_id, row.year or 0) for row in reports.report_series_population(spark, sample_dir).collect()]
