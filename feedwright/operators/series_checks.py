@@ -11,19 +11,6 @@ from feedwright.scratch import stage
 NORMAL_MAD = 0.6745
 
 
-def strict_verdicts(raw_rows: DataFrame) -> DataFrame:
-    """Per feed: its counts of rows and bad cells, its first bad row, and whether it has none."""
-    bad_year, bad_value = F.col("bad_year"), F.col("bad_value")
-    flagged = raw_rows.withColumns({"bad_year": is_bad_cell("year"), "bad_value": is_bad_cell("value")})
-    verdicts = flagged.groupBy("feed_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(bad_year).alias("bad_years"),
-        F.count_if(bad_value).alias("bad_values"),
-        F.min(F.when(bad_year | bad_value, F.col("row_id"))).alias("first_bad_row_id"),
-    )
-    return verdicts.withColumn("accepted", F.col("first_bad_row_id").isNull())
-
-
 def bad_rows(raw_rows: DataFrame) -> DataFrame:
     """The raw rows that have a bad cell, with the names of those cells in ``bad_columns``."""
     bad_year, bad_value = is_bad_cell("year"), is_bad_cell("value")
@@ -31,6 +18,18 @@ def bad_rows(raw_rows: DataFrame) -> DataFrame:
     return raw_rows.where(bad_year | bad_value).withColumn("bad_columns", names)
 
 
+def strict_verdicts(raw_rows: DataFrame, bad: DataFrame) -> DataFrame:
+    """Per feed, given its ``bad_rows``: the counts of rows and bad cells, the first bad row, and whether it passes."""
+    faults = bad.groupBy("feed_id").agg(
+        F.count_if(F.array_contains("bad_columns", "year")).alias("bad_years"),
+        F.count_if(F.array_contains("bad_columns", "value")).alias("bad_values"),
+        F.min("row_id").alias("first_bad_row_id"),
+    )
+    sizes = raw_rows.groupBy("feed_id").agg(F.count("*").alias("row_count"))
+    verdicts = sizes.join(faults, "feed_id", "left").fillna(0, ["bad_years", "bad_values"])
+    return verdicts.withColumn("accepted", F.col("first_bad_row_id").isNull())
+
+
 def key_conflicts(observations: DataFrame) -> DataFrame:
     """Observations that occur more than once; ``conflict`` marks those whose values disagree.
 

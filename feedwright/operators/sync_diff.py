@@ -1,4 +1,4 @@
-"""Comparing each feed's listing with its manifest. Nothing here writes, so it also serves as a dry run."""
+"""Comparing each feed's listing with its manifest. Nothing here changes a store, so it also serves as a dry run."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from feedwright.functions import times, urls
 from feedwright.functions.reuse import reusable
 from feedwright.layout import UNKNOWN_MODIFICATION_TIME
 from feedwright.operators.joins import join_summary
+from feedwright.scratch import checkpoint
 from feedwright.sources.listings import feed_listings
 from feedwright.sources.manifests import parse_manifests, render_manifests
 from feedwright.sources.origin import Origin, delivered
@@ -116,10 +117,11 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
 
 def renames(outcomes: DataFrame) -> DataFrame:
     """Added files whose bytes a deleted entry of the same feed had. Candidates are counted, not paired up."""
-    deleted = outcomes.where(F.col("action") == "deleted").select("feed_id", "href", "entry.file_hash")
+    changes = checkpoint(outcomes.where(F.col("action").isin("added", "deleted")))
+    deleted = changes.where(F.col("action") == "deleted").select("feed_id", "href", "entry.file_hash")
     grouped = deleted.groupBy("feed_id", "file_hash")
     vanished = grouped.agg(F.min("href").alias("old_href"), F.count("*").alias("candidates"))
-    matched = join_summary(outcomes.where(F.col("action") == "added"), vanished, ["feed_id", "file_hash"])
+    matched = join_summary(changes.where(F.col("action") == "added"), vanished, ["feed_id", "file_hash"])
     return matched.select(
         "feed_id", F.col("href").alias("new_href"), "old_href", "candidates", "file_hash", "size_bytes"
     )

@@ -23,13 +23,9 @@ def load_rows(raw_rows: DataFrame, store: Store, missing_tokens: Sequence[str] =
 
 def load_rows_strictly(raw_rows: DataFrame, store: Store) -> DataFrame:
     """Load only the feeds without a bad cell, and quarantine the bad rows of the others. Returns the verdicts."""
-    verdicts = store.strict_verdicts.write(strict_verdicts(raw_rows))
-    accepted = raw_rows.join(verdicts.where("accepted"), "feed_id", "left_semi")
-    side_by_side(
-        store.spark,
-        lambda: load_rows(accepted, store),
-        lambda: store.rejected_rows.write(bad_rows(raw_rows), clearing=verdicts),
-    )
+    bad = store.rejected_rows.write(bad_rows(raw_rows), clearing=raw_rows)
+    verdicts = store.strict_verdicts.write(strict_verdicts(raw_rows, bad))
+    load_rows(raw_rows.join(verdicts.where("accepted"), "feed_id", "left_semi"), store)
     return verdicts
 
 
