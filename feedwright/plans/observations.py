@@ -9,7 +9,7 @@ from feedwright.concurrency import side_by_side
 from feedwright.operators import releases
 from feedwright.operators.observations import OBSERVATION_KEY, clean_cells, without_whole_key
 from feedwright.operators.ordering import with_position
-from feedwright.operators.series_checks import bad_rows, strict_verdicts
+from feedwright.operators.series_quality import bad_rows, strict_verdicts
 from feedwright.sinks.commits import CommitFolder
 from feedwright.sinks.plain_files import write_delimited
 from feedwright.sinks.store import Store

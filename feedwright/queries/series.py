@@ -2,34 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwright.operators import hierarchy, series_checks, series_tables
+from feedwright.operators import hierarchy, series_quality, series_tables
 from feedwright.queries import inputs
 from feedwright.sources.tables import read_table
 
 
 def series_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that occur more than once and so inflate the sums, as copies or as conflicts."""
-    return series_checks.key_conflicts(inputs.observations(spark, data_dir))
+    return series_quality.key_conflicts(inputs.observations(spark, data_dir))
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coverage and values of every series, set against the catalog."""
-    return series_checks.profiles(inputs.observations(spark, data_dir), _catalog(spark, data_dir))
+    return series_quality.profiles(inputs.observations(spark, data_dir), _catalog(spark, data_dir))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing quarters inside each series, which make a year's sum too small."""
-    return series_checks.gaps(inputs.points(spark, data_dir))
+    return series_quality.gaps(inputs.points(spark, data_dir))
 
 
 def annual_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published annual averages that disagree with their quarters, months or half years."""
-    return series_checks.wrong_annual_averages(inputs.observations(spark, data_dir))
+    return series_quality.wrong_annual_averages(inputs.observations(spark, data_dir))
 
 
 def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly values far from their series' median, such as slipped decimal points."""
-    return series_checks.outliers(inputs.points(spark, data_dir))
+    return series_quality.outliers(inputs.points(spark, data_dir))
 
 
 def yearly_quarter_table(spark: SparkSession, data_dir: str) -> DataFrame:

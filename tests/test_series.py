@@ -1,7 +1,7 @@
 import pytest
 
 from feedwright.models import trends
-from feedwright.operators import series_checks, series_tables
+from feedwright.operators import series_quality, series_tables
 from feedwright.operators.observations import quarter_points
 from tests.builders import observations, quarterly, rows_of
 
@@ -15,14 +15,14 @@ def test_the_last_row_with_a_value_makes_the_point(spark):
 def test_numerically_equal_repeats_are_no_conflict(spark):
     values = {"COPY": ["0.0", "-0.00", "-"], "CLASH": ["1", "2"], "ONCE": ["1"], "VOID": ["", ""], " ": ["1", "2"]}
     cells = [(name, "2000", "Q01", value) for name, prints in values.items() for value in prints]
-    found = series_checks.key_conflicts(observations(spark, cells))
+    found = series_quality.key_conflicts(observations(spark, cells))
     expected = [("CLASH", 2, 2, True), ("COPY", 3, 1, False), ("VOID", 2, 0, False)]
     assert rows_of(found, "series_id", "row_count", "distinct_values", "conflict") == expected
 
 
 def test_gaps_cross_year_ends_and_growth_does_not_bridge_them(spark):
     points = quarter_points(quarterly(spark, {"A": [0.1, -2, -1, None, None, 0, 0.1, 0.2, 0.3]}))
-    assert rows_of(series_checks.gaps(points)) == [("A", 2000, 4, 2001, 1, 2)]
+    assert rows_of(series_quality.gaps(points)) == [("A", 2000, 4, 2001, 1, 2)]
     assert [row[4:] for row in rows_of(series_tables.growth_rates(points))][2:] == [
         (50.0, None, None),
         (None, 100.0, None),
@@ -35,7 +35,7 @@ def test_gaps_cross_year_ends_and_growth_does_not_bridge_them(spark):
 def test_an_average_that_is_off_by_exactly_a_half_passes(spark):
     years = {"2000": ("0.1", "0.2", "0.65"), "2001": ("0.1", "0.2", "0.650001"), "2002": ("0.1", "-", "9")}
     cells = [("A", year, f"S0{n}", value) for year, values in years.items() for n, value in enumerate(values, 1)]
-    found = series_checks.wrong_annual_averages(observations(spark, cells))
+    found = series_quality.wrong_annual_averages(observations(spark, cells))
     assert rows_of(found) == [("A", 2001, "S03", 0.650001, 0.15)]
 
 
@@ -48,6 +48,6 @@ def test_a_quarter_is_the_mean_of_the_months_present(spark):
 def test_flat_and_short_series_have_no_outliers_and_no_fit(spark):
     series = {"FLAT": [0.1] * 8, "STILL": [1] * 7 + [99], "SHORT": [1, 2, 99], "SLIP": [1, 2, 3, 4, 50, 6, 7, 8]}
     points = quarter_points(quarterly(spark, series))
-    assert rows_of(series_checks.outliers(points), "series_id", "value", "median", "mad") == [("SLIP", 50, 5, 2.5)]
+    assert rows_of(series_quality.outliers(points), "series_id", "value", "median", "mad") == [("SLIP", 50, 5, 2.5)]
     fits = rows_of(trends.linear_trends(points))
     assert len(fits) == 3 and fits[0] == ("FLAT", 8, 0.0, 0.1, None)
