@@ -9,8 +9,9 @@ from feedwright.functions.reuse import evaluated_once
 from feedwright.scratch import stage_and_measure
 from feedwright.session import set_defaults
 
-# A Python worker needs some tens of times a batch's size, so batches of text are kept small.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+# A Python worker needs some tens of times a batch's size, and one whose answer to a batch overflows its socket's
+# buffer can stall while its input is backed up. So batches of text are kept small.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 BROADCAST_BYTES = 16 << 20
 

@@ -7,15 +7,17 @@ as failed and steps back. A prefix has only one valid encoding, so no position i
 is linear in the text.
 """
 
+import hashlib
 import re
 from array import array
+from collections.abc import Iterable
 from itertools import accumulate
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.batches import Memo, per_worker
@@ -98,6 +100,10 @@ class Decoder:
         starts_with_piece = NORMAL in kinds[kinds != CONTROL][:1]
         return text.removeprefix(self._vocabulary.leading_space) if starts_with_piece else text
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        return pa.array(map(self.decode, id_arrays(lists)), pa.string())
+
     def _spell(self, ids: np.ndarray) -> str:
         spelled = b"".join(self._spellings[ids].tolist())
         try:
@@ -106,6 +112,52 @@ class Decoder:
             return _STRAY_BYTE.sub("�", spelled.decode(errors="surrogateescape"))
 
 
+class PieceCodec:
+    """A model's encoding and decoding as column functions. Spark runs nested calls in one Python worker.
+
+    Ids are 16-bit numbers if the vocabulary allows, and otherwise 32-bit ones.
+    """
+
+    def __init__(self, spark: SparkSession, model_path: str | None = None):
+        model = read_model(spark, model_path)
+        vocabulary = Vocabulary(model)
+        self._encoder = per_worker(spark, Encoder, model, vocabulary.whole_tokens())
+        self._decoder = per_worker(spark, Decoder, model)
+        self.sql_type, self._id_type = ("smallint", np.int16) if len(vocabulary.pieces) <= 2**15 else ("int", np.int32)
+
+    def encode(self, text: Column, framed: bool = True) -> Column:
+        """The ids of a text that is not null."""
+        encoder, id_type = self._encoder, self._id_type
+
+        @F.arrow_udf(f"array<{self.sql_type}>")
+        def encoded(texts: pa.Array) -> pa.Array:
+            packed = [encoder().encode(one, framed) for one in texts.to_pylist()]
+            offsets = pa.array(accumulate((len(ids) // 4 for ids in packed), initial=0), pa.int32())
+            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32).astype(id_type))
+
+        return encoded(text)
+
+    def decode(self, ids: Column) -> Column:
+        """The text of some ids."""
+        decoder = self._decoder
+
+        @F.arrow_udf("string")
+        def decoded(lists: pa.Array) -> pa.Array:
+            return decoder().decode_all(lists)
+
+        return decoded(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the framed ``ids`` of a text, and the text ``decoded`` from them."""
+        decoder = self._decoder
+
+        @F.arrow_udf(f"ids array<{self.sql_type}>, decoded string")
+        def with_decoded(lists: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([lists, decoder().decode_all(lists)], ["ids", "decoded"])
+
+        return with_decoded(self.encode(text))
+
+
 def encode_texts(
     documents: DataFrame, model_path: str | None = None, text: str = "text", framed: bool = True
 ) -> DataFrame:
@@ -115,17 +167,22 @@ def encode_texts(
     their bytes, and strings such as ``<s>`` are ordinary text. Repeated rows stay repeated, and ``ids``
     replaces a column of that name. Nothing is shuffled.
     """
-    spark = documents.sparkSession
-    model = read_model(spark, model_path)
-    encoder = per_worker(spark, Encoder, model, Vocabulary(model).whole_tokens())
+    ids = PieceCodec(documents.sparkSession, model_path).encode(whole_text(text), framed)
+    return with_fields(documents, F.struct(ids.alias("ids")))
+
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        packed = [encoder().encode(one, framed) for one in texts.to_pylist()]
-        offsets = pa.array(accumulate((len(ids) // 4 for ids in packed), initial=0), pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+def encode_and_verify(documents: DataFrame, model_path: str | None = None, text: str = "text") -> DataFrame:
+    """The rows of ``encode_texts``, and as ``lossless`` whether decoding the ids gives the text back."""
+    codec = PieceCodec(documents.sparkSession, model_path)
 
-    return with_fields(documents, F.struct(encoded(whole_text(text)).alias("ids")))
+    # Only a digest of the decoded text goes back to the JVM, in the column that the verdict then takes over.
+    @F.arrow_udf(f"ids array<{codec.sql_type}>, lossless string")
+    def digested(trips: pa.Array) -> pa.Array:
+        digests = sha256_digests(trips.field("decoded").cast(pa.binary()).to_pylist())
+        return pa.StructArray.from_arrays([trips.field("ids"), digests], ["ids", "lossless"])
+
+    encoded = with_fields(documents, digested(codec.round_trip(whole_text(text))))
+    return encoded.withColumn("lossless", F.col("lossless") == F.sha2(whole_text(text), 256))
 
 
 def decode_ids(rows: DataFrame, model_path: str | None = None, ids: str = "ids") -> DataFrame:
@@ -134,16 +191,15 @@ def decode_ids(rows: DataFrame, model_path: str | None = None, ids: str = "ids")
     Control ids leave no trace, and each byte that is not UTF-8 becomes U+FFFD. A null list is empty. An id that
     is null or outside the vocabulary reads as the unknown piece. ``decoded`` replaces a column of that name.
     """
-    decoder = per_worker(rows.sparkSession, Decoder, read_model(rows.sparkSession, model_path))
-
-    @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        return pa.array(map(decoder().decode, id_arrays(lists)), pa.string())
-
-    return with_fields(rows, F.struct(decoded(ids).alias("decoded")))
+    return with_fields(rows, F.struct(PieceCodec(rows.sparkSession, model_path).decode(F.col(ids)).alias("decoded")))
 
 
 def id_arrays(lists: pa.Array) -> list[np.ndarray]:
     """Each list of ids as a NumPy array. A null list is empty and a null id is -1."""
     ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
     return np.split(pc.list_flatten(lists).fill_null(-1).to_numpy(), ends)[:-1]
+
+
+def sha256_digests(contents: Iterable) -> pa.Array:
+    """The lower-case hex SHA-256 of each buffer."""
+    return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())

@@ -1,18 +1,17 @@
 """Ready-made runs of the corpus operators over the whole tables of a data folder."""
 
-import hashlib
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.credentials import KINDS, find_credentials
+from feedwright.llm.frames import whole_text, with_fields
 from feedwright.llm.hosts import url_path
 from feedwright.llm.language_id import identify_languages, train_language_model
 from feedwright.llm.main_text import extract_main_text
 from feedwright.llm.mixing import cycling_weights, mix_sources
 from feedwright.llm.multi_index import build_index, search, usable_vectors
-from feedwright.llm.piece_codec import decode_ids, encode_texts, id_arrays
+from feedwright.llm.piece_codec import PieceCodec, id_arrays, sha256_digests
 from feedwright.llm.quality import calibrate, judge_quality
 from feedwright.llm.simhash import near_duplicate_groups
 from feedwright.llm.tables import read_corpus_table
@@ -74,16 +73,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of token ids of every document, with digests of the ids and of the text decoded from them."""
 
-    @F.arrow_udf("string")
-    def id_digests(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in id_arrays(lists)], pa.string())
-
-    return decode_ids(encode_texts(read_corpus_table(spark, data_dir, "documents"))).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        id_digests("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(trips: pa.Array) -> pa.Array:
+        fields = {
+            "n_tokens": trips.field("ids").value_lengths().cast(pa.int64()),
+            "ids_sha256": sha256_digests(ids.astype("<u4") for ids in id_arrays(trips.field("ids"))),
+            "decoded_sha256": sha256_digests(trips.field("decoded").cast(pa.binary()).to_pylist()),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fields(documents, digests(PieceCodec(spark).round_trip(whole_text("text")))).drop("text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
