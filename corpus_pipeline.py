@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedwright.llm.credentials import redact_credentials
 from feedwright.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from feedwright.llm.mixing import cycling_weights, mix_sources
-from feedwright.llm.piece_codec import decode_ids, encode_texts
+from feedwright.llm.piece_codec import encode_and_verify
 from feedwright.llm.queries import SOURCE_WEIGHTS
 from feedwright.llm.simhash import drop_near_duplicates
 from feedwright.llm.tables import read_corpus_table
@@ -48,10 +48,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, copies included: its token ``ids``, and whether decoding them gives the text back."""
-    decoded = decode_ids(encode_texts(docs))
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("ids").cast("bigint")
-    return decoded.select("doc_id", "lang", "source", "ids", n_tokens.alias("n_tokens"), lossless.alias("lossless"))
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encode_and_verify(docs).select("doc_id", "lang", "source", "ids", n_tokens, "lossless")
 
 
 STAGES = [
