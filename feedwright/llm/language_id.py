@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from feedwright.llm.batches import Memo, Parts, coded_parts, coded_words, per_worker, run_bounds
 from feedwright.llm.frames import in_small_batches, whole_text, with_fields
 from feedwright.llm.vocabulary import Vocabulary, read_model
-from feedwright.operators.ordering import top_per
 from feedwright.scratch import stage
 
 UNDETERMINED = "und"
@@ -37,7 +36,7 @@ _FIRST_BYTE_SYMBOL = 0xE000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_priors`` by language and ``log_probabilities`` by piece and language, for a SentencePiece ``vocabulary``."""
+    """``log_priors`` by language, and ``log_probabilities`` by piece of the ``vocabulary`` and language."""
 
     vocabulary: bytes
     languages: list[str]
@@ -157,9 +156,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit piece probabilities for each ``lang`` over the vocabulary of a SentencePiece model, which stays as it is.
 
-    The fit uses the whole texts of at most ``documents_per_language`` keys of each language, chosen by hash. Rows
-    with a null language or no letters teach nothing, and repeated rows count as often as they occur. With nothing
-    to learn from, the model has no languages. More than ``MAX_LANGUAGES`` raise ``ValueError``.
+    The fit uses the whole texts of a sample: a hash of the key thins each language out to ``documents_per_language``
+    rows on average. Rows with a null language or no letters teach nothing, and repeated rows count as often as they
+    occur. With nothing to learn from, the model has no languages. More than ``MAX_LANGUAGES`` raise ``ValueError``.
     """
     spark = labelled.sparkSession
     vocabulary = read_model(spark, model_path)
@@ -206,24 +205,23 @@ def _letter_runs(texts: pa.Array) -> tuple[Parts, Parts]:
 
 def _sampled_words(rows: DataFrame, documents_per_language: int) -> tuple[DataFrame, dict[str, int]]:
     """The ``count`` of each ``lang`` and ``word`` in the sample, and the number of all documents of each language."""
-    drawn = top_per(rows.select("lang", "draw"), ["lang"], [F.col("draw")], documents_per_language)
-    limits = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")).join(rows.groupBy("lang").count(), "lang")
-    limits = limits.limit(MAX_LANGUAGES + 1).collect()
-    if len(limits) > MAX_LANGUAGES:
+    documents = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(documents) > MAX_LANGUAGES:
         raise ValueError(f"A language model holds at most {MAX_LANGUAGES} languages.")
-    last_draws = F.create_map(*(F.lit(value) for row in limits for value in (row.lang, row.last_draw)))
+    sizes = F.create_map(*map(F.lit, chain.from_iterable(documents.items()))).cast("map<string, bigint>")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
                 tokens, words = _letter_runs(batch["text"].filter(pc.equal(batch["lang"], language)))
                 counts = np.bincount(words.codes, np.bincount(tokens.codes)[words.owners]).astype(np.int64)
-                yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "word": words.distinct, "count": counts})
+                columns = [pa.repeat(language, len(counts)), words.distinct, counts]
+                yield pa.record_batch(columns, ["lang", "word", "count"])
 
-    sample = rows.where(F.col("draw") <= last_draws.cast("map<string, bigint>")[F.col("lang")])
+    sample = rows.where(F.pmod("draw", sizes[F.col("lang")]) < documents_per_language)
     partial_counts = in_small_batches(sample).mapInArrow(count_words, "lang string, word string, count bigint")
     words = partial_counts.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    return stage(words, "language-words"), {row.lang: row["count"] for row in limits}
+    return stage(words, "language-words"), documents
 
 
 def _expected_counts(words: DataFrame, segmenter, languages: list[str], log_probabilities: np.ndarray) -> np.ndarray:
@@ -236,7 +234,8 @@ def _expected_counts(words: DataFrame, segmenter, languages: list[str], log_prob
             for language in batch["lang"].unique().to_pylist():
                 own, column = batch.filter(pc.equal(batch["lang"], language)), languages.index(language)
                 for some, lattice in segmenter().lattices(own["word"].to_pylist()):
-                    counts[:, column] += lattice.expected_counts(current.value[:, column], own["count"].to_numpy()[some])
+                    word_counts = own["count"].to_numpy()[some]
+                    counts[:, column] += lattice.expected_counts(current.value[:, column], word_counts)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
 
