@@ -5,18 +5,50 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.reuse import bind, reusable
 
-_END_MARK = "feedwright: end of document"
+# Building a VARIANT recurses, and this depth is safe on a thread's default stack.
+MAX_DEPTH = 2500
+
+_NO_LIMIT = str(2**31 - 1)
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+    "maxNestingDepth": str(MAX_DEPTH + 1),
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
+}
+
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+_TOO_LARGE = (
+    f"Valid JSON cannot be read: it is nested over {MAX_DEPTH} deep, has a name of over 50,000 characters "
+    "or is larger than Spark's VARIANT. It starts: "
+)
 
 
 @reusable
 def parse(text: Column) -> Column:
     """The JSON value of ``text``, or SQL null unless all of the text is one valid value.
 
-    Spark's parser stops after the first value and ignores the rest. Parsing the text as the first
-    element of a list, with a known second element, exposes anything that trails it.
+    Strings and numbers may have any length. Valid JSON that Spark cannot hold raises an error, so that it is
+    never mistaken for broken.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return bind(pair, lambda parsed: F.when(member(parsed, "$[1]", "string") == _END_MARK, member(parsed, "$[0]")))
+    complaint = F.raise_error(F.concat(F.lit(_TOO_LARGE), F.left(text, F.lit(100))))
+    return F.coalesce(_parse_if_it_fits(text), F.when(_is_long_and_valid(text), complaint))
+
+
+@reusable
+def is_valid(text: Column) -> Column:
+    """Whether all of ``text`` is one JSON value, however large or deep. Never null, and never an error."""
+    return _parse_if_it_fits(text).isNotNull() | _is_long_and_valid(text)
+
+
+def end_mark(text: Column) -> Column:
+    """A number to put after ``text`` in a list.
+
+    Spark's parser stops after the first value and ignores the rest. If it finds the mark as the second element,
+    nothing trailed the text. The mark is a hash of the text, so the text cannot supply it.
+    """
+    return F.xxhash64(text).cast("string")
 
 
 def member(value: Column, path: str, schema: str = "variant") -> Column:
@@ -52,3 +84,24 @@ def type_name(value: Column) -> Column:
             .when(name.isNotNull(), "number")
         ),
     )
+
+
+def _parse_if_it_fits(text: Column) -> Column:
+    listed = F.concat(F.lit("["), text, F.lit(","), end_mark(text), F.lit("]"))
+    pair = F.from_json(listed, "array<variant>", STRICT_OPTIONS)
+    return bind(pair, lambda found: F.when(F.get(found, 1).try_cast("string") == end_mark(text), F.get(found, 0)))
+
+
+def _is_long_and_valid(text: Column) -> Column:
+    """The syntax check for texts long enough to pass a limit. It skips over the value, which needs no recursion.
+
+    Only one whole value can stand both as an object's member and as a list's element.
+    """
+    bare = F.regexp_replace(text, _STRING, '""')
+
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"skipped":{before}'), bare, F.lit(f'{after},"end":true}}'))
+        found = F.from_json(wrapped, "end boolean, malformed string", STRICT_OPTIONS | {"maxNestingDepth": _NO_LIMIT})
+        return found == F.struct(F.lit(True), F.lit(None).cast("string"))
+
+    return ((F.octet_length(text) > MAX_DEPTH) & fits("", "") & fits("[", "]")).eqNullSafe(True)

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import json_values
+from feedwright.functions.reuse import bind
 from feedwright.operators.ordering import first_per
 
 ENTRY_FIELDS = ("url", "last_modified", "file_hash")
 
 # Only the leaves are VARIANT. One VARIANT of the whole document would repeat its dictionary of
-# all hrefs in every entry taken from it. "complete" is reached only if nothing trails the manifest.
-_WRAPPED = """manifest struct<files: map<string, variant>, last_sync: variant>,
-    complete boolean, malformed string"""
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+# all hrefs in every entry taken from it. The list holds the manifest and then its end mark.
+_WRAPPED = "pair array<struct<files: map<string, variant>, last_sync: variant, end: string>>, malformed string"
+_OPTIONS = json_values.STRICT_OPTIONS | {"maxNestingDepth": str(json_values.MAX_DEPTH + 2)}
 
 
 def parse_manifests(docs: DataFrame) -> DataFrame:
@@ -21,15 +21,14 @@ def parse_manifests(docs: DataFrame) -> DataFrame:
     A document is corrupt if it is no JSON object or its ``files`` is present but no object. Nothing
     is salvaged from it, because a partial manifest would hide deleted files for good.
     """
-    wrapped = F.concat(F.lit('{"manifest":'), F.col("doc"), F.lit(',"complete":true}'))
-    manifest = F.col("parsed.manifest")
-    corrupt = (
-        F.col("parsed.malformed").isNotNull()
-        | F.col("parsed.complete").isNull()
-        | manifest.isNull()
-        | (manifest["files"].isNull() & F.array_contains(F.json_object_keys("doc"), "files"))
+    mark, manifest = json_values.end_mark(F.col("doc")), F.get("parsed.pair", 0)
+    wrapped = F.concat(F.lit('{"pair":['), F.col("doc"), F.lit(',{"end":"'), mark, F.lit('"}]}'))
+    is_whole = F.col("parsed.malformed").isNull() & (F.get("parsed.pair", 1)["end"] == mark)
+    lacks_files = bind(
+        json_values.parse("doc"), lambda tree: json_values.is_object(tree) & json_values.member(tree, "$.files").isNull()
     )
-    parsed = docs.withColumn("parsed", F.from_json(wrapped, _WRAPPED, _STRICT)).withColumn("corrupt", corrupt)
+    corrupt = F.when(is_whole & manifest["files"].isNotNull(), False).otherwise(~lacks_files)
+    parsed = docs.withColumn("parsed", F.from_json(wrapped, _WRAPPED, _OPTIONS)).withColumn("corrupt", corrupt)
     return parsed.select(
         "feed_id",
         "corrupt",

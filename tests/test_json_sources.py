@@ -1,15 +1,19 @@
 """Snapshots, manifests, API answers and queue messages. The broken documents are made up for the tests."""
 
 import json
+import random
+
+import pytest
 
 from feedwright import schemas
 from feedwright.functions import json_values
 from feedwright.operators import snapshot_history
+from feedwright.queries import ingest, population, streams
 from feedwright.sources.api import classify_responses
-from feedwright.sources.manifests import manifest_rows
+from feedwright.sources.manifests import manifest_rows, parse_manifests
 from feedwright.sources.messages import message_records, unpack_deliveries
 from feedwright.sources.snapshots import parse_snapshots, population_records
-from tests.builders import api_body, at, documents, evaluate, frame, rows_of
+from tests.builders import api_body, at, documents, evaluate, frame, land, rows_of
 
 
 def test_only_one_whole_json_value_is_valid(spark):
@@ -19,6 +23,30 @@ def test_only_one_whole_json_value_is_valid(spark):
     assert verdicts == [True] * len(valid) + [False] * len(invalid)
 
 
+def test_long_strings_long_numbers_and_deep_nesting_lose_no_data(spark, tmp_path):
+    extras = [f'"{"x" * 25_000_000}"', "0." + "1" * 5000, "[" * 2000 + "]" * 2000]
+    texts = [f'{{"note": {extra}, "data": [{{"Year": 2015, "Population": 7}}]}}' for extra in extras]
+    data_dir = land(
+        tmp_path,
+        feeds=[(1, "index", "api")],
+        snapshot_docs=[(n, 1, "k", at(), text) for n, text in enumerate(texts)],
+        api_responses=[(n, 1, at(seconds=n), 200, text) for n, text in enumerate(texts)],
+        queue_messages=[(n, 1, at(), text) for n, text in enumerate(texts)],
+    )
+    assert rows_of(population.load_population_snapshots(spark, data_dir), "year", "population") == [(2015, 7)] * 3
+    assert rows_of(ingest.ingest_api_snapshot(spark, data_dir), "record_count") == [(1,)] * 3
+    assert rows_of(streams.parse_queue_messages(spark, data_dir), "kind") == [("other",)] * 3
+
+
+@pytest.mark.parametrize("text", ["[" * 100_000 + "]" * 100_000, f'{{"{"n" * 60_000}": 1}}'], ids=["deep", "long name"])
+def test_valid_json_beyond_the_limits_fails_loudly_and_invalid_stays_invalid(spark, text):
+    invalid = [text[:-1], f"{text},1", f'{text},"a":1', f"{text}]", f"{text}}}", text.replace("]", '"\\q"]', 1) + "x"]
+    assert evaluate(spark, json_values.is_valid("x"), [text, None, *invalid]) == [True] + [False] * 7
+    assert evaluate(spark, json_values.parse("x").isNull(), invalid) == [True] * 6
+    with pytest.raises(Exception, match="Valid JSON cannot be read"):
+        evaluate(spark, json_values.parse("x").isNull(), [text])
+
+
 def test_all_four_shapes_give_the_same_records(spark):
     records = [{"Nation": "A", "Year": "2015", "Population": 3000.0}, {"Year": 2016}]
     shapes = [
@@ -89,12 +117,37 @@ def test_drift_names_every_json_type(spark):
 def test_corrupt_manifests_are_told_from_empty_ones(spark):
     corrupt = ["", "null", "[]", '[{"files": {}}]', '{"files": null}', '{"files": []}', '{"files": "{}"}']
     corrupt += ['{"files": {"a": {}}', "{} x", "{}}", "{'files': {}}", '{"files": {}, "note": [1,,]}']
+    corrupt += ['{"files":{"a":{"file_hash":"x"}}},"last_sync":"t"', '{"files": {}},{"end": "0"}']
     empty = ["{}", '{"files": {}, "last_sync": null}']
     docs = frame(spark, list(enumerate(corrupt + empty)), schemas.MANIFEST_DOCS)
     expected = [(number, None, number < len(corrupt)) for number in range(len(corrupt + empty))]
     assert rows_of(manifest_rows(docs), "feed_id", "href", "corrupt") == expected
 
 
+def test_mutated_manifests_are_corrupt_exactly_when_a_json_parser_says_so(spark):
+    generator = random.Random(11)
+    sound = json.dumps({"files": {"a": {"url": "u", "file_hash": None}, "b": {}}, "last_sync": "t", "n": [1.5, True]})
+    splinters = [*'{}[]",:\\ 0e-', "", "null", ',"last_sync":"t"', "}]}", ",{}"]
+
+    def mutated() -> str:
+        text = sound
+        for _ in range(generator.randint(1, 2)):
+            at_char = generator.choice([len(text), generator.randrange(len(text)), generator.randrange(len(text))])
+            text = text[:at_char] + generator.choice(splinters) + text[at_char + generator.randrange(3) :]
+        return text
+
+    def is_corrupt(text: str) -> bool:
+        try:
+            tree = json.loads(text)
+        except ValueError:
+            return True
+        return not isinstance(tree, dict) or not isinstance(tree.get("files", {}), dict)
+
+    texts = [mutated() for _ in range(3000)]
+    parsed = parse_manifests(frame(spark, list(enumerate(texts)), schemas.MANIFEST_DOCS))
+    assert [texts[n] for n, corrupt in rows_of(parsed, "feed_id", "corrupt") if corrupt != is_corrupt(texts[n])] == []
+
+
 def test_manifest_entries_keep_only_text_and_the_last_of_repeated_names(spark):
     doc = r"""{"files": {"a": {"url": "old"}, " é": 5, "n": null,
         "a": {"url": "new", "last_modified": "N/A", "file_hash": 7}}, "last_sync": 3}"""
