@@ -1,7 +1,5 @@
 """Lasting shifts in the level or the trend of quarterly series."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
@@ -27,8 +25,11 @@ def structural_breaks(points: DataFrame, threshold: float = 4.5, min_points: int
 
     @F.pandas_udf("array<struct<quarter: int, kind: string, size: double, score: double>>")
     def detect(quarters: pd.Series, values: pd.Series) -> pd.Series:
-        breaks = [list(find_breaks(*series, threshold)) for series in zip(quarters, values, strict=True)]
-        return pd.Series(breaks, dtype=object)
+        breaks = {}
+        for _, alike in values.groupby(values.map(len)):
+            stacks = np.stack(quarters[alike.index].to_list()), np.stack(alike.to_list())
+            breaks.update(zip(alike.index, find_breaks(*stacks, threshold), strict=True))
+        return pd.Series([breaks[place] for place in values.index], dtype=object)
 
     series = points.groupBy("series_id").agg(F.sort_array(F.collect_list(F.struct("quarter", "value"))).alias("points"))
     long_enough = series.where(F.size("points") >= min_points)
@@ -36,76 +37,88 @@ def structural_breaks(points: DataFrame, threshold: float = 4.5, min_points: int
     return found.select("series_id", *periods.year_and_period(F.col("quarter")), "kind", "size", "score")
 
 
-def find_breaks(quarters: np.ndarray, values: np.ndarray, threshold: float) -> Iterator[dict]:
-    """The breaks of one series.
+def find_breaks(quarters: np.ndarray, values: np.ndarray, threshold: float) -> list[list[dict]]:
+    """The breaks of each row of a stack of equally long series.
 
     The work is done on quarter-to-quarter steps, where the wandering of an index is plain noise. A step
     across a gap counts with its mean per quarter.
     """
     values = without_spikes(values)
+    lowest = values.min(axis=1, keepdims=True)
+    positive = np.where(lowest > 0, values, 1)
     # A series that moves by small percentages has noise in proportion to its level.
-    in_logs = values.min() > 0 and np.median(np.abs(np.diff(values)) / values[1:]) < 0.1
+    in_logs = (lowest > 0) & (_median(np.abs(np.diff(values)) / positive[:, 1:]) < 0.1)
     spans = np.diff(quarters)
-    steps = _steps_without_season(quarters, np.log(values) if in_logs else values) / spans
+    steps = _steps_without_season(quarters, np.where(in_logs, np.log(positive), values)) / spans
     # In a coarsely printed series, a move of the last digit is no news.
-    noise = np.hypot(_noise(steps), _last_digit(values) / 4 / (values.min() if in_logs else 1))
+    noise = np.hypot(_noise(steps), _last_digit(values) / 4 / np.where(in_logs, lowest, 1))
 
     jumps = steps - running_median(steps, _LEVEL_QUARTERS)
-    for place, score in _level_breaks(jumps, noise, threshold):
-        jump = jumps[place] * spans[place]
-        size = np.expm1(jump) * values[place] if in_logs else jump
-        yield {"quarter": quarters[place + 1], "kind": "level", "size": size, "score": score}
-
-    calm = np.where(np.abs(jumps) > threshold * noise, steps - jumps, steps)
-    for place, change, score in _trend_breaks(calm, noise, threshold):
-        size = change * values[place] if in_logs else change
-        yield {"quarter": quarters[place + 1], "kind": "trend", "size": size, "score": score}
-
-
-def _level_breaks(jumps: np.ndarray, noise: float, threshold: float) -> list[tuple[int, float]]:
-    """The outsized steps of which the nearby steps take back less than half, with their scores."""
-    nearby = np.convolve(jumps, np.ones(2 * _LEVEL_QUARTERS - 1), mode="same")
+    jump_sizes = np.where(in_logs, np.expm1(jumps * spans * in_logs) * values[:, :-1], jumps * spans)
+    changes, trend_scores = _trend_changes(np.where(np.abs(jumps) > threshold * noise, steps - jumps, steps), noise)
+    kinds = {
+        "level": (jump_sizes, _level_scores(jumps, noise), _LEVEL_QUARTERS - 1),
+        "trend": (changes * np.where(in_logs, values[:, :-1], 1), trend_scores, _TREND_QUARTERS),
+    }
+    breaks = [[] for _ in values]
+    for kind, (sizes, scores, reach) in kinds.items():
+        for at in zip(*np.nonzero(_is_peak(scores, reach) & (scores >= threshold))):
+            breaks[at[0]].append({"quarter": quarters[:, 1:][at], "kind": kind, "size": sizes[at], "score": scores[at]})
+    return breaks
+
+
+def _level_scores(jumps: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """How outsized each step is, or 0 if the nearby steps take back half of it or more."""
+    nearby = _windows_around(jumps, _LEVEL_QUARTERS - 1).sum(axis=2)
     # A seasonal pattern that grows or fades leaves regular jumps behind, which count as noise here.
-    usual = max(noise, np.median(np.abs(jumps)) / NORMAL_MAD)
+    usual = np.maximum(noise, _median(np.abs(jumps)) / NORMAL_MAD)
     scores = np.where(nearby * jumps > jumps**2 / 2, np.abs(jumps) / usual, 0)
-    scores[: _LEVEL_QUARTERS - 1] = scores[1 - _LEVEL_QUARTERS :] = 0
-    return [(place, scores[place]) for place in _peaks(scores, _LEVEL_QUARTERS - 1, threshold)]
+    scores[:, : _LEVEL_QUARTERS - 1] = scores[:, 1 - _LEVEL_QUARTERS :] = 0
+    return scores
 
 
-def _trend_breaks(steps: np.ndarray, noise: float, threshold: float) -> list[tuple[int, float, float]]:
-    """The steps from which on the mean step is another, with that change and its score."""
-    if len(steps) < 2 * _TREND_QUARTERS:
-        return []
-    slopes = sliding_window_view(steps, _TREND_QUARTERS).mean(axis=1)
-    changes = slopes[_TREND_QUARTERS:] - slopes[:-_TREND_QUARTERS]
+def _trend_changes(steps: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By how much the mean step changes from each step on, and that change's score; 0 near the ends."""
+    changes = np.zeros_like(steps)
+    if steps.shape[1] < 2 * _TREND_QUARTERS:
+        return changes, changes
+    slopes = sliding_window_view(steps, _TREND_QUARTERS, axis=1).mean(axis=2)
+    changes[:, _TREND_QUARTERS : 1 - _TREND_QUARTERS] = slopes[:, _TREND_QUARTERS:] - slopes[:, :-_TREND_QUARTERS]
     # Steps tend to follow one another, so the noise of their mean is judged from whole years of them.
-    yearly = sliding_window_view(steps, 4).sum(axis=1) / 2
-    scores = np.abs(changes) / (max(noise, _noise(yearly)) * np.sqrt(2 / _TREND_QUARTERS))
-    peaks = _peaks(scores, _TREND_QUARTERS, threshold)
-    return [(place + _TREND_QUARTERS, changes[place], scores[place]) for place in peaks]
+    yearly = sliding_window_view(steps, 4, axis=1).sum(axis=2) / 2
+    return changes, np.abs(changes) / (np.maximum(noise, _noise(yearly)) * np.sqrt(2 / _TREND_QUARTERS))
 
 
 def _steps_without_season(quarters: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Each step, less what is usual for the quarters it spans."""
     steps, adjacent, season = np.diff(levels), np.diff(quarters) == 1, quarters % 4
-    samples = [steps[adjacent & (season[1:] == number)] for number in range(4)]
-    usual = np.array([np.median(sample) if len(sample) else 0.0 for sample in samples])
-    return steps - np.diff(quarters // 4) * usual.sum() - np.diff(np.cumsum(usual)[season])
+    samples = [np.ma.masked_where(~adjacent | (season[:, 1:] != number), steps) for number in range(4)]
+    usual = np.stack([np.ma.median(sample, axis=1).filled(0) for sample in samples], axis=1).cumsum(axis=1)
+    return steps - np.diff(quarters // 4) * usual[:, -1:] - np.diff(np.take_along_axis(usual, season, axis=1))
 
 
-def _noise(steps: np.ndarray) -> float:
+def _noise(steps: np.ndarray) -> np.ndarray:
     """A standard deviation from year-on-year differences, which neither seasons nor a few breaks inflate."""
-    differences = np.abs(steps[4:] - steps[:-4])
-    # The floors give a series that stands still between rare jumps a finite score.
-    return max(np.median(differences) / (NORMAL_MAD * np.sqrt(2)), differences.mean() / 4, 1e-9)
+    differences = np.abs(steps[:, 4:] - steps[:, :-4])
+    # The floor gives a series that stands still between rare jumps a finite score.
+    floor = np.maximum(differences.mean(axis=1, keepdims=True) / 4, 1e-9)
+    return np.maximum(_median(differences) / (NORMAL_MAD * np.sqrt(2)), floor)
+
+
+def _last_digit(values: np.ndarray) -> np.ndarray:
+    """The worth of the last decimal place that each series uses."""
+    fits = [(values == np.around(values, places)).all(axis=1, keepdims=True) for places in range(7)]
+    return np.select(fits, [10.0**-places for places in range(7)])
+
+
+def _is_peak(scores: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each score is the first highest within ``reach``."""
+    return _windows_around(scores, reach).argmax(axis=2) == reach
 
 
-def _last_digit(values: np.ndarray) -> float:
-    """The worth of the last decimal place that the values use."""
-    return next((10.0**-places for places in range(7) if np.array_equal(values, np.around(values, places))), 0.0)
+def _windows_around(rows: np.ndarray, reach: int) -> np.ndarray:
+    return sliding_window_view(np.pad(rows, ((0, 0), (reach, reach))), 2 * reach + 1, axis=1)
 
 
-def _peaks(scores: np.ndarray, reach: int, threshold: float) -> np.ndarray:
-    """The places whose score meets the threshold and is the first highest within ``reach``."""
-    windows = sliding_window_view(np.pad(scores, reach), 2 * reach + 1)
-    return np.flatnonzero((scores >= threshold) & (windows.argmax(axis=1) == reach))
+def _median(rows: np.ndarray) -> np.ndarray:
+    return np.median(rows, axis=1, keepdims=True)

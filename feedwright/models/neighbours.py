@@ -4,6 +4,8 @@ Some shapes are drawn as pivots, and every shape belongs to the cell of its near
 compared only with the members of its nearest few cells. How many cells that takes depends on the data,
 so it is measured: a trial group gets its true neighbours from one scan, and the search is widened until
 it does almost as well for nearly all of them.
+
+Nearby cells form a region. A series travels once to each region in which it visits cells, not once per cell.
 """
 
 from collections.abc import Iterator
@@ -16,16 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.operators.joins import join_summary
 from feedwright.operators.ordering import top_per
 from feedwright.scratch import stage, stage_and_measure
 
-# Pivots and trial series are the only shapes that are collected and broadcast: 17 MB at most for 32 quarters.
-MAX_PIVOTS = 65_536
+# Only the trial series and the pivots are collected and broadcast. For n series there are at most 4 * sqrt(n) pivots,
+# which at 32 quarters take 1 MB for a million series and 32 MB for a billion.
 TRIAL_SERIES = 400
 
 _MIN_PIVOTS = 16
 _MEMBERS_PER_CELL = 256
-_VISITORS_PER_GROUP = 100_000
+_ROWS_PER_LANE = 100_000
 _SCORES_PER_CHUNK = 4_000_000
 
 
@@ -55,36 +58,60 @@ def similar_series(shapes: DataFrame, count: int = 5, tolerance: float = 0.02, c
 
 def _search(shapes: DataFrame, size: int, count: int, tolerance: float, coverage: float) -> DataFrame:
     """Each series' best matches within every cell that it visits."""
-    cells = min(size, MAX_PIVOTS, max(_MIN_PIVOTS, count + 1, min(size // _MEMBERS_PER_CELL, 4 * isqrt(size))))
-    drawn = pd.DataFrame(
-        shapes.orderBy(F.xxhash64("series_id"), "series_id").take(cells + TRIAL_SERIES), columns=shapes.columns
-    )
+    cells = min(size, max(_MIN_PIVOTS, count + 1, min(size // _MEMBERS_PER_CELL, 4 * isqrt(size))))
+    drawn = _draw(shapes, size, cells + TRIAL_SERIES)
     pivots = shapes.sparkSession.sparkContext.broadcast(_matrix(drawn["shape"][:cells]))
     # Each cell holds at least its pivot, so count + 1 cells are sure to offer count neighbours.
     probes = min(cells, max(count + 1, _probes_needed(shapes, pivots, drawn[cells:], count, tolerance, coverage)))
+    centres = pivots.value[: max(isqrt(cells), 2 * size // _ROWS_PER_LANE)]
+    regions = shapes.sparkSession.sparkContext.broadcast(_best(pivots.value, centres, 1)[0][:, 0])
+
+    @F.pandas_udf("array<struct<region: long, cells: array<long>, is_home: boolean>>")
+    def itineraries(batch: pd.Series) -> pd.Series:
+        nearest = _best(_matrix(batch), pivots.value, probes)[0]
+        return pd.Series([_stops(visited, regions.value[visited]) for visited in nearest], dtype=object)
+
+    # A region's visitors are dealt into lanes of bounded size. Each lane gets a copy of the members, which are
+    # themselves cut into parts if they are many.
+    stops = stage(shapes.select("series_id", "shape", F.inline(itineraries("shape"))), "stops")
+    shares = {"lanes": F.count("*"), "parts": F.count_if("is_home")}
+    sizes = stops.groupBy("region").agg(*(F.ceil(rows / _ROWS_PER_LANE).alias(name) for name, rows in shares.items()))
+    sized = join_summary(stops, sizes.where(F.col("parts") > 0), "region")
+    visitors = sized.withColumns({"is_member": F.lit(False), "lane": _own("lanes"), "part": _all("parts")})
+    members = sized.withColumns({"is_member": F.lit(True), "lane": _all("lanes"), "part": _own("parts")})
+    grouped = visitors.unionByName(members.where("is_home")).groupBy("region", "lane", "part")
+    schema = "series_id string, neighbour_id string, correlation double"
+    return grouped.applyInPandas(lambda group: _match_region(group, count), schema)
 
-    @F.pandas_udf("array<long>")
-    def nearest_cells(batch: pd.Series) -> pd.Series:
-        return pd.Series(list(_best(_matrix(batch), pivots.value, probes)[0]), dtype=object)
 
-    # A cell's visitors are dealt into lanes of bounded size, and each lane gets a copy of the members.
-    lanes = ceil(size * probes / cells / _VISITORS_PER_GROUP)
-    own_lane = F.pmod(F.hash("series_id"), F.lit(lanes))
-    routes = F.concat(
-        F.transform("cells", lambda cell: _route(cell, own_lane, False)),
-        F.transform(F.sequence(F.lit(0), F.lit(lanes - 1)), lambda lane: _route(F.col("cells")[0], lane, True)),
-    )
-    routed = shapes.withColumn("cells", nearest_cells("shape")).select("series_id", "shape", F.inline(routes))
-    schema = "series_id string, neighbour_id string, correlation double"
-    return routed.groupBy("cell", "lane").applyInPandas(lambda group: _match_cell(group, count), schema)
+def _draw(shapes: DataFrame, size: int, wanted: int) -> pd.DataFrame:
+    """``wanted`` shapes in random order. A filter first leaves about twice that many, however many partitions."""
+    draw = F.pmod(F.xxhash64("series_id"), F.lit(2**52)) / 2**52
+    rows = shapes.where(draw < 2 * wanted / size).orderBy(draw, "series_id").take(wanted)
+    return pd.DataFrame(rows, columns=shapes.columns)
+
+
+def _stops(cells: np.ndarray, regions: np.ndarray) -> list[dict]:
+    """The cells that a series visits, nearest first, by region."""
+    return [{"region": one, "cells": cells[regions == one], "is_home": one == regions[0]} for one in set(regions)]
+
+
+def _own(count: str) -> Column:
+    return F.pmod(F.hash("series_id"), F.col(count))
 
 
-def _route(cell: Column, lane: Column, is_member: bool) -> Column:
-    return F.struct(cell.alias("cell"), lane.alias("lane"), F.lit(is_member).alias("is_member"))
+def _all(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
-def _match_cell(group: pd.DataFrame, count: int) -> pd.DataFrame:
-    return _matches(group[~group["is_member"]], group[group["is_member"]], count).drop(columns=["visitor", "member"])
+def _match_region(group: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each visitor's best matches among the members of the cells that it visits."""
+    members, visits = group[group["is_member"]], group[~group["is_member"]].explode("cells")
+    homes = np.array([cells[0] for cells in members["cells"]])
+    found = [_matches(visitors, members[homes == cell], count) for cell, visitors in visits.groupby("cells")]
+    found = pd.concat([some for some in found if len(some)] or [_matches(visits[:0], members, count)])
+    best = found.sort_values("correlation", ascending=False, kind="stable").groupby("series_id").head(count)
+    return best.drop(columns=["visitor", "member"])
 
 
 def _probes_needed(

@@ -119,6 +119,23 @@ def test_breaks_are_found_where_they_were_planted_and_nowhere_else(spark):
     np.testing.assert_allclose(found["size"], [10, -2, 2], rtol=0.25)
 
 
+def test_the_breaks_of_the_sample_are_those_of_each_series_alone(spark, sample_dir, points):
+    expected = set()
+    for name, series_points in points.iterrows():
+        if len(known := series_points.dropna()) >= 16:
+            [found] = breaks.find_breaks(known.index.to_numpy()[None], known.to_numpy()[None], 4.5)
+            expected |= {(name, one["quarter"], one["kind"]) for one in found}
+    found = by_quarter(modelling.detect_series_breaks(spark, sample_dir)).set_index("kind", append=True)
+    assert expected and set(found.index) == expected and (found["score"] >= 4.5).all()
+
+
+def test_trend_and_cycle_of_the_sample_add_up_and_the_cycles_cancel(spark, sample_dir, points):
+    found = by_quarter(modelling.series_trend_cycle(spark, sample_dir))
+    np.testing.assert_allclose(found["trend"] + found["cycle"], points.stack().loc[found.index], atol=1e-6)
+    sums = found.assign(size=found["value"].abs()).groupby("series_id")[["cycle", "size"]].sum()
+    assert len(sums) > 100 and (sums["cycle"].abs() <= 1e-8 * sums["size"] + 1e-9).all()
+
+
 def test_clusters_are_nearly_as_tight_as_the_best_of_ten_runs(spark, sample_dir, standardised):
     found = modelling.cluster_series_shapes(spark, sample_dir).toPandas().set_index("series_id").sort_index()
     assert list(found.index) == list(standardised.index) and set(found["cluster"]) == set(range(6))
