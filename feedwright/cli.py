@@ -1,8 +1,10 @@
 """Run the jobs from a shell or a scheduler."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +12,10 @@ from feedwright import schemas
 from feedwright.operators.reports import ReportOptions
 from feedwright.operators.sync_diff import run_summary
 from feedwright.operators.versions import RETENTION_DAYS
-from feedwright.plans import daily, observations, publishing, retention, snapshots, sync
+from feedwright.plans import daily, labelling, observations, publishing, repair, retention, snapshots, sync
 from feedwright.plans.file_reports import reports_from_files
 from feedwright.queries.registry import runs
 from feedwright.session import build_session
-from feedwright.sinks.commits import CommitFolder
 from feedwright.sinks.store import Store
 from feedwright.sources.downloader import Downloader
 from feedwright.sources.live import LiveOrigin
@@ -22,8 +23,8 @@ from feedwright.sources.origin import Origin, RecordedOrigin
 from feedwright.sources.tables import read_table
 from feedwright.streaming import monitors, tables
 from feedwright.streaming.consumer import QueueConsumer
-from feedwright.streaming.inputs import follow_folder, follow_table
-from feedwright.streaming.report_inputs import TableInputs
+from feedwright.streaming.inputs import follow_folder, follow_table, store_messages
+from feedwright.streaming.report_inputs import MirroredInputs, TableInputs
 from feedwright.streaming.runtime import run_continuously, run_until_idle
 
 # Each load with the tables that it reads.
@@ -31,6 +32,7 @@ LOADS = {
     "rows": (observations.load_rows, ["series_rows"]),
     "rows-strictly": (observations.load_rows_strictly, ["series_rows"]),
     "data-files": (observations.load_data_files, ["origin_files"]),
+    "labelled-values": (labelling.build_labelled_values, ["feeds", "origin_files"]),
     "current-values": (observations.seed_current_values, ["series_rows"]),
     "releases": (observations.merge_releases, ["series_updates"]),
     "value-history": (observations.rebuild_value_history, ["series_rows", "series_updates"]),
@@ -39,7 +41,7 @@ LOADS = {
     "latest-snapshots": (snapshots.publish_latest, ["snapshot_docs"]),
 }
 
-# Each stream job with the tables that it follows.
+# Each stream job with its tables. It follows all but the feeds.
 STREAMS = {
     "arrivals": (monitors.emit_arrivals, ["object_versions"]),
     "hourly-counts": (monitors.count_by_hour, ["queue_messages"]),
@@ -47,6 +49,7 @@ STREAMS = {
     "notices": (monitors.match_notices, ["object_versions", "queue_messages"]),
     "releases": (tables.keep_released_values, ["series_updates"]),
     "population": (tables.keep_current_population, ["snapshot_docs"]),
+    "snapshots": (tables.keep_snapshots, ["feeds", "api_responses"]),
 }
 
 OPTIONS = {
@@ -63,10 +66,14 @@ OPTIONS = {
     "--retention-days": dict(type=int, default=RETENTION_DAYS, help="days for which a superseded version is kept"),
     "--days": dict(nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="default: all days"),
     "--deliveries": dict(help="Parquet folder of deliveries to follow in place of the table of messages"),
+    "--from-store": dict(action="store_true", help="follow the store's own snapshots and completion events"),
+    "--series-rows": dict(action="store_true", help="with --from-store: read that table, not the mirrored files"),
+    "--incremental": dict(action="store_true", help="the mirror is synced by its manifests; default: copied in full"),
+    "--interval": dict(type=int, default=60, help="seconds between looks at the input when following"),
     "--follow": dict(action="store_true", help="keep running; default: stop when the input is used up"),
     "--full": dict(action="store_true", help="copy every file, without a manifest"),
-    "--ingest-only": dict(action="store_true", help="announce the ingest but leave the reports to another job"),
-    "--target": dict(required=True, help="folder in which to make a new subfolder for the files"),
+    "--ingest-only": dict(action="store_true", help="leave the reports to consume --from-store"),
+    "--target": dict(required=True, help="folder for the files, whose paths stay the same from run to run"),
     "--series-file": dict(required=True, help="tab-separated data file"),
     "--snapshot-file": dict(required=True, help="JSON snapshot of the population"),
 }
@@ -79,6 +86,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, run in runs().items():
             print(f"{name:32}{run.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("feedwright").setLevel(logging.INFO)
     result = arguments.handler(spark or build_session(), arguments)
     if result is not None and arguments.output:
         result.write.parquet(arguments.output)
@@ -99,15 +108,17 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = ("--data-dir", "--store", "--user-agent", "--output")
     reporting = ("--series-id", "--period", "--years")
+    queues, following = ("--deliveries", "--from-store", "--incremental", "--series-rows"), ("--follow", "--interval")
     commands.add_parser("list", help="Name the ready-made runs.")
     command("run", _run, "--data-dir", "--output").add_argument("name", choices=runs(), metavar="NAME")
     command("report", _report, "--series-file", "--snapshot-file", *reporting)
     command("import-manifests", _import_manifests, "--data-dir", "--store")
     command("sync", _sync, *ingest, "--run-time", "--full")
+    command("repair", _repair, *ingest, "--run-time")
     command("snapshot", _snapshot, *ingest)
-    command("daily", _daily, *ingest, *reporting, "--run-time", "--ingest-only")
-    command("consume", _consume, "--data-dir", "--store", *reporting, "--deliveries", "--follow")
-    command("stream", _stream, "--data-dir", "--store", "--follow").add_argument("name", choices=STREAMS)
+    command("daily", _daily, *ingest, *reporting, "--run-time", "--incremental", "--ingest-only")
+    command("consume", _consume, "--data-dir", "--store", *reporting, *queues, *following)
+    command("stream", _stream, "--data-dir", "--store", *following).add_argument("name", choices=STREAMS)
     command("load", _load, "--data-dir", "--store", "--output").add_argument("name", choices=LOADS)
     command("backfill", _backfill, "--data-dir", "--store", "--years", "--days", "--output")
     command("expire", _expire, "--data-dir", "--store", "--run-time", "--retention-days", "--output")
@@ -142,6 +153,11 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return run_summary(sync.sync_incremental(*_ingest_inputs(spark, arguments), _run_time(arguments)))
 
 
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Heal the mirrors where their objects and manifests disagree."""
+    return repair.repair_mirrors(*_ingest_inputs(spark, arguments), _run_time(arguments))
+
+
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Store the answers of the feeds' population APIs."""
     feeds, origin, store = _ingest_inputs(spark, arguments)
@@ -151,29 +167,41 @@ def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Mirror, snapshot, announce and report. Repeat it with the same run time to finish a stopped run."""
     feeds, origin, store = _ingest_inputs(spark, arguments)
-    config = daily.DailyConfig(feeds, origin, store, _report_options(arguments), store.completion_events)
+    options = _report_options(arguments)
+    config = daily.DailyConfig(feeds, origin, store, options, store.completion_events, arguments.incremental)
     return (daily.daily_ingest if arguments.ingest_only else daily.daily_run)(config, _run_time(arguments))
 
 
 def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Refresh the reports of the feeds that queue messages name."""
-    inputs = TableInputs(spark, arguments.data_dir)
-    consumer = QueueConsumer(Store(spark, arguments.store), inputs, _report_options(arguments))
-    if arguments.deliveries:
+    store = Store(spark, arguments.store)
+    announce = partial(snapshots.raise_notices, store) if arguments.from_store else lambda: None
+    inputs = TableInputs(spark, arguments.data_dir, store if arguments.from_store else None)
+    if arguments.from_store:
+        queue = store_messages(store)
+        inputs = inputs if arguments.series_rows else MirroredInputs(store, arguments.incremental)
+    elif arguments.deliveries:
         queue = follow_folder(spark, arguments.deliveries, schemas.QUEUE_DELIVERIES)
     else:
         queue = follow_table(spark, arguments.data_dir, "queue_messages")
+    name = "store-queue" if arguments.from_store else "queue"
+    consumer = QueueConsumer(store, inputs, _report_options(arguments), name=name)
+    announce()
     if arguments.follow:
-        run_continuously([consumer.writer(queue)])
+        consumer.follow(queue, arguments.interval, announce)
     else:
         consumer.drain(queue)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one of the other stream jobs, from where it last stopped."""
-    job, sources = STREAMS[arguments.name]
-    writers = job(*(follow_table(spark, arguments.data_dir, name) for name in sources), Store(spark, arguments.store))
-    (run_continuously if arguments.follow else run_until_idle)(writers)
+    job, names = STREAMS[arguments.name]
+    sources = ((read_table if name == "feeds" else follow_table)(spark, arguments.data_dir, name) for name in names)
+    writers = job(*sources, Store(spark, arguments.store))
+    if arguments.follow:
+        run_continuously(writers, f"{arguments.interval} seconds")
+    else:
+        run_until_idle(writers)
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
@@ -197,20 +225,18 @@ def _expire(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Export the store's curated observations as sorted tab-separated files."""
-    folder = CommitFolder(spark, arguments.target)
-    observations.export_sorted(Store(spark, arguments.store).observations.read(), folder)
-    print(folder.location(folder.commits()[-1]))
+    observations.export_sorted(Store(spark, arguments.store).observations.read(), arguments.target)
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Write the store's live objects out as ordinary files."""
+    """Write the store's live objects and manifests out as ordinary files."""
     return publishing.publish_files(Store(spark, arguments.store), arguments.target)
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Fold each table's commits into one and drop expired objects. No other job may write meanwhile."""
     store = Store(spark, arguments.store)
-    store.compact()
+    retention.compact_store(store)
     retention.expire_objects(store, _run_time(arguments), arguments.retention_days)
 
 

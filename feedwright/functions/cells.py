@@ -81,15 +81,23 @@ def to_number(cell: Column) -> Column:
 @reusable
 def to_whole_number(cell: Column) -> Column:
     """A decimal number with a whole value (``7``, ``7.0``, ``7e2``) that fits 64 bits, else null."""
-    number = strip(cell).try_cast("decimal(38,19)")
+    # Wholeness is read off the digits, since any numeric type would round a long fraction first.
+    mantissa = F.regexp_extract(cell, "[0-9.]++", 0)
+    exponent = F.when(cell.rlike("[eE]"), F.regexp_extract(cell, f"[eE]({INTEGER})", 1).try_cast("int")).otherwise(0)
+    digits = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    zeros = exponent.cast("bigint") + F.length(F.substring_index(mantissa, ".", 1)) - F.length(digits)
+    spelled = F.concat(F.regexp_extract(cell, "(-?)[0-9.]", 1), digits, F.repeat(F.lit("0"), zeros.cast("int")))
     return F.when(cell.rlike(r"\A[0-9]{1,18}+\z"), cell.cast("bigint")).when(
-        matches(cell, DECIMAL), F.when(number % 1 == 0, number.try_cast("bigint"))
+        matches(cell, DECIMAL), F.when(digits == "", 0).when(zeros.between(0, 18), spelled.try_cast("bigint"))
     )
 
 
 def exact(value: Column, places: int = 15) -> Column:
-    """A cleaned value as a decimal, so that its sums do not depend on the order of the rows."""
-    return value.cast(f"decimal({16 + places},{places})")
+    """A cleaned value as a decimal, so that its sums do not depend on the order of the rows.
+
+    Decimals have 38 digits and a value up to 15 before the point. The default leaves the other 8 for long sums.
+    """
+    return value.cast(f"decimal({15 + places},{places})")
 
 
 @reusable

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import cache, wraps
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,12 @@ def evaluated_once(value: Column) -> Column:
     It cannot push one through a generator, and this generator gives exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """``rows``, which come from a shuffle, such that several branches of one query read that same shuffle.
+
+    Spark reuses a shuffle only if it is identical in all branches, so their filters and their choice of columns
+    must not be pushed into it.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

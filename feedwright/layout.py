@@ -9,9 +9,11 @@ SNAPSHOT_KEY_FORMAT = "api-data/population_data_%s.json"
 LATEST_SNAPSHOT_KEY = "api-data/population_data_latest.json"
 REPORTS_FOLDER = "analytics-results"
 
-# How publishers name their data files, and the one among them that holds the recent years.
+# How publishers name their data files, the one among them that holds the recent years, and their code lists.
 DATA_FILE_MARK = ".data."
 CURRENT_FILE_SUFFIX = ".data.0.Current"
+SERIES_LIST_SUFFIX = ".series"
+FOOTNOTE_LIST_SUFFIX = ".footnote"
 
 # The modification time of a file whose listing gives none, and the type of the event that ends an ingest.
 UNKNOWN_MODIFICATION_TIME = "N/A"

@@ -1,6 +1,11 @@
-"""Joining rows to a per-key summary when one key may have most of the rows."""
+"""Joins that stay spread out when one key has most of the rows, and that leave wide rows where they are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedwright.scratch import stage_and_measure
+
+BROADCAST_BYTES = 32 << 20
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -11,3 +16,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     there. Moving the summary, which is the small side, prevents that.
     """
     return rows.join(summary.hint("rebalance"), on, how)
+
+
+def stage_for_join(table: DataFrame, purpose: str, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """Stage and measure the narrow side of a join. It is broadcast if its text is within ``BROADCAST_BYTES``.
+
+    Left to itself, Spark would learn that the side is small only after it had shuffled the wide one.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    staged, found = stage_and_measure(table, purpose, **measures, text_bytes=size)
+    return F.broadcast(staged) if (found["text_bytes"] or 0) <= BROADCAST_BYTES else staged, found

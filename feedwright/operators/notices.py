@@ -14,6 +14,19 @@ WRITE_IDENTITY = ("feed_id", "object_key", "etag")
 _QUANTILE_ACCURACY = 5000
 
 
+def notices_of(arrivals: DataFrame) -> DataFrame:
+    """The queue message that announces each write, under the version's id."""
+    written = F.struct(F.col("object_key").alias("key"), F.col("size_bytes").alias("size"), F.col("etag").alias("eTag"))
+    record = F.struct(
+        F.lit("ObjectCreated:Put").alias("eventName"),
+        F.concat(times.iso_text("sent_at"), F.lit("Z")).alias("eventTime"),
+        F.struct(written.alias("object")).alias("s3"),
+    )
+    body = F.to_json(F.struct(F.array(record).alias("Records"))).alias("body")
+    messages = arrivals.withColumnsRenamed({"version_id": "message_id", "written_at": "sent_at"})
+    return messages.select("message_id", "feed_id", "sent_at", body)
+
+
 def delay_percentiles(messages: DataFrame) -> DataFrame:
     """Per UTC day, approximate percentiles of the seconds between a write and the sending of its notice."""
     delay = (F.unix_micros("sent_at") - F.unix_micros("event_time")) / times.micros(times.SECOND)

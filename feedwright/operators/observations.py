@@ -87,8 +87,12 @@ def quarter_points(observations: DataFrame) -> DataFrame:
 
 
 def exact_total(values: Column, length: int) -> Column:
-    """The exact decimal sum of the first ``length`` entries of a list, nulls counting as nothing."""
-    return reduce(operator.add, (cells.exact(F.zeroifnull(F.get(values, place))) for place in range(length)))
+    """The exact decimal sum of the first ``length`` entries of a list, nulls counting as nothing.
+
+    Each addition takes up one digit, and all the others go to decimal places.
+    """
+    terms = (cells.exact(F.zeroifnull(F.get(values, place)), places=24 - length) for place in range(length))
+    return reduce(operator.add, terms)
 
 
 def value_count(values: Column) -> Column:

@@ -15,7 +15,7 @@ from feedwright.scratch import checkpoint
 _ROW_BITS = 33
 
 
-def top_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
+def top_per(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered in ``place``.
 
     Spark applies a limit on ``row_number`` before the shuffle as well, so each task sends at most
@@ -33,20 +33,17 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 def counts_and_sample(
     rows: DataFrame, key: str, order: Sequence[str], size: int, counts: Mapping[str, Column]
 ) -> DataFrame:
-    """Per key and in one pass: how many rows meet each condition, and the first ``size`` rows as ``sample``.
+    """Per key: how many rows meet each condition, and the first ``size`` rows as ``sample``.
 
-    A key's rows are first reduced within the partition they came from, so the final group holds at
-    most ``size`` rows per partition. The order is ascending, with nulls first.
+    The order is ascending, with nulls first. Each task sends only its counts and ``size`` rows per key.
+    ``rows`` is read twice, so it should be ``shared``.
     """
-    record = F.struct(*(name for name in rows.columns if name != key))
-    place = F.row_number().over(Window.partitionBy(key, "_part").orderBy(*order))
-    ranked = rows.withColumn("_part", F.spark_partition_id()).withColumn("_place", place)
-    parts = ranked.groupBy(key, "_part").agg(
-        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-        F.collect_list(F.when(F.col("_place") <= size, F.struct(*order, record.alias("record")))).alias("head"),
-    )
-    head = F.slice(F.sort_array(F.flatten(F.collect_list("head"))), 1, size)
-    return parts.groupBy(key).agg(*(F.sum(name).alias(name) for name in counts), head["record"].alias("sample"))
+    head = F.struct("place", F.struct(*(name for name in rows.columns if name != key)).alias("record"))
+    heads = top_per(rows, [key], order, size).select(key, head.alias("head"))
+    totals = rows.groupBy(key).agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    grouped = totals.unionByName(heads, allowMissingColumns=True).groupBy(key)
+    sample = F.sort_array(F.collect_list("head"))["record"]
+    return grouped.agg(*(F.max(name).alias(name) for name in counts), sample.alias("sample"))
 
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -29,12 +29,15 @@ def latest_prints(updates: DataFrame) -> DataFrame:
 
 
 def newer_prints(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """The prints that supersede what ``current`` holds, each marked ``inserted``, ``updated`` or ``unchanged``."""
+    """The prints that supersede what ``current`` holds, each marked ``inserted``, ``updated`` or ``unchanged``.
+
+    The mark compares with the key's ``stored`` row, so it does not depend on how the releases were split into merges.
+    """
     precedence = F.struct("published_at", "update_id")
-    held = current.select(*OBSERVATION_KEY, F.col("value").alias("held_value"), precedence.alias("held"))
+    held = current.select(*OBSERVATION_KEY, "stored", precedence.alias("held"))
     change = (
-        F.when(F.col("held").isNull(), "inserted")
-        .when(F.col("value").eqNullSafe(F.col("held_value")), "unchanged")
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.col("value").eqNullSafe(F.col("stored.value")), "unchanged")
         .otherwise("updated")
     )
     joined = latest_prints(updates).join(held, list(OBSERVATION_KEY), "left")
@@ -55,7 +58,7 @@ def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     stored = _last_value(observations, "row_id").join(touched, key, "left").withColumn("valid_from", no_time)
 
     states = stored.where(F.col("touched")).drop("touched").unionByName(released)
-    compared = _STATES.with_previous(_STATES.cut(states, judged_by=prints), "before", F.struct("value"))
+    compared = _STATES.with_previous(_STATES.cut(states), "before", F.struct("value"))
     is_reprint = F.col("before").isNotNull() & F.col("value").eqNullSafe(F.col("before.value"))
     changes = compared.where(~is_reprint).drop("before")
     numbered = _STATES.with_running_count(changes, "version", F.lit(True))

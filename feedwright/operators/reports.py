@@ -1,16 +1,23 @@
 """The three standing reports, and the per-feed bundle that sums them up."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells
-from feedwright.operators.ordering import counts_and_sample, top_per
+from feedwright.functions.reuse import bind
+from feedwright.operators.ordering import top_per
+from feedwright.scratch import stage_and_measure
 from feedwright.sources.snapshots import population_records
 
 SUM_PLACES = 6
 
+# A feed's series are ranked in this many lanes, so that a huge feed is spread over as many tasks.
+_SERIES_LANES = 1024
+
 
 @dataclass(frozen=True)
 class ReportOptions:
@@ -24,19 +31,21 @@ class ReportOptions:
     sample_size: int = 5
 
 
+class CombinedReport(NamedTuple):
+    """A series beside its population: the ``rows`` by feed and year, and how many there are."""
+
+    rows: DataFrame
+    total_records: int
+    records_with_population: int
+
+
 def population_stats(snapshots: DataFrame, first_year: int, last_year: int, *keys: str) -> DataFrame:
     """Per parsed snapshot, named by ``keys``: ``value_count, mean, std`` and ``years_analyzed`` of a range of years.
 
     ``std`` is the sample standard deviation. A snapshot without such records keeps its row.
     """
-    in_range = F.filter("records", lambda record: record["year"].between(first_year, last_year))
-    records = snapshots.select(*keys, F.inline_outer(in_range))
-    return records.groupBy(*keys).agg(
-        F.count("population").alias("value_count"),
-        F.avg("population").alias("mean"),
-        F.stddev_samp("population").alias("std"),
-        F.sort_array(F.collect_set("year")).alias("years_analyzed"),
-    )
+    figures = _population_figures(F.col("records"), first_year, last_year)
+    return snapshots.select(*keys, F.inline(F.array(figures)))
 
 
 def has_period_prefix(prefix: str) -> Column:
@@ -102,50 +111,59 @@ def coverage_counts() -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in coverage_conditions().items()]
 
 
+def combined_report(observations: DataFrame, snapshots: DataFrame, series_id: str, period: str) -> CombinedReport:
+    """``series_with_population``, counted and sorted. The rows are staged, or sorting would scan the inputs again."""
+    joined = series_with_population(observations, snapshots, series_id, period)
+    counts = {name: F.count_if(condition) for name, condition in coverage_conditions().items()}
+    staged, counted = stage_and_measure(joined, "combined-report", **counts)
+    return CombinedReport(staged.orderBy("feed_id", "year", "population", "value"), **counted)
+
+
 def bundles(feeds: DataFrame, observations: DataFrame, snapshots: DataFrame, options: ReportOptions) -> DataFrame:
-    """One nested summary per feed, from that feed's observations and its one parsed snapshot."""
-    stats = population_stats(snapshots, options.first_year, options.last_year, "feed_id")
-    best = counts_and_sample(
-        best_year(observations, options.period_prefix, "feed_id"),
-        "feed_id",
-        order=["series_id"],
-        size=options.sample_size,
-        counts={"total_series": F.lit(True)},
-    )
-    combined = counts_and_sample(
-        series_with_population(observations, snapshots, options.series_id, options.period),
-        "feed_id",
-        order=["year", "population", "value"],
-        size=options.sample_size,
-        counts=coverage_conditions(),
-    )
-    joined = (
-        feeds.select("feed_id")
-        .join(stats, "feed_id", "left")
-        .join(best.withColumnRenamed("sample", "best_sample"), "feed_id", "left")
-        .join(combined, "feed_id", "left")
-    )
+    """One nested summary for each feed that ``feeds`` names, from its observations and its one parsed snapshot.
 
-    def counted(name: str) -> Column:
-        return F.zeroifnull(name).alias(name)
+    ``has_series`` says whether the feed has any observation, and ``broken`` is the snapshot's or null without one.
+    Each input is read once, and everything meets in one small row per feed.
+    """
+    part, size = F.col("part"), options.sample_size
 
-    def listed(source: str, name: str) -> Column:
-        return F.coalesce(source, F.array()).alias(name)
+    def listed(condition: Column, *fields: str | Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.struct(*fields))))
 
-    return joined.select(
+    snapshot = F.struct("records", "snapshot_time", "broken").alias("snapshot")
+    rows = (
+        _series_digest(observations, options)
+        .unionByName(snapshots.select("feed_id", snapshot), allowMissingColumns=True)
+        .unionByName(feeds.select("feed_id", F.lit("feed").alias("part")), allowMissingColumns=True)
+    )
+    is_leading = (part == "sum") & (F.col("place") <= size)
+    gathered = rows.groupBy("feed_id").agg(
+        F.bool_or(part == "feed").alias("wanted"),
+        F.bool_or(part.isin("sum", "rest")).alias("has_series"),
+        F.count_if(part == "sum").alias("total_series"),
+        listed(is_leading, "series_id", "year", F.col("total").cast("double").alias("value")).alias("best"),
+        listed(part == "year", "year", "repeats").alias("years"),
+        listed(part == "print", "year", "value", "repeats").alias("prints"),
+        F.first("snapshot", ignorenulls=True).alias("snapshot"),
+    )
+    records = F.coalesce("snapshot.records", F.array())
+    return gathered.where("wanted").select(
         "feed_id",
-        F.struct("mean", "std", listed("years_analyzed", "years_analyzed")).alias("population_stats"),
-        F.struct(counted("total_series"), listed("best_sample", "sample")).alias("best_years"),
-        F.struct(*map(counted, coverage_conditions()), listed("sample", "sample")).alias("combined_report"),
+        _population_figures(records, options.first_year, options.last_year).alias("population_stats"),
+        F.struct("total_series", F.slice("best", 1, size).alias("sample")).alias("best_years"),
+        _combined_summary(F.col("years"), F.col("prints"), records, options).alias("combined_report"),
+        "snapshot.snapshot_time",
+        "snapshot.broken",
+        "has_series",
     )
 
 
-def bundle_figures(nested: DataFrame) -> DataFrame:
-    """The five numbers of each bundle as plain columns."""
-    return flatten_bundles(nested).drop("years_analyzed", "best_sample", "combined_sample")
+def bundle_figures(nested: DataFrame, *kept: str) -> DataFrame:
+    """The five numbers of each bundle as plain columns, after the columns ``kept``."""
+    return flatten_bundles(nested, *kept).drop("years_analyzed", "best_sample", "combined_sample")
 
 
-def flatten_bundles(nested: DataFrame) -> DataFrame:
+def flatten_bundles(nested: DataFrame, *kept: str) -> DataFrame:
     """Bundles as one line of plain columns each, with the lists shortened to text."""
 
     def pairs(sample: str, left: str, right: str) -> Column:
@@ -156,6 +174,7 @@ def flatten_bundles(nested: DataFrame) -> DataFrame:
 
     return nested.select(
         "feed_id",
+        *kept,
         "population_stats.mean",
         "population_stats.std",
         comma_list(F.col("population_stats.years_analyzed")).alias("years_analyzed"),
@@ -170,3 +189,76 @@ def flatten_bundles(nested: DataFrame) -> DataFrame:
 def comma_list(values: Column) -> Column:
     """A list as text, joined by commas without spaces."""
     return F.array_join(values.cast("array<string>"), ",")
+
+
+def _series_digest(observations: DataFrame, options: ReportOptions) -> DataFrame:
+    """All that a bundle needs of the observations, summed before the first shuffle. ``part`` says what a row is:
+
+    - ``sum``: a series' best year and its ``total``, with the series' ``place`` among those of its lane;
+    - ``year``: a year of the reported series and period, with its number of ``repeats``;
+    - ``print``: one of the first years and values of those, with its ``repeats``;
+    - ``rest``: a sign that the feed has observations of periods that are not summed.
+    """
+    part, place = F.col("part"), F.col("place")
+    own = F.when(has_period_prefix(options.period_prefix), "sum").otherwise("rest")
+    is_reported = is_series_period(options.series_id, options.period)
+    parts = F.when(is_reported, F.array(own, F.lit("year"), F.lit("print"))).otherwise(F.array(own))
+    grouped = observations.select("*", F.explode_outer(parts).alias("part")).groupBy(
+        "feed_id",
+        "part",
+        F.when(part == "sum", F.col("series_id")).alias("series_id"),
+        F.when(part != "rest", F.col("year")).alias("year"),
+        F.when(part == "print", F.col("value")).alias("value"),
+    )
+    sums = grouped.agg(ranked_sum(F.when(part == "sum", F.col("value"))).alias("total"), F.count("*").alias("repeats"))
+    rivals = ["feed_id", "part", "series_id", F.when(part == "year", F.col("year"))]
+    order = [F.desc_nulls_last("total"), F.when(part == "sum", F.col("year")).asc_nulls_last(), "year", "value"]
+    leading = top_per(sums, rivals, order, max(options.sample_size, 1)).where((part != "sum") | (place == 1))
+    lane = Window.partitionBy("feed_id", "part", F.pmod(F.hash("series_id"), F.lit(_SERIES_LANES)))
+    return leading.withColumn("place", F.row_number().over(lane.orderBy("series_id")))
+
+
+def _population_figures(records: Column, first_year: int, last_year: int) -> Column:
+    def figures(in_range: Column) -> Column:
+        values = F.array_compact(in_range["population"])
+        count, years = F.size(values), F.sort_array(F.array_distinct(in_range["year"]))
+
+        def around(mean: Column) -> Column:
+            std = F.when(count > 1, F.sqrt(_total(values, lambda value: (value - mean) ** 2) / (count - 1)))
+            named = {"value_count": count.cast("bigint"), "mean": mean, "std": std, "years_analyzed": years}
+            return F.struct(*(figure.alias(name) for name, figure in named.items()))
+
+        return bind(F.try_divide(_total(values, lambda value: value), count), around)
+
+    return bind(F.filter(records, lambda record: record["year"].between(first_year, last_year)), figures)
+
+
+def _combined_summary(years: Column, prints: Column, records: Column, options: ReportOptions) -> Column:
+    """The two counts and the first rows that ``series_with_population`` would give for one feed."""
+
+    def partners(row: Column) -> Column:
+        return F.filter(records, lambda record: record["year"] == row["year"])["population"]
+
+    def first_pairs(row: Column) -> Column:
+        def repeated(population: Column) -> Column:
+            pair = F.struct(row["year"].alias("year"), population.alias("population"), row["value"].alias("value"))
+            return F.array_repeat(pair, F.least(row["repeats"], F.lit(options.sample_size)).cast("int"))
+
+        smallest = F.slice(F.sort_array(partners(row)), 1, options.sample_size)
+        # Zipping with one element gives a row without partners its one null population.
+        return F.flatten(F.zip_with(smallest, F.array(F.lit(0)), lambda population, _: repeated(population)))
+
+    def whole_row(pair: Column) -> Column:
+        constants = {"series_id": F.lit(options.series_id), "period": F.lit(options.period)}
+        names = ("series_id", "year", "period", "value", "population")
+        return F.struct(*(constants.get(name, pair[name]).alias(name) for name in names))
+
+    rows = _total(years, lambda year: year["repeats"] * F.greatest(F.size(partners(year)), F.lit(1)), "bigint")
+    covered = _total(years, lambda year: year["repeats"] * F.size(F.array_compact(partners(year))), "bigint")
+    pairs = F.slice(F.sort_array(F.flatten(F.transform(prints, first_pairs))), 1, options.sample_size)
+    sample = F.transform(pairs, whole_row)
+    return F.struct(rows.alias("total_records"), covered.alias("records_with_population"), sample.alias("sample"))
+
+
+def _total(items: Column, amount: Callable[[Column], Column], kind: str = "double") -> Column:
+    return F.aggregate(items, F.lit(0).cast(kind), lambda so_far, item: so_far + amount(item))

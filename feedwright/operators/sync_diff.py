@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import times, urls
 from feedwright.functions.reuse import reusable
-from feedwright.layout import UNKNOWN_MODIFICATION_TIME
+from feedwright.layout import CURRENT_FILE_SUFFIX, UNKNOWN_MODIFICATION_TIME
 from feedwright.operators.joins import join_summary
 from feedwright.scratch import checkpoint
 from feedwright.sources.listings import feed_listings
@@ -21,6 +21,17 @@ def is_written() -> Column:
     return F.col("action").isin("added", "updated")
 
 
+@reusable
+def is_in_sync() -> Column:
+    """Whether a file's stored body is the published one once its action is done."""
+    return is_written() | (F.col("action") == "unchanged")
+
+
+def of_current_file(value: str, usable: Column) -> Column:
+    """An aggregate: the ``value`` of the data file to report on, which is the first usable current file by href."""
+    return F.min_by(value, F.when(usable & F.col("href").endswith(CURRENT_FILE_SUFFIX), F.col("href")))
+
+
 def plan_sync(
     feeds: DataFrame, origin: Origin, manifest_docs: DataFrame, allow_empty: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -104,12 +115,13 @@ def action_counts() -> list[Column]:
     return [F.count_if(F.col("action") == action).alias(action) for action in ACTIONS]
 
 
-def run_summary(outcomes: DataFrame) -> DataFrame:
-    """Per feed: its status, action counts, bytes written and entries ``held`` afterwards (null if corrupt)."""
+def run_summary(outcomes: DataFrame, *more: Column) -> DataFrame:
+    """Per feed: status, action counts, bytes written, entries ``held`` afterwards (null if corrupt) and ``more``."""
     summary = outcomes.groupBy("feed_id", "status", "corrupt").agg(
         *action_counts(),
         F.zeroifnull(F.sum(F.when(is_written(), F.col("size_bytes")))).alias("bytes_written"),
         F.count("entry").alias("held"),
+        *more,
     )
     held = F.when(F.col("corrupt"), None).otherwise(F.col("held") + F.col("added") - F.col("deleted"))
     return summary.withColumn("held", held).drop("corrupt")

@@ -1,18 +1,14 @@
 """Neighbours and running counts along each key's history, however many rows one key has."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedwright.functions import times
 from feedwright.session import shuffle_partitions
 
 BLOCK = "_block"
 
-# A block of the size that counts as crowded is represented by this many rows in the sample.
-_SAMPLED_PER_BLOCK = 50
 # Blocks are hashed to tasks, which evens out only if there are several for each.
 _RANGES_PER_TASK = 4
 
@@ -29,20 +25,11 @@ class Timeline:
     keys: tuple[str, ...]
     time: str
     tie: str
-    block_length: timedelta = timedelta(minutes=10)
-    crowded_rows: int = 50_000
-
-    def cut(self, rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
-        """Add each row's block.
-
-        Slots of time make blocks for free. Only if a burst crowds one of them is a further shuffle spent
-        on blocks of equal size. If ``rows`` is costly, ``judged_by`` is a cheaper table with the same bursts.
-        """
-        slot = times.slot(F.col(self.time), self.block_length)
-        tasks = shuffle_partitions(rows.sparkSession)
-        if not self._is_crowded(rows if judged_by is None else judged_by, slot, tasks):
-            return rows.withColumn(BLOCK, slot)
-        ranges = rows.repartitionByRange(_RANGES_PER_TASK * tasks, *self.keys, self.time, self.tie)
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block. Blocks are ranges of about equal size, also within a burst at one instant."""
+        blocks = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        ranges = rows.repartitionByRange(blocks, *self.keys, self.time, self.tie)
         return ranges.withColumn(BLOCK, F.spark_partition_id())
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -67,13 +54,6 @@ class Timeline:
         counted = local.withColumn("_before", before_block).withColumn(name, F.col("_local") + F.zeroifnull(offset))
         return counted.select(*rows.columns, name)
 
-    def _is_crowded(self, rows: DataFrame, slot: Column, tasks: int) -> bool:
-        """Whether a key's slot has over ``crowded_rows`` and over two tasks' fair share. Only speed depends on it."""
-        fraction = min(1.0, _SAMPLED_PER_BLOCK / self.crowded_rows)
-        sizes = rows.sample(fraction, seed=0).groupBy(*self.keys, slot).count()
-        largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-        return largest > max(self.crowded_rows * fraction, 2 * total / tasks)
-
     def _with_neighbour(self, rows: DataFrame, name: str, value: Column, offset: int) -> DataFrame:
         within = self._within_block()
         # The struct tells a neighbour whose value is null from no neighbour.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import times
 from feedwright.layout import COMPLETION_EVENT_TYPE
-from feedwright.operators.reports import ReportOptions, bundle_figures
+from feedwright.operators.reports import ReportOptions, flatten_bundles
+from feedwright.operators.sync_diff import is_in_sync, of_current_file, run_summary
 from feedwright.plans.snapshots import ingest_responses
-from feedwright.plans.sync import sync_full
+from feedwright.plans.sync import sync_full, sync_once
 from feedwright.sinks.store import Store
 from feedwright.sinks.tables import Table
 from feedwright.sources.api import scheduled_responses
@@ -19,29 +20,39 @@ from feedwright.streaming.consumer import PROCESSED, QueueConsumer
 from feedwright.streaming.inputs import completion_messages
 from feedwright.streaming.report_inputs import MirroredInputs
 
+_CHANGES = ["added", "updated", "deleted", "data_action"]
+
 
 @dataclass(frozen=True)
 class DailyConfig:
-    """What a scheduler hands to the daily run. Completion events go to ``events``, if that is set."""
+    """What a scheduler hands to the daily run.
+
+    Completion events go to ``events``, if that is set. The mirror stage copies every file, or if ``incremental``
+    only what differs from the manifests.
+    """
 
     feeds: DataFrame
     origin: Origin
     store: Store
     reports: ReportOptions
     events: Table | None = None
+    incremental: bool = False
 
 
 def daily_ingest(config: DailyConfig, run_time: datetime) -> DataFrame:
-    """Copy each feed's directory, store its scheduled API answer, and announce the feeds that got both.
+    """Mirror each feed's directory, store its scheduled API answer, and announce the feeds that got both.
 
-    Returns each feed's status. A rerun tries the failed feeds again and announces none twice.
+    Returns each feed's status. A rerun for the same run time does only the stages that a feed has not finished.
     """
-    store = config.store
-    copied = sync_full(config.feeds, config.origin, store, run_time).counts
-    mirrored = config.feeds.join(copied.dropna(subset="files_synced"), "feed_id", "left_semi")
+    store, now = config.store, times.instant(run_time)
+    finished = store.ingest_statuses.read().where((F.col("run_time") == now) & F.col("failed_stage").isNull())
+    pending = config.feeds.join(finished, "feed_id", "left_anti")
+    mirrors = _mirror(config, pending, run_time)
+    mirrored = pending.join(mirrors.where(F.col("error").isNull()), "feed_id", "left_semi")
     answers = ingest_responses(config.feeds, scheduled_responses(mirrored, config.origin), store)
 
-    statuses = store.ingest_statuses.write(_statuses(copied, answers).withColumn("run_time", times.instant(run_time)))
+    statuses = store.ingest_statuses.write(_statuses(mirrors, answers).withColumn("run_time", now))
+    statuses = statuses.unionByName(finished.join(config.feeds, "feed_id", "left_semi"))
     if config.events is not None:
         announce(statuses, config.events)
     return statuses
@@ -62,34 +73,52 @@ def announce(statuses: DataFrame, destination: Table) -> DataFrame:
 def daily_run(config: DailyConfig, run_time: datetime) -> DataFrame:
     """Ingest, then let each completion event refresh its feed's reports from the objects just stored.
 
-    Returns each feed's ``outcome`` and, if that is ``ok``, the figures of its reports.
+    Returns each feed's ``outcome`` and, if that is ``ok``, the figures of its reports. An incremental run
+    gives its counts of changes in place of ``files_synced``, and also the first best years.
     """
     if config.events is None:
         raise ValueError("The reports are triggered by completion events, so these need a destination.")
     store = config.store
     statuses = daily_ingest(config, run_time)
-    consumer = QueueConsumer(store, MirroredInputs(store), config.reports, name="completion-events")
+    consumer = QueueConsumer(store, MirroredInputs(store, config.incremental), config.reports, name="completion-events")
     consumer.drain(completion_messages(config.events))
 
-    this_run = F.col("sent_at") == times.instant(run_time)
+    this_run = F.col("message_id") == F.unix_micros(times.instant(run_time))
     refreshed = store.message_log.read().where((F.col("state") == PROCESSED) & this_run)
-    figures = bundle_figures(store.reports.read()).join(refreshed, "feed_id", "left_semi")
+    hidden = ["years_analyzed", "combined_sample", *([] if config.incremental else ["best_sample"])]
+    figures = flatten_bundles(store.reports.read()).drop(*hidden).join(refreshed, "feed_id", "left_semi")
     outcome = (
         F.when(F.col("failed_stage").isNotNull(), F.concat("failed_stage", F.lit("_failed")))
         .when(F.col("total_series").isNull(), "report_failed")
         .otherwise("ok")
     )
     joined = statuses.join(figures, "feed_id", "left")
-    return joined.select("feed_id", outcome.alias("outcome"), "files_synced", *figures.drop("feed_id").columns)
+    mirror_figures = _CHANGES if config.incremental else ["files_synced"]
+    return joined.select("feed_id", outcome.alias("outcome"), *mirror_figures, *figures.drop("feed_id").columns)
+
+
+def _mirror(config: DailyConfig, feeds: DataFrame, run_time: datetime) -> DataFrame:
+    """Per feed: the ``error`` that kept it from being mirrored, ``files_synced``, and the columns ``_CHANGES``."""
+    if not config.incremental:
+        counts = sync_full(feeds, config.origin, config.store, run_time).counts
+        error = F.when(F.col("files_synced").isNull(), "no_listing")
+        return counts.withColumns({"error": error} | dict.fromkeys(_CHANGES, F.lit(None)))
+    outcomes, synced = sync_once(feeds, config.origin, config.store, run_time), F.col("status") == "ok"
+    return run_summary(outcomes, of_current_file("action", is_in_sync()).alias("data_action")).select(
+        "feed_id",
+        F.when(~synced, F.col("status")).alias("error"),
+        F.when(synced, F.col("added") + F.col("updated")).alias("files_synced"),
+        *_CHANGES,
+    )
 
 
-def _statuses(copied: DataFrame, answers: DataFrame) -> DataFrame:
-    unlisted, unsaved = F.col("files_synced").isNull(), F.col("object_key").isNull()
-    return copied.join(answers, "feed_id", "left").select(
-        "feed_id",
-        F.when(unlisted | unsaved, 500).otherwise(200).alias("status_code"),
-        F.when(unlisted, "mirror").when(unsaved, "snapshot").alias("failed_stage"),
-        F.when(unlisted, "no_listing").when(unsaved, F.coalesce("outcome", F.lit("no_answer"))).alias("error"),
-        "files_synced",
-        F.col("object_key").alias("population_key"),
+def _statuses(mirrors: DataFrame, answers: DataFrame) -> DataFrame:
+    unmirrored, unsaved = F.col("error").isNotNull(), F.col("object_key").isNull()
+    return mirrors.join(answers, "feed_id", "left").withColumns(
+        {
+            "status_code": F.when(unmirrored | unsaved, 500).otherwise(200),
+            "failed_stage": F.when(unmirrored, "mirror").when(unsaved, "snapshot"),
+            "error": F.coalesce("error", F.when(unsaved, F.coalesce("outcome", F.lit("no_answer")))),
+            "population_key": F.col("object_key"),
+        }
     )

@@ -13,7 +13,7 @@ from feedwright.sources.snapshots import parse_snapshots
 def reports_from_files(
     spark: SparkSession, series_path: str, snapshot_path: str, options: reports.ReportOptions
 ) -> dict[str, DataFrame]:
-    """``population_stats``, ``best_years`` and ``combined_report``, each in its order of presentation.
+    """``population_stats``, ``best_years``, ``combined_report`` and its ``coverage``, in their order of presentation.
 
     ``series_path`` is a tab-separated file or a folder of them. Of several snapshots under
     ``snapshot_path``, the last by name is used, which is the newest since names carry the time.
@@ -25,9 +25,10 @@ def reports_from_files(
     snapshot = parse_snapshots(newest.withColumns(one_feed))
 
     stats = reports.population_stats(snapshot, options.first_year, options.last_year, "feed_id")
-    combined = reports.series_with_population(observations, snapshot, options.series_id, options.period)
+    combined, *counts = reports.combined_report(observations, snapshot, options.series_id, options.period)
     return {
         "population_stats": stats.drop("feed_id"),
         "best_years": reports.best_year(observations, options.period_prefix).orderBy("series_id"),
-        "combined_report": combined.drop("feed_id").orderBy("year"),
+        "combined_report": combined.drop("feed_id"),
+        "coverage": spark.createDataFrame([counts], "total_records bigint, records_with_population bigint"),
     }

@@ -10,7 +10,6 @@ from feedwright.operators import releases
 from feedwright.operators.observations import OBSERVATION_KEY, clean_cells, without_whole_key
 from feedwright.operators.ordering import with_position
 from feedwright.operators.series_quality import bad_rows, strict_verdicts
-from feedwright.sinks.commits import CommitFolder
 from feedwright.sinks.plain_files import write_delimited
 from feedwright.sinks.store import Store
 from feedwright.sources.data_files import file_observations, published_data_files, rejection
@@ -47,7 +46,8 @@ def load_data_files(origin_files: DataFrame, store: Store) -> DataFrame:
 
 def seed_current_values(raw_rows: DataFrame, store: Store) -> None:
     """Start the table of one value per key afresh from the stored rows."""
-    unreleased = {"published_at": F.lit(None), "update_id": F.lit(None), "change": F.lit("unchanged")}
+    unreleased = dict.fromkeys(["published_at", "update_id"], F.lit(None))
+    unreleased |= {"change": F.lit("unchanged"), "stored": F.struct("value")}
     side_by_side(
         store.spark,
         lambda: store.current_values.replace(releases.stored_values(clean_cells(raw_rows)).withColumns(unreleased)),
@@ -74,7 +74,7 @@ def rebuild_value_history(raw_rows: DataFrame, raw_updates: DataFrame, store: St
     return store.value_history.replace(releases.revision_history(clean_cells(raw_rows), clean_cells(raw_updates)))
 
 
-def export_sorted(observations: DataFrame, folder: CommitFolder) -> DataFrame:
+def export_sorted(observations: DataFrame, folder: str) -> DataFrame:
     """Publish all observations as tab-separated files in one global order, in place of the last export.
 
     Returns the rows with their ``position`` in that order.

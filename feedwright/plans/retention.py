@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import times
 from feedwright.operators.versions import RETENTION_DAYS, retention_states
+from feedwright.plans.sync import commit_manifests
 from feedwright.sinks.store import Store
+from feedwright.streaming.consumer import compact_message_log
 
 
 def expire_versions(versions: DataFrame, store: Store, cutoff: datetime, days: int = RETENTION_DAYS) -> DataFrame:
@@ -31,3 +33,11 @@ def expired_versions(store: Store) -> DataFrame:
 def expire_objects(store: Store, cutoff: datetime, days: int = RETENTION_DAYS) -> None:
     """Apply the rule to the store's own objects."""
     store.objects.drop_superseded(by=times.as_utc(cutoff) - timedelta(days=days))
+
+
+def compact_store(store: Store) -> None:
+    """Fold each table's commits into one, including the logs that jobs resume from. No job may write meanwhile."""
+    commit_manifests(store)
+    store.sync_outcomes.compact()
+    compact_message_log(store)
+    store.compact()

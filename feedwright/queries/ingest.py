@@ -30,7 +30,8 @@ def publish_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_ingest_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Mirror, snapshot and announce every feed, and return the status of each."""
-    return daily.daily_ingest(_config(spark, data_dir), run_time).drop("run_time", "error")
+    statuses = daily.daily_ingest(_config(spark, data_dir), run_time)
+    return statuses.select("feed_id", "status_code", "failed_stage", "files_synced", "population_key")
 
 
 def emit_completion_event(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

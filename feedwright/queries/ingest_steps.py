@@ -12,7 +12,7 @@ from feedwright.queries import inputs
 from feedwright.queries.defaults import RUN_TIME
 from feedwright.sinks.store import Store
 from feedwright.sources import api, manifests
-from feedwright.sources.listings import page_links
+from feedwright.sources.listings import feed_listings, page_links
 from feedwright.sources.origin import RecordedOrigin, delivered
 from feedwright.sources.snapshots import parse_snapshots
 from feedwright.sources.tables import read_table
@@ -43,10 +43,9 @@ def storage_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def downloaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the origin answers for every listed file: its status, and its size if there is a body."""
     files = inputs.files(spark, data_dir)
-    answered = files.join(RecordedOrigin(spark, data_dir).files(files), "url", "left")
-    return answered.select(
-        "feed_id", "href", "url", "status", F.octet_length("content").cast("bigint").alias("size_bytes")
-    )
+    size = F.octet_length("content").cast("bigint").alias("size_bytes")
+    answers = RecordedOrigin(spark, data_dir).files(files).select("url", "status", size)
+    return files.join(answers, "url", "left").select("feed_id", "href", "url", "status", "size_bytes")
 
 
 def file_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +78,8 @@ def vanished_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that are both listed and recorded. One is ``changed`` unless its hash could be confirmed."""
-    known = _compared(spark, data_dir).where(F.col("position").isNotNull() & F.col("entry").isNotNull())
+    outcomes = inputs.sync_outcomes(spark, data_dir).where(F.col("status") == "ok")
+    known = outcomes.where(F.col("position").isNotNull() & F.col("entry").isNotNull())
     return known.select("feed_id", "href", (F.col("action") != "unchanged").alias("changed"))
 
 
@@ -139,7 +139,9 @@ def latest_snapshot_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.sync_outcomes(spark, data_dir).where(F.col("status") == "ok")
+    feeds, pages, docs = (read_table(spark, data_dir, name) for name in ("feeds", "index_pages", "manifest_docs"))
+    files = sync_diff.pair_with_manifests(feed_listings(feeds, pages), docs, allow_empty=False)
+    return files.where(F.col("status") == "ok")
 
 
 def _stored_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwright.operators import releases
-from feedwright.plans import observations
+from feedwright.plans import labelling, observations
 from feedwright.queries import inputs
 from feedwright.queries.defaults import RESTORE_POINT
 from feedwright.sinks.store import Store
@@ -19,6 +19,12 @@ def load_series_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.load_data_files(files, Store.in_scratch(spark)).drop("raw_line")
 
 
+def build_labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's data files merged into one table, with units, seasonal flags and footnotes from its code lists."""
+    feeds, files = read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "origin_files")
+    return labelling.build_labelled_values(feeds, files, Store.in_scratch(spark))
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type and the missing cells of every column of every data file."""
     return column_profiles(published_data_files(read_table(spark, data_dir, "origin_files")))
@@ -36,7 +42,7 @@ def validate_series_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_series_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all observations as sorted tab-separated files, and give each row's place in them."""
-    folder = Store.in_scratch(spark).folder("export")
+    folder = Store.in_scratch(spark).path("export")
     exported = observations.export_sorted(inputs.observations(spark, data_dir), folder)
     return exported.select("row_id", "position", "series_id", "year", "period", "value")
 
@@ -45,7 +51,8 @@ def series_upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the releases into the stored observations, leaving each key its most recently published value."""
     store = Store.in_scratch(spark)
     observations.seed_current_values(read_table(spark, data_dir, "series_rows"), store)
-    return observations.merge_releases(read_table(spark, data_dir, "series_updates"), store).drop("update_id")
+    merged = observations.merge_releases(read_table(spark, data_dir, "series_updates"), store)
+    return merged.drop("update_id", "stored")
 
 
 def series_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,37 @@ SELECT feed_id, series_id, year, period,
     stored.value AS old_value, fresh.value AS new_value
 FROM stored FULL JOIN fresh USING (feed_id, series_id, year, period)
 WHERE row_id IS NULL OR line_no IS NULL OR stored.value IS DISTINCT FROM fresh.value"""
+
+
+def _code_list(suffix: str, *columns: str) -> str:
+    cells = ", ".join(f"{text(f"cells[list_position(header, '{name}')]")} AS {name}" for name in columns)
+    return f"""(
+    SELECT DISTINCT ON (feed_id, {columns[0]}) feed_id, {cells} FROM list_lines
+    WHERE ends_with(url, '{suffix}') AND line_no > 1 AND list_has_all(header, {list(columns)})
+    ORDER BY url, line_no DESC)"""
+
+
+BUILD_LABELLED_DATASET = f"""
+WITH {DELIVERED}, {FILE_LINES},
+owned AS (SELECT feed_id, url, content FROM feeds JOIN delivered ON regexp_extract(url, '^.*/') = index_url),
+list_lines AS (
+    SELECT feed_id, url, generate_subscripts(lines, 1) AS line_no, string_split(unnest(lines), chr(9)) AS cells,
+        list_transform(string_split(lines[1], chr(9)), lambda cell: {text("cell")}) AS header
+    FROM (
+        SELECT *, string_split(regexp_replace(try(decode(content)), '^' || chr(65279), ''), chr(10)) AS lines
+        FROM owned WHERE ends_with(url, '.series') OR ends_with(url, '.footnote'))),
+winners AS (
+    SELECT * FROM owned JOIN file_lines USING (url) WHERE {WHOLE_KEY}
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_id, series_id, year, period
+        ORDER BY ends_with(url, '.data.0.Current') DESC, url, line_no DESC) = 1),
+labels AS MATERIALIZED {_code_list(".series", "series_id", "seasonal", "unit")},
+notes AS (
+    SELECT feed_id, map(list(code), list(text)) AS texts
+    FROM {_code_list(".footnote", "code", "text")} WHERE code IS NOT NULL GROUP BY ALL)
+SELECT feed_id, series_id, year, period, value, url AS source_url, seasonal, unit, nullif(array_to_string(
+    list_transform(string_split(footnote_codes, ','), lambda code: coalesce(texts[{text("code")}], {text("code")})),
+    '; '), '') AS footnotes
+FROM winners
+LEFT JOIN labels USING (feed_id, series_id)
+LEFT JOIN notes USING (feed_id)"""

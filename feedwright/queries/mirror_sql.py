@@ -1,6 +1,15 @@
 """The results of the runs in ``mirror``, stated in DuckDB's SQL."""
 
-from feedwright.queries.inputs_sql import COPIES, DELIVERED, LINKS, LISTED, MANIFESTS, SYNC_ACTIONS, resolved
+from feedwright.queries.inputs_sql import (
+    COPIES,
+    DELIVERED,
+    LINKS,
+    LISTED,
+    MANIFESTS,
+    STORED_RESPONSES,
+    SYNC_ACTIONS,
+    resolved,
+)
 
 EXTRACT_LINKS = f"WITH {LINKS} SELECT page_url, position, href, is_file FROM links"
 
@@ -71,6 +80,33 @@ QUALIFY row_number() OVER (PARTITION BY feed_id, object_key ORDER BY position DE
 
 SYNC_FULL = f"WITH {COPIES} SELECT * EXCLUDE (position) FROM copies"
 
+_PATH = "feed_id || '/' || object_key.replace('%', '%25').replace(':', '%3A').replace('//', '/%/') AS path"
+
+PUBLISH_MIRROR_FILES = f"""
+WITH {COPIES}
+SELECT feed_id, object_key, {_PATH}, arg_max(file_hash, position) AS etag FROM copies WHERE copied GROUP BY ALL"""
+
+PUBLISH_FIXED_PATHS = f"""
+WITH {SYNC_ACTIONS}, {STORED_RESPONSES},
+published(feed_id, object_key, kind, file_hash, items, stamp) AS (
+    SELECT feed_id, object_key, 'file', arg_max(new_hash, position), NULL::BIGINT, NULL::VARCHAR
+    FROM actions WHERE action IN ('added', 'updated') GROUP BY feed_id, object_key
+    UNION ALL
+    SELECT feed_id, 'bls-data/sync_metadata.json', 'manifest', NULL,
+        count(*) FILTER (action = 'added' OR recorded AND action <> 'deleted'), '2024-03-01T02:00:00.000000'
+    FROM actions GROUP BY feed_id
+    UNION ALL
+    SELECT feed_id, 'bls-data/sync_metadata.json', 'manifest', NULL,
+        CASE WHEN NOT corrupt THEN (SELECT count(*) FROM entries WHERE entries.feed_id = manifests.feed_id) END,
+        CASE WHEN NOT corrupt THEN json_extract_string(tree, '$.last_sync') END
+    FROM manifests WHERE feed_id NOT IN (SELECT feed_id FROM actions)
+    UNION ALL
+    SELECT feed_id, object_key, 'snapshot', NULL, record_count, fetched_at FROM stored_responses
+    UNION ALL
+    SELECT feed_id, 'api-data/population_data_latest.json', 'latest', NULL, record_count, fetched_at
+    FROM stored_responses WHERE is_latest)
+SELECT feed_id, object_key, kind, {_PATH}, file_hash, items, stamp FROM published"""
+
 DUPLICATE_CONTENT_GROUPS = f"""
 WITH {DELIVERED}
 SELECT file_hash, count(*) AS copies, min(url) AS first_url, arg_min(size_bytes, url) AS size_bytes,

@@ -32,8 +32,3 @@ def runs() -> dict[str, Run]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def sql_statement(run: Run) -> str | None:
-    """The DuckDB statement of a run's result, if SQL can state it."""
-    return getattr(import_module(f"{run.__module__}_sql"), run.__name__.upper(), None)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells
+from feedwright.functions.reuse import shared
 from feedwright.operators import cleaning, reports
 from feedwright.operators.observations import OBSERVATION_KEY, is_bad_cell
 from feedwright.operators.ordering import counts_and_sample
@@ -79,7 +80,7 @@ def best_year_preview(spark: SparkSession, data_dir: str, count: int = 10) -> Da
 
 def best_year_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's first series and their best years, packed into a JSON list of records."""
-    years = best_year_per_feed(spark, data_dir).drop("value")
+    years = shared(best_year_per_feed(spark, data_dir).drop("value"))
     samples = counts_and_sample(years, "feed_id", ["series_id"], REPORTS.sample_size, {"total_series": F.lit(True)})
     return samples.withColumn("sample", F.to_json("sample", {"ignoreNullFields": "false"}))
 

@@ -1,5 +1,7 @@
 """The standing reports, and other joins of the series with population."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from feedwright.queries.defaults import REPORTS
 from feedwright.sinks.store import Store
 from feedwright.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def report_population_stats(
     spark: SparkSession, data_dir: str, first_year: int = REPORTS.first_year, last_year: int = REPORTS.last_year
@@ -36,11 +40,12 @@ def report_series_population(
 ) -> DataFrame:
     """One series and period, feed by feed and year by year, beside the population where it is known.
 
-    Evaluating it also counts all rows and those with a population, as the observed metric ``coverage``.
+    The numbers of all rows and of those with a population are logged; ``reports.combined_report`` returns them.
     """
     observations = inputs.observations(spark, data_dir, series_id=series_id, period=period)
-    joined = reports.series_with_population(observations, inputs.snapshots(spark, data_dir), series_id, period)
-    return joined.orderBy("feed_id", "year", "population", "value").observe("coverage", *reports.coverage_counts())
+    report = reports.combined_report(observations, inputs.snapshots(spark, data_dir), series_id, period)
+    _log.info("%d rows, %d of them with a population", report.total_records, report.records_with_population)
+    return report.rows
 
 
 def report_bundle(spark: SparkSession, data_dir: str, options: reports.ReportOptions = REPORTS) -> DataFrame:

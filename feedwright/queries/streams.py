@@ -1,16 +1,19 @@
 """The queue and the streaming jobs. Each stream replays its table in several batches and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedwright.layout import LATEST_SNAPSHOT_KEY
 from feedwright.operators import notices
 from feedwright.operators.reports import ReportOptions, bundle_figures
+from feedwright.plans.snapshots import raise_notices
 from feedwright.queries.defaults import REPORTS
 from feedwright.sinks.store import Store
-from feedwright.sources.messages import message_records
+from feedwright.sources.messages import message_records, notice_records
 from feedwright.sources.tables import read_table
 from feedwright.streaming import monitors, tables
 from feedwright.streaming.consumer import QueueConsumer
-from feedwright.streaming.inputs import replay_table
+from feedwright.streaming.inputs import replay_table, store_messages
 from feedwright.streaming.report_inputs import TableInputs
 from feedwright.streaming.runtime import run_until_idle
 
@@ -40,11 +43,26 @@ def stream_refresh_reports(spark: SparkSession, data_dir: str, options: ReportOp
     return consumer.counts().join(bundle_figures(store.reports.read()), "feed_id", "left")
 
 
+def stream_snapshot_to_reports(spark: SparkSession, data_dir: str, options: ReportOptions = REPORTS) -> DataFrame:
+    """Store API answers as they come, and let the notices of those writes refresh their feeds' reports."""
+    store, feeds = Store.in_scratch(spark), read_table(spark, data_dir, "feeds")
+    run_until_idle(tables.keep_snapshots(feeds, replay_table(spark, data_dir, "api_responses"), store))
+    raise_notices(store)
+    QueueConsumer(store, TableInputs(spark, data_dir, store), options).drain(store_messages(store))
+
+    announced = notice_records(store.message_log.read()).where(F.col("object_key") != LATEST_SNAPSHOT_KEY)
+    counts = announced.groupBy("feed_id").agg(F.count_distinct("object_key").alias("snapshots"))
+    last_try = F.max_by("reason", F.struct("sent_at", "attempts"))
+    outcomes = store.message_log.read().groupBy("feed_id").agg(F.coalesce(last_try, F.lit("ok")).alias("outcome"))
+    figures = bundle_figures(store.reports.read(), "snapshot_time").withColumnRenamed("snapshot_time", "fetched_at")
+    return counts.join(outcomes, "feed_id").join(figures, "feed_id", "left")
+
+
 def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that end in quarantine after three failed attempts, and why."""
     consumer = QueueConsumer(Store.in_scratch(spark), TableInputs(spark, data_dir))
     consumer.drain(replay_table(spark, data_dir, "queue_messages"))
-    return consumer.quarantine().drop("part")
+    return consumer.quarantine().drop("part", "error")
 
 
 def stream_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

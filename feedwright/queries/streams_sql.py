@@ -5,12 +5,14 @@ from feedwright.queries.inputs_sql import (
     BUNDLES,
     NEWEST_RECORDS,
     OBSERVATIONS,
+    STORED_RESPONSES,
     UPDATES,
     WHOLE_KEY,
     figures_if,
     json_integer,
     json_text,
     parsed,
+    records_of,
     utc,
 )
 
@@ -67,6 +69,20 @@ counted AS (
     FROM verdicts GROUP BY ALL)
 SELECT counted.*, {figures_if("processed_records > 0")} FROM counted LEFT JOIN bundles USING (feed_id)"""
 
+STREAM_SNAPSHOT_TO_REPORTS = f"""
+WITH {STORED_RESPONSES}, {OBSERVATIONS},
+envelopes AS (
+    SELECT response_id AS snapshot_id, feed_id, fetched_at AS written_at, json_object('data', tree)::VARCHAR AS doc
+    FROM responses WHERE response_id IN (SELECT response_id FROM stored_responses WHERE is_latest)),
+{records_of("envelopes")}, {BUNDLES},
+outcomes AS (
+    SELECT feed_id, count(*) AS snapshots, max(fetched_at) AS newest,
+        CASE WHEN feed_id IN (SELECT feed_id FROM series_rows) THEN 'ok' ELSE 'no_series' END AS outcome
+    FROM stored_responses GROUP BY feed_id)
+SELECT feed_id, snapshots, outcome, CASE WHEN outcome = 'ok' THEN newest END AS fetched_at,
+    {figures_if("outcome = 'ok'")}
+FROM outcomes LEFT JOIN bundles USING (feed_id)"""
+
 STREAM_DEAD_LETTER = f"""
 WITH {_VERDICTS} SELECT message_id, feed_id, sent_at, body, reason, 3 AS attempts
 FROM verdicts WHERE reason IS NOT NULL"""

@@ -33,10 +33,12 @@ COPY_OUTCOMES = """feed_id bigint, readable boolean, href string, position int,
     copied boolean, size_bytes bigint, file_hash string"""
 COPY_COUNTS = "feed_id bigint, files_synced bigint"
 INGEST_STATUSES = """run_time timestamp, feed_id bigint, status_code int, failed_stage string, error string,
-    files_synced bigint, population_key string"""
+    files_synced bigint, population_key string, added bigint, updated bigint, deleted bigint, data_action string"""
 COMPLETION_EVENTS = "feed_id bigint, type string, timestamp string, bls_files bigint, population_key string"
-FILE_RECEIPTS = "feed_id bigint, object_key string, path string, error string"
-PUBLISHED_FILES = f"root string, {FILE_RECEIPTS}"
+FILE_RECEIPTS = "feed_id bigint, object_key string, path string"
+PUBLISHED_FILES = f"root string, {FILE_RECEIPTS}, kind string, etag string, withdrawn boolean"
+REPAIRS = """run_time timestamp, feed_id bigint, object_key string, href string, url string, problem string,
+    action string, size_bytes bigint, file_hash string"""
 VERSION_STATES = f"{OBJECT_VERSIONS}, superseded_at timestamp, state string"
 
 # Curated observations.
@@ -44,7 +46,10 @@ OBSERVATIONS = f"row_id bigint, feed_id bigint, {TYPED_CELLS}"
 STRICT_VERDICTS = """feed_id bigint, row_count bigint, bad_years bigint, bad_values bigint,
     first_bad_row_id bigint, accepted boolean"""
 FILE_LINES = f"url string, line_no bigint, {TYPED_CELLS}, ragged boolean, raw_line string"
-CURRENT_VALUES = f"{TYPED_CELLS}, published_at timestamp, update_id bigint, change string"
+LABELLED_VALUES = f"""feed_id bigint, {OBSERVATION_KEY}, value double, source_url string,
+    seasonal string, unit string, footnotes string"""
+CURRENT_VALUES = f"""{TYPED_CELLS}, published_at timestamp, update_id bigint, change string,
+    stored struct<value: double>"""
 RELEASED_VALUES = f"{OBSERVATION_KEY}, value double, published_at timestamp, update_id bigint, prints bigint"
 VALUE_HISTORY = f"{OBSERVATION_KEY}, version int, value double, valid_from timestamp, valid_to timestamp"
 
@@ -58,14 +63,15 @@ REPORT_BUNDLES = f"""feed_id bigint,
     population_stats struct<mean double, std double, years_analyzed array<int>>,
     best_years struct<total_series bigint, sample array<struct<series_id string, year int, value double>>>,
     combined_report struct<total_records bigint, records_with_population bigint,
-        sample array<struct<{OBSERVATION_KEY}, value double, population bigint>>>"""
+        sample array<struct<{OBSERVATION_KEY}, value double, population bigint>>>,
+    snapshot_time string"""
 POPULATION_HISTORY = """snapshot_id bigint, feed_id bigint, written_at timestamp,
     value_count bigint, mean double, std double, day date"""
 
 # The queue and its monitors.
 ARRIVAL_EVENTS = """version_id bigint, feed_id bigint, object_key string, written_at timestamp,
     size_bytes bigint, etag string"""
-MESSAGE_LOG = f"{QUEUE_MESSAGES}, part int, reason string, attempts int, state string"
+MESSAGE_LOG = f"{QUEUE_MESSAGES}, part int, reason string, error string, attempts int, state string"
 HOURLY_COUNTS = "hour_start timestamp, kind string, deliveries bigint, messages bigint, feed_count bigint"
 MESSAGE_SLOTS = "feed_id bigint, slot bigint, first_sent_at timestamp, last_sent_at timestamp, messages bigint"
 SIGHTINGS = """feed_id bigint, object_key string, etag string, slot bigint, seen_at timestamp,
@@ -75,4 +81,5 @@ NOTICE_MATCHES = "version_id bigint, feed_id bigint, object_key string, notices
 # Input that was set aside.
 REJECTED_RESPONSES = f"{API_RESPONSES}, reason string"
 REJECTED_FILES = "url string, reason string, content binary"
+KEYLESS_LINES = f"feed_id bigint, {FILE_LINES}"
 REJECTED_ROWS = f"{SERIES_ROWS}, bad_columns array<string>"

@@ -3,14 +3,22 @@
 Every write goes to a new numbered subfolder, and counts once Spark has put its ``_SUCCESS`` marker
 there. So a job that stops halfway changes nothing that readers see, a job may read the data it is
 replacing, and no file is ever overwritten or removed. A folder has one writer at a time.
+
+Commits are grouped in blocks of a thousand, so finding the newest ones does not list the whole history.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from feedwright.sinks.paths import exists, names_in
+
 COMMIT_COLUMN = "commit"
 NUMBER_WIDTH = 9
+COMMITS_PER_BLOCK = 1000
 
 
 @dataclass(frozen=True)
@@ -41,45 +49,53 @@ class CommitFolder:
     spark: SparkSession
     path: str
 
+    def newest_first(self) -> Iterator[Commit]:
+        """The finished commits. Older blocks are listed only if the caller reads that far."""
+        return (commit for commit in self._begun() if exists(self.spark, f"{self.location(commit)}/_SUCCESS"))
+
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        finished = sorted(marker.getParent().getName() for marker in self._glob("/_SUCCESS"))
-        return [Commit.parse(name) for name in finished]
+        return list(self.newest_first())[::-1]
+
+    def latest(self, label_prefix: str = "") -> Commit | None:
+        """The newest finished commit whose label starts so."""
+        return next((commit for commit in self.newest_first() if commit.label.startswith(label_prefix)), None)
+
+    def last_with(self, label: str) -> list[Commit]:
+        """The newest finished commits, as far back as they have this label."""
+        return list(takewhile(lambda commit: commit.label == label, self.newest_first()))
 
     def live_commits(self) -> list[Commit]:
-        """The commits that make up the present content. Any other subfolder is safe to expire."""
-        commits = self.commits()
-        start = max((place for place, commit in enumerate(commits) if commit.base), default=0)
-        return commits[start:]
+        """The commits that make up the present content, oldest first. Any other subfolder is safe to expire."""
+        live = []
+        for commit in self.newest_first():
+            live.append(commit)
+            if commit.base:
+                break
+        return live[::-1]
 
     def has(self, label: str) -> bool:
-        """Whether the unit of work with this label has been committed."""
-        return any(commit.label == label for commit in self.commits())
+        """Whether ``JOB.STEP`` is the last step that this job has committed here."""
+        latest = self.latest(label.rpartition(".")[0] + ".")
+        return latest is not None and latest.label == label
+
+    def next_number(self) -> int:
+        """The number that the next write will take."""
+        return next((commit.number for commit in self._begun()), 0) + 1
 
     def location(self, commit: Commit) -> str:
         """Where a commit's files lie."""
-        return f"{self.path}/{commit.name}"
+        return f"{self.path}/block={commit.number // COMMITS_PER_BLOCK:0{NUMBER_WIDTH}d}/{commit.name}"
 
     def write(self, writer: DataFrameWriter, base: bool = False, label: str = "") -> Commit:
         """Run a configured writer into the next subfolder."""
-        taken = [Commit.parse(folder.getName()).number for folder in self._glob("")]
-        commit = Commit(max(taken, default=0) + 1, base, label)
+        if not re.fullmatch(r"[\w.-]*", label):
+            raise ValueError(f"A label has only letters, digits, dots and dashes, unlike {label!r}.")
+        commit = Commit(self.next_number(), base, label)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(self.location(commit))
         return commit
 
-    def _glob(self, suffix: str) -> list:
-        filesystem, pattern = _locate(self.spark, f"{self.path}/{COMMIT_COLUMN}=*{suffix}")
-        return [status.getPath() for status in filesystem.globStatus(pattern) or []]
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path as a full URI, which means the same on every machine of the cluster."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toUri().toString()
-
-
-def _locate(spark: SparkSession, path: str) -> tuple:
-    """Hadoop's file system and path objects, so that any storage the cluster can reach will do."""
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    def _begun(self) -> Iterator[Commit]:
+        for block in reversed(names_in(self.spark, self.path, r"block=\d+")):
+            names = names_in(self.spark, f"{self.path}/{block}", rf"{COMMIT_COLUMN}=\d+-[\w.-]+")
+            yield from map(Commit.parse, reversed(names))

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import times
-from feedwright.operators.joins import join_summary
+from feedwright.operators.joins import join_summary, stage_for_join
 from feedwright.operators.ordering import first_per
 from feedwright.sinks.tables import Table
 
 _OBJECT = ["feed_id", "object_key"]
+_VERSION = [*_OBJECT, "generation", "sequence"]
 
 
 def string_map(**values: Column) -> Column:
@@ -33,13 +34,12 @@ class ObjectLog:
     def put(self, objects: DataFrame, label: str = "") -> DataFrame:
         """Store rows ``feed_id, object_key, sequence, written_at, metadata, content``, all or none.
 
-        Null content removes the object, whether or not it exists. Of rows that share a key, the one with
-        the greatest ``sequence`` becomes current.
+        Null content removes the object, whether or not it exists. Rows that share a key must differ in
+        ``sequence``, and the greatest becomes current.
         """
-        commits = self.table.folder.commits()
         versions = objects.withColumns(
             {
-                "generation": F.lit(commits[-1].number + 1 if commits else 1),
+                "generation": F.lit(self.table.folder.next_number()),
                 "is_delete_marker": F.col("content").isNull(),
                 "size_bytes": F.octet_length("content"),
                 "etag": F.md5("content"),
@@ -49,22 +49,38 @@ class ObjectLog:
 
     def put_if_newer(self, objects: DataFrame, prefix: str) -> None:
         """Like ``put`` for keys under ``prefix``, but skip those that hold the same bytes or were written later."""
-        current = self.current().where(F.col("object_key").startswith(prefix))
+        current = self.heads().where(F.col("object_key").startswith(prefix))
         recency = F.struct("written_at", F.col("sequence").cast("bigint").alias("sequence"))
         held = current.select(*_OBJECT, recency.alias("held"), F.col("etag").alias("held_etag"))
-        is_new = (recency >= F.col("held")) & (F.md5("content") != F.col("held_etag"))
+        is_new = (recency > F.col("held")) | ((recency == F.col("held")) & (F.md5("content") != F.col("held_etag")))
         self.put(objects.join(held, _OBJECT, "left").where(F.col("held").isNull() | is_new))
 
     def drop_superseded(self, by: datetime) -> None:
-        """Rewrite the log without the versions that had been replaced or removed ``by`` that time."""
-        versions, order = self.table.read(), F.struct("generation", "sequence")
+        """Rewrite the log without the versions that had been replaced or removed ``by`` that time, if there are any."""
+        versions, order = self.table.read().drop("content"), F.struct("generation", "sequence")
         grouped = versions.where(F.col("written_at") <= times.instant(by)).groupBy(*_OBJECT)
-        joined = join_summary(versions, grouped.agg(F.max(order).alias("current_then")), _OBJECT, "left")
-        self.table.replace(joined.where(F.col("current_then").isNull() | (order >= F.col("current_then"))))
+        joined = join_summary(versions, grouped.agg(F.max(order).alias("current_then")), _OBJECT)
+        expired = joined.where(order < F.col("current_then")).select(_VERSION)
+        expired, measures = stage_for_join(expired, "expired-objects", versions=F.count("*"))
+        if measures["versions"]:
+            self.table.replace(self.table.read().join(expired, _VERSION, "left_anti"))
+
+    def heads(self) -> DataFrame:
+        """The live objects without their bodies, none of which is read."""
+        return _live(self.table.read().drop("content"))
+
+    def with_bodies(self, heads: DataFrame) -> DataFrame:
+        """The stored versions that some of the ``heads`` name.
+
+        Only the generations that hold one are read. As long as the names can be broadcast, no body is shuffled.
+        """
+        names, measures = stage_for_join(heads.select(_VERSION), "versions", generations=F.collect_set("generation"))
+        versions = self.table.read().where(F.col("generation").isin(list(measures["generations"])))
+        return versions.join(names, _VERSION, "left_semi")
 
     def current(self) -> DataFrame:
-        """The live objects. Filter on the key and select few columns, and Spark skips the other bodies."""
-        return _live(self.table.read())
+        """The live objects with their bodies."""
+        return self.with_bodies(self.heads())
 
     def measured(self) -> DataFrame:
         """The live objects without their bodies, with size and ``etag`` taken afresh from the stored bytes."""

@@ -10,7 +10,7 @@ from feedwright.scratch import new_folder
 from feedwright.session import configure
 from feedwright.sinks.commits import CommitFolder
 from feedwright.sinks.objects import ObjectLog
-from feedwright.sinks.tables import Table
+from feedwright.sinks.tables import DailyLog, Table
 
 
 class Store:
@@ -30,17 +30,20 @@ class Store:
         self.objects = ObjectLog(table("objects", schemas.OBJECTS))
         self.manifests = table("manifests", schemas.MANIFEST_DOCS, by_feed)
         self.completion_events = table("events/completion", schemas.COMPLETION_EVENTS, file_format="json")
+        self.object_notices = table("events/notices", schemas.QUEUE_MESSAGES)
         self.version_states = table("retention/versions", schemas.VERSION_STATES, partition_by=["state"])
 
-        self.sync_outcomes = table("runs/sync", schemas.SYNC_OUTCOMES)
+        self.sync_outcomes = table("runs/sync", schemas.SYNC_OUTCOMES, by_feed)
         self.copy_outcomes = table("runs/copy", schemas.COPY_OUTCOMES, by_feed)
         self.copy_counts = table("runs/copy_counts", schemas.COPY_COUNTS, by_feed)
         self.ingest_statuses = table("runs/ingest", schemas.INGEST_STATUSES, ["run_time", "feed_id"])
         self.strict_verdicts = table("runs/strict", schemas.STRICT_VERDICTS, by_feed)
-        self.published_files = table("runs/publish", schemas.PUBLISHED_FILES)
+        self.published_files = table("runs/publish", schemas.PUBLISHED_FILES, ["root", "feed_id", "object_key"])
+        self.repairs = table("runs/repair", schemas.REPAIRS)
 
         self.observations = table("curated/observations", schemas.OBSERVATIONS, by_feed)
         self.file_lines = table("curated/file_lines", schemas.FILE_LINES, by_url)
+        self.labelled_values = table("curated/labelled_values", schemas.LABELLED_VALUES, by_feed)
         self.current_values = table("curated/current_values", schemas.CURRENT_VALUES, by_observation)
         self.released_values = table("curated/released_values", schemas.RELEASED_VALUES, by_observation)
         self.value_history = table("curated/value_history", schemas.VALUE_HISTORY)
@@ -54,7 +57,7 @@ class Store:
         self.message_log = table("queue/messages", schemas.MESSAGE_LOG, partition_by=["state"])
         self.hourly_counts = table("queue/hourly_counts", schemas.HOURLY_COUNTS, ["hour_start", "kind"])
         self.message_slots = table("queue/message_slots", schemas.MESSAGE_SLOTS, ["feed_id", "slot"])
-        self.sightings = table("queue/sightings", schemas.SIGHTINGS)
+        self.sightings = DailyLog(self.spark, self.path("queue/sightings"), schemas.SIGHTINGS)
         self.notice_matches = table("queue/notice_matches", schemas.NOTICE_MATCHES, ["version_id"])
 
         self.rejected_responses = table("quarantine/responses", schemas.REJECTED_RESPONSES, ["response_id"])
@@ -62,6 +65,7 @@ class Store:
         self.rejected_rows = table("quarantine/bad_cells", schemas.REJECTED_ROWS, by_feed)
         self.rejected_snapshots = table("quarantine/snapshots", schemas.SNAPSHOT_DOCS, by_snapshot)
         self.keyless_rows = table("quarantine/keyless_rows", schemas.SERIES_ROWS)
+        self.keyless_lines = table("quarantine/keyless_lines", schemas.KEYLESS_LINES, by_feed)
         self.keyless_updates = table("quarantine/keyless_updates", schemas.SERIES_UPDATES, ["update_id"])
 
     @classmethod
@@ -78,8 +82,8 @@ class Store:
         return CommitFolder(self.spark, self.path(name))
 
     def compact(self) -> None:
-        """Compact every table but the objects, which retention rewrites, and the logs that jobs resume from."""
-        exempt = [self.objects.table, self.sync_outcomes, self.completion_events, self.message_log]
+        """Compact every table but the objects, the events that streams follow, and the logs that jobs resume from."""
+        exempt = [self.objects.table, self.completion_events, self.object_notices, self.sync_outcomes, self.message_log]
         for table in self._tables:
             if table not in exempt:
                 table.compact()

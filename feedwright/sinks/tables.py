@@ -1,14 +1,15 @@
 """Tables with a declared schema that can be appended to, replaced, or replaced key by key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.sinks.commits import COMMIT_COLUMN, NUMBER_WIDTH, Commit, CommitFolder
+from feedwright.sinks.paths import exists
 
 _CLEARED = "_cleared"
 
@@ -30,7 +31,7 @@ class Table:
     def write(self, rows: DataFrame, label: str = "", clearing: DataFrame | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. Keys in ``clearing`` are replaced even without a new row."""
         declared = rows.to(self._fields)
-        if clearing is not None and self.folder.commits():
+        if clearing is not None and self.folder.latest():
             cleared = clearing.select(*self.keys, F.lit(True).alias(_CLEARED)).distinct()
             declared = declared.unionByName(cleared, allowMissingColumns=True)
         return self._commit(declared, False, label)
@@ -51,9 +52,9 @@ class Table:
             rows = rows.join(newest, [*same_key, _commit_number() < F.col("_newest")], "left_anti")
         return self._visible(rows)
 
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """The rows of one write."""
-        return self._visible(self._scan([commit]))
+    def read_commits(self, *commits: Commit) -> DataFrame:
+        """The rows of just these writes, whether or not later ones replaced them."""
+        return self._visible(self._scan(commits))
 
     def compact(self) -> None:
         """Fold the live commits into one, so that reading is a plain scan again."""
@@ -66,7 +67,7 @@ class Table:
 
     def _commit(self, rows: DataFrame, base: bool, label: str) -> DataFrame:
         writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
-        return self.read_commit(self.folder.write(writer.option("ignoreNullFields", False), base, label))
+        return self.read_commits(self.folder.write(writer.option("ignoreNullFields", False), base, label))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self.schema}, {_CLEARED} boolean, {COMMIT_COLUMN} string"
@@ -80,5 +81,27 @@ class Table:
         return (rows.where(F.col(_CLEARED).isNull()) if self.keys else rows).select(self._fields.names)
 
 
+@dataclass(frozen=True)
+class DailyLog:
+    """Parquet files in one folder per ``day`` number, for rows that do no harm if a repeated write doubles them.
+
+    Reading some days touches no other, however long the log has grown.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their days."""
+        declared = rows.to(StructType.fromDDL(f"{self.schema}, day bigint"))
+        declared.hint("rebalance", "day").write.partitionBy("day").mode("append").parquet(self.path)
+
+    def read(self, days: Iterable[int]) -> DataFrame:
+        """The rows of these days."""
+        folders = [folder for day in days if exists(self.spark, folder := f"{self.path}/day={day}")]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
 def _commit_number() -> Column:
     return F.substring(COMMIT_COLUMN, 1, NUMBER_WIDTH).cast("int")

@@ -26,27 +26,36 @@ def published_data_files(files: DataFrame) -> DataFrame:
 @reusable
 def rejection() -> Column:
     """Why the file in ``content`` cannot be loaded: ``invalid_utf8``, ``missing_columns``, or null if it can."""
-    lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), _header())
-    return F.when(~F.is_valid_utf8(_text()), "invalid_utf8").when(F.size(lacking) > 0, "missing_columns")
+    return F.when(~F.is_valid_utf8(_text()), "invalid_utf8").when(_lacks(REQUIRED_COLUMNS), "missing_columns")
 
 
-def file_observations(files: DataFrame, *keys: str) -> DataFrame:
+def file_observations(files: DataFrame, *keys: str, keep_headers: bool = False) -> DataFrame:
     """One cleaned observation per data line of every loadable file, beside the ``keys`` that name the file.
 
-    Short lines are padded and long ones cut. Both are flagged ``ragged`` and keep their ``raw_line``.
+    Short lines are padded and long ones cut. Both are flagged ``ragged`` and keep their ``raw_line``. With
+    ``keep_headers``, a header gives a row of nulls, so that a file without data lines still shows.
     """
-    lines = _lines(files, keys, _column_places().alias("places")).where(F.col("line_no") > 1)
+    is_data = F.col("line_no") > 1
+    lines = _lines(files.where(rejection().isNull()), keys, _column_places(CELL_COLUMNS).alias("places"))
     ragged = F.size("cells") != F.col("places.width")
-    raw = lines.select(
+    raw = lines.where(is_data | F.lit(keep_headers)).select(
         *keys,
         "line_no",
-        *(F.get("cells", f"places.{name}").alias(name) for name in CELL_COLUMNS),
+        *(F.when(is_data, F.get("cells", f"places.{name}")).alias(name) for name in CELL_COLUMNS),
         ragged.alias("ragged"),
         F.when(ragged, F.regexp_replace("line", r"\r\z", "")).alias("raw_line"),
     )
     return clean_cells(raw)
 
 
+def code_list(files: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    """``line_no`` and the trimmed ``columns`` of each line, from the files that are UTF-8 and have them all."""
+    readable = files.where(F.when(F.is_valid_utf8(_text()), ~_lacks(columns)))
+    lines = _lines(readable, keys, _column_places(columns).alias("places")).where(F.col("line_no") > 1)
+    raw = lines.select(*keys, "line_no", *(F.get("cells", f"places.{name}").alias(name) for name in columns))
+    return raw.withColumns({name: cells.to_text(name) for name in columns})
+
+
 def column_profiles(files: DataFrame) -> DataFrame:
     """For every header column of every loadable file: its inferred type and its count of missing cells."""
     cell = F.col("cell")
@@ -58,7 +67,7 @@ def column_profiles(files: DataFrame) -> DataFrame:
     )
     # The header line stays in, without a type, so that a file without data lines still has its columns.
     typed = (
-        _lines(files, ["url"], _header().alias("header"))
+        _lines(files.where(rejection().isNull()), ["url"], _header().alias("header"))
         .select("url", "line_no", "cells", F.posexplode_outer("header").alias("index", "column_name"))
         .withColumn("cell", F.get("cells", "index"))
         .withColumn("cell", cells.to_text("cell"))
@@ -72,14 +81,13 @@ def column_profiles(files: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame, keys: Sequence[str], about_header: Column) -> DataFrame:
-    """``line_no, line, cells`` for the non-blank lines of the loadable files, beside ``keys`` and ``about_header``.
+    """``line_no, line, cells`` for the non-blank lines of the files, beside ``keys`` and ``about_header``.
 
     The task that reads a file only cuts it into blocks of lines. The blocks are dealt out before the costly
     work on cells, so one huge file keeps the whole cluster busy rather than one core.
     """
     block = rf"(?:[^\n]*+\n|[^\n]++\z){{1,{LINES_PER_BLOCK}}}+"
-    loadable = files.where(rejection().isNull())
-    cut = loadable.select(*keys, about_header, F.regexp_extract_all(_text(), F.lit(block), 0).alias("blocks"))
+    cut = files.select(*keys, about_header, F.regexp_extract_all(_text(), F.lit(block), 0).alias("blocks"))
     blocks = cut.select("*", F.posexplode_outer("blocks").alias("block_no", "block")).drop("blocks")
     spread = blocks.repartition(*keys, "block_no")
     lines = spread.select("*", F.posexplode(F.split("block", "\n")).alias("offset", "line"))
@@ -101,12 +109,15 @@ def _header() -> Column:
     return F.transform(F.split(first_line, "\t"), cells.strip)
 
 
-@reusable
-def _column_places() -> Column:
-    """The header's ``width``, and where each known column first occurs in it: from 0, or -1 if it does not."""
+def _lacks(columns: Sequence[str]) -> Column:
+    return F.size(F.array_except(F.lit(list(columns)), _header())) > 0
+
+
+def _column_places(columns: Sequence[str]) -> Column:
+    """The header's ``width``, and where each of the columns first occurs in it: from 0, or -1 if it does not."""
 
     def places(header: Column) -> Column:
-        found = [(F.array_position(header, name) - 1).cast("int").alias(name) for name in CELL_COLUMNS]
+        found = [(F.array_position(header, name) - 1).cast("int").alias(name) for name in columns]
         return F.struct(F.size(header).alias("width"), *found)
 
     return bind(_header(), places)

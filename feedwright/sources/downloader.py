@@ -7,20 +7,37 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from email.message import Message
 from http.client import HTTPException
+from typing import NamedTuple
 
 import pyarrow as pa
 
 from feedwright.sources.origin import HTTP_OK
 
-# Takes a URL, headers and a timeout in seconds; gives status and body, or raises OSError.
-Transport = Callable[[str, Mapping[str, str], float], tuple[int, bytes | None]]
+
+class Answer(NamedTuple):
+    """What a host said."""
+
+    status: int | None
+    body: bytes | None
+    content_type: str | None = None
+
+
+# Takes a URL, headers and a timeout in seconds; gives the fields of an ``Answer``, or raises OSError.
+Transport = Callable[[str, Mapping[str, str], float], tuple]
+
+# The kinds of request, and the media types that each asks for.
+ACCEPTED_TYPES = {"index": "text/html", "file": "*/*", "api": "application/json"}
 
 DOWNLOADS = pa.schema(
     [
+        ("kind", pa.string()),
         ("url", pa.string()),
+        ("caller", pa.string()),
         ("status", pa.int32()),
         ("content", pa.binary()),
+        ("content_type", pa.string()),
         ("error", pa.string()),
         ("attempts", pa.int32()),
         ("fetched_at", pa.timestamp("us", "UTC")),
@@ -29,23 +46,37 @@ DOWNLOADS = pa.schema(
 _FLUSH_BYTES = 32 * 2**20
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, bytes]:
+def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
     """One GET request. Links come from foreign pages, so schemes such as ``file:`` are refused."""
     if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
         raise ValueError("not an HTTP URL")
     address = urllib.parse.quote(url.partition("#")[0], safe="%/:?@!$&'()*+,;=[]")
     try:
         with urllib.request.urlopen(urllib.request.Request(address, headers=dict(headers)), timeout=timeout) as answer:
-            return answer.status, answer.read()
+            return Answer(answer.status, answer.read(), answer.headers.get("Content-Type"))
     except urllib.error.HTTPError as refusal:
-        return refusal.code, refusal.read()
+        return Answer(refusal.code, refusal.read(), refusal.headers.get("Content-Type"))
+
+
+def page_text(body: bytes | None, content_type: str | None) -> str | None:
+    """A page in the charset that its type names. Without one, a text type is ISO-8859-1 and anything else UTF-8."""
+    if body is None:
+        return None
+    header = Message()
+    header["Content-Type"] = content_type or "application/octet-stream"
+    usual = "iso-8859-1" if header.get_content_maintype() == "text" else "utf-8"
+    try:
+        return body.decode(header.get_content_charset(usual), "replace")
+    except (LookupError, ValueError):
+        return body.decode(usual, "replace")
 
 
 @dataclass(frozen=True)
 class Downloader:
     """Downloads one URL after another, with a pause before each request and a longer one before a retry.
 
-    ``user_agent`` should say how to reach the operator, since publishers block anonymous robots.
+    ``user_agent`` should say how to reach the operator, since publishers block anonymous robots. Only files are
+    tried up to ``max_attempts`` times; a page or an API call that fails waits for the next run.
     """
 
     user_agent: str
@@ -55,26 +86,33 @@ class Downloader:
     transport: Transport = http_get
 
     def download_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``DOWNLOADS`` for batches of ``url, referer``, handed on before the bodies add up to much memory."""
+        """``DOWNLOADS`` for batches of ``kind, url, caller, referer``, handed on before the bodies take much memory."""
         for batch in batches:
             done, held_bytes = [], 0
             for request in batch.to_pylist():
-                done.append(self._download(request["url"], request["referer"]))
+                done.append(self._download(**request))
                 held_bytes += len(done[-1]["content"] or b"")
                 if held_bytes >= _FLUSH_BYTES:
                     yield pa.RecordBatch.from_pylist(done, DOWNLOADS)
                     done, held_bytes = [], 0
             yield pa.RecordBatch.from_pylist(done, DOWNLOADS)
 
-    def _download(self, url: str, referer: str | None) -> dict:
-        headers = {"User-Agent": self.user_agent} | ({"Referer": referer} if referer else {})
-        for attempt in range(1, self.max_attempts + 1):
+    def _download(self, kind: str, url: str, caller: str, referer: str | None) -> dict:
+        known = {"User-Agent": self.user_agent, "Accept": ACCEPTED_TYPES[kind], "Referer": referer, "X-Feed-Id": caller}
+        headers = {name: value for name, value in known.items() if value}
+        for attempt in range(1, (self.max_attempts if kind == "file" else 1) + 1):
             time.sleep(self.pause_seconds * attempt)
             try:
-                status, content = self.transport(url, headers, self.timeout_seconds)
-                error = None if status == HTTP_OK else f"HTTP {status}"
+                answer = Answer(*self.transport(url, headers, self.timeout_seconds))
+                error = _refusal(answer)
             except (OSError, HTTPException, ValueError) as failure:
-                status, content, error = None, None, f"{type(failure).__name__}: {failure}"
+                answer, error = Answer(None, None), f"{type(failure).__name__}: {failure}"
             if error is None:
                 break
-        return dict(zip(DOWNLOADS.names, (url, status, content, error, attempt, datetime.now(UTC)), strict=True))
+        return dict(zip(DOWNLOADS.names, (kind, url, caller, *answer, error, attempt, datetime.now(UTC)), strict=True))
+
+
+def _refusal(answer: Answer) -> str | None:
+    if answer.status != HTTP_OK:
+        return f"HTTP {answer.status}"
+    return "no body" if answer.body is None else None

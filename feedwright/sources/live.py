@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -10,7 +11,8 @@ from feedwright.functions import urls
 from feedwright.scratch import stage
 from feedwright.session import shuffle_partitions
 from feedwright.sources.api import call_url
-from feedwright.sources.downloader import DOWNLOADS, Downloader
+from feedwright.sources.downloader import DOWNLOADS, Downloader, page_text
+from feedwright.sources.listings import feed_listings, listed_files
 
 
 @dataclass(frozen=True)
@@ -24,54 +26,55 @@ class LiveOrigin:
     downloader: Downloader
     connections_per_host: int = 4
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Download each distinct ``url`` into ``url, status, content, error, attempts, fetched_at``.
+    def fetch(self, requests: DataFrame, kind: str = "file") -> DataFrame:
+        """Download each distinct ``url`` into a row of ``DOWNLOADS``, once for each ``caller`` if there are any.
 
         A failure is a row like any other. The result is staged, so using it twice downloads nothing twice.
         """
-        referer = F.col("referer") if "referer" in requests.columns else F.lit(None).cast("string")
-        distinct = requests.groupBy("url").agg(F.min(referer).alias("referer"))
-        lane = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_host))
+        optional = {name: F.lit("") for name in ("caller", "referer") if name not in requests.columns}
+        grouped = requests.withColumns(optional).groupBy(F.lit(kind).alias("kind"), "url", "caller")
+        lane = F.pmod(F.xxhash64("url", "caller"), F.lit(self.connections_per_host))
         # The count is spelled out, or Spark would merge the partitions for holding so few bytes.
         tasks = shuffle_partitions(requests.sparkSession)
-        lanes = distinct.repartition(tasks, urls.host("url"), lane)
+        lanes = grouped.agg(F.min("referer").alias("referer")).repartition(tasks, urls.host("url"), lane)
         return stage(lanes.mapInArrow(self.downloader.download_batches, from_arrow_schema(DOWNLOADS)), "downloads")
 
-    def download_feeds(self, feeds: DataFrame, files: DataFrame) -> DataFrame:
-        """Fetch the feeds' listed ``files`` and their API answers in one pass, with one row per feed and URL."""
-        calls = feeds.select("feed_id", F.lit("api").alias("kind"), call_url().alias("url"))
-        links = files.select("feed_id", F.lit("file").alias("kind"), "url", F.col("index_url").alias("referer"))
-        requests = stage(links.unionByName(calls, allowMissingColumns=True).distinct(), "requests")
-        succeeded = F.col("error").isNull()
-        return requests.join(self.fetch(requests), "url").select(
-            "feed_id",
-            "kind",
-            "url",
-            "status",
-            "attempts",
-            succeeded.alias("succeeded"),
-            F.when(succeeded, F.octet_length("content")).cast("bigint").alias("size_bytes"),
-            F.when(succeeded, F.md5("content")).alias("file_hash"),
-            "content",
-            "error",
-        )
+    def download_feeds(self, feeds: DataFrame) -> DataFrame:
+        """Fetch each feed's index page, the files that it lists and its API answer, with one row for each."""
+        indexes = feeds.select("feed_id", F.col("index_url").alias("url"), F.col("index_url").alias("referer"))
+        pages = self.fetch(indexes, "index")
+        listed = listed_files(feed_listings(feeds, _decoded(pages)))
+        links = stage(listed.select("feed_id", "url", F.col("index_url").alias("referer")).distinct(), "links")
+        answers = indexes.join(_measured(pages), "url").unionByName(links.join(_measured(self.fetch(links)), "url"))
+        answers = answers.unionByName(_measured(self._call(feeds)), allowMissingColumns=True)
+        outcome = ["fetched", "attempts", "status", "size_bytes", "file_hash", "content", "error"]
+        return answers.select("feed_id", "kind", "url", *outcome)
 
     def pages(self, requests: DataFrame) -> DataFrame:
-        return self.fetch(requests).select("url", "status", _text(F.col("content")).alias("html"))
+        return _decoded(self.fetch(requests.withColumn("referer", F.col("url")), "index"))
 
     def files(self, requests: DataFrame) -> DataFrame:
         return self.fetch(requests).select("url", "status", "content")
 
     def responses(self, feeds: DataFrame) -> DataFrame:
-        calls = feeds.select("feed_id", call_url().alias("url"))
-        return calls.join(self.fetch(calls), "url").select(
-            F.xxhash64("feed_id", "fetched_at").alias("response_id"),
-            "feed_id",
-            "fetched_at",
-            "status",
-            _text(F.col("content")).alias("body"),
-        )
-
-
-def _text(content: Column) -> Column:
-    return F.make_valid_utf8(content.cast("string"))
+        body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
+        response_id = F.xxhash64("feed_id", "fetched_at").alias("response_id")
+        return self._call(feeds).select(response_id, "feed_id", "fetched_at", "status", body)
+
+    def _call(self, feeds: DataFrame) -> DataFrame:
+        calls = feeds.select(F.col("feed_id").cast("string").alias("caller"), call_url().alias("url"))
+        return self.fetch(calls, "api").withColumn("feed_id", F.col("caller").cast("bigint"))
+
+
+def _decoded(pages: DataFrame) -> DataFrame:
+    @F.arrow_udf("string")
+    def texts(bodies: pa.Array, content_types: pa.Array) -> pa.Array:
+        return pa.array(map(page_text, bodies.to_pylist(), content_types.to_pylist()), pa.string())
+
+    return pages.select("url", "status", texts("content", "content_type").alias("html"))
+
+
+def _measured(downloads: DataFrame) -> DataFrame:
+    body = F.when(F.col("error").isNull(), F.col("content"))
+    size = F.octet_length(body).cast("bigint")
+    return downloads.withColumns({"fetched": F.col("error").isNull(), "size_bytes": size, "file_hash": F.md5(body)})

@@ -18,6 +18,12 @@ def parsed_body() -> Column:
     return json_values.parse(F.coalesce("body", F.lit("{}")))
 
 
+@reusable
+def has_valid_body() -> Column:
+    """Whether a message's body is absent or JSON of any size."""
+    return F.col("body").isNull() | json_values.is_valid("body")
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``payload`` and ``kind``: ``broken``, ``notice``, ``completion`` or ``other``."""
     kind = (

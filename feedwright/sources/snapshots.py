@@ -23,10 +23,10 @@ def newest_documents(docs: DataFrame) -> DataFrame:
 
 
 def parse_snapshots(docs: DataFrame) -> DataFrame:
-    """Add each document's ``shape``, ``declared_count`` and typed ``records`` (nation, year, population).
+    """Add each document's ``shape``, typed ``records``, and its envelope's ``declared_count`` and ``snapshot_time``.
 
     Besides the list shapes there is ``columns``, a root object of parallel lists. Any other
-    document is ``unreadable`` and has no records.
+    document is ``unreadable`` and has no records; it is also ``broken`` if it is not JSON at all.
     """
     candidates = docs.withColumn("_document", json_values.parse("doc")).withColumns(_candidate_lists())
     return candidates.select(*docs.columns, *_findings())
@@ -77,7 +77,9 @@ def _findings() -> list[Column]:
     declared = json_values.member(F.col("_document"), "$.metadata.record_count")
     return [
         F.coalesce(*shapes, F.lit(UNREADABLE)).alias("shape"),
+        F.col("_document").isNull().alias("broken"),
         json_values.as_integer(declared).alias("declared_count"),
+        json_values.as_text(json_values.member(F.col("_document"), "$.metadata.fetched_at")).alias("snapshot_time"),
         F.transform(F.coalesce(*_candidate_lists(), F.array()), _typed_record).alias("records"),
     ]
 

@@ -1,17 +1,19 @@
 """Refreshing reports from a queue, with retries and a quarantine."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedwright.operators.reports import ReportOptions, bundles
-from feedwright.scratch import checkpoint
+from feedwright.operators.reports import ReportOptions
+from feedwright.scratch import stage_and_measure
 from feedwright.sinks.store import Store
-from feedwright.sources.messages import unpack_deliveries
-from feedwright.sources.snapshots import parse_snapshots
-from feedwright.streaming.report_inputs import FeedSet, ReportInputs, with_failure_reasons
+from feedwright.sources.messages import has_valid_body, unpack_deliveries
+from feedwright.streaming.refresh import FeedSet, refresh
+from feedwright.streaming.report_inputs import ReportInputs
 from feedwright.streaming.runtime import once_per_batch, run_until_idle
 
 PROCESSED, WAITING, QUARANTINED = "processed", "waiting", "quarantined"
@@ -22,8 +24,9 @@ class QueueConsumer:
     """Treats each message as a signal that its feed has new data.
 
     One pass tries the new messages together with those that failed in the pass before, as a queue would
-    redeliver them, against the inputs as they are then. All outcomes go to the message log in one
-    commit, partitioned by state. The feeds with a processed message then share one refresh; without
+    redeliver them. Their feeds share one refresh from the inputs as they are then. The reports are stored first,
+    and then all the messages' outcomes go to the message log in one commit, partitioned by state. A feed whose
+    refresh fails costs only its own messages an attempt, unless over ``max_faulty_feeds`` do so at once. Without
     ``reports`` the messages are only sorted.
     """
 
@@ -32,26 +35,38 @@ class QueueConsumer:
     reports: ReportOptions | None = None
     max_attempts: int = 3
     name: str = "queue"
+    max_faulty_feeds: int = 50
+    _turn: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
-    def writer(self, queue: DataFrame) -> DataStreamWriter:
-        """A writer that makes one pass per batch. Redeliveries are dropped, however late they come.
+    def drain(self, queue: DataFrame) -> None:
+        """Consume what is there now, and return once every message is processed or quarantined.
 
-        ``queue`` is a stream of single messages, or of deliveries ``{Records: [{body}]}``. A refresh that the
-        last run still owed when it stopped is made first.
+        ``queue`` is a stream of single messages, or of deliveries ``{Records: [{body}]}``. Redeliveries are
+        dropped, however late they come.
         """
-        self._refresh()
-        messages = unpack_deliveries(queue) if "delivery" in queue.columns else queue.withColumn("part", F.lit(0))
-        unseen = messages.dropDuplicates(["feed_id", "message_id", "part"])
-        return once_per_batch(unseen, self.store, self.name, self.store.message_log, self._take_batch)
+        run_until_idle([self._writer(queue)])
+        while self._retry():
+            pass
 
-    def drain(self, queue: DataFrame) -> None:
-        """Consume what is there now, and return once every message is processed or quarantined."""
-        run_until_idle([self.writer(queue)])
-        while not (waiting := self._last_pass(WAITING)).isEmpty():
-            self._attempt(waiting, f"{self.name}.retry")
+    def follow(self, queue: DataFrame, seconds: int = 60, on_tick: Callable[[], object] = lambda: None) -> None:
+        """Consume until the stream is stopped, calling ``on_tick`` every so many ``seconds``.
+
+        If no message has come since the last tick, the failed ones are tried again all the same.
+        """
+        query = self._writer(queue).queryName(self.name).trigger(processingTime=f"{seconds} seconds").start()
+        try:
+            passes, seen = self.store.message_log.folder, None
+            while not query.awaitTermination(seconds):
+                on_tick()
+                with self._turn:
+                    if passes.latest() == seen:
+                        self._retry()
+                    seen = passes.latest()
+        finally:
+            query.stop()
 
     def quarantine(self) -> DataFrame:
-        """The messages that used up their attempts, with the last ``reason``."""
+        """The messages that used up their attempts, with the last ``reason`` and any ``error`` behind it."""
         return self.store.message_log.read().where(F.col("state") == QUARANTINED).drop("state")
 
     def counts(self) -> DataFrame:
@@ -62,32 +77,49 @@ class QueueConsumer:
             F.count_if(F.col("state") == QUARANTINED).alias("failed_records"),
         )
 
+    def _writer(self, queue: DataFrame) -> DataStreamWriter:
+        messages = unpack_deliveries(queue) if "delivery" in queue.columns else queue.withColumn("part", F.lit(0))
+        unseen = messages.dropDuplicates(["feed_id", "message_id", "part"])
+        return once_per_batch(unseen, self.store, self.name, self.store.message_log, self._take_batch)
+
     def _take_batch(self, batch: DataFrame, label: str) -> None:
-        new = batch.withColumn("attempts", F.lit(0))
-        self._attempt(self._last_pass(WAITING).unionByName(new, allowMissingColumns=True), label)
+        with self._turn:
+            new = batch.withColumn("attempts", F.lit(0))
+            self._attempt(_waiting(self.store).unionByName(new, allowMissingColumns=True), label)
+
+    def _retry(self) -> bool:
+        """Make a pass over the waiting messages alone, and say whether there were any."""
+        if (waiting := _waiting(self.store)).isEmpty():
+            return False
+        self._attempt(waiting, f"{self.name}-retry.{self.store.message_log.folder.latest().number}")
+        return True
 
     def _attempt(self, messages: DataFrame, label: str) -> None:
-        due = checkpoint(messages.withColumn("attempts", F.col("attempts") + 1))
-        state = (
-            F.when(F.col("reason").isNull(), PROCESSED)
-            .when(F.col("attempts") < self.max_attempts, WAITING)
-            .otherwise(QUARANTINED)
-        )
-        self.store.message_log.write(with_failure_reasons(due, self.inputs).withColumn("state", state), label)
-        self._refresh()
-
-    def _refresh(self) -> None:
-        """Store the reports that the last pass calls for, unless they are stored already."""
-        passes = self.store.message_log.folder.commits()
-        if self.reports is None or not passes:
-            return
-        label = f"pass.{passes[-1].number}"
-        if self.store.reports.folder.has(label) or (feeds := FeedSet.of(self._last_pass(PROCESSED))).is_empty:
-            return
-        snapshots = parse_snapshots(self.inputs.latest_documents(feeds))
-        self.store.reports.write(bundles(feeds.rows, self.inputs.observations(feeds), snapshots, self.reports), label)
-
-    def _last_pass(self, state: str) -> DataFrame:
-        log = self.store.message_log
-        passes = log.folder.commits()
-        return (log.read_commit(passes[-1]) if passes else log.read()).where(F.col("state") == state)
+        store, is_sound = self.store, F.col("is_sound")
+        tried = messages.withColumns({"attempts": F.col("attempts") + 1, "is_sound": has_valid_body()})
+        due, summary = stage_and_measure(tried.drop("reason", "error"), "messages", **FeedSet.summary(is_sound))
+        feeds = due.where(is_sound)
+        # A pass that stopped after storing its reports is repeated without refreshing those feeds again.
+        if stored := store.reports.folder.last_with(label):
+            feeds = feeds.join(store.reports.read_commits(*stored), "feed_id", "left_anti")
+        outcomes, reported = refresh(FeedSet(feeds, **summary), self.inputs, self.reports, self.max_faulty_feeds)
+        if reported and self.reports is not None:
+            store.reports.write(outcomes.where(F.col("reason").isNull()), label)
+
+        failures = outcomes.dropna(subset="reason").select("feed_id", "reason", "error")
+        reason = F.when(is_sound, F.col("reason")).otherwise("bad_body")
+        state = F.when(reason.isNull(), PROCESSED).when(F.col("attempts") < self.max_attempts, WAITING)
+        verdicts = {"reason": reason, "error": F.when(is_sound, F.col("error")), "state": state.otherwise(QUARANTINED)}
+        store.message_log.write(due.join(failures, "feed_id", "left").withColumns(verdicts), label)
+
+
+def compact_message_log(store: Store) -> None:
+    """Fold the log's passes into one, without the attempts that a later pass has followed up."""
+    log = store.message_log
+    if len(log.folder.live_commits()) > 1:
+        log.replace(log.read().where(F.col("state") != WAITING).unionByName(_waiting(store)))
+
+
+def _waiting(store: Store) -> DataFrame:
+    last_pass = store.message_log.folder.latest()
+    return store.message_log.read_commits(*filter(None, [last_pass])).where(F.col("state") == WAITING)

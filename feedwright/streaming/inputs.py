@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedwright.functions import times
 from feedwright.scratch import new_folder
 from feedwright.session import configure
+from feedwright.sinks.paths import make_folder
+from feedwright.sinks.store import Store
 from feedwright.sinks.tables import Table
 from feedwright.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
@@ -40,9 +42,20 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     return follow_folder(spark, path, TABLE_SCHEMAS[name], max(1, ceil(len(table.inputFiles()) / batches)))
 
 
+def follow_commits(table: Table) -> DataFrame:
+    """The rows that are or will be added to a table. Those of a write that was stopped and redone may come twice."""
+    spark, path = table.folder.spark, table.folder.path
+    make_folder(spark, path)
+    return spark.readStream.load(path, table.file_format, table.schema, recursiveFileLookup=True)
+
+
+def store_messages(store: Store) -> DataFrame:
+    """The store's own queue: the notices that ``raise_notices`` leaves, and the daily ingest's completion events."""
+    return follow_commits(store.object_notices).unionByName(completion_messages(store.completion_events))
+
+
 def completion_messages(table: Table) -> DataFrame:
     """A table of completion events as queue messages. An event's id is its run time, so a repeat is recognised."""
-    reader = table.folder.spark.readStream.format(table.file_format).option("recursiveFileLookup", True)
-    events = reader.schema(table.schema).load(table.folder.path).withColumn("sent_at", times.parse_iso("timestamp"))
+    events = follow_commits(table).withColumn("sent_at", times.parse_iso("timestamp"))
     body = F.to_json(F.struct("type", "timestamp", "bls_files", "population_key"))
     return events.select(F.unix_micros("sent_at").alias("message_id"), "feed_id", "sent_at", body.alias("body"))

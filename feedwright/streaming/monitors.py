@@ -10,6 +10,7 @@ from feedwright import schemas
 from feedwright.functions import times
 from feedwright.layout import SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX
 from feedwright.operators import notices, versions
+from feedwright.scratch import stage_and_measure
 from feedwright.sinks.store import Store
 from feedwright.sources.messages import classify_messages
 from feedwright.streaming.runtime import checkpointed, once_per_batch
@@ -18,6 +19,8 @@ ARRIVALS_FOLDER = "events/arrivals"
 BURST_GAP = timedelta(minutes=15)
 NOTICE_DEADLINE = timedelta(minutes=15)
 
+_MENTION_LANES = 256
+
 
 def emit_arrivals(
     version_stream: DataFrame, store: Store, prefix: str = SNAPSHOT_PREFIX, suffix: str = SNAPSHOT_SUFFIX
@@ -36,11 +39,14 @@ def count_by_hour(messages: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep the numbers of deliveries, distinct messages and distinct feeds per UTC hour and kind.
 
     A stream cannot count distinct values directly. So each delivery names its message and its feed, and
-    only the first mention of each reaches the running count.
+    only the first mention of each reaches the running count. A busy feed's mentions are first thinned out
+    in several lanes, since streaming deduplication does nothing before its shuffle.
     """
     group = ["hour_start", "kind"]
     deliveries = classify_messages(messages).withColumn("hour_start", times.slot_start(F.col("sent_at"), times.HOUR))
-    mentions = deliveries.unpivot(group, ["message_id", "feed_id"], "counted", "id").dropDuplicates()
+    laned = deliveries.withColumn("lane", F.pmod(F.xxhash64("message_id"), F.lit(_MENTION_LANES)))
+    thinned = laned.unpivot([*group, "lane"], ["message_id", "feed_id"], "counted", "id").dropDuplicates()
+    mentions = thinned.drop("lane").dropDuplicates()
     tallies = mentions.drop("id").unionByName(deliveries.select(*group, F.lit("delivery").alias("counted")))
     counters = {"deliveries": "delivery", "messages": "message_id", "feed_count": "feed_id"}
     counts = tallies.groupBy(*group).agg(
@@ -81,15 +87,15 @@ def match_notices(
     """Keep, for every snapshot write, how many notices announced it in time.
 
     Either side may come first. Each batch adds its rows to a log and matches anew only the slots that
-    it touches, so a late notice corrects its write's row.
+    it touches, so a late notice corrects its write's row and reads no day but its own.
     """
 
     def rematch(batch: DataFrame, label: str) -> None:
         # A repeated batch logs its rows twice, which does no harm: matching counts distinct rows.
-        new = store.sightings.write(batch.sortWithinPartitions("slot"), label)
-        first, last = new.agg(F.min("slot"), F.max("slot")).first()
-        nearby = store.sightings.read().where(F.col("slot").between(first, last))
-        touched = nearby.join(new, ["feed_id", "object_key", "slot"], "left_semi")
+        day = F.floor(F.col("slot") * times.micros(deadline) / times.micros(times.DAY))
+        new, measures = stage_and_measure(batch.withColumn("day", day), "sightings", days=F.collect_set("day"))
+        store.sightings.append(new)
+        touched = store.sightings.read(measures["days"]).join(new, ["feed_id", "object_key", "slot"], "left_semi")
         store.notice_matches.write(notices.match_sightings(touched, deadline), label)
 
     sightings = notices.slotted_sightings(versions.arrivals(version_stream), messages, deadline)

@@ -1,118 +1,73 @@
 """Where a refresh finds a feed's observations and population. Every call reads them as they are then."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.functions import json_values
 from feedwright.layout import CURRENT_FILE_SUFFIX, LATEST_SNAPSHOT_KEY
-from feedwright.operators.joins import join_summary
 from feedwright.operators.observations import clean_cells
-from feedwright.scratch import stage
+from feedwright.operators.sync_diff import is_in_sync, of_current_file
 from feedwright.sinks.store import Store
-from feedwright.sources.data_files import file_observations, rejection
-from feedwright.sources.messages import parsed_body
+from feedwright.sources.data_files import file_observations
 from feedwright.sources.snapshots import newest_documents
 from feedwright.sources.tables import read_table
 
-MAX_LISTED_FEEDS = 1000
 
+class FeedData(NamedTuple):
+    """Cleaned ``observations``, at least one for each feed whose series can be loaded, and each feed's one ``doc``."""
 
-@dataclass(frozen=True)
-class FeedSet:
-    """The feeds that one pass is about, as distinct ``rows`` and, if they are few, as a list of ``ids``."""
-
-    rows: DataFrame
-    ids: list[int] | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, max_listed: int = MAX_LISTED_FEEDS) -> "FeedSet":
-        """The feeds that ``rows`` name. At most ``max_listed`` ids, and one more, are collected."""
-        feeds = rows.select("feed_id").distinct()
-        first = feeds.limit(max_listed + 1).toArrow()
-        if len(first) > max_listed:
-            return cls(stage(feeds, "feeds"), None)
-        return cls(rows.sparkSession.createDataFrame(first), first["feed_id"].to_pylist())
-
-    @property
-    def is_empty(self) -> bool:
-        return self.ids == []
-
-    def restrict(self, rows: DataFrame) -> DataFrame:
-        """The rows of these feeds. A list of ids reaches the scan, which can then skip the other feeds' data."""
-        if self.ids is None:
-            return rows.join(self.rows, "feed_id", "left_semi")
-        return rows.where(f"feed_id IN ({', '.join(map(str, self.ids)) or 'NULL'})")
+    observations: DataFrame
+    documents: DataFrame
 
 
 class ReportInputs(Protocol):
-    """Each method returns rows of the given feeds only."""
-
-    def feeds_with_series(self, feeds: FeedSet) -> DataFrame:
-        """``feed_id``, once for each feed whose observations can be loaded."""
-
-    def observations(self, feeds: FeedSet) -> DataFrame:
-        """Cleaned observations with their ``feed_id``."""
+    """A place that holds the feeds' series and snapshots."""
 
-    def latest_documents(self, feeds: FeedSet) -> DataFrame:
-        """``feed_id, doc``: the snapshot to report on, at most one per feed."""
-
-
-def with_failure_reasons(messages: DataFrame, inputs: ReportInputs) -> DataFrame:
-    """Set each message's ``reason`` to why it cannot lead to a refresh now, or to null if it can."""
-    feeds = FeedSet.of(messages)
-    series = inputs.feeds_with_series(feeds).withColumn("has_series", F.lit(True))
-    snapshots = inputs.latest_documents(feeds).select("feed_id", json_values.parse("doc").isNull().alias("broken"))
-    reason = (
-        F.when(parsed_body().isNull(), "bad_body")
-        .when(F.col("has_series").isNull(), "no_series")
-        .when(F.col("broken").isNull(), "no_snapshot")
-        .when(F.col("broken"), "bad_snapshot")
-    )
-    joined = join_summary(messages, series.join(snapshots, "feed_id", "left"), "feed_id", "left")
-    return joined.withColumn("reason", reason).drop("has_series", "broken")
+    def load(self, feeds: Column) -> FeedData:
+        """The data of the feeds whose ``feed_id`` meets a condition."""
 
 
 @dataclass(frozen=True)
 class TableInputs:
-    """The raw rows and the snapshot history of a data folder."""
+    """The raw rows of a data folder, with its snapshot history or else the latest snapshots in a ``store``."""
 
     spark: SparkSession
     data_dir: str
+    store: Store | None = None
 
-    def feeds_with_series(self, feeds: FeedSet) -> DataFrame:
-        return feeds.restrict(self._read("series_rows").select("feed_id").distinct())
-
-    def observations(self, feeds: FeedSet) -> DataFrame:
-        return clean_cells(feeds.restrict(self._read("series_rows")))
-
-    def latest_documents(self, feeds: FeedSet) -> DataFrame:
-        return feeds.restrict(newest_documents(self._read("snapshot_docs"))).select("feed_id", "doc")
-
-    def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def load(self, feeds: Column) -> FeedData:
+        if self.store is None:
+            documents = newest_documents(read_table(self.spark, self.data_dir, "snapshot_docs").where(feeds))
+        else:
+            latest = self.store.objects.heads().where(feeds & _is_latest_snapshot())
+            documents = _as_documents(self.store.objects.with_bodies(latest))
+        return FeedData(clean_cells(read_table(self.spark, self.data_dir, "series_rows").where(feeds)), documents)
 
 
 @dataclass(frozen=True)
 class MirroredInputs:
-    """The current data file that a feed's last full sync copied, and its latest stored snapshot."""
+    """The current data file that a feed's last full or ``incremental`` sync left, and its latest stored snapshot."""
 
     store: Store
+    incremental: bool = False
+
+    def load(self, feeds: Column) -> FeedData:
+        store, is_data_file = self.store, F.col("object_key").endswith(CURRENT_FILE_SUFFIX)
+        usable = is_in_sync() if self.incremental else F.col("copied")
+        outcomes = store.sync_outcomes if self.incremental else store.copy_outcomes
+        grouped = outcomes.read().where(feeds).groupBy("feed_id")
+        chosen = grouped.agg(of_current_file("object_key", usable).alias("data_key"))
+        heads = store.objects.heads().where(feeds & (is_data_file | _is_latest_snapshot())).join(chosen, "feed_id")
+        stored = store.objects.with_bodies(heads.where((F.col("object_key") == F.col("data_key")) | ~is_data_file))
+        observations = file_observations(stored.where(is_data_file), "feed_id", keep_headers=True)
+        return FeedData(observations, _as_documents(stored))
 
-    def feeds_with_series(self, feeds: FeedSet) -> DataFrame:
-        return self._current_files(feeds).where(rejection().isNull()).select("feed_id")
 
-    def observations(self, feeds: FeedSet) -> DataFrame:
-        return file_observations(self._current_files(feeds), "feed_id")
+def _is_latest_snapshot() -> Column:
+    return F.col("object_key") == LATEST_SNAPSHOT_KEY
 
-    def latest_documents(self, feeds: FeedSet) -> DataFrame:
-        latest = self.store.objects.current().where(F.col("object_key") == LATEST_SNAPSHOT_KEY)
-        return feeds.restrict(latest).select("feed_id", F.col("content").cast("string").alias("doc"))
 
-    def _current_files(self, feeds: FeedSet) -> DataFrame:
-        copied = self.store.copy_outcomes.read().where(F.col("copied") & F.col("href").endswith(CURRENT_FILE_SUFFIX))
-        chosen = feeds.restrict(copied).groupBy("feed_id").agg(F.min_by("object_key", "href").alias("object_key"))
-        stored = self.store.objects.current().where(F.col("object_key").endswith(CURRENT_FILE_SUFFIX))
-        return stored.join(chosen, ["feed_id", "object_key"]).select("feed_id", "content")
+def _as_documents(objects: DataFrame) -> DataFrame:
+    return objects.where(_is_latest_snapshot()).select("feed_id", F.col("content").cast("string").alias("doc"))

@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedwright.functions.reuse import evaluated_once
 from feedwright.operators.observations import OBSERVATION_KEY, clean_cells, has_whole_key, without_whole_key
+from feedwright.plans.snapshots import ingest_responses
 from feedwright.sinks.store import Store
 from feedwright.sources.snapshots import UNREADABLE, parse_snapshots, population_records
-from feedwright.streaming.runtime import once_per_batch
+from feedwright.streaming.runtime import checkpointed, once_per_batch
 
 
 def keep_released_values(raw_updates: DataFrame, store: Store) -> list[DataStreamWriter]:
@@ -35,3 +36,12 @@ def keep_current_population(docs: DataFrame, store: Store) -> list[DataStreamWri
         once_per_batch(records, store, "current-population", store.current_population),
         once_per_batch(unreadable.select(docs.columns), store, "unreadable-snapshots", store.rejected_snapshots),
     ]
+
+
+def keep_snapshots(feeds: DataFrame, responses: DataFrame, store: Store) -> list[DataStreamWriter]:
+    """Store API answers as they come. A repeated batch stores nothing twice, and a late answer replaces no newer."""
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        ingest_responses(feeds, batch, store)
+
+    return [checkpointed(responses, store, "snapshots").foreachBatch(ingest)]

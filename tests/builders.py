@@ -16,6 +16,8 @@ from feedwright.operators.observations import clean_cells
 from feedwright.sources.tables import TABLE_SCHEMAS, table_path
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
+NEW_OBJECTS = """feed_id bigint, object_key string, content binary, sequence int, written_at timestamp,
+    metadata map<string, string>"""
 
 
 def at(**offset: float) -> datetime:

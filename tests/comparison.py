@@ -2,13 +2,20 @@
 
 import math
 import os
+from importlib import import_module
 
 import duckdb
 import pyarrow as pa
 
+from feedwright.queries.registry import Run
 from feedwright.sources.tables import TABLE_SCHEMAS, table_path
 
 
+def sql_statement(run: Run) -> str | None:
+    """The DuckDB statement of a run's result, if SQL can state it."""
+    return getattr(import_module(f"{run.__module__}_sql"), run.__name__.upper(), None)
+
+
 def duckdb_result(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

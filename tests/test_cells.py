@@ -53,6 +53,15 @@ def test_whole_numbers(spark):
         "7x": None,
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": None,
+        "-9223372036854775808.0": -(2**63),
+        "1e-30": None,
+        "2015.00000000000000000001": None,
+        "2015.00000000000000000000": 2015,
+        "0e50": 0,
+        "-.0E-99999999999": 0,
+        "+0.00120e4": 12,
+        "1" + "0" * 50 + "e-49": 10,
+        "1e99999999999": None,
         "1e400": None,
     }
     assert evaluate(spark, cells.to_whole_number("x"), list(cases)) == list(cases.values())

@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import pytest
 
-from feedwright.operators.reports import ReportOptions
-from feedwright.plans import daily
+from feedwright import cli
+from feedwright.operators.reports import ReportOptions, bundle_figures
+from feedwright.plans import daily, retention
 from feedwright.sources.origin import RecordedOrigin
 from feedwright.sources.tables import read_table
 from tests.builders import api_body, at, feed, index_url, land, page, rows_of
@@ -30,11 +33,21 @@ def data_dir(spark, tmp_path) -> str:
     )
 
 
-def test_each_feed_gets_as_far_as_it_can_and_a_rerun_repeats_nothing(spark, store, data_dir):
+@pytest.fixture
+def config(spark, store, data_dir) -> daily.DailyConfig:
     feeds, origin = read_table(spark, data_dir, "feeds"), RecordedOrigin(spark, data_dir)
-    config = daily.DailyConfig(feeds, origin, store, ReportOptions("S"), store.completion_events)
-    for _ in range(2):
-        assert rows_of(daily.daily_run(config, at())) == [
+    return daily.DailyConfig(feeds, origin, store, ReportOptions("S"), store.completion_events)
+
+
+class NoMoreFiles(RecordedOrigin):
+    def files(self, requests):
+        assert requests.isEmpty()
+        return super().files(requests)
+
+
+def test_each_feed_gets_as_far_as_it_can_and_a_rerun_repeats_nothing(spark, store, data_dir, config):
+    for origin in (config.origin, NoMoreFiles(spark, data_dir)):
+        assert rows_of(daily.daily_run(replace(config, origin=origin), at())) == [
             (1, "ok", 2, 10.0, None, 2, 1, 1),
             (2, "mirror_failed", None, *NO_FIGURES),
             (3, "snapshot_failed", 0, *NO_FIGURES),
@@ -46,3 +59,31 @@ def test_each_feed_gets_as_far_as_it_can_and_a_rerun_repeats_nothing(spark, stor
     messages = rows_of(store.message_log.read().where("state != 'waiting'"), "feed_id", "state", "attempts")
     assert messages == [(1, "processed", 1), (4, "quarantined", 3)]
     assert len(store.reports.folder.commits()) == 1
+    assert store.objects.table.read().count() == 3 + 2 * 2
+
+
+def test_an_incremental_run_resumes_after_a_stop_and_then_reports_on_unchanged_files(store, config, monkeypatch):
+    config = replace(config, feeds=config.feeds.where("feed_id IN (1, 3)"), incremental=True)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(daily, "ingest_responses", None)
+        daily.daily_run(config, at())
+    skipped, figures = (3, "mirror_failed", 0, 0, 0, None, *NO_FIGURES, None), (10.0, None, 2, 1, 1, "S:2015,T:2016")
+    assert rows_of(daily.daily_run(config, at())) == [(1, "ok", 2, 0, 0, "added", *figures), skipped]
+    retention.compact_store(store)
+    assert rows_of(daily.daily_run(config, at(days=1))) == [(1, "ok", 0, 0, 0, "unchanged", *figures), skipped]
+    assert store.objects.table.read().count() == 2 + 2
+    assert rows_of(store.completion_events.read(), "bls_files") == [(0,), (2,)]
+
+
+def test_a_separate_consumer_follows_completion_events_and_stored_snapshots(spark, store, data_dir, config, tmp_path):
+    consume = ["consume", "--from-store", "--data-dir", data_dir, "--store", store.root, "--series-id", "S"]
+    daily.daily_ingest(replace(config, feeds=config.feeds.where("feed_id = 1")), at())
+    cli.main(consume, spark)
+    assert rows_of(bundle_figures(store.reports.read()), "feed_id", "mean") == [(1, 10.0)]
+
+    answers = [(8, 1, at(hours=5), 200, api_body({2015: 20})), (9, 1, at(hours=-5), 200, api_body({2015: 5}))]
+    later = land(tmp_path / "later", feeds=[feed(1)], api_responses=answers)
+    cli.main(["stream", "snapshots", "--data-dir", later, "--store", store.root], spark)
+    cli.main(consume, spark)
+    assert rows_of(bundle_figures(store.reports.read()), "feed_id", "mean") == [(1, 20.0)]
+    assert rows_of(store.message_log.read().groupBy("state").count()) == [("processed", 1 + 2 + 3)]

@@ -65,6 +65,27 @@ def test_jobs_run_on_a_live_origin_and_identify_themselves(spark, store):
     assert b"https://api.example.org/1?cube=a+b" in stored["api-data/population_data_latest.json"]
 
 
+def test_a_page_is_read_in_the_charset_of_its_type_and_only_files_are_retried(spark):
+    pages = [
+        ('text/html; charset="ISO-8859-1"', "latin-1"),
+        ("text/html", "latin-1"),
+        ("text/html; charset=no-such", "latin-1"),
+        ("TEXT/HTML;Charset=utf-8", "utf-8"),
+        (None, "utf-8"),
+    ]
+
+    def transport(url, headers, timeout):
+        if not url.endswith("/") or headers["Referer"] != url:
+            return 200, None
+        content_type, charset = pages[int(url[-2])]
+        return 200, '<a href="café.txt">'.encode(charset), content_type
+
+    fetched = origin_with(transport).download_feeds(frame(spark, [feed(n) for n in range(5)], schemas.FEEDS))
+    assert rows_of(fetched.where("kind = 'file'"), "url") == [(f"{index_url(n)}café.txt",) for n in range(5)]
+    outcomes = rows_of(fetched.groupBy("kind", "fetched", "attempts").count())
+    assert outcomes == [("api", False, 1, 5), ("file", False, 2, 5), ("index", True, 1, 5)]
+
+
 def test_http_get_escapes_the_link_and_returns_refusals(monkeypatch):
     def refuse(request, timeout):
         body = f"{request.full_url} {request.get_header('User-agent')}".encode()
@@ -72,6 +93,6 @@ def test_http_get_escapes_the_link_and_returns_refusals(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     answer = http_get("https://h/a b%20é?x=1&y=2#top", {"User-Agent": "robot"}, 1)
-    assert answer == (403, b"https://h/a%20b%20%C3%A9?x=1&y=2 robot")
+    assert answer == (403, b"https://h/a%20b%20%C3%A9?x=1&y=2 robot", None)
     with pytest.raises(ValueError):
         http_get("file:///etc/hostname", {}, 1)

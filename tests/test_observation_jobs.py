@@ -4,6 +4,7 @@ from pathlib import Path
 from feedwright import schemas
 from feedwright.operators.observations import clean_cells
 from feedwright.plans import observations as jobs
+from feedwright.plans.labelling import build_labelled_values
 from feedwright.sources.data_files import LINES_PER_BLOCK, column_profiles, file_observations
 from feedwright.sources.plain_files import RAGGED_LINE, scan_delimited, scan_delimited_inferred
 from feedwright.sources.tables import read_table
@@ -105,6 +106,40 @@ def test_merging_again_or_merging_older_releases_alters_nothing(spark, store):
     assert rows_of(store.keyless_updates.read(), "update_id") == [(6,)]
 
 
+def test_a_change_is_measured_against_the_stored_row_however_the_merges_fall(spark, store):
+    jobs.seed_current_values(frame(spark, STORED, schemas.SERIES_ROWS), store)
+    for day, values in enumerate([{"A": "2", "B": "3", "N": "1"}, {"A": "2", "B": "2", "N": "1"}]):
+        releases = [(day, 1, at(days=day), at(), name, "2000", "Q01", value) for name, value in values.items()]
+        merged = jobs.merge_releases(frame(spark, releases, schemas.SERIES_UPDATES), store)
+    assert rows_of(merged, "series_id", "change") == [("A", "updated"), ("B", "unchanged"), ("N", "inserted")]
+
+
+def test_overlapping_files_are_merged_and_labelled_and_a_rebuild_replaces_only_its_feed(spark, store):
+    header = "series_id\tyear\tperiod\tvalue\tfootnote_codes\n"
+    texts = {
+        "1/a.data.1": f"{header}A\t2000\tQ01\t1\t\nB\t2000\tQ01\t2\t\nB\t2000\tQ01\t3\t , \n\t2000\tQ01\t4\t",
+        "1/b.data.1": f"{header}B\t2000\tQ01\t5\t",
+        "1/z.data.0.Current": f"{header}A\t2000\tQ01\t-\tR, P,,p",
+        "1/c.data.1": "<html>",
+        "1/sub/d.data.1": f"{header}D\t2000\tQ01\t6\t",
+        "1/a.series": "series_id\tunit\nA\tlacks a column",
+        "1/b.series": "\ufeffunit\tseasonal\tseries_id\r\nold\tU\tA\r\n index \tS\tA \r\n",
+        "1/a.footnote": "code\ttext\nP\tfirst print\nR\t",
+        "2/a.data.1": f"{header}A\t2000\tQ01\t7\tP",
+    }
+    files = frame(spark, [(url, 200, text.encode()) for url, text in texts.items()], schemas.ORIGIN_FILES)
+    feeds = frame(spark, [(1, "1/"), (2, "2/")], schemas.FEEDS)
+    assert rows_of(build_labelled_values(feeds, files, store).drop("year", "period")) == [
+        (1, "A", None, "1/z.data.0.Current", "S", "index", "R; first print; p"),
+        (1, "B", 3.0, "1/a.data.1", None, None, None),
+        (2, "A", 7.0, "2/a.data.1", None, None, "P"),
+    ]
+    assert rows_of(store.keyless_lines.read(), "value") == [(4.0,)]
+    assert rows_of(store.rejected_files.read(), "url") == [("1/c.data.1",)]
+    build_labelled_values(feeds.where("feed_id = 1"), files.limit(0), store)
+    assert rows_of(store.labelled_values.read(), "feed_id") == [(2,)]
+
+
 def test_history_drops_reprints_and_treats_null_as_a_value(spark, store):
     rows, releases = frame(spark, STORED, schemas.SERIES_ROWS), frame(spark, RELEASES, schemas.SERIES_UPDATES)
     assert rows_of(jobs.rebuild_value_history(rows, releases, store).drop("year", "period")) == [
@@ -117,13 +152,12 @@ def test_history_drops_reprints_and_treats_null_as_a_value(spark, store):
 
 
 def test_exported_files_hold_all_rows_in_order_of_name(spark, store, sample_dir):
-    folder = store.folder("export")
+    folder = store.path("export")
     jobs.export_sorted(observations(spark, [("superseded",)]), folder)
     odd = observations(spark, [('a\t"b"\nc', "2000", None, "1e-7"), ("#é", "", "\\", None)])
     ordered = jobs.export_sorted(clean_cells(read_table(spark, sample_dir, "series_rows")).union(odd), folder)
 
-    [commit] = folder.live_commits()
-    paths = sorted(Path(folder.location(commit)).glob("*.tsv"))
+    paths = sorted(Path(folder).glob("*.tsv"))
     columns = {"row_id": int, "series_id": str, "year": int, "period": str, "value": float}
     exported = []
     for path in paths:
@@ -132,3 +166,7 @@ def test_exported_files_hold_all_rows_in_order_of_name(spark, store, sample_dir)
                 exported.append([kind(line[name]) if line[name] else None for name, kind in columns.items()])
     assert len(paths) > 1
     assert [(place, *row) for place, row in enumerate(exported, 1)] == rows_of(ordered, "position", *columns)
+
+    jobs.export_sorted(observations(spark, [("only",)]), folder)
+    assert rows_of(spark.read.csv(folder, sep="\t", header=True), "series_id") == [("only",)]
+    assert [path for path in Path(folder).iterdir() if path.is_dir()] == []

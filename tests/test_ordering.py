@@ -26,9 +26,8 @@ def events(spark):
     return frame(spark, rows + burst, "key int, time timestamp, tie bigint, value int")
 
 
-@pytest.mark.parametrize("crowded_rows", [100, 10**6])
-def test_timeline_equals_a_plain_window(events, crowded_rows):
-    timeline = Timeline(("key",), "time", "tie", crowded_rows=crowded_rows)
+def test_timeline_equals_a_plain_window(events):
+    timeline = Timeline(("key",), "time", "tie")
     value = F.col("value")
     found = timeline.with_next(timeline.with_previous(timeline.cut(events), "previous", value), "next", value)
     found = timeline.with_running_count(found, "ones", value == 1).drop(BLOCK)
@@ -40,7 +39,7 @@ def test_timeline_equals_a_plain_window(events, crowded_rows):
 
 
 def test_a_burst_is_split_into_blocks_of_even_size(events):
-    blocks = Timeline(("key",), "time", "tie", crowded_rows=100).cut(events).groupBy("key", BLOCK).count()
+    blocks = Timeline(("key",), "time", "tie").cut(events).groupBy("key", BLOCK).count()
     assert max(rows_of(blocks, "count"))[0] < events.count() / 5
 
 

@@ -6,19 +6,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.operators.joins import join_summary
-from feedwright.queries import mirror, reports, series, storage, streams
+from feedwright.queries import defaults, ingest_steps, inputs, mirror, report_steps, reports, series, storage, streams
 from feedwright.session import configure
+from feedwright.sources.tables import read_table
+from feedwright.streaming.refresh import refresh_outcomes
+from feedwright.streaming.report_inputs import TableInputs
+
+
+@pytest.fixture(scope="module")
+def large(spark):
+    """A session that plans as if no table were small enough to broadcast."""
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    return session
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
+def plan_of(large, sample_dir, capsys):
     def explain(run) -> str:
-        run(spark, sample_dir).explain("formatted")
+        run(large, sample_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
 
 
+def current_objects(spark, data_dir):
+    return inputs.fully_synced(spark, data_dir).objects.current()
+
+
 @pytest.mark.parametrize(
     "run",
     [
@@ -41,8 +57,31 @@ def test_best_year_reads_four_columns_and_reduces_before_each_shuffle(plan_of):
     assert "partial_sum" in plan and "row_number(), 1, Partial" in plan
 
 
-def test_a_dry_run_shuffles_no_bodies(plan_of):
-    exchanges = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of(mirror.sync_run_summary))
+def test_a_refresh_scans_each_input_once_and_sums_before_its_first_shuffle(large, sample_dir, capsys):
+    feeds, data = read_table(large, sample_dir, "feeds"), TableInputs(large, sample_dir).load(F.col("feed_id") >= 0)
+    outcomes = refresh_outcomes(feeds, data, defaults.REPORTS)
+    outcomes.collect()
+    outcomes.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("series_rows.parquet") == plan.count("snapshot_docs.parquet") == 1
+    assert "partial_sum" in plan.partition("series_rows.parquet")[0].rpartition("Exchange")[2]
+
+
+def test_the_combined_report_is_sorted_without_another_scan_and_logs_its_counts(plan_of, caplog):
+    with caplog.at_level("INFO", "feedwright"):
+        assert "series_rows" not in plan_of(reports.report_series_population)
+    total, covered = caplog.records[-1].args
+    assert total > covered > 0
+
+
+@pytest.mark.parametrize("run", [ingest_steps.unrecorded_files, ingest_steps.vanished_files])
+def test_new_and_vanished_names_are_found_without_downloads(plan_of, run):
+    assert "origin_files" not in plan_of(run)
+
+
+@pytest.mark.parametrize("run", [mirror.sync_run_summary, ingest_steps.downloaded_files, current_objects])
+def test_no_bodies_are_shuffled(plan_of, run):
+    exchanges = re.findall(r"Exchange\nInput \[\d+\]: (.*)", plan_of(run))
     assert exchanges and not any(re.search("content#|html#|doc#", columns) for columns in exchanges)
 
 
@@ -62,3 +101,9 @@ def test_reports_come_in_order(spark, sample_dir):
     names = [row.series_id or "" for row in reports.report_best_year(spark, sample_dir).collect()]
     years = [(row.feed_id, row.year or 0) for row in reports.report_series_population(spark, sample_dir).collect()]
     assert names == sorted(names) and years == sorted(years)
+
+
+def test_observations_come_in_key_order(spark, sample_dir):
+    rows = report_steps.sorted_observations(spark, sample_dir).toArrow().to_pylist()
+    keys = [(row["series_id"] or "", row["year"] or 0, row["period"] or "") for row in rows]
+    assert keys == sorted(keys)

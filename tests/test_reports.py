@@ -87,6 +87,16 @@ def test_bundles_are_stored_as_nested_json_with_whole_rows(spark, store):
     assert stored[1]["combined_report"]["sample"][-1] == last
 
 
+def test_a_bundle_counts_and_shows_repeated_rows_of_a_period_that_is_not_summed(spark):
+    cells = [("S", "2001", "M01", "1")] * 4 + [("S", "2000", "M01", "2")] * 2
+    feeds, snapshots = frame(spark, [feed(1)], schemas.FEEDS), latest_snapshots(documents(spark, [api_body({2001: 9})]))
+    nested = reports.bundles(feeds, observations(spark, cells), snapshots, reports.ReportOptions("S", "M01"))
+    figures = "has_series", "total_series", "total_records", "records_with_population", "combined_sample"
+    assert rows_of(reports.flatten_bundles(nested, "has_series"), *figures) == [
+        (True, 0, 6, 4, "2000:,2000:,2001:9,2001:9,2001:9")
+    ]
+
+
 def test_reports_from_plain_files(spark, tmp_path):
     lines = [
         "series_id   \tyear\tperiod\t  value", "PRS30006032 \t2018\tQ01\t   1.9", "", "PRS30006032\t2012\tQ01\t0.5"
@@ -96,6 +106,7 @@ def test_reports_from_plain_files(spark, tmp_path):
     paths = str(tmp_path / "data.txt"), str(tmp_path / "population.json")
     found = reports_from_files(spark, *paths, reports.ReportOptions("PRS30006032"))
     assert rows_of(found["best_years"]) == [("PRS30006032", 2018, 1.9)]
+    assert rows_of(found["coverage"], "total_records", "records_with_population") == [(2, 1)]
     assert rows_of(found["population_stats"], "mean") == [(327167439.0,)]
     assert rows_of(found["combined_report"], "year", "value", "population") == [
         (2012, 0.5, None), (2018, 1.9, 327167439)

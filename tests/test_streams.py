@@ -3,17 +3,20 @@
 import json
 import random
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedwright import schemas
 from feedwright.operators.reports import ReportOptions, bundle_figures
-from feedwright.sinks.tables import Table
+from feedwright.sinks.tables import DailyLog, Table
 from feedwright.streaming import monitors, tables
 from feedwright.streaming.consumer import QueueConsumer
 from feedwright.streaming.inputs import follow_folder, follow_table
-from feedwright.streaming.report_inputs import FeedSet, TableInputs
+from feedwright.streaming.report_inputs import FeedData, TableInputs
 from feedwright.streaming.runtime import run_until_idle
 from tests.builders import api_body, at, frame, land, raw_rows, rows_of
 
@@ -30,9 +33,9 @@ def feed_stream(spark, store, tmp_path):
 
 
 @contextmanager
-def crash_after_writing(table: Table):
+def crash_after_writing(table: Table | DailyLog, method: str = "write"):
     """Stop the stream at the worst moment: its output is committed, but its checkpoint does not say so."""
-    write = Table.write
+    write = getattr(type(table), method)
 
     def write_then_crash(self, *arguments, **options):
         written = write(self, *arguments, **options)
@@ -41,7 +44,7 @@ def crash_after_writing(table: Table):
         return written
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
-        patch.setattr(Table, "write", write_then_crash)
+        patch.setattr(type(table), method, write_then_crash)
         yield
 
 
@@ -106,7 +109,7 @@ def test_notice_matching_equals_trying_every_pair(store, feed_stream):
         (n, feed_id, time, json.dumps({"Records": [{"s3": {"object": {"key": key, "eTag": etag}}}] * 2}))
         for n, feed_id, time, etag in notices
     ]
-    with crash_after_writing(store.sightings):
+    with crash_after_writing(store.sightings, "append"):
         feed_stream(monitors.match_notices, object_versions=versions[:140], queue_messages=messages[:140])
     feed_stream(monitors.match_notices, object_versions=versions[140:], queue_messages=messages[135:])
 
@@ -118,6 +121,19 @@ def test_notice_matching_equals_trying_every_pair(store, feed_stream):
     assert rows_of(store.notice_matches.read()) == expected
 
 
+def test_a_late_notice_reads_only_its_own_day(store, feed_stream):
+    key = "api-data/a.json"
+    versions = [(day, 1, key, at(days=day, hours=12), False, 1, "x") for day in range(3)]
+    feed_stream(monitors.match_notices, object_versions=versions, queue_messages=[])
+    # The middle day's log is deliberately corrupted, so reading it would fail.
+    for path in sorted(Path(store.sightings.path).glob("day=*"))[1].glob("*.parquet"):
+        path.write_text("unreadable")
+    body = json.dumps({"Records": [{"s3": {"object": {"key": key, "eTag": "x"}}}]})
+    notices = [(day, 1, at(days=day, hours=12, minutes=1), body) for day in (0, 2)]
+    feed_stream(monitors.match_notices, object_versions=[], queue_messages=notices)
+    assert rows_of(store.notice_matches.read(), "version_id", "notices") == [(0, 1), (1, 0), (2, 1)]
+
+
 def test_the_consumer_retries_against_fresh_inputs_and_survives_a_crash(spark, store, tmp_path):
     def arrive(**rows):
         return follow_table(spark, land(tmp_path / "data", **rows), "queue_messages")
@@ -152,8 +168,48 @@ def test_the_consumer_takes_each_message_of_a_delivery_once(spark, store, tmp_pa
     assert rows_of(consumer.counts()) == [(1, 2, 1)]
 
 
-@pytest.mark.parametrize("max_listed", [1, 10])
-def test_a_feed_set_restricts_alike_by_list_and_by_join(spark, max_listed):
-    feeds = FeedSet.of(frame(spark, [(1,), (-3,), (1,)], "feed_id bigint"), max_listed)
-    assert (feeds.ids is None) == (max_listed == 1)
-    assert rows_of(feeds.restrict(frame(spark, [(1,), (2,), (-3,)], "feed_id bigint"))) == [(-3,), (1,)]
+@dataclass(frozen=True)
+class FaultyInputs(TableInputs):
+    """Reading the observations of feed 2 raises an error."""
+
+    def load(self, feeds) -> FeedData:
+        observations, documents = super().load(feeds)
+        value = F.when(F.col("feed_id") == 2, F.raise_error("disk on fire")).otherwise(F.col("value"))
+        return FeedData(observations.withColumn("value", value), documents)
+
+
+@pytest.fixture
+def three_feeds(tmp_path) -> str:
+    return land(
+        tmp_path / "data",
+        queue_messages=[(n, n, at(), None) for n in (1, 2, 3)],
+        series_rows=[(n, n, "S", "2015", "Q01", "1") for n in (1, 2, 3)],
+        snapshot_docs=[(n, n, "k", at(), api_body({2015: n})) for n in (1, 2, 3)],
+    )
+
+
+def test_a_failing_refresh_is_quarantined_on_a_quiet_queue_and_blocks_no_other(spark, store, three_feeds):
+    consumer = QueueConsumer(store, FaultyInputs(spark, three_feeds), ReportOptions("S"), name="followed")
+    with crash_after_writing(store.reports):
+        consumer.drain(follow_table(spark, three_feeds, "queue_messages"))
+    assert consumer.counts().isEmpty()
+
+    def stop_once_settled(ticks=iter(range(200))):
+        if next(ticks) > 100 or len(store.message_log.folder.commits()) == 3:
+            [query] = [query for query in spark.streams.active if query.name == "followed"]
+            query.stop()
+
+    consumer.follow(follow_table(spark, three_feeds, "queue_messages"), 1, stop_once_settled)
+    assert rows_of(consumer.counts()) == [(1, 1, 0), (2, 0, 1), (3, 1, 0)]
+    [(reason, attempts, error)] = rows_of(consumer.quarantine(), "reason", "attempts", "error")
+    assert (reason, attempts) == ("refresh_failed", 3) and "disk on fire" in error
+    assert rows_of(bundle_figures(store.reports.read()), "feed_id", "mean") == [(1, 1.0), (3, 3.0)]
+    assert len(store.reports.folder.commits()) == 1
+
+
+def test_too_many_failing_feeds_stop_the_job_and_cost_no_attempt(spark, store, three_feeds):
+    consumer = QueueConsumer(store, FaultyInputs(spark, three_feeds), ReportOptions("S"), max_faulty_feeds=0)
+    with pytest.raises(StreamingQueryException, match="disk on fire"):
+        consumer.drain(follow_table(spark, three_feeds, "queue_messages"))
+    replace(consumer, inputs=TableInputs(spark, three_feeds)).drain(follow_table(spark, three_feeds, "queue_messages"))
+    assert rows_of(store.message_log.read(), "state", "attempts") == [("processed", 1)] * 3

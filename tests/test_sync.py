@@ -5,11 +5,11 @@ import pytest
 
 from feedwright import schemas
 from feedwright.operators import sync_diff
-from feedwright.plans import sync
+from feedwright.plans import repair, sync
 from feedwright.sinks.objects import ObjectLog
 from feedwright.sinks.store import Store
 from feedwright.sources.origin import RecordedOrigin
-from tests.builders import at, feed, frame, index_url, land, page, rows_of
+from tests.builders import NEW_OBJECTS, at, feed, frame, index_url, land, page, rows_of
 
 TOP = index_url(1)
 ABC, ABD, EMPTY = (md5(body).hexdigest() for body in (b"abc", b"abd", b""))
@@ -68,6 +68,33 @@ def test_sync_writes_only_changes_and_a_second_run_writes_nothing(world, store):
     assert_synced(store)
 
 
+def test_a_manifest_with_trailing_members_is_neither_acted_on_nor_replaced(spark, world, store):
+    feeds, origin, _ = world
+    broken = [(1, '{"files":{"a":{"file_hash":"x"}}},"last_sync":"t"')]
+    store.manifests.replace(frame(spark, broken, schemas.MANIFEST_DOCS))
+    outcomes = sync.sync_incremental(feeds.where("feed_id = 1"), origin, store, at())
+    assert rows_of(outcomes.select("status", "action").distinct()) == [("corrupt_manifest", None)]
+    assert rows_of(store.manifests.read()) == broken and store.objects.table.read().isEmpty()
+
+
+def test_a_repair_heals_what_it_can_and_touches_nothing_sound(spark, world, store):
+    feeds, origin, _ = world
+    held = {"same": b"abc", "edit": b"wrong", "stray": b"x"}
+    rows = [(1, f"bls-data/{name}", body, 0, at()) for name, body in held.items()]
+    store.objects.put(frame(spark, rows, NEW_OBJECTS))
+    repairs = repair.repair_mirrors(feeds.where("feed_id <> 2"), origin, store, at())
+    assert rows_of(repairs, "href", "problem", "action", "file_hash") == [
+        (None, "orphan", "removed", None),
+        ("edit", "hash_mismatch", "restored", ABD),
+        ("flaky", "missing", "failed", None),
+        ("gone", "missing", "failed", None),
+        ("nohash", "missing", "restored", ABC),
+    ]
+    assert rows_of(repair.audit_store(feeds, store), "href") == [("flaky",), ("gone",), ("kept",)]
+    assert store.objects.table.read().count() == len(held) + 3
+    assert json.loads(rows_of(store.manifests.read())[0][1])["last_sync"] == "before"
+
+
 def test_a_restart_finishes_from_the_store_alone(spark, world, store):
     sync.store_changes(*world, at())
     assert rows_of(store.manifests.read()) == MANIFESTS

@@ -3,15 +3,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from feedwright import schemas
 from feedwright.plans.publishing import publish_files
 from feedwright.plans.retention import expire_objects
-from feedwright.sinks.commits import CommitFolder
+from feedwright.sinks import commits
+from feedwright.sinks.commits import Commit, CommitFolder
 from feedwright.sinks.tables import Table
-from tests.builders import at, frame, rows_of
+from tests.builders import NEW_OBJECTS, at, frame, rows_of
 
 SCHEMA = "key string, value int"
-OBJECTS = """feed_id bigint, object_key string, content binary, sequence int, written_at timestamp,
-    metadata map<string, string>"""
 
 
 @pytest.fixture
@@ -38,7 +38,7 @@ def test_a_write_that_stops_halfway_leaves_the_old_rows(spark, table):
     with pytest.raises(Exception, match="stopped"):
         table.replace(failing, label="second")
     # Files without the success marker are what a machine lost during the commit leaves behind.
-    unfinished = Path(table.folder.path, "commit=000000009-base-third")
+    unfinished = Path(table.folder.location(Commit(9, True, "third")))
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("cut off")
 
@@ -47,24 +47,62 @@ def test_a_write_that_stops_halfway_leaves_the_old_rows(spark, table):
     assert rows_of(table.read()) == [("a", 1), ("b", 3)]
 
 
+def test_recent_commits_are_found_without_listing_old_blocks(spark, table, monkeypatch):
+    for number in (1, 999, 1000, 1999, 2000):
+        folder = Path(table.folder.location(Commit(number, number == 1999, f"job.{number}")))
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    listed, names_in = set(), commits.names_in
+    monkeypatch.setattr(commits, "names_in", lambda *place: listed.add(Path(place[1]).name) or names_in(*place))
+    table.write(frame(spark, [("a", 1)], SCHEMA), label="other.1")
+    assert table.folder.has("job.2000") and not table.folder.has("job.2001")
+    assert listed == {"a table", "block=000000002"}
+    assert [commit.number for commit in table.folder.live_commits()] == [1999, 2000, 2001]
+    assert rows_of(table.read()) == [("a", 1)] and "block=000000000" not in listed
+
+
 def test_published_files_hold_the_live_bytes_and_stay_inside_their_feed(spark, store, tmp_path):
     bodies = {"a": b"\xff\x00", "_empty": b"", "x/../../y": b"up", "/b//c": b"slashes", "d:%20é?.gz": b"odd"}
     store.objects.put(
-        frame(spark, [(1, key, body, 0, at()) for key, body in {**bodies, "gone": b"x"}.items()], OBJECTS)
+        frame(spark, [(1, key, body, 0, at()) for key, body in {**bodies, "gone": b"x"}.items()], NEW_OBJECTS)
     )
-    store.objects.put(frame(spark, [(1, "gone", None, 0, at()), (1, "n" * 300, b"long", 0, at())], OBJECTS))
+    store.objects.put(frame(spark, [(1, "gone", None, 0, at()), (1, "n" * 300, b"long", 0, at())], NEW_OBJECTS))
+
+    site = tmp_path / "site dir"
+    receipts = rows_of(publish_files(store, str(site)), "object_key", "path")
+    assert {key: (site / path).read_bytes() for key, path in receipts} == bodies | {"n" * 300: b"long"}
+    assert sum(path.is_file() for path in (site / "1").rglob("*")) == len(receipts)
+
+
+def test_publishing_again_changes_only_what_changed_and_a_failure_holds_back_the_manifest(spark, store, tmp_path):
+    def change(manifest: str, **bodies: bytes | None) -> None:
+        store.objects.put(frame(spark, [(1, key, body, 0, at()) for key, body in bodies.items()], NEW_OBJECTS))
+        store.manifests.write(frame(spark, [(1, manifest)], schemas.MANIFEST_DOCS))
+
+    site = tmp_path / "site" / "1"
+    change("old", same=b"1", edit=b"2", gone=b"3")
+    publish_files(store, str(site.parent))
+    untouched = (site / "same").stat().st_mtime_ns
+
+    change("new", edit=b"4", gone=None, blocked=b"5")
+    (site / "blocked").mkdir()
+    with pytest.raises(OSError, match="1 files could not be written"):
+        publish_files(store, str(site.parent))
+    assert (site / "bls-data/sync_metadata.json").read_text() == "old"
 
-    receipts = rows_of(publish_files(store, str(tmp_path / "site dir")), "object_key", "path", "error")
-    [release] = (tmp_path / "site dir").iterdir()
-    assert {key: (release / path).read_bytes() for key, path, error in receipts if error is None} == bodies
-    assert [key for key, _, error in receipts if error] == ["n" * 300]
-    assert sum(path.is_file() for path in (release / "1").rglob("*")) == len(bodies)
+    (site / "blocked").rmdir()
+    assert rows_of(publish_files(store, str(site.parent)).where("withdrawn"), "path") == [("1/gone",)]
+    found = {path.name: path.read_bytes() for path in site.rglob("*") if path.is_file()}
+    assert found == {"same": b"1", "edit": b"4", "gone": b"3", "blocked": b"5", "sync_metadata.json": b"new"}
+    assert (site / "same").stat().st_mtime_ns == untouched
 
 
 def test_objects_expire_thirty_days_after_they_were_superseded(spark, store):
     history = [("a", b"1", -60), ("b", b"2", -60), ("a", b"3", -30), ("a", b"4", -29)]
     for key, body, day in history:
-        store.objects.put(frame(spark, [(1, key, body, 0, at(days=day))], OBJECTS))
-    expire_objects(store, at())
+        store.objects.put(frame(spark, [(1, key, body, 0, at(days=day))], NEW_OBJECTS))
+    for _ in range(2):
+        expire_objects(store, at())
+    assert len(store.objects.table.folder.commits()) == len(history) + 1
     assert rows_of(store.objects.table.read(), "content") == [(b"2",), (b"3",), (b"4",)]
     assert rows_of(store.objects.current(), "content") == [(b"2",), (b"4",)]
