@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.reuse import evaluated_once
-from feedwright.scratch import stage_and_measure
 from feedwright.session import set_defaults
 
 # A Python worker needs some tens of times a batch's size, and one whose answer to a batch overflows its socket's
 # buffer can stall while its input is backed up. So batches of text are kept small.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
-BROADCAST_BYTES = 16 << 20
-
 
 def whole_text(name: str) -> Column:
     """A text column as Python can take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -53,11 +50,5 @@ def with_lookup(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], v
     return _unpack(keyed.join(entries, key, "left").drop(key), held)
 
 
-def stage_lookup(table: DataFrame, purpose: str) -> DataFrame:
-    """Stage a lookup table. It is broadcast if it measures at most ``BROADCAST_BYTES``, and shuffled otherwise."""
-    staged, measures = stage_and_measure(table, purpose, size=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(staged) if (measures["size"] or 0) <= BROADCAST_BYTES else staged
-
-
 def _unpack(rows: DataFrame, held: str) -> DataFrame:
     return rows.withColumns({name: F.col(held)[name] for name in rows.schema[held].dataType.names}).drop(held)

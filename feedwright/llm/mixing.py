@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.frames import spare_name, stage_lookup, with_fields, with_lookup
+from feedwright.llm.frames import spare_name, with_fields, with_lookup
+from feedwright.operators.joins import stage_for_join
 from feedwright.operators.ordering import with_position
 from feedwright.scratch import stage, stage_and_measure
 
@@ -61,7 +62,7 @@ class Mix:
     plan: DataFrame
 
     def decisions(self) -> DataFrame:
-        """For every row: key, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``."""
+        """Each row's key, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``."""
         measures = F.struct("source", "size", "draw")
         planned = self._with_cell(self.measured, measures, "cell")
         copies = _copies(F.col("cell"), measures)
@@ -126,7 +127,8 @@ def mix_sources(
     weighed = weigh(sources.withColumn("source", F.col("group.source"))).select("group", "source_size", "weight")
     targeted = cells.join(_targets(weighed, share, max_copies), "group")
     rounded = stage(_round_rates(_solve_rates(targeted, max_copies, size_power), max_copies), "cell-copies")
-    return Mix(documents, key, measures, measured, stage_lookup(_with_last_draws(rounded, drawn), "mix-plan"))
+    plan, _ = stage_for_join(_with_last_draws(rounded, drawn), "mix-plan")
+    return Mix(documents, key, measures, measured, plan)
 
 
 def _group(source: Column) -> Column:

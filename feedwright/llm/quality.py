@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.frames import spare_name, stage_lookup, with_lookup
+from feedwright.llm.frames import spare_name, with_lookup
+from feedwright.operators.joins import stage_for_join
 from feedwright.scratch import stage, stage_and_measure
 
 
@@ -62,6 +63,10 @@ class QualityPolicy:
     rules: Sequence[Rule] = RULES
     stratum: str = "lang"
 
+    def measures(self) -> Column:
+        """The measure of each rule."""
+        return F.array(*(F.expr(rule.measure).cast("double") for rule in self.rules))
+
     def base_failed(self) -> Column:
         """Whether a text fails whatever the cutoffs."""
         words = F.col("n_words")
@@ -78,10 +83,8 @@ def calibrate(
     Null is a stratum like any other. Null keys and labels are ignored, and a repeated key counts once, as bad if
     any of its labels says so. Of equally good cutoffs the middle one is taken, which leaves a margin on both sides.
     """
-    measures = F.array(*(F.expr(rule.measure).cast("double") for rule in policy.rules))
-    eligible = signals.where(~policy.base_failed()).select(
-        F.col(key).alias("key"), F.struct(F.col(policy.stratum).alias("stratum"), measures.alias("measures")).alias("of")
-    )
+    described = F.struct(F.col(policy.stratum).alias("stratum"), policy.measures().alias("measures"))
+    eligible = signals.where(~policy.base_failed()).select(F.col(key).alias("key"), described.alias("of"))
     verdicts = labels.groupBy(F.col(key).alias("key")).agg((F.min("quality") > 0).alias("good")).dropna()
     labelled = verdicts.join(eligible.groupBy("key").agg(F.min("of").alias("of")), "key")
     in_design = F.pmod(F.xxhash64("key"), F.lit(policy.design_every)) == 0
@@ -92,7 +95,7 @@ def calibrate(
     severity = F.array_max(_excesses(F.col("measures"), F.col("scales")))
     certified = _certified_cutoffs(holdout.withColumn("severity", severity).dropna(subset="severity"), policy)
     chosen = with_lookup(_fewest_mistakes(certified), scales, {"stratum": F.col("stratum")}, ["scales"])
-    return stage_lookup(chosen, "quality-cutoffs")
+    return stage_for_join(chosen, "quality-cutoffs")[0]
 
 
 def judge_quality(signals: DataFrame, cutoffs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
@@ -105,8 +108,7 @@ def judge_quality(signals: DataFrame, cutoffs: DataFrame, policy: QualityPolicy
     held = spare_name(signals, "limits")
     limits = cutoffs.select("stratum", F.struct("scales", "cutoff").alias(held))
     rows = with_lookup(signals, limits, {"stratum": F.col(policy.stratum)}, [held])
-    measures = F.array(*(F.expr(rule.measure).cast("double") for rule in policy.rules))
-    excesses = _excesses(measures, F.col(held)["scales"])
+    excesses = _excesses(policy.measures(), F.col(held)["scales"])
     worst = F.get(F.lit([rule.name for rule in policy.rules]), F.array_position(excesses, F.array_max(excesses)) - 1)
     failed_rule = F.when(F.array_max(excesses) > F.col(held)["cutoff"], worst)
     judged = rows.withColumns({"base_failed": policy.base_failed(), "failed_rule": failed_rule}).drop(held)

@@ -66,8 +66,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, with its source's size and target."""
-    decisions = mix_sources(read_corpus_table(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS)).decisions()
-    return decisions.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    mix = mix_sources(read_corpus_table(spark, data_dir, "documents"), cycling_weights(SOURCE_WEIGHTS))
+    return mix.decisions().select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

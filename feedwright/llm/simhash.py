@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedwright.llm.frames import in_small_batches, spare_name, whole_text, with_fields, with_lookup
 from feedwright.operators.graphs import smallest_connected
-from feedwright.operators.joins import join_summary
+from feedwright.operators.joins import join_summary, stage_for_join
 from feedwright.operators.ordering import first_per
 from feedwright.scratch import stage, stage_and_measure
 
@@ -84,7 +84,7 @@ def drop_near_duplicates(
     prints = stage(prints.select(identity.alias("identity"), "fingerprint"), "fingerprints")
     grouped = _with_groups(prints, "identity", "keeper", max_distance).groupBy("identity")
     fates = grouped.agg(F.count_if(F.col("identity") == F.col("keeper")).alias("keepers"))
-    exceptions, measures = stage_and_measure(
+    exceptions, measures = stage_for_join(
         fates.where(F.col("keepers") != 1), "duplicates", repeated=F.count_if(F.col("keepers") > 1)
     )
     held = spare_name(documents, "identity")

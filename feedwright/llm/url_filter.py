@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.frames import stage_lookup, with_lookup
+from feedwright.llm.frames import with_lookup
 from feedwright.llm.hosts import COMPOUND_SUFFIXES, public_suffix, registered_domain, site_name, url_host, url_path
+from feedwright.operators.joins import stage_for_join
 from feedwright.scratch import stage
 
 _LEVELS = ("site", "domain", "suffix", "web")
@@ -60,7 +61,7 @@ def host_reputations(
         (alpha / mass).alias("bad_rate"),
         beta_lower_bound(alpha, mass - alpha, confidence).alias("bad_rate_bound"),
     )
-    return stage_lookup(reputations, "reputations")
+    return stage_for_join(reputations, "reputations")[0]
 
 
 def judge_urls(
