@@ -67,7 +67,7 @@ class _Element(NamedTuple):
 
 def page_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, without scripts, styles and comments. Any text is accepted as a page."""
-    reader, position = _Reader(), int(page.startswith("﻿"))
+    reader, position = _Reader(), int(page.startswith("\ufeff"))
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             reader.add_text(page[position : markup.start()])

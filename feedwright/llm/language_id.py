@@ -101,7 +101,7 @@ class Segmenter:
 
     def _lattice(self, words: list[str]) -> Lattice:
         # This noncharacter is in no word and no piece, so it gives each word a last node of its own.
-        gap = "￿"
+        gap = "\uffff"
         text = " " + f"{gap} ".join(words)
         if unknown := set(text) - self._known.keys() - {gap}:
             as_bytes = {ord(one): "".join(chr(_FIRST_BYTE_SYMBOL + byte) for byte in one.encode()) for one in unknown}

@@ -262,9 +262,8 @@ def _plan_visits(
                 askers.append(asker)
                 shards.append(places[start])
                 visited.append(cells[start:end].astype(np.int32))
-        columns = {"shard": pa.array(shards, pa.int64()), "cells": pa.array(visited, pa.list_(pa.int32()))}
-        asking = batch.take(pa.array(askers, pa.int64()))
-        yield asking.add_column(0, "shard", columns["shard"]).append_column("cells", columns["cells"])
+        asking = batch.take(pa.array(askers, pa.int64())).add_column(0, "shard", pa.array(shards, pa.int64()))
+        yield asking.append_column("cells", pa.array(visited, pa.list_(pa.int32())))
 
 
 def _rerank(entries: pa.Table, visits: pa.Table, dimension: int, count: int) -> pa.Table:
@@ -281,7 +280,7 @@ def _rerank(entries: pa.Table, visits: pa.Table, dimension: int, count: int) ->
 
 
 def _sample(vectors: DataFrame, rows: int, size: int) -> pa.Table:
-    """At most ``size`` rows, chosen by hash. A filter first leaves about that many, however many partitions there are."""
+    """At most ``size`` rows, chosen by hash. A filter first leaves about that many over all partitions."""
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 52)) / (1 << 52)
     return vectors.where(draw < 1.25 * size / max(rows, 1)).orderBy(draw, "id").limit(size).toArrow()
 
@@ -312,7 +311,7 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
-    """At least one and at most ``count`` centroids. The points come in random order, so the first distinct ones seed."""
+    """At least one and at most ``count`` centroids. The points are in random order, so the first ones seed."""
     if not len(points):
         return np.zeros((1, points.shape[1]))
     centroids = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:count]]

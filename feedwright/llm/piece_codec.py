@@ -109,7 +109,7 @@ class Decoder:
         try:
             return spelled.decode()
         except UnicodeDecodeError:
-            return _STRAY_BYTE.sub("�", spelled.decode(errors="surrogateescape"))
+            return _STRAY_BYTE.sub("\ufffd", spelled.decode(errors="surrogateescape"))
 
 
 class PieceCodec:

@@ -131,3 +131,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(signals, calibrate(signals, read_corpus_table(spark, data_dir, "labels")))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rule")
+
+
+RUNS = (
+    url_verdicts,
+    document_token_counts,
+    page_texts,
+    source_mix,
+    token_round_trips,
+    near_duplicates,
+    nearest_embeddings,
+    secret_findings,
+    predicted_languages,
+    quality_verdicts,
+)

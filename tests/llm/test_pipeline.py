@@ -1,9 +1,12 @@
-import inspect
+import hashlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 import corpus_pipeline
 from feedwright.llm import queries
+from feedwright.llm.__main__ import main
 from feedwright.llm.tables import CORPUS_SCHEMAS
 from feedwright.scratch import stage
 from tests.builders import frame, rows_of
@@ -44,7 +47,31 @@ def test_every_stage_takes_effect_and_keeps_what_is_clean(spark, library):
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = land_corpus(tmp_path)
-    runs = [run for run in vars(queries).values() if inspect.isfunction(run) and run.__module__ == queries.__name__]
     with ThreadPoolExecutor(4) as pool:
-        results = list(pool.map(lambda run: rows_of(run(spark, data_dir)), [corpus_pipeline.run, *runs]))
+        results = list(pool.map(lambda run: rows_of(run(spark, data_dir)), [corpus_pipeline.run, *queries.RUNS]))
     assert results == [[]] * 11
+
+
+def test_rows_of_nothing_but_nulls_have_a_result(spark, tmp_path):
+    data_dir = land_corpus(tmp_path, **dict.fromkeys(CORPUS_SCHEMAS, [(None,), (None,)]))
+    with ThreadPoolExecutor(4) as pool:
+        results = dict(zip(queries.RUNS, pool.map(lambda run: rows_of(run(spark, data_dir)), queries.RUNS)))
+    nothing, frame_only = (hashlib.sha256(content).hexdigest() for content in (b"", b"\1\0\0\0\2\0\0\0"))
+    assert results == {
+        queries.url_verdicts: [(None, "", "", None, "allow", 0.5, pytest.approx(0, abs=0.01))] * 2,
+        queries.document_token_counts: [(None, 0, 0, False, 0)] * 2,
+        queries.page_texts: [(None, None, "", 0, 0)] * 2,
+        queries.source_mix: [(None, 0, 0, 0.0, 0, None, 0.0, 0)] * 2,
+        queries.token_round_trips: [(None, 2, frame_only, nothing)] * 2,
+        queries.near_duplicates: [(None, "0" * 16, None)] * 2,
+        queries.nearest_embeddings: [],
+        queries.secret_findings: [(None, 0, 0, 0, nothing, "")] * 2,
+        queries.predicted_languages: [(None, False, "und", 0.0)] * 2,
+        queries.quality_verdicts: [(None, 0, 0, 0, 0, 0, True, False, None)] * 2,
+    }
+
+
+def test_a_run_is_written_from_the_command_line(spark, tmp_path):
+    data_dir, output = land_corpus(tmp_path, documents=[(1, SECRET)]), str(tmp_path / "result")
+    main(["secret_findings", "--data-dir", data_dir, "--output", output], spark)
+    assert rows_of(spark.read.parquet(output), "spans") == [("assign:0:41,hex:9:41",)]

@@ -49,7 +49,8 @@ def test_the_strength_of_a_prior_is_recovered(spark):
     generator = np.random.default_rng(1)
     pages = generator.integers(1, 80, 4000)
     bad = generator.binomial(pages, generator.beta(0.3 * 12, 0.7 * 12, len(pages)))
-    nodes = frame(spark, [(n % 7, *row) for n, row in enumerate(zip(pages, bad))], "domain int, labelled long, bad long")
+    rows = [(number % 7, *counts) for number, counts in enumerate(zip(pages, bad))]
+    nodes = frame(spark, rows, "domain int, labelled long, bad long")
     assert _prior_strength(nodes, "domain") == pytest.approx(12, rel=0.15)
 
 
