@@ -3,9 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the cluster's shared folder and read
 back for the next stage, so a lost executor costs only its own tasks. Every stage but the last returns the columns
 that it was given, and an empty table passes through all of them.
+
+    python corpus_pipeline.py --data-dir DATA --output TOKENS
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm.credentials import redact_credentials
@@ -16,6 +20,7 @@ from feedwright.llm.queries import SOURCE_WEIGHTS
 from feedwright.llm.simhash import drop_near_duplicates
 from feedwright.llm.tables import read_corpus_table
 from feedwright.scratch import stage
+from feedwright.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -74,8 +79,16 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.struct("*").alias("row"))
 
 
-def _unpacked(rows: DataFrame, **changes) -> DataFrame:
+def _unpacked(rows: DataFrame, **changes: Column) -> DataFrame:
     row = F.col("row")
     for name, value in changes.items():
         row = row.withField(name, value)
     return rows.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder that holds the documents")
+    parser.add_argument("--output", required=True, help="new folder for the token ids as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
