@@ -53,7 +53,8 @@ def _entries(files: DataFrame, suffix: str, columns: Sequence[str]) -> DataFrame
 def _spelled_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``footnotes`` for each distinct ``footnote_codes`` of a feed. A code without a text stands for itself."""
     key = ["feed_id", "footnote_codes"]
-    used = lines.select(key).distinct().select(*key, F.posexplode(F.split("footnote_codes", ",")).alias("place", "code"))
+    split = F.posexplode(F.split("footnote_codes", ",")).alias("place", "code")
+    used = lines.select(key).distinct().select(*key, split)
     codes = used.withColumn("code", cells.to_text("code")).dropna(subset="code")
     notes = F.sort_array(F.collect_list(F.struct("place", F.coalesce("text", "code").alias("text"))))
     grouped = join_summary(codes, texts, ["feed_id", "code"], "left").groupBy(key)

@@ -24,9 +24,7 @@ def parse_manifests(docs: DataFrame) -> DataFrame:
     mark, manifest = json_values.end_mark(F.col("doc")), F.get("parsed.pair", 0)
     wrapped = F.concat(F.lit('{"pair":['), F.col("doc"), F.lit(',{"end":"'), mark, F.lit('"}]}'))
     is_whole = F.col("parsed.malformed").isNull() & (F.get("parsed.pair", 1)["end"] == mark)
-    lacks_files = bind(
-        json_values.parse("doc"), lambda tree: json_values.is_object(tree) & json_values.member(tree, "$.files").isNull()
-    )
+    lacks_files = bind(json_values.parse("doc"), _is_object_without_files)
     corrupt = F.when(is_whole & manifest["files"].isNotNull(), False).otherwise(~lacks_files)
     parsed = docs.withColumn("parsed", F.from_json(wrapped, _WRAPPED, _OPTIONS)).withColumn("corrupt", corrupt)
     return parsed.select(
@@ -62,6 +60,10 @@ def render_manifests(entries: DataFrame) -> DataFrame:
     return entries.groupBy("feed_id", "last_sync").agg(files.alias("files")).select("feed_id", document.alias("doc"))
 
 
+def _is_object_without_files(document: Column) -> Column:
+    return json_values.is_object(document) & json_values.member(document, "$.files").isNull()
+
+
 def _entry(member: Column) -> Column:
     fields = [
         json_values.as_text(json_values.member(member["value"], f"$.{name}")).alias(name) for name in ENTRY_FIELDS
