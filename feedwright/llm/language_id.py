@@ -5,9 +5,10 @@ cut it into pieces, of the product of their probabilities; the forward algorithm
 maximisation, with the pieces' expected counts from the forward and backward sums.
 
 Only lower-cased runs of letters are scored, so digits, symbols and shouting say nothing about the language.
+Text without spaces is read as words of at most ``_LONGEST_WORD`` letters.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 # The model is a table of languages by pieces that every worker holds.
 MAX_LANGUAGES = 500
 
+_LONGEST_WORD = 200
 _LATTICE_CELLS = 400_000
 _UNIFORM_SHARE = 0.01
 # Bytes of characters outside the vocabulary are spelled in this private-use block, which holds no letters.
@@ -200,7 +202,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 def _letter_runs(texts: pa.Array) -> tuple[Parts, Parts]:
     """The texts cut at white space, and each distinct such token cut into lower-cased runs of letters."""
     tokens = coded_words(texts)
-    return tokens, coded_parts(pc.split_pattern_regex(pc.utf8_lower(tokens.distinct), r"[^\pL\pM]+"))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(tokens.distinct), f".{{{_LONGEST_WORD}}}", r"\0 ")
+    return tokens, coded_parts(pc.split_pattern_regex(spaced, r"[^\pL\pM]+"))
 
 
 def _sampled_words(rows: DataFrame, documents_per_language: int) -> tuple[DataFrame, dict[str, int]]:
@@ -224,7 +227,9 @@ def _sampled_words(rows: DataFrame, documents_per_language: int) -> tuple[DataFr
     return stage(words, "language-words"), documents
 
 
-def _expected_counts(words: DataFrame, segmenter, languages: list[str], log_probabilities: np.ndarray) -> np.ndarray:
+def _expected_counts(
+    words: DataFrame, segmenter: Callable[[], Segmenter], languages: list[str], log_probabilities: np.ndarray
+) -> np.ndarray:
     """One expectation step: the expected count of each piece and language."""
     current = words.sparkSession.sparkContext.broadcast(log_probabilities)
 

@@ -56,7 +56,8 @@ def test_held_out_documents_of_the_sample_are_recognised(spark, sample_dir, samp
 def test_odd_texts_and_clashing_columns(spark, model):
     cases = [(prose(100, 8, syllables), lang) for lang, syllables in SYLLABLES.items()]
     cases += [(None, "und"), ("", "und"), ("12 + 34 = 😀 \u0301", "und"), ("SCHUNG!! EIKER$$$", "bb"), cases[0]]
-    cases += [(f"{prose(1, 500, SYLLABLES['bb'])} {prose(2, 200_000, SYLLABLES['aa'])}", "aa"), ("миро" * 5000, "cc")]
+    cases += [(f"{prose(1, 500, SYLLABLES['bb'])} {prose(2, 200_000, SYLLABLES['aa'])}", "aa")]
+    cases += [("миро" * 500_000, "cc")]
     rows = frame(spark, [(n, text, "x") for n, (text, _) in enumerate(cases)], "record int, text string, score string")
     found = rows_of(identify_languages(rows, model), "record", "lang_pred", "score")
     assert model.languages == list(SYLLABLES)
