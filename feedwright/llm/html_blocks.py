@@ -51,11 +51,16 @@ _MENU_LINK_SHARE = 0.6
 
 
 class Block(NamedTuple):
-    """Decoded text with single spaces. ``slot`` is a hash of the containers around it, and odd for prose elements."""
+    """Decoded text with single spaces.
+
+    ``slot`` is a hash of the containers around it, and odd for prose elements. ``depth`` is how many elements it
+    shares with the block before it.
+    """
 
     text: str
     slot: int
     zone: int
+    depth: int
 
 
 class _Element(NamedTuple):
@@ -87,7 +92,7 @@ class _Reader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack, self._open = [_Element("", 0, PLAIN, False)], Counter()
+        self._stack, self._open, self._depth = [_Element("", 0, PLAIN, False)], Counter(), 0
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def add_text(self, written: str) -> None:
@@ -119,6 +124,7 @@ class _Reader:
         while self._open.get(name) and closed != name and (is_block or self._stack[-1].name not in _BLOCK_LEVEL):
             closed = self._stack.pop().name
             self._open[closed] -= 1
+        self._depth = min(self._depth, len(self._stack))
 
     def end_block(self) -> None:
         if not self._pieces:
@@ -126,7 +132,8 @@ class _Reader:
         if text := " ".join("".join(self._pieces).split()):
             _, slot, zone, _ = self._stack[-1]
             is_menu = zone in (PLAIN, MAIN) and self._link_chars > _MENU_LINK_SHARE * len(text)
-            self.blocks.append(Block(text, slot, FURNITURE if is_menu else zone))
+            self.blocks.append(Block(text, slot, FURNITURE if is_menu else zone, self._depth))
+            self._depth = len(self._stack)
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def _break_line(self) -> None:

@@ -5,8 +5,9 @@ pages are concatenated, and a suffix array finds the long substrings that distin
 boilerplate if it fills a slot of the layout that mostly holds repeats, or if most of the host's pages have it. Other
 repeats are quotations and copies, and stay. The unique runs that remain are the text.
 
-Repetition cannot reveal an advert that runs once, a reader's comment or the menu of a host's only page. So what
-the markup itself puts outside the article is removed afterwards.
+An advert that runs once and a reader's comment are unique too. So where repeats have revealed a layout, the text is
+confined to the element in which the host's pages keep their longest unique runs. Whatever the markup itself puts
+outside the article goes as well, which also serves the only page of a host.
 """
 
 import math
@@ -61,6 +62,7 @@ class _Page(NamedTuple):
     lines: str
     slots: list[int]
     zones: list[int]
+    depths: list[int]
 
 
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction(), key: str = "page_id") -> DataFrame:
@@ -73,11 +75,12 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction(), key
     columns are left out.
     """
 
-    @F.arrow_udf("lines string, slots array<bigint>, zones array<tinyint>")
+    @F.arrow_udf("lines string, slots array<bigint>, zones array<tinyint>, depths array<int>")
     def blocks(sources: pa.Array) -> pa.Array:
-        columns = [list(zip(*page_blocks(source))) or [()] * 3 for source in sources.to_pylist()]
-        fields = pa.struct({"lines": pa.string(), "slots": pa.list_(pa.int64()), "zones": pa.list_(pa.int8())})
-        return pa.array([("\n".join(texts), slots, zones) for texts, slots, zones in columns], fields)
+        columns = [list(zip(*page_blocks(source))) or [()] * 4 for source in sources.to_pylist()]
+        lists = {"slots": pa.list_(pa.int64()), "zones": pa.list_(pa.int8()), "depths": pa.list_(pa.int32())}
+        rows = [("\n".join(texts), *numbers) for texts, *numbers in columns]
+        return pa.array(rows, pa.struct({"lines": pa.string(), **lists}))
 
     host = url_host(F.col("url"))
     hosted = pages.select(F.col(key).alias("key"), "url", "html", F.when(host != "", F.xxhash64(host)).alias("host"))
@@ -132,19 +135,21 @@ class _Group:
         self._settings = settings
         self._texts = [text for page in pages if page.lines for text in page.lines.split("\n")]
         self._zones = [zone if settings.use_markup else PLAIN for page in pages for zone in page.zones]
+        self._slots = [slot for page in pages for slot in page.slots]
+        self._depths = [depth for page in pages for depth in page.depths]
         ends = np.cumsum([len(page.zones) for page in pages]).tolist()
         self._blocks = list(map(range, [0, *ends], ends))
         self._wanted = [_marked_blocks(blocks, self._zones) for blocks in self._blocks]
         if self._texts:
-            self._judge_words(np.array([slot for page in pages for slot in page.slots]))
+            self._judge_words()
 
-    def _judge_words(self, slots: np.ndarray) -> None:
+    def _judge_words(self) -> None:
         settings, zones = self._settings, np.array(self._zones)
         articles = [tuple(self._texts[block] for block in wanted) for wanted in self._wanted]
-        numbers = {article: number for number, article in enumerate(Counter(articles))}
+        numbers = {article: number for number, article in enumerate(dict.fromkeys(articles))}
         page_editions = np.array([numbers[article] for article in articles])
         editions = np.repeat(page_editions, list(map(len, self._blocks)))
-        slots = np.unique(slots, return_inverse=True)[1]
+        slots = np.unique(self._slots, return_inverse=True)[1]
         block_of, support = self._support(slots, editions)
         self._bounds = run_bounds(block_of).tolist()
 
@@ -180,14 +185,39 @@ class _Group:
 
     def texts(self) -> Iterator[tuple[str, int]]:
         """Each page's main text, and how many of its words were removed as repeats."""
-        for blocks, wanted in zip(self._blocks, self._wanted):
-            kept = {block: self._unique_runs(block) for block in blocks}
-            content = [block for block in wanted if not self._in_template[block]]
-            if self._is_copy(content, kept):
-                kept |= {block: self._texts[block] for block in content}
-            cut = (block for block in blocks if self._covered_counts[block])
-            removed = sum(len(self._texts[block].split()) - len(kept[block].split()) for block in cut)
-            yield "\n\n".join(kept[block] for block in wanted if kept[block]), removed
+        pages = list(map(self._without_repeats, self._blocks, self._wanted))
+        votes = Counter()
+        for kept, _ in pages:
+            by_slot = groupby(kept, self._slots.__getitem__)
+            runs = [(sum(len(kept[block]) for block in run), slot) for slot, run in by_slot]
+            votes.update({slot: size for size, slot in sorted(runs)[-1:]})
+        has_layout = any(removed for _, removed in pages)
+        for blocks, (kept, removed) in zip(self._blocks, pages):
+            if has_layout and kept and all(self._zones[block] < MAIN for block in kept):
+                slot = max((self._slots[block] for block in kept), key=votes.__getitem__)
+                blocks = self._element_around([block for block in kept if self._slots[block] == slot], blocks)
+            yield "\n\n".join(kept[block] for block in blocks if block in kept), removed
+
+    def _without_repeats(self, blocks: range, wanted: list[int]) -> tuple[dict[int, str], int]:
+        """What is left of a page's wanted blocks, and how many words all its blocks have lost."""
+        kept = {block: self._unique_runs(block) for block in blocks}
+        content = [block for block in wanted if not self._in_template[block]]
+        if self._is_copy(content, kept):
+            kept |= {block: self._texts[block] for block in content}
+        cut = (block for block in blocks if self._covered_counts[block])
+        removed = sum(len(self._texts[block].split()) - len(kept[block].split()) for block in cut)
+        return {block: kept[block] for block in wanted if kept[block]}, removed
+
+    def _element_around(self, body: list[int], page: range) -> range:
+        """The blocks of the smallest element that holds the ``body`` and more than one block, from its headline on."""
+        depths, first, last = self._depths, body[0], body[-1]
+        level = min(depths[first + 1 : last + 1], default=max(depths[first : last + 2]))
+        while first - 1 in page and depths[first] >= level:
+            first -= 1
+        while last + 1 in page and depths[last + 1] >= level:
+            last += 1
+        headlines = [block for block in range(page.start, last + 1) if self._zones[block] == HEADLINE]
+        return range(min([first, *headlines[-1:]]), last + 1)
 
     def _is_copy(self, content: list[int], kept: dict[int, str]) -> bool:
         """Whether the article itself is what the host repeats: all of it, or most of a marked one."""

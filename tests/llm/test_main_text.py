@@ -60,6 +60,19 @@ def test_repeats_alone_reveal_boilerplate_and_spare_copies_and_quotations(spark,
     assert found == [(n, "\n\n".join(article), 12 + 15 + 10 + 15) for n, article in enumerate(articles)]
 
 
+def test_a_revealed_layout_confines_the_text_to_its_article(spark):
+    pages, expected = [], []
+    for number in range(12):
+        advert, title, first, cell, *comments = (prose(1000 + 10 * number + place, 12) for place in range(9))
+        second = prose(2000 + number, 1 if number == 0 else 40)
+        thread = "".join(f"<div><b>reader{place}</b><p>{text}</p></div>" for place, text in enumerate(comments))
+        article = f"<div class=c><p>{first}<p>{second}<table><tr><td>{cell}</table></div>"
+        page = f"<div>{prose(-1, 12)}</div><div class=b>{advert}</div><h1>{title}</h1>{article}<div>{thread}</div>"
+        pages.append((number, "http://blog.test/", page))
+        expected.append((number, "\n\n".join([title, first, second, cell])))
+    assert rows_of(extract_main_text(frame(spark, pages, SCHEMA)), "page_id", "text") == expected
+
+
 def test_boilerplate_within_a_block_or_an_article_goes_but_a_host_of_copies_keeps_its_text(spark):
     notice, shared = prose(-1, 12), prose(-2, 60)
     cases = [("flat", f"{notice} {prose(n, 20)} {shared}", prose(n, 20)) for n in range(10, 20)]
