@@ -39,7 +39,7 @@ def parse(text: Column) -> Column:
 @reusable
 def is_valid(text: Column) -> Column:
     """Whether all of ``text`` is one JSON value, however large or deep. Never null, and never an error."""
-    return _parse_if_it_fits(text).isNotNull() | _is_long_and_valid(text)
+    return F.when(_parse_if_it_fits(text).isNull(), _is_long_and_valid(text)).otherwise(True)
 
 
 def end_mark(text: Column) -> Column:
@@ -104,4 +104,4 @@ def _is_long_and_valid(text: Column) -> Column:
         found = F.from_json(wrapped, "end boolean, malformed string", STRICT_OPTIONS | {"maxNestingDepth": _NO_LIMIT})
         return found == F.struct(F.lit(True), F.lit(None).cast("string"))
 
-    return ((F.octet_length(text) > MAX_DEPTH) & fits("", "") & fits("[", "]")).eqNullSafe(True)
+    return F.when(F.octet_length(text) > MAX_DEPTH, fits("", "") & fits("[", "]")).eqNullSafe(True)

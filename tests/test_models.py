@@ -167,7 +167,9 @@ def test_similar_series_of_the_sample(spark, sample_dir, standardised):
     assert_near_best(modelling.approx_similar_series(spark, sample_dir), standardised)
 
 
-def test_similar_series_in_pure_noise_with_a_third_of_copies(spark):
+@pytest.mark.parametrize("rows_per_lane", [200, 100_000])
+def test_similar_series_in_pure_noise_with_a_third_of_copies(spark, rows_per_lane, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ROWS_PER_LANE", rows_per_lane)
     vectors = pd.DataFrame(np.random.default_rng(9).normal(size=(1500, 32))).rename(index=str)
     vectors.iloc[:500] = vectors.iloc[0].to_numpy()
     vectors = vectors.sub(vectors.mean(axis=1), axis=0)
