@@ -1,6 +1,6 @@
 """Computing the reports of some feeds in one scan, and finding the feeds at fault when that fails."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import json_values
 from feedwright.operators.reports import ReportOptions, bundles
-from feedwright.scratch import stage_and_measure
+from feedwright.scratch import stage, stage_and_measure
 from feedwright.sources.snapshots import parse_snapshots
 from feedwright.streaming.report_inputs import FeedData, ReportInputs
 
 _BUCKET = f"pmod(xxhash64(feed_id), {2**15})"
+_NO_BUCKET = "-1"
 _ERROR_CHARS = 2000
 
 
@@ -66,20 +67,25 @@ def refresh(
     """The staged ``refresh_outcomes`` of the feeds, and how many of them have a report.
 
     If the job fails, it is run on ever smaller halves of the set. A feed that fails alone gets the reason
-    ``refresh_failed`` and the ``error``. Over ``max_faulty_feeds`` of those point to a fault of the cluster or the
-    storage, so the error is raised, as it is if the inputs cannot be opened at all.
+    ``refresh_failed`` and the ``error``. The error is raised instead if the fault seems to be the storage's or the
+    cluster's: when the same scans fail although they let no feed through, or over ``max_faulty_feeds`` feeds do.
     """
+
+    def planned(part: FeedSet) -> DataFrame:
+        return refresh_outcomes(part.rows, inputs.load(part.covers()), options)
+
     waiting, outcomes, faults, reported = [feeds] if feeds.buckets else [], [], [], 0
     while waiting:
-        part = waiting.pop()
-        planned = refresh_outcomes(part.rows, inputs.load(part.covers()), options)
+        rows = planned(part := waiting.pop())
         try:
-            staged, measures = stage_and_measure(planned, "refresh", reported=F.count_if(F.col("reason").isNull()))
+            staged, measures = stage_and_measure(rows, "refresh", reported=F.count_if(F.col("reason").isNull()))
         except (PySparkException, Py4JJavaError) as error:
+            if part is feeds:
+                stage(planned(replace(feeds, buckets=_NO_BUCKET)), "refresh")
             if part.first < part.last:
                 waiting += part.halves()
             elif len(faults) < max_faulty_feeds:
-                faults.append({"feed_id": part.first, "reason": "refresh_failed", "error": str(error)[:_ERROR_CHARS]})
+                faults.append((part.first, "refresh_failed", str(error)[:_ERROR_CHARS]))
             else:
                 raise
         else:

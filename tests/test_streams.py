@@ -3,7 +3,7 @@
 import json
 import random
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
@@ -207,9 +207,18 @@ def test_a_failing_refresh_is_quarantined_on_a_quiet_queue_and_blocks_no_other(s
     assert len(store.reports.folder.commits()) == 1
 
 
-def test_too_many_failing_feeds_stop_the_job_and_cost_no_attempt(spark, store, three_feeds):
+def test_too_many_failing_feeds_or_failing_storage_stop_the_job_and_cost_no_attempt(spark, store, three_feeds):
     consumer = QueueConsumer(store, FaultyInputs(spark, three_feeds), ReportOptions("S"), max_faulty_feeds=0)
     with pytest.raises(StreamingQueryException, match="disk on fire"):
         consumer.drain(follow_table(spark, three_feeds, "queue_messages"))
-    replace(consumer, inputs=TableInputs(spark, three_feeds)).drain(follow_table(spark, three_feeds, "queue_messages"))
+
+    consumer = QueueConsumer(store, TableInputs(spark, three_feeds), ReportOptions("S"))
+    [series_file] = Path(three_feeds, "series_rows.parquet").iterdir()
+    sound = series_file.read_bytes()
+    # The table is deliberately cut off for one run.
+    series_file.write_bytes(sound[:-9])
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        consumer.drain(follow_table(spark, three_feeds, "queue_messages"))
+    series_file.write_bytes(sound)
+    consumer.drain(follow_table(spark, three_feeds, "queue_messages"))
     assert rows_of(store.message_log.read(), "state", "attempts") == [("processed", 1)] * 3
