@@ -12,7 +12,7 @@ from feedwright.operators.reports import ReportOptions
 from feedwright.scratch import stage_and_measure
 from feedwright.sinks.store import Store
 from feedwright.sources.messages import has_valid_body, unpack_deliveries
-from feedwright.streaming.refresh import FeedSet, refresh
+from feedwright.streaming.refresh import REFRESH_FAILED, FeedSet, refresh
 from feedwright.streaming.report_inputs import ReportInputs
 from feedwright.streaming.runtime import once_per_batch, run_until_idle
 
@@ -37,6 +37,7 @@ class QueueConsumer:
     name: str = "queue"
     max_faulty_feeds: int = 50
     _turn: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
+    _last_pass: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def drain(self, queue: DataFrame) -> None:
         """Consume what is there now, and return once every message is processed or quarantined.
@@ -95,10 +96,14 @@ class QueueConsumer:
         return True
 
     def _attempt(self, messages: DataFrame, label: str) -> None:
-        store, is_sound = self.store, F.col("is_sound")
-        tried = messages.withColumns({"attempts": F.col("attempts") + 1, "is_sound": has_valid_body()})
-        due, summary = stage_and_measure(tried.drop("reason", "error"), "messages", **FeedSet.summary(is_sound))
-        feeds = due.where(is_sound)
+        store, version = self.store, self.inputs.version()
+        # Data that was missing or broken in the last pass still is, without a scan, if no input has changed since.
+        unchanged = self._last_pass == {"commit": store.message_log.folder.latest(), "inputs": version}
+        lasting = F.when(F.lit(unchanged) & (F.col("reason") != REFRESH_FAILED), F.col("reason"))
+        known, is_open = F.when(has_valid_body(), lasting).otherwise("bad_body"), F.col("known").isNull()
+        tried = messages.withColumns({"attempts": F.col("attempts") + 1, "known": known})
+        due, summary = stage_and_measure(tried.drop("reason", "error"), "messages", **FeedSet.summary(is_open))
+        feeds = due.where(is_open)
         # A pass that stopped after storing its reports is repeated without refreshing those feeds again.
         if stored := store.reports.folder.last_with(label):
             feeds = feeds.join(store.reports.read_commits(*stored), "feed_id", "left_anti")
@@ -107,10 +112,11 @@ class QueueConsumer:
             store.reports.write(outcomes.where(F.col("reason").isNull()), label)
 
         failures = outcomes.dropna(subset="reason").select("feed_id", "reason", "error")
-        reason = F.when(is_sound, F.col("reason")).otherwise("bad_body")
+        reason = F.coalesce("known", "reason")
         state = F.when(reason.isNull(), PROCESSED).when(F.col("attempts") < self.max_attempts, WAITING)
-        verdicts = {"reason": reason, "error": F.when(is_sound, F.col("error")), "state": state.otherwise(QUARANTINED)}
+        verdicts = {"reason": reason, "error": F.when(is_open, F.col("error")), "state": state.otherwise(QUARANTINED)}
         store.message_log.write(due.join(failures, "feed_id", "left").withColumns(verdicts), label)
+        self._last_pass.update(commit=store.message_log.folder.latest(), inputs=version)
 
 
 def compact_message_log(store: Store) -> None:

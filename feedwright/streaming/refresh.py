@@ -14,6 +14,8 @@ from feedwright.scratch import stage, stage_and_measure
 from feedwright.sources.snapshots import parse_snapshots
 from feedwright.streaming.report_inputs import FeedData, ReportInputs
 
+REFRESH_FAILED = "refresh_failed"
+
 _BUCKET = f"pmod(xxhash64(feed_id), {2**15})"
 _NO_BUCKET = "-1"
 _ERROR_CHARS = 2000
@@ -85,7 +87,7 @@ def refresh(
             if part.first < part.last:
                 waiting += part.halves()
             elif len(faults) < max_faulty_feeds:
-                faults.append((part.first, "refresh_failed", str(error)[:_ERROR_CHARS]))
+                faults.append((part.first, REFRESH_FAILED, str(error)[:_ERROR_CHARS]))
             else:
                 raise
         else:

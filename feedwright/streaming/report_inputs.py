@@ -10,9 +10,10 @@ from feedwright.layout import CURRENT_FILE_SUFFIX, LATEST_SNAPSHOT_KEY
 from feedwright.operators.observations import clean_cells
 from feedwright.operators.sync_diff import is_in_sync, of_current_file
 from feedwright.sinks.store import Store
+from feedwright.sinks.tables import Table
 from feedwright.sources.data_files import file_observations
 from feedwright.sources.snapshots import newest_documents
-from feedwright.sources.tables import read_table
+from feedwright.sources.tables import read_table, table_path
 
 
 class FeedData(NamedTuple):
@@ -28,6 +29,9 @@ class ReportInputs(Protocol):
     def load(self, feeds: Column) -> FeedData:
         """The data of the feeds whose ``feed_id`` meets a condition."""
 
+    def version(self) -> tuple:
+        """A value that changes whenever the data does, found without reading any."""
+
 
 @dataclass(frozen=True)
 class TableInputs:
@@ -45,6 +49,13 @@ class TableInputs:
             documents = _as_documents(self.store.objects.with_bodies(latest))
         return FeedData(clean_cells(read_table(self.spark, self.data_dir, "series_rows").where(feeds)), documents)
 
+    def version(self) -> tuple:
+        names = ["series_rows"] if self.store else ["series_rows", "snapshot_docs"]
+        paths = [table_path(self.data_dir, name) for name in names]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).coalesce(1)
+        [listing] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return listing, self.store and self.store.objects.table.folder.latest()
+
 
 @dataclass(frozen=True)
 class MirroredInputs:
@@ -56,14 +67,20 @@ class MirroredInputs:
     def load(self, feeds: Column) -> FeedData:
         store, is_data_file = self.store, F.col("object_key").endswith(CURRENT_FILE_SUFFIX)
         usable = is_in_sync() if self.incremental else F.col("copied")
-        outcomes = store.sync_outcomes if self.incremental else store.copy_outcomes
-        grouped = outcomes.read().where(feeds).groupBy("feed_id")
+        grouped = self._outcomes.read().where(feeds).groupBy("feed_id")
         chosen = grouped.agg(of_current_file("object_key", usable).alias("data_key"))
         heads = store.objects.heads().where(feeds & (is_data_file | _is_latest_snapshot())).join(chosen, "feed_id")
         stored = store.objects.with_bodies(heads.where((F.col("object_key") == F.col("data_key")) | ~is_data_file))
         observations = file_observations(stored.where(is_data_file), "feed_id", keep_headers=True)
         return FeedData(observations, _as_documents(stored))
 
+    def version(self) -> tuple:
+        return self._outcomes.folder.latest(), self.store.objects.table.folder.latest()
+
+    @property
+    def _outcomes(self) -> Table:
+        return self.store.sync_outcomes if self.incremental else self.store.copy_outcomes
+
 
 def _is_latest_snapshot() -> Column:
     return F.col("object_key") == LATEST_SNAPSHOT_KEY

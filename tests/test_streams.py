@@ -188,6 +188,21 @@ def three_feeds(tmp_path) -> str:
     )
 
 
+def test_a_retry_scans_again_only_if_an_input_has_changed(spark, store, three_feeds):
+    loads = []
+
+    class LateSeries(TableInputs):
+        def load(self, feeds) -> FeedData:
+            loads.append(super().load(feeds))
+            if len(loads) == 1:
+                land(Path(three_feeds), series_rows=[(4, 4, "S")])
+            return loads[-1]
+
+    consumer = QueueConsumer(store, LateSeries(spark, land(Path(three_feeds), queue_messages=[(4, 4, at(), None)])))
+    consumer.drain(follow_table(spark, three_feeds, "queue_messages"))
+    assert rows_of(consumer.quarantine(), "reason", "attempts") == [("no_snapshot", 3)] and len(loads) == 2
+
+
 def test_a_failing_refresh_is_quarantined_on_a_quiet_queue_and_blocks_no_other(spark, store, three_feeds):
     consumer = QueueConsumer(store, FaultyInputs(spark, three_feeds), ReportOptions("S"), name="followed")
     with crash_after_writing(store.reports):
