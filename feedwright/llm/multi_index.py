@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import islice, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,11 @@ from feedwright.llm.batches import run_bounds
 from feedwright.llm.frames import in_small_batches
 from feedwright.operators.ordering import top_per
 from feedwright.scratch import stage, stage_and_measure
+from feedwright.session import shuffle_partitions
 
 _ENTRIES_AT_ONCE = 256
 _KMEANS_ROUNDS = 12
+_TRAVERSALS_PER_TASK = 512
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class IndexSettings:
     cell_size: int = 32
     max_centroids: int = 2_048
     shard_size: int = 16_384
-    block_size: int = 512
+    block_size: int = 4_096
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,12 @@ class Grid:
             if column == 0 and row + 1 < len(down):
                 heappush(frontier, (down[row + 1] + across[0], row + 1, 0))
 
+    def depths(self, query: np.ndarray, cells: list[int]) -> list[int]:
+        """How many entries a query passes before it reaches each of some occupied cells."""
+        sought = set(cells)
+        met = dict(islice((step for step in self.traverse(query) if step[0] in sought), len(sought)))
+        return [met[cell] for cell in cells]
+
     def shards(self, shard_size: int) -> tuple[np.ndarray, np.ndarray]:
         """Each cell's first shard, and over how many shards it is dealt."""
         spans = np.maximum(self.sizes // shard_size, 1)
@@ -181,7 +189,7 @@ def search(index: MultiIndex, queries: DataFrame, count: int, recall: float = 0.
     budget, trial_recall = _needed_budget(index, _sample(queries, totals["rows"], trial_size), count, recall)
     layout, shard_size, block_size = index.layout, index.settings.shard_size, index.settings.block_size
 
-    blocks = in_small_batches(queries).repartition(max(math.ceil(totals["rows"] / block_size), 1), "id")
+    blocks = in_small_batches(queries).repartition(totals["rows"] // _TRAVERSALS_PER_TASK + 1, "id")
     visit_schema = "shard bigint, id bigint, vector array<double>, cells array<int>"
     visits = stage(blocks.mapInArrow(partial(_plan_visits, layout, shard_size, budget), visit_schema), "visits")
     lanes = stage(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("lanes")), "lanes")
@@ -224,18 +232,18 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
 
 def _needed_budget(index: MultiIndex, trial: pa.Table, count: int, recall: float) -> tuple[int, float]:
     """The fewest entries within which the trial queries meet enough true neighbours, and the share that they meet."""
+    layout, spark = index.layout, index.entries.sparkSession
+    queries = dict(zip(trial["id"].to_pylist(), _matrix(trial["vector"], Grid(*layout.value).dimension)))
+
+    @F.arrow_udf("array<bigint>")
+    def entries_before(query_ids: pa.Array, cells: pa.Array) -> pa.Array:
+        found = map(Grid(*layout.value).depths, map(queries.get, query_ids.to_pylist()), cells.to_pylist())
+        return pa.array(found, pa.list_(pa.int64()))
+
     truth = F.broadcast(exact_neighbours(index, trial, count)).join(index.entries.select("id", "cell"), "id")
-    true_cells = dict(truth.groupBy("query_id").agg(F.collect_list("cell")).collect())
-    grid, depths = Grid(*index.layout.value), []
-    for query_id, query in zip(trial["id"].to_pylist(), _matrix(trial["vector"], grid.dimension)):
-        cells, met = true_cells.get(query_id, []), {}
-        sought = set(cells)
-        for cell, seen in grid.traverse(query):
-            if len(met) == len(sought):
-                break
-            if cell in sought:
-                met[cell] = seen
-        depths += [met[cell] for cell in cells]
+    grouped = truth.repartition(shuffle_partitions(spark), "query_id").groupBy("query_id")
+    true_cells = grouped.agg(F.collect_list("cell").alias("cells"))
+    depths = [depth for (some,) in true_cells.select(entries_before("query_id", "cells")).collect() for depth in some]
     if not depths:
         return count + 1, 1.0
     budget = max(int(np.quantile(depths, recall, method="higher")), count) + 1
@@ -249,21 +257,15 @@ def _plan_visits(
     grid = Grid(*layout.value)
     firsts, spans = grid.shards(shard_size)
     for batch in batches:
-        askers, shards, visited = [], [], []
         for asker, query in enumerate(_matrix(batch["vector"], grid.dimension)):
-            cells = []
-            for cell, seen in grid.traverse(query):
-                if seen >= budget:
-                    break
-                cells.append(cell)
-            cells = np.repeat(cells := np.sort(cells), spans[cells])
-            places = firsts[cells] + np.arange(len(cells)) - np.searchsorted(cells, cells)
-            for start, end in pairwise(run_bounds(places)):
-                askers.append(asker)
-                shards.append(places[start])
-                visited.append(cells[start:end].astype(np.int32))
-        asking = batch.take(pa.array(askers, pa.int64())).add_column(0, "shard", pa.array(shards, pa.int64()))
-        yield asking.append_column("cells", pa.array(visited, pa.list_(pa.int32())))
+            steps = takewhile(lambda step: step[1] < budget, grid.traverse(query))
+            cells = np.sort(np.array([cell for cell, _ in steps], np.int32))
+            # A cell that is dealt over several shards is named once for each of them.
+            cells = np.repeat(cells, spans[cells])
+            shards = firsts[cells] + np.arange(len(cells)) - np.searchsorted(cells, cells)
+            bounds = run_bounds(shards)
+            visits = batch.take(np.full(len(bounds) - 1, asker)).add_column(0, "shard", pa.array(shards[bounds[:-1]]))
+            yield visits.append_column("cells", pa.ListArray.from_arrays(bounds, cells))
 
 
 def _rerank(entries: pa.Table, visits: pa.Table, dimension: int, count: int) -> pa.Table:

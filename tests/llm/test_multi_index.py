@@ -74,3 +74,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert rows_of(queries.nearest_embeddings(spark, land_corpus(tmp_path, embeddings=rows)).drop("trial_recall")) == [
         (-20, 1, 2, 0.0), (-20, 2, 0, -1.0), (-20, 3, 3, -2.0), (0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, -20, -1.0)
     ]
+
+
+def test_an_empty_index_answers_nothing(spark):
+    vectors = usable_vectors(frame(spark, [(1, [1.0, 2.0])], CORPUS_SCHEMAS["embeddings"]))
+    assert rows_of(search(build_index(vectors.where("id < 0")), vectors, 5).neighbours) == []
