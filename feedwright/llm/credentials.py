@@ -19,11 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.frames import whole_text, with_fields
+from feedwright.llm.frames import spare_name, whole_text, with_fields
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 COMPLEMENTS = {IDENTIFIER: (SECRET,), SECRET: (IDENTIFIER, ENDPOINT), ENDPOINT: (SECRET,)}
-FINDING_FIELDS = "kind string, role string, strong boolean, start int, end int, value_start int, value_end int"
+FINDINGS_TYPE = """array<struct<kind string, role string, strong boolean,
+    start int, end int, value_start int, value_end int>>"""
 
 
 class Kind(NamedTuple):
@@ -109,11 +110,9 @@ def find_credentials(documents: DataFrame, text: str = "text", reach: int = 200)
     length is scanned whole. Repeated rows stay repeated, and ``findings`` replaces a column of that name.
     """
 
-    @F.arrow_udf(f"array<struct<{FINDING_FIELDS}>>")
+    @F.arrow_udf(FINDINGS_TYPE)
     def findings(texts: pa.Array) -> pa.Array:
-        fields = pa.struct(zip(Finding._fields, [pa.string(), pa.string(), pa.bool_(), *[pa.int32()] * 4]))
-        suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_LEAD), texts, "").to_pylist()
-        return pa.array([scan_text(suspect, reach) if suspect else [] for suspect in suspects], pa.list_(fields))
+        return _as_arrow([found for _, found in _scan_batch(texts, reach)])
 
     return with_fields(documents, F.struct(findings(whole_text(text)).alias("findings")))
 
@@ -125,14 +124,15 @@ def redact_credentials(
 
     Other texts, null ones included, are unchanged. The findings' positions refer to the text as it was.
     """
+    held = spare_name(documents, "redacted")
 
-    @F.arrow_udf("string")
-    def redacted(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), findings.to_pylist())
-        return pa.array([one and placeholder.join(_between_values(one, found)) for one, found in rows], pa.string())
+    @F.arrow_udf(f"findings {FINDINGS_TYPE}, {held} string")
+    def redactions(texts: pa.Array) -> pa.Array:
+        scanned = _scan_batch(texts, reach)
+        redacted = pa.array([placeholder.join(_between_values(*row)) if row[1] else None for row in scanned], "string")
+        return pa.StructArray.from_arrays([_as_arrow([found for _, found in scanned]), redacted], ["findings", held])
 
-    affected = F.when(F.size("findings") > 0, whole_text(text))
-    return find_credentials(documents, text, reach).withColumn(text, F.coalesce(redacted(affected, "findings"), text))
+    return with_fields(documents, redactions(whole_text(text))).withColumn(text, F.coalesce(held, text)).drop(held)
 
 
 def scan_text(text: str, reach: int) -> list[Finding]:
@@ -152,6 +152,16 @@ def scan_text(text: str, reach: int) -> list[Finding]:
     return sorted((part for part in parts if part.strong or is_linked(part)), key=lambda part: part.start)
 
 
+def _scan_batch(texts: pa.Array, reach: int) -> list[tuple[str, list[Finding]]]:
+    suspects = pc.if_else(pc.match_substring_regex(texts, _ANY_LEAD), texts, "").to_pylist()
+    return [(suspect, scan_text(suspect, reach) if suspect else []) for suspect in suspects]
+
+
+def _as_arrow(findings: list[list[Finding]]) -> pa.Array:
+    fields = zip(Finding._fields, [pa.string(), pa.string(), pa.bool_(), *[pa.int32()] * 4])
+    return pa.array(findings, pa.list_(pa.struct(fields)))
+
+
 def _candidates(text: str) -> list[Finding]:
     """All accepted matches. A weak one yields to an earlier kind with its value, and URLs hold no random secrets."""
     addresses = [edge for found in _ADDRESS.finditer(text) for edge in found.span()]
@@ -170,9 +180,9 @@ def _any_between(positions: list[int], first: int, last: int) -> bool:
     return bisect_left(positions, first) < bisect_right(positions, last)
 
 
-def _between_values(text: str, findings: list[dict]) -> Iterator[str]:
+def _between_values(text: str, findings: list[Finding]) -> Iterator[str]:
     hidden_to = None
-    for start, end in sorted((finding["value_start"], finding["value_end"]) for finding in findings):
+    for start, end in sorted((finding.value_start, finding.value_end) for finding in findings):
         if hidden_to is None or start > hidden_to:
             yield text[hidden_to:start]
         hidden_to = max(hidden_to or 0, end)
