@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.frames import spare_name, with_fields, with_lookup
+from feedwright.functions.reuse import evaluated_once
+from feedwright.llm.frames import with_lookup
 from feedwright.operators.joins import stage_for_join
 from feedwright.operators.ordering import with_position
 from feedwright.scratch import stage, stage_and_measure
@@ -53,40 +54,47 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 @dataclass(frozen=True)
 class Mix:
-    """A solved mix. ``plan`` has one row per cell; ``measured`` has what ``measures`` gave for each document."""
+    """A solved mix. ``plan`` has one row per cell; ``measured`` has what ``measures`` gave for each document.
+
+    ``splits_repeats`` says whether any cell rounds up only some of the repeats of a row.
+    """
 
     documents: DataFrame
     key: str
     measures: Column
     measured: DataFrame
     plan: DataFrame
+    splits_repeats: bool
 
     def decisions(self) -> DataFrame:
         """Each row's key, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``."""
-        measures = F.struct("source", "size", "draw")
-        planned = self._with_cell(self.measured, measures, "cell")
-        copies = _copies(F.col("cell"), measures)
-        return planned.select(
-            F.col("name").alias(self.key),
-            "source",
-            "size",
+        return self._with_copies(self.measured, F.struct("source", "size", "draw")).select(
+            F.col("row.name").alias(self.key),
+            "row.source",
+            "row.size",
             "cell.source_size",
             "cell.target",
             "cell.rate",
-            copies.alias("copies"),
-            (copies * F.col("size")).alias("taken"),
+            "copies",
+            (F.col("copies") * F.col("row.size")).alias("taken"),
         )
 
     def mixed_documents(self) -> DataFrame:
         """Each input row, unchanged, as many times as the mix takes it."""
-        held, cell = spare_name(self.documents, "measures"), spare_name(self.documents, "cell")
-        planned = self._with_cell(with_fields(self.documents, F.struct(self.measures.alias(held))), F.col(held), cell)
-        repeats = F.array_repeat(F.lit(0), _copies(F.col(cell), F.col(held)))
-        return planned.withColumn(held, F.explode(repeats)).drop(held, cell)
-
-    def _with_cell(self, rows: DataFrame, measures: Column, name: str) -> DataFrame:
-        keys = {"group": _group(measures["source"]), "size_class": _size_class(measures["size"])}
-        return with_lookup(rows, self.plan.select(*_CELL, F.struct("*").alias(name)), keys, [name])
+        counted = self._with_copies(self.documents, self.measures)
+        return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+
+    def _with_copies(self, rows: DataFrame, measures: Column) -> DataFrame:
+        """Each ``row`` as a struct, beside its ``cell`` of the plan and its number of ``copies``."""
+        packed = rows.select(F.struct("*").alias("row"), evaluated_once(measures).alias("of"))
+        keys = {"group": _group(F.col("of.source")), "size_class": _size_class(F.col("of.size"))}
+        planned = with_lookup(packed, self.plan.select(*_CELL, F.struct("*").alias("cell")), keys, ["cell"])
+        draw, last_draw, last_turn = F.col("of.draw"), F.col("cell.last_draw"), F.col("cell.last_turn")
+        if not self.splits_repeats:
+            return _rounded(planned, draw <= last_draw)
+        contested = last_turn.isNotNull() & (draw == last_draw)
+        by_turn = _rounded(_with_turns(planned.where(contested)), F.col("turn") <= last_turn)
+        return _rounded(planned.where(~contested), draw <= last_draw).union(by_turn)
 
 
 def mix_sources(
@@ -107,8 +115,9 @@ def mix_sources(
 
     Words are the runs of characters other than ASCII white space in the whole text. A null or wordless text has
     size 0 and no copies. Null is a source like any other. Which documents of a cell are rounded up follows a hash
-    of key and text, so reruns agree, a key may be null, and repeated rows get equal copies. Other columns play
-    no part, and an empty table gives an empty mix.
+    of key and text, so reruns agree and a key may be null. Rows that repeat key, text and source each count, and
+    are interchangeable: as many of them are rounded up as the target needs. Other columns play no part, and an
+    empty table gives an empty mix.
     """
     if max_copies < 1 or share < 0:
         raise ValueError("max_copies must be at least 1, and share must not be negative.")
@@ -127,8 +136,8 @@ def mix_sources(
     weighed = weigh(sources.withColumn("source", F.col("group.source"))).select("group", "source_size", "weight")
     targeted = cells.join(_targets(weighed, share, max_copies), "group")
     rounded = stage(_round_rates(_solve_rates(targeted, max_copies, size_power), max_copies), "cell-copies")
-    plan, _ = stage_for_join(_with_last_draws(rounded, drawn), "mix-plan")
-    return Mix(documents, key, measures, measured, plan)
+    plan, found = stage_for_join(_with_last_draws(rounded, drawn), "mix-plan", splits=F.count("last_turn"))
+    return Mix(documents, key, measures, measured, plan, found["splits"] > 0)
 
 
 def _group(source: Column) -> Column:
@@ -141,8 +150,20 @@ def _size_class(size: Column) -> Column:
     return size - size % step
 
 
-def _copies(cell: Column, measures: Column) -> Column:
-    return (cell["fewest"] + F.when(measures["draw"] <= cell["last_draw"], 1).otherwise(0)).cast("int")
+def _rounded(planned: DataFrame, upwards: Column) -> DataFrame:
+    copies = F.col("cell.fewest") + F.when(upwards, 1).otherwise(0)
+    return planned.select("row", "cell", copies.cast("int").alias("copies"))
+
+
+def _with_turns(planned: DataFrame) -> DataFrame:
+    """The rows of each cell, numbered from 1 in ``turn``. A task numbers only those that one input partition held."""
+    lane = [*_CELL, "partition"]
+    placed = planned.withColumns({name: F.col("cell")[name] for name in _CELL} | {"partition": F.spark_partition_id()})
+    placed = stage(placed, "repeated-rows")
+    earlier = F.sum("count").over(Window.partitionBy(*_CELL).orderBy("partition")) - F.col("count")
+    offsets = placed.groupBy(*lane).count().select(*lane, earlier.alias("earlier"))
+    turn = F.col("earlier") + F.row_number().over(Window.partitionBy(*lane).orderBy("partition"))
+    return placed.join(offsets, lane).withColumn("turn", turn)
 
 
 def _targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -245,13 +266,18 @@ def _clamp(value: Column, low: Column, high: Column) -> Column:
 def _with_last_draws(cells: DataFrame, drawn: DataFrame) -> DataFrame:
     """The cells with the ``last_draw`` that still gets one copy more, or null if none does.
 
-    Counts show in which slice of the hash range that draw lies, and only that slice is sorted.
+    If only some of the rows with that draw do, ``last_turn`` says how many. Counts show in which slice of the hash
+    range the draw lies, and only that slice's distinct draws are sorted.
     """
-    members, place = F.col("members"), F.col("place")
-    slices = drawn.groupBy(*_CELL, "slice").agg(F.count("*").alias("members")).join(cells.where("more > 0"), _CELL)
-    before = F.sum(members).over(Window.partitionBy(*_CELL).orderBy("slice")) - members
-    deciding = slices.withColumn("place", F.col("more") - before).where(place.between(1, members))
-    contenders = drawn.join(deciding.select(*_CELL, "slice", "place"), [*_CELL, "slice"])
-    ranked = contenders.withColumn("rank", F.row_number().over(Window.partitionBy(*_CELL, "slice").orderBy("draw")))
-    last = ranked.where(F.col("rank") == place).select(*_CELL, F.col("draw").alias("last_draw"))
-    return cells.join(last, _CELL, "left").drop("more")
+    count, more = F.col("count"), F.col("more")
+
+    def running_out(counts: DataFrame, step: str) -> DataFrame:
+        """Each cell's ``step`` in which its further copies run out, with the ``more`` that are left for it."""
+        before = F.sum(count).over(Window.partitionBy(*_CELL).orderBy(step)) - count
+        return counts.withColumn("more", more - before).where(more.between(1, count))
+
+    slices = drawn.groupBy(*_CELL, "slice").count().join(cells.where(more > 0), _CELL)
+    contenders = drawn.join(running_out(slices, "slice").select(*_CELL, "slice", "more"), [*_CELL, "slice"])
+    last = running_out(contenders.groupBy(*_CELL, "more", "draw").count(), "draw")
+    last = last.select(*_CELL, F.col("draw").alias("last_draw"), F.when(more < count, more).alias("last_turn"))
+    return cells.drop("more").join(last, _CELL, "left")

@@ -76,3 +76,13 @@ def test_without_a_tilt_by_size_a_source_has_one_rate(spark):
     rates = rows_of(mix.decisions().select("source", "rate").distinct())
     assert [name for name, _ in rates] == ["a", "b", "c"]
     assert all(math.isclose(rate, wanted) for (_, rate), wanted in zip(rates, [9 / 8, 3 / 8, 0]))
+
+
+@pytest.mark.parametrize("key", [7, None])
+def test_a_row_repeated_through_a_whole_source_still_meets_the_target(spark, key):
+    rows = [(key, "w " * 10, "repeats")] * 1000 + [(n, "w " * 10, "varied") for n in range(2000)]
+    documents = frame(spark, [(*row, "own", "own") for row in rows], SCHEMA).repartition(7)
+    mix = mix_sources(documents, named_weights({"repeats": 9, "varied": 11}))
+    repeats = mix.decisions().where("source = 'repeats'")
+    assert rows_of(repeats.groupBy("copies").count()) == [(1, 650), (2, 350)]
+    assert rows_of(mix.mixed_documents().groupBy("source").count()) == [("repeats", 1350), ("varied", 1650)]
