@@ -5,7 +5,7 @@ cut it into pieces, of the product of their probabilities; the forward algorithm
 maximisation, with the pieces' expected counts from the forward and backward sums.
 
 Only lower-cased runs of letters are scored, so digits, symbols and shouting say nothing about the language.
-Text without spaces is read as words of at most ``_LONGEST_WORD`` letters.
+Text without spaces is read whole, as a row of words of ``_LONGEST_WORD`` letters each.
 """
 
 from collections.abc import Callable, Iterator
@@ -158,14 +158,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit piece probabilities for each ``lang`` over the vocabulary of a SentencePiece model, which stays as it is.
 
-    The fit uses the whole texts of a sample: a hash of the key thins each language out to ``documents_per_language``
-    rows on average. Rows with a null language or no letters teach nothing, and repeated rows count as often as they
-    occur. With nothing to learn from, the model has no languages. More than ``MAX_LANGUAGES`` raise ``ValueError``.
+    The fit uses the whole texts of a sample: a hash of key and text thins each language out to
+    ``documents_per_language`` rows on average, so keys may be null or shared. Rows with a null language or no letters
+    teach nothing, and repeated rows count as often as they occur. With nothing to learn from, the model has no
+    languages. More than ``MAX_LANGUAGES`` raise ``ValueError``.
     """
     spark = labelled.sparkSession
     vocabulary = read_model(spark, model_path)
     size = len(Vocabulary(vocabulary).pieces)
-    rows = labelled.select(F.col(lang).alias("lang"), whole_text(text).alias("text"), F.xxhash64(key).alias("draw"))
+    draw = F.xxhash64(key, text).alias("draw")
+    rows = labelled.select(F.col(lang).alias("lang"), whole_text(text).alias("text"), draw)
     words, documents = _sampled_words(rows.where(F.col("lang").isNotNull()), documents_per_language)
     languages = sorted(row.lang for row in words.select("lang").distinct().collect())
     probabilities = np.full((size, len(languages)), 1 / size)

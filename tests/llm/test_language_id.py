@@ -69,3 +69,9 @@ def test_odd_texts_and_clashing_columns(spark, model):
 def test_nothing_to_learn_from_leaves_every_text_undetermined(spark):
     rows = frame(spark, [(1, "some words", None)], "doc_id bigint, text string, lang string")
     assert rows_of(identify_languages(rows, train_language_model(rows)), "lang_pred", "score") == [("und", 0.0)]
+
+
+def test_a_language_whose_rows_share_one_key_is_still_sampled(spark):
+    rows = [(7, prose(n, 20, SYLLABLES[lang]), lang) for lang in ("aa", "bb") for n in range(500)]
+    labelled = frame(spark, rows, "doc_id bigint, text string, lang string")
+    assert train_language_model(labelled, documents_per_language=20, iterations=1).languages == ["aa", "bb"]
