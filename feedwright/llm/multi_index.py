@@ -30,7 +30,7 @@ from feedwright.operators.ordering import top_per
 from feedwright.scratch import stage, stage_and_measure
 from feedwright.session import shuffle_partitions
 
-_ENTRIES_AT_ONCE = 256
+_PAIRS_AT_ONCE = 32_768
 _KMEANS_ROUNDS = 12
 _TRAVERSALS_PER_TASK = 512
 
@@ -112,34 +112,47 @@ class Grid:
 
 
 class Nearest:
-    """The best ``count`` entries that each of some queries has been offered. Ties go to the smaller id."""
+    """The best ``count`` entries that each of some queries has been offered. Ties go to the smaller id.
+
+    A matrix product screens all pairs. Its rounding depends on where a pair stands, so those that come within
+    that error of a query's worst kept score are added up again in one fixed order. Equal vectors then tie exactly.
+    """
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, count: int):
-        self._query_ids, self._queries = query_ids, queries
-        self._scores = np.full((len(queries), count), -np.inf)
-        self._ids = np.zeros((len(queries), count), np.int64)
+        self._query_ids, self._queries, self._count = query_ids, queries, count
+        self._rounding = 2 * queries.shape[1] * np.finfo(float).eps * np.abs(queries).sum(axis=1)
+        self._floors = np.full(len(queries), -np.inf)
+        self._found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        self._unsettled = 0
 
     def offer(self, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Show entries to the queries at the places ``askers``."""
-        queries, count = self._queries[askers], self._scores.shape[1]
-        for start in range(0, len(ids), _ENTRIES_AT_ONCE):
-            some = slice(start, start + _ENTRIES_AT_ONCE)
-            # Unlike a matrix product, this adds up every pair in one order, so equal vectors tie exactly.
-            scores = np.einsum("qd,ed->qe", queries, vectors[some])
-            scores[self._query_ids[askers, None] == ids[some]] = -np.inf
-            improved = scores.max(axis=1) >= self._scores[askers, -1]
-            rows, scores = askers[improved], scores[improved]
-            all_scores = np.hstack((self._scores[rows], scores))
-            all_ids = np.hstack((self._ids[rows], np.broadcast_to(ids[some], scores.shape)))
-            best = np.lexsort((all_ids, -all_scores))[:, :count]
-            self._scores[rows], self._ids[rows] = (np.take_along_axis(one, best, 1) for one in (all_scores, all_ids))
+        queries, step = self._queries[askers], _PAIRS_AT_ONCE // max(len(askers), 1) + 1
+        for start in range(0, len(ids), step):
+            some_ids, some = ids[start : start + step], vectors[start : start + step]
+            needed = self._floors[askers] - self._rounding[askers] * np.abs(some).max()
+            rows, places = np.divmod(np.flatnonzero(queries @ some.T >= needed[:, None]), len(some))
+            others = self._query_ids[askers[rows]] != some_ids[places]
+            rows, places = rows[others], places[others]
+            self._found.append((askers[rows], some_ids[places], np.einsum("pd,pd->p", queries[rows], some[places])))
+            self._unsettled += len(rows)
+            if self._unsettled >= self._count * len(self._queries):
+                self._settle()
 
     def table(self) -> pa.Table:
         """Rows of ``query_id``, ``id`` and ``score``."""
-        rows, places = np.nonzero(self._scores > -np.inf)
-        return pa.table(
-            {"query_id": self._query_ids[rows], "id": self._ids[rows, places], "score": self._scores[rows, places]}
-        )
+        self._settle()
+        [(askers, ids, scores)] = self._found
+        return pa.table({"query_id": self._query_ids[askers], "id": ids, "score": scores})
+
+    def _settle(self) -> None:
+        """Keep each query's best, and raise its floor to the worst of them once it has enough."""
+        askers, ids, scores = map(np.concatenate, zip(*self._found))
+        order = np.lexsort((ids, -scores, askers))
+        places = np.arange(len(order)) - np.searchsorted(askers[order], askers[order])
+        kept, last = order[places < self._count], order[places == self._count - 1]
+        self._floors[askers[last]] = scores[last]
+        self._found, self._unsettled = [(askers[kept], ids[kept], scores[kept])], 0
 
 
 def usable_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:

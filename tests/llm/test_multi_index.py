@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.llm import queries
-from feedwright.llm.multi_index import Grid, IndexSettings, build_index, search, usable_vectors
+from feedwright.llm.multi_index import Grid, IndexSettings, Nearest, build_index, search, usable_vectors
 from feedwright.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from tests.builders import frame, rows_of
 from tests.llm.corpus import land_corpus
@@ -46,6 +46,18 @@ def test_cells_are_traversed_by_summed_distance():
     assert visited == [(cell, 2 * place) for place, cell in enumerate(np.argsort(distances))]
 
 
+@pytest.mark.parametrize("scale", [1e-100, 1.0, 1e100])
+def test_screening_loses_no_tie_however_the_entries_are_offered(scale):
+    generator = np.random.default_rng(5)
+    vectors = scale * generator.normal(size=(40, 37))[generator.integers(40, size=2000)]
+    query_ids, order = np.arange(0, 2000, 25), generator.permutation(2000)
+    nearest = Nearest(query_ids, vectors[query_ids], 10)
+    for ids in np.split(order, np.sort(generator.integers(2000, size=150))):
+        for askers in np.array_split(generator.permutation(len(query_ids)), generator.integers(1, 9)):
+            nearest.offer(askers, ids, vectors[ids])
+    assert nearest.table()["id"].to_pylist() == [other for _, _, other in brute_force(vectors, query_ids, 10)]
+
+
 def test_the_sample_reaches_its_recall_with_exact_scores(spark, sample_dir):
     vectors = np.array([vector for _, vector in rows_of(read_corpus_table(spark, sample_dir, "embeddings"))])
     found = rows_of(queries.nearest_embeddings(spark, sample_dir))
