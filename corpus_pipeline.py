@@ -28,9 +28,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose language a model, learned from their own labels, names with at least even odds.
 
-    Null texts and those without a letter go, as do all if none has a label. A null ``lang`` is filled in.
+    Null texts and those without a letter go, and a null ``lang`` is filled in. If no document has a label, nothing
+    speaks against any text with a letter, and these stay as they are.
     """
-    predicted = identify_languages(_packed(docs), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = identify_languages(_packed(docs), model)
     accepted = predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return _unpacked(accepted, lang=F.coalesce("row.lang", "lang_pred"))
 

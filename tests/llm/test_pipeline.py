@@ -45,6 +45,11 @@ def test_every_stage_takes_effect_and_keeps_what_is_clean(spark, library):
     assert all(lossless for *_, lossless in encoded)
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_a_letter(spark):
+    docs = frame(spark, [(1, "some words"), (2, "слова"), (3, "123"), (4, None)], CORPUS_SCHEMAS["documents"])
+    assert rows_of(corpus_pipeline.keep_identified_languages(spark, docs, "unused")) == rows_of(docs)[:2]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = land_corpus(tmp_path)
     with ThreadPoolExecutor(4) as pool:
