@@ -28,8 +28,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose language a model, learned from their own labels, names with at least even odds.
 
-    Null texts and those without a letter go, and a null ``lang`` is filled in. If no document has a label, nothing
-    speaks against any text with a letter, and these stay as they are.
+    Texts that are null, have no letter or are unlike every labelled language go, and a null ``lang`` is filled in.
+    If no document has a label, nothing speaks against any text with a letter, and these stay as they are.
     """
     model = train_language_model(docs)
     if not model.languages:

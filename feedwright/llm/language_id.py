@@ -4,6 +4,9 @@ Every language has its own probabilities for the same pieces. The likelihood of
 cut it into pieces, of the product of their probabilities; the forward algorithm gives it. Training is expectation
 maximisation, with the pieces' expected counts from the forward and backward sums.
 
+Beside the learned languages stands an unknown one, in which all pieces are equally likely. It is never predicted, but
+it takes the probability of a text that fits none of the others, so that such a text gets a low score.
+
 Only lower-cased runs of letters are scored, so digits, symbols and shouting say nothing about the language.
 Text without spaces is read whole, as a row of words of ``_LONGEST_WORD`` letters each.
 """
@@ -32,6 +35,7 @@ MAX_LANGUAGES = 500
 _LONGEST_WORD = 200
 _LATTICE_CELLS = 400_000
 _UNIFORM_SHARE = 0.01
+_UNKNOWN_LANGUAGE_PRIOR = 0.001
 # Bytes of characters outside the vocabulary are spelled in this private-use block, which holds no letters.
 _FIRST_BYTE_SYMBOL = 0xE000
 
@@ -45,6 +49,12 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def with_unknown_language(self) -> tuple[np.ndarray, np.ndarray]:
+        """The log priors and log probabilities, with the unknown language as the last."""
+        pieces = len(self.log_probabilities)
+        log_priors = np.append(self.log_priors + np.log1p(-_UNKNOWN_LANGUAGE_PRIOR), np.log(_UNKNOWN_LANGUAGE_PRIOR))
+        return log_priors, np.column_stack((self.log_probabilities, np.full(pieces, -np.log(pieces))))
+
 
 class Lattice:
     """All segmentations of some words. Nodes are positions between characters, and an edge is a piece."""
@@ -124,16 +134,15 @@ class Scorer:
         self._rows: dict[str, int] = {}
         self._remembered = np.zeros((self.REMEMBERED_CELLS // max(len(log_priors), 4), len(log_priors)))
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability of each language."""
+    def log_posteriors(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the logarithm of each language's probability."""
         tokens, words = _letter_runs(texts)
         scores = np.empty((len(texts), len(self._log_priors)))
         for language, of_words in enumerate(self._log_likelihoods(words.distinct.to_pylist()).T):
             of_tokens = np.bincount(words.owners, of_words[words.codes], len(tokens.distinct))
             scores[:, language] = np.bincount(tokens.owners, of_tokens[tokens.codes], len(texts))
         scores += self._log_priors
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
     def _log_likelihoods(self, words: list[str]) -> np.ndarray:
         rows = np.array([self._rows.get(word, -1) for word in words], np.int64)
@@ -183,19 +192,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     """Every row with the likeliest language of its whole text as ``lang_pred``, and its probability as ``score``.
 
     Only the text is looked at. A text that is null or has no letter gets ``und`` and the score 0, as does any under
-    a model without languages. A tie goes to the language that sorts first. Repeated rows stay repeated, and the
-    two columns replace any of the same names. Nothing is shuffled.
+    a model without languages. One that is unlike all learned languages gets the nearest, with a score near 0. A tie
+    goes to the language that sorts first. Repeated rows stay repeated, and the two columns replace any of the same
+    names. Nothing is shuffled.
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    scorer = per_worker(documents.sparkSession, Scorer, model.vocabulary, model.log_priors, model.log_probabilities)
+    scorer = per_worker(documents.sparkSession, Scorer, model.vocabulary, *model.with_unknown_language())
     languages = model.languages
 
     @F.arrow_udf("lang_pred string, score double")
     def predictions(texts: pa.Array) -> pa.Array:
-        posteriors, has_letter = scorer().posteriors(texts), pc.match_substring_regex(texts, r"\pL")
-        best = pc.if_else(has_letter, pa.array(languages).take(posteriors.argmax(axis=1)), UNDETERMINED)
-        score = pc.if_else(has_letter, posteriors.max(axis=1), 0.0)
+        learned, has_letter = scorer().log_posteriors(texts)[:, :-1], pc.match_substring_regex(texts, r"\pL")
+        best = pc.if_else(has_letter, pa.array(languages).take(learned.argmax(axis=1)), UNDETERMINED)
+        score = pc.if_else(has_letter, np.exp(learned.max(axis=1)), 0.0)
         return pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
 
     return with_fields(documents, predictions(whole_text(text)))

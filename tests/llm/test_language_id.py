@@ -66,6 +66,16 @@ def test_odd_texts_and_clashing_columns(spark, model):
     assert rows_of(identify_languages(rows.where("text IS NULL"), model), "lang_pred") == [("und",)]
 
 
+def test_a_text_unlike_every_learned_language_gets_one_of_them_with_a_low_score(spark, model):
+    foreign = ["The committee will publish its findings next week. " * repeats for repeats in (1, 5000)]
+    foreign += ["Η επιτροπή θα δημοσιεύσει τα πορίσματα", prose(1, 40, "xq zv wj qf hx")]
+    quoting = f"{prose(100, 60, SYLLABLES['bb'])} {foreign[0]}"
+    rows = frame(spark, list(enumerate([*foreign, quoting])), "doc_id bigint, text string")
+    *unknown, known = rows_of(identify_languages(rows, model), "doc_id", "lang_pred", "score")
+    assert all(lang in SYLLABLES and 0 <= score < 0.01 for _, lang, score in unknown)
+    assert known == (4, "bb", pytest.approx(1))
+
+
 def test_nothing_to_learn_from_leaves_every_text_undetermined(spark):
     rows = frame(spark, [(1, "some words", None)], "doc_id bigint, text string, lang string")
     assert rows_of(identify_languages(rows, train_language_model(rows)), "lang_pred", "score") == [("und", 0.0)]

@@ -23,6 +23,7 @@ def test_every_stage_takes_effect_and_keeps_what_is_clean(spark, library):
         (61, "123 456", "aa", "big"),
         (62, clean[0][1].upper(), "aa", "big"),
         (63, f"{prose(63, 60)} {SECRET}", "aa", "small", 1),
+        (65, "The committee will publish its findings next week.", None, "big"),
         (None, prose(64, 20_000), None, None),
         clean[1],
     ]
