@@ -8,6 +8,10 @@ repeats are quotations and copies, and stay. The unique runs that remain are the
 An advert that runs once and a reader's comment are unique too. So where repeats have revealed a layout, the text is
 confined to the element in which the host's pages keep their longest unique runs. Whatever the markup itself puts
 outside the article goes as well, which also serves the only page of a host.
+
+A host too large for one suffix array is cut into groups of pages. Each group first reports the hashes of its frequent
+windows of tokens, and of all windows that stand beside its articles. These are tallied over the whole host and sent
+back, so two pages need not meet in one group, and all groups agree on what most of the host's pages have.
 """
 
 import math
@@ -15,23 +19,30 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, starmap
+from itertools import chain, groupby, islice, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwright.llm.batches import coded_words, run_bounds
+from feedwright.functions.reuse import shared
+from feedwright.llm.batches import run_bounds
 from feedwright.llm.frames import whole_text, with_fields
 from feedwright.llm.hosts import url_host
 from feedwright.llm.html_blocks import ARTICLE, HEADLINE, MAIN, PLAIN, page_blocks
-from feedwright.llm.suffix_arrays import repeat_support
+from feedwright.llm.page_streams import EVERY_PAGE, PageStream
+from feedwright.operators.joins import join_summary
 from feedwright.scratch import stage_and_measure
 
 # No lane holds much more than this fraction of all pages, so at most this many hosts are split.
 _MOST_LANES = 50_000
+# A group calls a window frequent from this fraction of the share that would make it site-wide.
+_FREQUENT = 1 / 8
+_LANE = ["host", "lane"]
+_SIGHTING = [*_LANE, "leader", "window", "pages", "edition"]
 
 
 @dataclass(frozen=True)
@@ -57,12 +68,15 @@ class Extraction:
 class _Page(NamedTuple):
     host: int
     lane: int
+    draw: int
+    lanes: int | None
     key: object
     url: str | None
     lines: str
     slots: list[int]
     zones: list[int]
     depths: list[int]
+    tallies: list[list[int]] | None = None
 
 
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction(), key: str = "page_id") -> DataFrame:
@@ -87,9 +101,14 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction(), key
     parsed = with_fields(hosted, blocks(whole_text("html"))).withColumn("draw", F.xxhash64("key", "url", "lines"))
     lane = F.when(F.col("host").isNull(), F.col("draw")).otherwise(F.zeroifnull(F.pmod("draw", "lanes")))
     laned = parsed.join(F.broadcast(_crowded_hosts(hosted, settings)), "host", "left").withColumn("lane", lane)
-    gathered = laned.repartition("host", "lane").sortWithinPartitions("host", "lane", "draw").select(*_Page._fields)
+    gathered = laned.drop("html").repartition(*_LANE)
+    # Written as an equality, this would become a join key, and the pages would be shuffled a second time.
+    leads = F.col("draw").between(F.col("group.leader"), F.col("group.leader"))
+    in_lane = [F.col(name) == F.col("group")[name] for name in _LANE]
+    informed = gathered.join(_host_tallies(shared(gathered), settings), [*in_lane, leads], "left").drop("group")
+    ordered = _in_order(informed.repartition(*_LANE))
     schema = pages.select(key, "url").schema.add("text", "string").add("n_boilerplate_words", "long")
-    return gathered.mapInArrow(partial(_extract_partition, settings, schema.names), schema)
+    return ordered.mapInArrow(partial(_extract_partition, settings, schema.names), schema)
 
 
 def _crowded_hosts(hosted: DataFrame, settings: Extraction) -> DataFrame:
@@ -99,20 +118,52 @@ def _crowded_hosts(hosted: DataFrame, settings: Extraction) -> DataFrame:
     return sizes.select("host", F.ceil(F.col("count") / lane_pages).alias("lanes")).where(F.col("lanes") > 1)
 
 
+def _in_order(pages: DataFrame) -> DataFrame:
+    return pages.sortWithinPartitions(*_LANE, "draw").select(*(name for name in _Page._fields if name in pages.columns))
+
+
+def _host_tallies(gathered: DataFrame, settings: Extraction) -> DataFrame:
+    """The ``tallies`` of the repeated windows for each ``group`` of a split host, named by lane and first draw."""
+    schema = ", ".join(f"{name} bigint" for name in _SIGHTING)
+    sightings = shared(_in_order(gathered).mapInArrow(partial(_sight_partition, settings), schema).repartition(*_LANE))
+    differ = F.when(F.min("edition") != F.max("edition"), 2)
+    totals = sightings.groupBy("host", "window").agg(
+        F.sum("pages").alias("total"), F.greatest(F.max("pages"), differ).alias("distinct")
+    )
+    repeated = join_summary(sightings, totals.where(F.col("distinct") > 1), ["host", "window"])
+    tallies = F.sort_array(F.collect_set(F.array("window", "total", "distinct")))
+    return repeated.groupBy(F.struct(*_LANE, "leader").alias("group")).agg(tallies.alias("tallies"))
+
+
+def _sight_partition(settings: Extraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for groups in _lanes(batches, settings.group_chars):
+        ahead = list(islice(groups, 2))
+        first = ahead[0][0]
+        if first.host is None or (len(ahead) == 1 and not first.lanes):
+            continue
+        for group in chain(ahead, groups):
+            if any(page.lines for page in group):
+                columns = _Group(group, settings).sightings()
+                address = [np.full(len(columns[0]), part) for part in (first.host, first.lane, group[0].draw)]
+                yield pa.record_batch([*address, *columns], _SIGHTING)
+
+
 def _extract_partition(
     settings: Extraction, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    types = []
+    if (first := next(batches, None)) is None:
+        return
+    types = first["key"].type, first["url"].type, pa.string(), pa.int64()
+    for group in chain.from_iterable(_lanes(chain([first], batches), settings.group_chars)):
+        rows = [(page.key, page.url, *result) for page, result in zip(group, _Group(group, settings).texts())]
+        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
 
-    def read_pages() -> Iterator[_Page]:
-        for batch in batches:
-            types[:] = batch["key"].type, batch["url"].type, pa.string(), pa.int64()
-            yield from starmap(_Page, zip(*(column.to_pylist() for column in batch.columns)))
 
-    for _, lane in groupby(read_pages(), lambda page: (page.host, page.lane)):
-        for group in _bounded_groups(lane, settings.group_chars):
-            rows = [(page.key, page.url, *result) for page, result in zip(group, _Group(group, settings).texts())]
-            yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
+def _lanes(batches: Iterable[pa.RecordBatch], group_chars: int) -> Iterator[Iterator[list[_Page]]]:
+    """The groups of each lane of a partition."""
+    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    for _, lane in groupby(starmap(_Page, rows), lambda page: (page.host, page.lane)):
+        yield _bounded_groups(lane, group_chars)
 
 
 def _bounded_groups(pages: Iterable[_Page], group_chars: int) -> Iterator[list[_Page]]:
@@ -141,47 +192,40 @@ class _Group:
         self._blocks = list(map(range, [0, *ends], ends))
         self._wanted = [_marked_blocks(blocks, self._zones) for blocks in self._blocks]
         if self._texts:
-            self._judge_words()
+            self._judge_words(pages[0].tallies)
 
-    def _judge_words(self) -> None:
+    def _judge_words(self, tallies: list[list[int]] | None) -> None:
         settings, zones = self._settings, np.array(self._zones)
-        articles = [tuple(self._texts[block] for block in wanted) for wanted in self._wanted]
-        numbers = {article: number for number, article in enumerate(dict.fromkeys(articles))}
-        page_editions = np.array([numbers[article] for article in articles])
-        editions = np.repeat(page_editions, list(map(len, self._blocks)))
-        slots = np.unique(self._slots, return_inverse=True)[1]
-        block_of, support = self._support(slots, editions)
+        articles = ("\n".join(self._texts[block] for block in wanted).encode() for wanted in self._wanted)
+        names = np.fromiter(map(xxhash.xxh64_intdigest, articles), np.uint64).view(np.int64)
+        self._editions, page_editions, copies = np.unique(names, return_inverse=True, return_counts=True)
+        page_of = np.repeat(np.arange(len(self._blocks)), list(map(len, self._blocks)))
+        self._stream = PageStream(self._texts, self._slots, page_of, page_editions[page_of], settings.min_tokens)
+        support, share = self._stream.repeats(len(self._editions), tallies)
+        block_of, slots = self._stream.block_of, np.unique(self._slots, return_inverse=True)[1]
         self._bounds = run_bounds(block_of).tolist()
 
         # The slot with the most unique words holds the articles, however many of them are copies.
-        weights = 1 / np.bincount(page_editions)[editions]
+        weights = 1 / copies[page_editions[page_of]]
         unique = np.bincount(slots, weights * np.bincount(block_of, support == 1))
         words = np.bincount(slots, weights * np.bincount(block_of))
-        templates = 2 * unique < words
-        candidates = {slots[block] for wanted in self._wanted for block in wanted}
-        templates[sorted(candidates, key=lambda slot: (unique[slot], words[slot]))[-1:]] = False
-        self._in_template = templates[slots] & (zones != ARTICLE) & (zones != HEADLINE)
-
-        in_article = max(settings.article_pages, settings.article_share * len(numbers))
-        elsewhere = max(settings.site_pages, settings.site_share * len(numbers))
-        needed = np.where(self._in_template, 2, np.where(zones >= MAIN, in_article, elsewhere))
-        self._covered = support >= needed[block_of]
+        wanted = np.isin(np.arange(len(slots)), list(chain.from_iterable(self._wanted)))
+        body = max(np.unique(slots[wanted]), key=lambda slot: (unique[slot], words[slot]), default=-1)
+        beside = (slots != body) & (zones != ARTICLE) & (zones != HEADLINE)
+        self._doubtful, self._in_template = beside & wanted, beside & (2 * unique < words)[slots]
+
+        cases = [self._in_template, zones >= MAIN]
+        least_pages = np.select(cases, [2, settings.article_pages], settings.site_pages)
+        least_share = np.select(cases, [0.0, settings.article_share], settings.site_share)
+        self._covered = (support >= least_pages[block_of]) & (share >= least_share[block_of])
         self._covered_counts = np.bincount(block_of[self._covered], minlength=len(slots)).tolist()
 
-    def _support(self, slots: np.ndarray, editions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's block, and on how many distinct pages it is part of the same long substring.
-
-        In the stream, a token for its slot stands before and after each block, and a unique one after each page.
-        """
-        block_of, codes, distinct = coded_words(pa.array(self._texts, pa.large_string()))
-        page_of = np.repeat(np.arange(len(self._blocks)), list(map(len, self._blocks)))
-        shifts, bounds = 2 * np.arange(len(slots)) + page_of + 1, run_bounds(block_of)
-        words, opens, closes = np.arange(len(codes)) + shifts[block_of], bounds[:-1] + shifts - 1, bounds[1:] + shifts
-        tokens = np.arange(closes[-1] + 1) + len(distinct) + len(slots)
-        tokens[words], tokens[opens], tokens[closes] = codes, slots + len(distinct), slots + len(distinct)
-        owners = np.zeros(len(tokens), np.int64)
-        owners[words], owners[opens], owners[closes] = editions[block_of], editions, editions
-        return block_of, repeat_support(tokens, owners, self._settings.min_tokens)[words]
+    def sightings(self) -> list[np.ndarray]:
+        """The windows to tally over the host, with the number of pages that have each, and one of their editions."""
+        settings, pages = self._settings, len(self._editions)
+        frequent = max(2, _FREQUENT * min(settings.site_share, settings.article_share) * pages)
+        windows, counts, editions = self._stream.sightings(self._doubtful, frequent)
+        return [np.append(windows, EVERY_PAGE), np.append(counts, pages), self._editions[np.append(editions, 0)]]
 
     def texts(self) -> Iterator[tuple[str, int]]:
         """Each page's main text, and how many of its words were removed as repeats."""

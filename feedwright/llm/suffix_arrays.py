@@ -23,16 +23,16 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def repeat_support(tokens: np.ndarray, owners: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token: the most distinct owners that share a substring of ``min_tokens`` or more around it, at least 1.
+def window_support(tokens: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
+    """For each position: how many distinct owners have the window of ``width`` tokens that starts there, at least 1.
 
     Tokens and owners are not negative. Suffixes with such a common prefix are neighbours in the suffix array.
     """
     size = len(tokens)
     order = suffix_array(tokens)
-    padded = np.concatenate((tokens, -np.arange(1, min_tokens + 1)))
+    padded = np.concatenate((tokens, -np.arange(1, width + 1)))
     agreeing = np.arange(1, size)
-    for shift in range(min_tokens):
+    for shift in range(width):
         agreeing = agreeing[padded[order[agreeing] + shift] == padded[order[agreeing - 1] + shift]]
     starts_interval = np.ones(size, bool)
     starts_interval[agreeing] = False
@@ -42,9 +42,14 @@ def repeat_support(tokens: np.ndarray, owners: np.ndarray, min_tokens: int) -> n
     intervals, starts = np.cumsum(starts_interval[in_repeat]), order[in_repeat]
     owner_count = owners.max(initial=0) + 1
     pairs = np.sort(intervals * owner_count + owners[starts])
-    from_here = np.ones(size, np.int64)
-    from_here[starts] = np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] // owner_count)[intervals]
-    support = from_here.copy()
-    for shift in range(1, min_tokens):
-        np.maximum(support[shift:], from_here[:-shift], out=support[shift:])
+    support = np.ones(size, np.int64)
+    support[starts] = np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] // owner_count)[intervals]
     return support
+
+
+def covering_max(of_windows: np.ndarray, width: int) -> np.ndarray:
+    """For each token: the greatest value of the windows of ``width`` tokens that hold it."""
+    covering = of_windows.copy()
+    for shift in range(1, width):
+        np.maximum(covering[shift:], of_windows[:-shift], out=covering[shift:])
+    return covering

@@ -7,7 +7,7 @@ import pytest
 
 from feedwright.llm import queries
 from feedwright.llm.main_text import Extraction, extract_main_text
-from feedwright.llm.suffix_arrays import repeat_support, suffix_array
+from feedwright.llm.suffix_arrays import covering_max, suffix_array, window_support
 from feedwright.llm.tables import read_corpus_table
 from tests.builders import frame, rows_of
 from tests.llm.corpus import prose
@@ -40,7 +40,8 @@ def test_suffix_array_and_support_equal_brute_force(alphabet):
         starts = range(size - 2)
         shared = [len({owners[at] for at in starts if tokens[at : at + 3] == tokens[one : one + 3]}) for one in starts]
         expected = [max(shared[max(at - 2, 0) : at + 1], default=1) for at in range(size)]
-        assert repeat_support(np.array(tokens, int), np.array(owners, int), 3).tolist() == expected
+        support = window_support(np.array(tokens, int), np.array(owners, int), 3)
+        assert support[:-2].tolist() == shared and covering_max(support, 3).tolist() == expected
 
 
 def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
@@ -60,6 +61,31 @@ def test_repeats_alone_reveal_boilerplate_and_spare_copies_and_quotations(spark,
     assert found == [(n, "\n\n".join(article), 12 + 15 + 10 + 15) for n, article in enumerate(articles)]
 
 
+@pytest.mark.parametrize(
+    "settings", [Extraction(lane_pages=1000), Extraction(lane_pages=60), Extraction(lane_pages=1000, group_chars=40_000)]
+)
+def test_a_host_gives_the_same_texts_however_it_is_split(spark, settings):
+    """Each advert runs on two pages. One notice is on exactly half of all pages, and one on just fewer."""
+    on_half, on_fewer, pages, expected = prose(-2, 12), prose(-3, 12), [], []
+    for number in range(600):
+        first, second, advert = prose(3000 + number, 30), prose(4000 + number, 30), prose(5000 + number // 2, 15)
+        notices = [on_half] if number % 2 else [on_fewer] * (number > 0)
+        ending = "".join(f"<p>{paragraph}" for paragraph in (second, *notices))
+        page = f"<div>{prose(-1, 12)}</div><div class=c><p>{first}<div class=x>{advert} {number}</div>{ending}</div>"
+        pages.append((number, f"http://hot.test/{number}", page))
+        expected.append((number, "\n\n".join([first, second, *(one for one in notices if one != on_half)])))
+    assert rows_of(extract_main_text(frame(spark, pages, SCHEMA), settings), "page_id", "text") == expected
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, sample_dir):
+    texts = extract_main_text(read_corpus_table(spark, sample_dir, "pages"), Extraction(lane_pages=4))
+    texts.collect()
+    plan = texts._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("ArrowEvalPython") == 1
+    # One of the two exchanges by lane moves the pages, and the other the hashes of their windows.
+    assert len(re.findall(r"- Exchange hashpartitioning\(host#\w+, lane#\w+, \d+\), REPARTITION", plan)) == 2
+
+
 def test_a_revealed_layout_confines_the_text_to_its_article(spark):
     pages, expected = [], []
     for number in range(12):
