@@ -62,7 +62,8 @@ def test_repeats_alone_reveal_boilerplate_and_spare_copies_and_quotations(spark,
 
 
 @pytest.mark.parametrize(
-    "settings", [Extraction(lane_pages=1000), Extraction(lane_pages=60), Extraction(lane_pages=1000, group_chars=40_000)]
+    "settings",
+    [Extraction(lane_pages=1000), Extraction(lane_pages=60), Extraction(lane_pages=1000, group_chars=40_000)],
 )
 def test_a_host_gives_the_same_texts_however_it_is_split(spark, settings):
     """Each advert runs on two pages. One notice is on exactly half of all pages, and one on just fewer."""
