@@ -9,9 +9,9 @@ An advert that runs once and a reader's comment are unique too. So where repeats
 confined to the element in which the host's pages keep their longest unique runs. Whatever the markup itself puts
 outside the article goes as well, which also serves the only page of a host.
 
-A host too large for one suffix array is cut into groups of pages. Each group first reports the hashes of its frequent
-windows of tokens, and of all windows that stand beside its articles. These are tallied over the whole host and sent
-back, so two pages need not meet in one group, and all groups agree on what most of the host's pages have.
+A host too large for one suffix array is cut into groups of pages. Each group first reports the hashes of all its
+windows of tokens. These are tallied over the whole host and sent back, so two pages need not meet in one group, and
+all groups agree on what most of the host's pages have.
 """
 
 import math
@@ -39,8 +39,6 @@ from feedwright.scratch import stage_and_measure
 
 # No lane holds much more than this fraction of all pages, so at most this many hosts are split.
 _MOST_LANES = 50_000
-# A group calls a window frequent from this fraction of the share that would make it site-wide.
-_FREQUENT = 1 / 8
 _LANE = ["host", "lane"]
 _SIGHTING = [*_LANE, "leader", "window", "pages", "edition"]
 
@@ -212,7 +210,7 @@ class _Group:
         wanted = np.isin(np.arange(len(slots)), list(chain.from_iterable(self._wanted)))
         body = max(np.unique(slots[wanted]), key=lambda slot: (unique[slot], words[slot]), default=-1)
         beside = (slots != body) & (zones != ARTICLE) & (zones != HEADLINE)
-        self._doubtful, self._in_template = beside & wanted, beside & (2 * unique < words)[slots]
+        self._in_template = beside & (2 * unique < words)[slots]
 
         cases = [self._in_template, zones >= MAIN]
         least_pages = np.select(cases, [2, settings.article_pages], settings.site_pages)
@@ -222,9 +220,8 @@ class _Group:
 
     def sightings(self) -> list[np.ndarray]:
         """The windows to tally over the host, with the number of pages that have each, and one of their editions."""
-        settings, pages = self._settings, len(self._editions)
-        frequent = max(2, _FREQUENT * min(settings.site_share, settings.article_share) * pages)
-        windows, counts, editions = self._stream.sightings(self._doubtful, frequent)
+        pages = len(self._editions)
+        windows, counts, editions = self._stream.sightings()
         return [np.append(windows, EVERY_PAGE), np.append(counts, pages), self._editions[np.append(editions, 0)]]
 
     def texts(self) -> Iterator[tuple[str, int]]:

@@ -34,15 +34,9 @@ class PageStream:
         self._editions[self._places], self._editions[edges] = editions[self.block_of], editions
         self._support = window_support(self._tokens, self._editions, width)
 
-    def sightings(self, blocks: np.ndarray, least_pages: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct windows that have a word of the flagged ``blocks``, or that ``least_pages`` pages share.
-
-        Each comes as its hash, its number of pages, and one of their editions.
-        """
-        flagged = np.zeros(len(self._tokens), bool)
-        flagged[self._places] = blocks[self.block_of]
-        chosen = self._windows_with(flagged) | (self._support >= least_pages)
-        starts = np.flatnonzero(chosen & ~self._windows_with(self._tokens >= self._first_page_end))
+    def sightings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every distinct window as its hash, its number of pages, and one of their editions."""
+        starts = np.flatnonzero(~self._windows_with(self._tokens >= self._first_page_end))
         windows, firsts = np.unique(self._window_hashes()[starts], return_index=True)
         return windows, self._support[starts[firsts]], self._editions[starts[firsts]]
 

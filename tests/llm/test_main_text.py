@@ -78,6 +78,18 @@ def test_a_host_gives_the_same_texts_however_it_is_split(spark, settings):
     assert rows_of(extract_main_text(frame(spark, pages, SCHEMA), settings), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("settings", [Extraction(), Extraction(lane_pages=10), Extraction(group_chars=8_000)])
+def test_a_teaser_of_another_pages_article_goes_however_the_host_is_split(spark, settings):
+    pages, expected = [], []
+    for number in range(200):
+        lead, rest, teaser = prose(3000 + number, 15), prose(4000 + number, 60), prose(3000 + (number + 1) % 200, 15)
+        page = f"<div>{prose(-1, 12)}</div><div class=c><p>{lead}<div class=x>{teaser}</div><p>{rest}</div>"
+        pages.append((number, f"http://hot.test/{number}", page))
+        expected.append((number, f"{lead}\n\n{rest}", 12 + 15))
+    texts = extract_main_text(frame(spark, pages, SCHEMA), settings)
+    assert rows_of(texts, "page_id", "text", "n_boilerplate_words") == expected
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, sample_dir):
     texts = extract_main_text(read_corpus_table(spark, sample_dir, "pages"), Extraction(lane_pages=4))
     texts.collect()
