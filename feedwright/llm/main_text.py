@@ -11,21 +11,22 @@ outside the article goes as well, which also serves the only page of a host.
 
 A host too large for one suffix array is cut into groups of pages. Each group first reports the hashes of all its
 windows of tokens. These are tallied over the whole host and sent back, so two pages need not meet in one group, and
-all groups agree on what most of the host's pages have.
+copies count once wherever they are. Two further passes sum up what each slot holds and where the longest unique runs
+are, so the texts do not depend on how a host is cut.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain, groupby, islice, starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.reuse import shared
@@ -34,13 +35,17 @@ from feedwright.llm.frames import whole_text, with_fields
 from feedwright.llm.hosts import url_host
 from feedwright.llm.html_blocks import ARTICLE, HEADLINE, MAIN, PLAIN, page_blocks
 from feedwright.llm.page_streams import EVERY_PAGE, PageStream
-from feedwright.operators.joins import join_summary
+from feedwright.llm.window_tallies import dealt_out, tallied, unpacked
 from feedwright.scratch import stage_and_measure
 
 # No lane holds much more than this fraction of all pages, so at most this many hosts are split.
 _MOST_LANES = 50_000
+# A host's windows are tallied in one lane for so many of its pages, and in some more in case its pages are long.
+_TALLY_PAGES, _SPARE_TALLY_LANES = 256, 32
+# Copies make counts of words fractional. They are compared to so many places, lest the order of a sum break a tie.
+_PLACES = 6
 _LANE = ["host", "lane"]
-_SIGHTING = [*_LANE, "leader", "window", "pages", "edition"]
+_GROUP = "host bigint, home bigint, leader bigint"
 
 
 @dataclass(frozen=True)
@@ -74,7 +79,11 @@ class _Page(NamedTuple):
     slots: list[int]
     zones: list[int]
     depths: list[int]
-    tallies: list[list[int]] | None = None
+    edition: int
+    copies: int | None
+    tallies: list[bytes] | None = None
+    layout: list[dict] | None = None
+    votes: list[dict] | None = None
 
 
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction(), key: str = "page_id") -> DataFrame:
@@ -87,63 +96,139 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction(), key
     columns are left out.
     """
 
-    @F.arrow_udf("lines string, slots array<bigint>, zones array<tinyint>, depths array<int>")
+    @F.arrow_udf("lines string, slots array<bigint>, zones array<tinyint>, depths array<int>, edition bigint")
     def blocks(sources: pa.Array) -> pa.Array:
         columns = [list(zip(*page_blocks(source))) or [()] * 4 for source in sources.to_pylist()]
         lists = {"slots": pa.list_(pa.int64()), "zones": pa.list_(pa.int8()), "depths": pa.list_(pa.int32())}
-        rows = [("\n".join(texts), *numbers) for texts, *numbers in columns]
-        return pa.array(rows, pa.struct({"lines": pa.string(), **lists}))
+        rows = [
+            ("\n".join(texts), slots, zones, depths, _edition(texts, zones, settings))
+            for texts, slots, zones, depths in columns
+        ]
+        return pa.array(rows, pa.struct({"lines": pa.string(), **lists, "edition": pa.int64()}))
 
     host = url_host(F.col("url"))
     hosted = pages.select(F.col(key).alias("key"), "url", "html", F.when(host != "", F.xxhash64(host)).alias("host"))
     parsed = with_fields(hosted, blocks(whole_text("html"))).withColumn("draw", F.xxhash64("key", "url", "lines"))
     lane = F.when(F.col("host").isNull(), F.col("draw")).otherwise(F.zeroifnull(F.pmod("draw", "lanes")))
-    laned = parsed.join(F.broadcast(_crowded_hosts(hosted, settings)), "host", "left").withColumn("lane", lane)
+    crowded, lane_pages = _crowded_hosts(hosted, settings)
+    laned = parsed.join(F.broadcast(crowded), "host", "left").withColumn("lane", lane)
     gathered = laned.drop("html").repartition(*_LANE)
-    # Written as an equality, this would become a join key, and the pages would be shuffled a second time.
-    leads = F.col("draw").between(F.col("group.leader"), F.col("group.leader"))
-    in_lane = [F.col(name) == F.col("group")[name] for name in _LANE]
-    informed = gathered.join(_host_tallies(shared(gathered), settings), [*in_lane, leads], "left").drop("group")
-    ordered = _in_order(informed.repartition(*_LANE))
+    informed = _informed(gathered, _host_copies(shared(gathered)), "edition")
+    informed = _informed(informed, _host_tallies(informed, settings, lane_pages), "draw")
+    informed = _informed(informed, _host_layout(informed, settings), "draw")
+    informed = _informed(informed, _host_votes(informed, settings), "draw")
     schema = pages.select(key, "url").schema.add("text", "string").add("n_boilerplate_words", "long")
-    return ordered.mapInArrow(partial(_extract_partition, settings, schema.names), schema)
+    return _in_order(informed).mapInArrow(partial(_extract_partition, settings, schema.names), schema)
+
+
+def _edition(texts: list[str], zones: list[int], settings: Extraction) -> int:
+    """A name for a page's article, which its copies share."""
+    blocks = range(len(texts))
+    wanted = _marked_blocks(blocks, zones) if settings.use_markup else blocks
+    return int.from_bytes(xxhash.xxh64_digest("\n".join(texts[block] for block in wanted).encode()), signed=True)
 
 
-def _crowded_hosts(hosted: DataFrame, settings: Extraction) -> DataFrame:
-    """The hosts that need several ``lanes``, of which there are at most ``_MOST_LANES``."""
+def _crowded_hosts(hosted: DataFrame, settings: Extraction) -> tuple[DataFrame, int]:
+    """The hosts that need several ``lanes``, of which there are at most ``_MOST_LANES``, and the pages of a lane."""
     sizes, totals = stage_and_measure(hosted.groupBy("host").count(), "host-sizes", pages=F.sum("count"))
     lane_pages = max(settings.lane_pages, math.ceil((totals["pages"] or 0) / _MOST_LANES))
-    return sizes.select("host", F.ceil(F.col("count") / lane_pages).alias("lanes")).where(F.col("lanes") > 1)
+    lanes = sizes.select("host", F.ceil(F.col("count") / lane_pages).alias("lanes"))
+    return lanes.where(F.col("lanes") > 1), lane_pages
 
 
 def _in_order(pages: DataFrame) -> DataFrame:
-    return pages.sortWithinPartitions(*_LANE, "draw").select(*(name for name in _Page._fields if name in pages.columns))
+    ordered = pages.repartition(*_LANE).sortWithinPartitions(*_LANE, "draw")
+    return ordered.select(*(name for name in _Page._fields if name in pages.columns))
+
+
+def _informed(pages: DataFrame, facts: DataFrame, by: str) -> DataFrame:
+    """``pages`` with the ``facts`` that are addressed ``to`` their lane and their value of the column ``by``."""
+    to = F.col("to")
+    # Written as an equality, this would become a join key, and the pages would be shuffled a second time.
+    meant = F.col(by).between(to[by], to[by])
+    return pages.join(facts, [*(F.col(name) == to[name] for name in _LANE), meant], "left").drop("to")
+
+
+def _for_leaders(facts: DataFrame, name: str, fact: Column) -> DataFrame:
+    """Each group's facts as one list for its first page. A group is named by its ``home`` lane and that page's draw."""
+    to = F.struct("host", F.col("home").alias("lane"), F.col("leader").alias("draw"))
+    return facts.groupBy(to.alias("to")).agg(F.collect_list(fact).alias(name))
+
+
+def _host_copies(pages: DataFrame) -> DataFrame:
+    """The number of ``copies`` of each edition that has several, for the lanes that hold them."""
+    editions = pages.groupBy("host", "edition").agg(F.count("*").alias("copies"), F.collect_set("lane").alias("homes"))
+    copied = editions.where(F.col("copies") > 1).withColumn("lane", F.explode("homes"))
+    return copied.select(F.struct(*_LANE, "edition").alias("to"), "copies")
+
+
+def _host_tallies(pages: DataFrame, settings: Extraction, lane_pages: int) -> DataFrame:
+    """The ``tallies`` of the repeated windows for each group of a split host."""
+    sight = partial(_Group.sightings, lane_pages=lane_pages)
+    sightings = _reports(pages, settings, sight, "lane bigint, counted binary, named binary")
+    by_window = sightings.repartition(*_LANE).sortWithinPartitions(*_LANE)
+    return _for_leaders(by_window.mapInArrow(_tally_partition, f"{_GROUP}, tally binary"), "tallies", F.col("tally"))
+
+
+def _host_layout(pages: DataFrame, settings: Extraction) -> DataFrame:
+    """The ``layout`` for each group of a split host: its ``template`` slots, and whether any page is ``unmarked``."""
+    fields = "slot bigint, unique double, words double, wanted boolean, unmarked boolean"
+    slots = _by_slot(_reports(pages, settings, _Group.contents, fields), ["unique", "words"], ["wanted", "unmarked"])
+    slot, unique, words, host = F.col("slot"), F.col("unique"), F.col("words"), Window.partitionBy("host")
+    rank = F.struct(F.bround(unique, _PLACES), F.bround(words, _PLACES), -slot)
+    body = F.max_by(slot, F.when(F.col("wanted"), rank)).over(host)
+    template = ~slot.eqNullSafe(body) & (F.bround(words - 2 * unique, _PLACES) > 0)
+    return _slot_facts(slots, "layout", template=template, unmarked=F.max("unmarked").over(host))
+
+
+def _host_votes(pages: DataFrame, settings: Extraction) -> DataFrame:
+    """The slots' ``votes`` for each group of a split host that has unmarked pages, which alone depend on them."""
+    fields = "slot bigint, size bigint, has_layout boolean"
+    slots = _by_slot(_reports(pages, settings, _Group.ballots, fields, _needs_votes), ["size"], ["has_layout"])
+    has_layout = F.max("has_layout").over(Window.partitionBy("host"))
+    return _slot_facts(slots, "votes", size=F.col("size"), has_layout=has_layout)
+
+
+def _needs_votes(leader: _Page) -> bool:
+    return any(slot["unmarked"] for slot in leader.layout or ())
 
 
-def _host_tallies(gathered: DataFrame, settings: Extraction) -> DataFrame:
-    """The ``tallies`` of the repeated windows for each ``group`` of a split host, named by lane and first draw."""
-    schema = ", ".join(f"{name} bigint" for name in _SIGHTING)
-    sightings = shared(_in_order(gathered).mapInArrow(partial(_sight_partition, settings), schema).repartition(*_LANE))
-    differ = F.when(F.min("edition") != F.max("edition"), 2)
-    totals = sightings.groupBy("host", "window").agg(
-        F.sum("pages").alias("total"), F.greatest(F.max("pages"), differ).alias("distinct")
-    )
-    repeated = join_summary(sightings, totals.where(F.col("distinct") > 1), ["host", "window"])
-    tallies = F.sort_array(F.collect_set(F.array("window", "total", "distinct")))
-    return repeated.groupBy(F.struct(*_LANE, "leader").alias("group")).agg(tallies.alias("tallies"))
+def _by_slot(reports: DataFrame, sums: list[str], flags: list[str]) -> DataFrame:
+    """The totals of each slot of a host, and the ``groups`` that have it."""
+    totals = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in flags]
+    return reports.groupBy("host", "slot").agg(*totals, F.collect_set(F.struct("home", "leader")).alias("groups"))
 
 
-def _sight_partition(settings: Extraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slot_facts(slots: DataFrame, name: str, **facts: Column) -> DataFrame:
+    addressed = slots.withColumns(facts).select("host", "slot", *facts, F.inline("groups"))
+    return _for_leaders(addressed, name, F.struct("slot", *facts))
+
+
+def _reports(pages: DataFrame, settings: Extraction, report: Callable, fields: str, asks: Callable = bool) -> DataFrame:
+    """The ``fields`` that ``report`` gives for each group of a split host, if ``asks`` holds for its first page."""
+    return _in_order(pages).mapInArrow(partial(_report_partition, settings, report, asks), f"{_GROUP}, {fields}")
+
+
+def _report_partition(
+    settings: Extraction, report: Callable, asks: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for groups in _lanes(batches, settings.group_chars):
         ahead = list(islice(groups, 2))
         first = ahead[0][0]
         if first.host is None or (len(ahead) == 1 and not first.lanes):
             continue
         for group in chain(ahead, groups):
-            if any(page.lines for page in group):
-                columns = _Group(group, settings).sightings()
-                address = [np.full(len(columns[0]), part) for part in (first.host, first.lane, group[0].draw)]
-                yield pa.record_batch([*address, *columns], _SIGHTING)
+            if asks(group[0]) and (rows := report(_Group(group, settings))):
+                address = {"host": first.host, "home": first.lane, "leader": group[0].draw}
+                yield pa.RecordBatch.from_pylist([address | row for row in rows])
+
+
+def _tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for _, lane in groupby(rows, lambda row: (row["host"], row["lane"])):
+        *address, _, counted, named = zip(*(row.values() for row in lane))
+        if answers := {answer for answer in zip(*address, tallied(counted, named)) if answer[-1]}:
+            yield pa.record_batch(list(map(pa.array, zip(*answers))), ["host", "home", "leader", "tally"])
 
 
 def _extract_partition(
@@ -159,11 +244,18 @@ def _extract_partition(
 
 def _lanes(batches: Iterable[pa.RecordBatch], group_chars: int) -> Iterator[Iterator[list[_Page]]]:
     """The groups of each lane of a partition."""
-    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    rows = chain.from_iterable(zip(*map(_cells, batch.columns)) for batch in batches)
     for _, lane in groupby(starmap(_Page, rows), lambda page: (page.host, page.lane)):
         yield _bounded_groups(lane, group_chars)
 
 
+def _cells(column: pa.Array) -> list:
+    """A column's values. Lists of numbers, which are never null here, convert faster by way of NumPy."""
+    if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+        return [numbers.tolist() for numbers in column.to_numpy(zero_copy_only=False)]
+    return column.to_pylist()
+
+
 def _bounded_groups(pages: Iterable[_Page], group_chars: int) -> Iterator[list[_Page]]:
     """Runs of pages of about ``group_chars`` characters. A short rest joins the last run, to have pages to compare."""
     full, filling, size = [], [], 0
@@ -189,50 +281,93 @@ class _Group:
         ends = np.cumsum([len(page.zones) for page in pages]).tolist()
         self._blocks = list(map(range, [0, *ends], ends))
         self._wanted = [_marked_blocks(blocks, self._zones) for blocks in self._blocks]
+        self._leader, names = pages[0], [page.edition for page in pages]
+        self._editions, page_editions, here = np.unique(names, return_inverse=True, return_counts=True)
+        copies = here.copy()
+        np.maximum.at(copies, page_editions, [page.copies or 1 for page in pages])
+        self._scattered = copies > here
         if self._texts:
-            self._judge_words(pages[0].tallies)
+            page_of = np.repeat(np.arange(len(self._blocks)), list(map(len, self._blocks)))
+            self._stream = PageStream(self._texts, self._slots, page_of, page_editions[page_of], settings.min_tokens)
+            self._weights = 1 / copies[page_editions[page_of]]
+
+    def sightings(self, lane_pages: int) -> list[dict]:
+        """All windows, dealt out to the lanes that tally them over the host."""
+        counted, named = self._stream.sightings(self._scattered) if self._texts else np.zeros((2, 2, 0), np.int64)
+        scattered = np.flatnonzero(self._scattered)
+        counted = np.hstack((counted, [[EVERY_PAGE], [len(self._editions) - len(scattered)]]))
+        named = np.hstack((named, [np.full(len(scattered), EVERY_PAGE), scattered]))
+        named[1] = self._editions[named[1]]
+        lanes = (self._leader.lanes or 1) * lane_pages // _TALLY_PAGES + _SPARE_TALLY_LANES
+        counted, named = dealt_out(counted, lanes), dealt_out(named, lanes)
+        return [{"lane": to, "counted": counted.get(to, b""), "named": named.get(to, b"")} for to in counted | named]
+
+    def contents(self) -> list[dict]:
+        """For each slot: its unique and all its words, with copies counting as one page, and whether it is wanted."""
+        if not self._texts:
+            return []
+        block_of, (names, slots) = self._stream.block_of, np.unique(self._slots, return_inverse=True)
+        unique = np.bincount(slots, self._weights * np.bincount(block_of, self._repeats[0] == 1))
+        words = np.bincount(slots, self._weights * np.bincount(block_of))
+        wanted = {self._slots[block] for block in chain.from_iterable(self._wanted)}
+        unmarked = any(self._zones[block] < MAIN for block in chain.from_iterable(self._wanted))
+        return [
+            {"slot": slot, "unique": own, "words": total, "wanted": slot in wanted, "unmarked": unmarked}
+            for slot, own, total in zip(names.tolist(), unique.tolist(), words.tolist())
+        ]
+
+    def ballots(self) -> list[dict]:
+        """For each slot: the votes of these pages, and whether any of them has lost words as repeats."""
+        votes, has_layout = self._votes(self._stripped_pages())
+        return [{"slot": slot, "size": votes[slot], "has_layout": has_layout} for slot in set(self._slots)]
+
+    @cached_property
+    def _repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        tallies = self._leader.tallies
+        return self._stream.repeats(len(self._editions), np.hstack(list(map(unpacked, tallies))) if tallies else None)
+
+    def _template_slots(self) -> list[int]:
+        if self._leader.layout:
+            return [one["slot"] for one in self._leader.layout if one["template"]]
+        slots = self.contents()
+        # The slot with the most unique words holds the articles, however many of them are copies.
+        wanted = (one for one in slots if one["wanted"])
+        body = max(wanted, key=lambda one: (round(one["unique"], _PLACES), round(one["words"], _PLACES)), default=None)
+        beside = (one for one in slots if one is not body)
+        return [one["slot"] for one in beside if round(one["words"] - 2 * one["unique"], _PLACES) > 0]
 
-    def _judge_words(self, tallies: list[list[int]] | None) -> None:
+    def _judge_words(self) -> None:
         settings, zones = self._settings, np.array(self._zones)
-        articles = ("\n".join(self._texts[block] for block in wanted).encode() for wanted in self._wanted)
-        names = np.fromiter(map(xxhash.xxh64_intdigest, articles), np.uint64).view(np.int64)
-        self._editions, page_editions, copies = np.unique(names, return_inverse=True, return_counts=True)
-        page_of = np.repeat(np.arange(len(self._blocks)), list(map(len, self._blocks)))
-        self._stream = PageStream(self._texts, self._slots, page_of, page_editions[page_of], settings.min_tokens)
-        support, share = self._stream.repeats(len(self._editions), tallies)
-        block_of, slots = self._stream.block_of, np.unique(self._slots, return_inverse=True)[1]
+        block_of, (support, share) = self._stream.block_of, self._repeats
         self._bounds = run_bounds(block_of).tolist()
-
-        # The slot with the most unique words holds the articles, however many of them are copies.
-        weights = 1 / copies[page_editions[page_of]]
-        unique = np.bincount(slots, weights * np.bincount(block_of, support == 1))
-        words = np.bincount(slots, weights * np.bincount(block_of))
-        wanted = np.isin(np.arange(len(slots)), list(chain.from_iterable(self._wanted)))
-        body = max(np.unique(slots[wanted]), key=lambda slot: (unique[slot], words[slot]), default=-1)
-        beside = (slots != body) & (zones != ARTICLE) & (zones != HEADLINE)
-        self._in_template = beside & (2 * unique < words)[slots]
+        self._in_template = np.isin(self._slots, self._template_slots()) & (zones != ARTICLE) & (zones != HEADLINE)
 
         cases = [self._in_template, zones >= MAIN]
         least_pages = np.select(cases, [2, settings.article_pages], settings.site_pages)
         least_share = np.select(cases, [0.0, settings.article_share], settings.site_share)
         self._covered = (support >= least_pages[block_of]) & (share >= least_share[block_of])
-        self._covered_counts = np.bincount(block_of[self._covered], minlength=len(slots)).tolist()
+        self._covered_counts = np.bincount(block_of[self._covered], minlength=len(zones)).tolist()
 
-    def sightings(self) -> list[np.ndarray]:
-        """The windows to tally over the host, with the number of pages that have each, and one of their editions."""
-        pages = len(self._editions)
-        windows, counts, editions = self._stream.sightings()
-        return [np.append(windows, EVERY_PAGE), np.append(counts, pages), self._editions[np.append(editions, 0)]]
+    def _stripped_pages(self) -> list[tuple[dict[int, str], int]]:
+        if self._texts:
+            self._judge_words()
+        return list(map(self._without_repeats, self._blocks, self._wanted))
 
-    def texts(self) -> Iterator[tuple[str, int]]:
-        """Each page's main text, and how many of its words were removed as repeats."""
-        pages = list(map(self._without_repeats, self._blocks, self._wanted))
+    def _votes(self, pages: list[tuple[dict[int, str], int]]) -> tuple[Counter, bool]:
+        """The length of the pages' longest unique runs by slot, and whether repeats have revealed a layout."""
+        if of_host := self._leader.votes:
+            return Counter({one["slot"]: one["size"] for one in of_host}), of_host[0]["has_layout"]
         votes = Counter()
         for kept, _ in pages:
             by_slot = groupby(kept, self._slots.__getitem__)
             runs = [(sum(len(kept[block]) for block in run), slot) for slot, run in by_slot]
             votes.update({slot: size for size, slot in sorted(runs)[-1:]})
-        has_layout = any(removed for _, removed in pages)
+        return votes, any(removed for _, removed in pages)
+
+    def texts(self) -> Iterator[tuple[str, int]]:
+        """Each page's main text, and how many of its words were removed as repeats."""
+        pages = self._stripped_pages()
+        votes, has_layout = self._votes(pages)
         for blocks, (kept, removed) in zip(self._blocks, pages):
             if has_layout and kept and all(self._zones[block] < MAIN for block in kept):
                 slot = max((self._slots[block] for block in kept), key=votes.__getitem__)

@@ -32,30 +32,37 @@ class PageStream:
         self._tokens[self._places], self._tokens[edges] = codes, slot_codes + len(self._words)
         self._editions = np.zeros(len(self._tokens), np.int64)
         self._editions[self._places], self._editions[edges] = editions[self.block_of], editions
-        self._support = window_support(self._tokens, self._editions, width)
 
-    def sightings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every distinct window as its hash, its number of pages, and one of their editions."""
+    def sightings(self, scattered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all windows, in two tables of two rows each.
+
+        The first has windows over their number of editions, but for the ``scattered`` ones, which other streams have
+        too. The second has the windows of those over each one's edition number.
+        """
         starts = np.flatnonzero(~self._windows_with(self._tokens >= self._first_page_end))
-        windows, firsts = np.unique(self._window_hashes()[starts], return_index=True)
-        return windows, self._support[starts[firsts]], self._editions[starts[firsts]]
+        windows, codes = np.unique(self._window_hashes()[starts], return_inverse=True)
+        counts, editions = np.zeros(len(windows), np.int64), self._editions[starts]
+        counts[codes] = window_support(self._tokens, self._editions, self._width)[starts]
+        pairs = np.sort((editions * len(windows) + codes)[scattered[editions]])
+        editions, codes = np.divmod(pairs[run_bounds(pairs)[:-1]], len(windows))
+        counts -= np.bincount(codes, minlength=len(windows))
+        return np.stack((windows[counts > 0], counts[counts > 0])), np.stack((windows[codes], editions))
 
-    def repeats(self, pages: int, tallies: list[list[int]] | None) -> tuple[np.ndarray, np.ndarray]:
+    def repeats(self, pages: int, tallies: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """For each word: how many pages have a window around it, and what share of all ``pages`` that is.
 
-        If the host has further pages, its ``tallies`` take precedence. They are sorted, and each has a window's hash,
-        its sightings in all streams, and how many distinct pages are sure to be among those.
+        If the host has further pages, its ``tallies`` hold instead: the hashes of the repeated windows over their
+        numbers of distinct pages.
         """
-        support = sightings = self._support
-        if tallies:
-            (windows, totals, distinct), hashes = np.array(tallies, np.int64).T, self._window_hashes()
+        if tallies is None:
+            support = window_support(self._tokens, self._editions, self._width)
+        else:
+            (windows, totals), hashes = tallies.take(np.argsort(tallies[0]), axis=1), self._window_hashes()
             places = np.searchsorted(windows, hashes) % len(windows)
-            tallied = windows[places] == hashes
-            support = np.where(tallied, distinct[places], support)
-            sightings = np.where(tallied, totals[places], sightings)
+            support = np.where(windows[places] == hashes, totals[places], 1)
             pages = totals[np.searchsorted(windows, EVERY_PAGE)]
-        support, sightings = (covering_max(counts, self._width)[self._places] for counts in (support, sightings))
-        return support, sightings / pages
+        support = covering_max(support, self._width)[self._places]
+        return support, support / pages
 
     def _windows_with(self, flagged: np.ndarray) -> np.ndarray:
         return covering_max(flagged[::-1], self._width)[::-1]

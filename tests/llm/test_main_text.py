@@ -90,6 +90,36 @@ def test_a_teaser_of_another_pages_article_goes_however_the_host_is_split(spark,
     assert rows_of(texts, "page_id", "text", "n_boilerplate_words") == expected
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [Extraction(lane_pages=2000), Extraction(lane_pages=25), Extraction(lane_pages=2000, group_chars=8_000)],
+)
+def test_many_copies_of_one_page_do_not_hide_a_notice_in_the_articles(spark, settings):
+    cases = [(f"<article><p>{prose(n, 30)}<p>{prose(-1, 12)}</article>", prose(n, 30)) for n in range(100, 200)]
+    cases += [(f"<article><p>{prose(-2, 20)}</article><footer>{n}</footer>", prose(-2, 20)) for n in range(1000)]
+    pages = frame(spark, [(n, f"http://hot.test/{n}", page) for n, (page, _) in enumerate(cases)], SCHEMA)
+    expected = [(n, text) for n, (_, text) in enumerate(cases)]
+    assert rows_of(extract_main_text(pages, settings), "page_id", "text") == expected
+
+
+def test_splitting_changes_nothing_on_hosts_of_mixed_layouts_and_copies(spark):
+    generator, pages = random.Random(7), []
+
+    def passage() -> str:
+        seed = generator.randrange(generator.choice([3, 40, 100_000]))
+        return prose(seed, 5 + seed % 30)
+
+    for number in range(240):
+        body = "".join(f"<div class={name}><p>{passage()}<p>{passage()}</div>" for name in generator.sample("wxyz", 3))
+        body = generator.choice([body, body, f"<main>{body}</main>", f"<article>{body}</article>", ""])
+        for _ in range(generator.choice([1, 1, 1, 2, 3, 20])):
+            page = body and f"<div>{prose(-5, 12)}</div>{body}<aside>{passage()}</aside>"
+            pages += [(len(pages), f"http://host{number % 4}.test/", page)] * generator.choice([1, 1, 1, 9])
+    rows = frame(spark, pages, SCHEMA)
+    whole = rows_of(extract_main_text(rows, Extraction(lane_pages=len(pages))))
+    assert rows_of(extract_main_text(rows, Extraction(lane_pages=20, group_chars=4_000))) == whole
+
+
 def test_pages_are_parsed_and_shuffled_once(spark, sample_dir):
     texts = extract_main_text(read_corpus_table(spark, sample_dir, "pages"), Extraction(lane_pages=4))
     texts.collect()
