@@ -78,7 +78,7 @@ KINDS = (
         rf"""(?i:password|passwd|passphrase|pwd|(?:\b|_)pass|secret|token|(?:api|access|secret)_?key){_IS}"""
         r"""([^\s"',;&<>\[{$][^\s"',;&<>]{3,})""",
     ),
-    Kind("url_password", SECRET, False, r"://[^\s/:@]{1,64}:([^\s/@\[]{1,128})@"),
+    Kind("url_password", SECRET, False, r"://[^\s/:@]+:([^\s/@\[]+)@"),
     Kind("random", SECRET, False, "[A-Za-z0-9+/_-]{20,}={0,2}", _looks_random),
     Kind(
         "account",
@@ -86,8 +86,8 @@ KINDS = (
         False,
         rf"(?i:user(?:_?name|[_\x20]?id)?|login|\buid|(?:client|account|app|key)_?s?id){_IS}([A-Za-z0-9_.@-]{{2,}})",
     ),
-    Kind("url_account", IDENTIFIER, False, r"://([^\s/:@\[]{1,64}):[^\s/@]{1,128}@"),
-    Kind("url", ENDPOINT, False, r"\b[A-Za-z][A-Za-z0-9+]{1,15}://(?:[^\s/@]{1,200}@)?([A-Za-z0-9.-]+(?::[0-9]+)?)"),
+    Kind("url_account", IDENTIFIER, False, r"://([^\s/:@\[]+):[^\s/@]+@"),
+    Kind("url", ENDPOINT, False, r"\b[A-Za-z][A-Za-z0-9+]{1,15}://(?:[^\s/@]+@)?([A-Za-z0-9.-]+(?::[0-9]+)?)"),
     Kind("host", ENDPOINT, False, rf"(?i:host(?:name)?|server|endpoint){_IS}([A-Za-z0-9-]+[.:][A-Za-z0-9.:-]+)"),
 )
 

@@ -56,6 +56,13 @@ def test_weak_parts_are_reported_only_beside_a_complement(text, kinds):
     assert [finding.kind for finding in scan_text(text, 200)] == kinds
 
 
+def test_a_url_is_redacted_however_long_its_user_and_password_are(spark):
+    # These logins are made up for the test.
+    logins = [("aws", RANDOM * 10), ("u" * 65, "hunt3r"), ("u." * 100_000, "p!" * 100_000)]
+    rows = frame(spark, [(f"https://{user}:{password}@repo.example.org/",) for user, password in logins], "text string")
+    assert rows_of(redact_credentials(rows), "text") == [("https://[REDACTED]:[REDACTED]@[REDACTED]/",)] * 3
+
+
 def test_linking_equals_trying_every_pair():
     for text in mixed_texts(2000):
         parts = credentials._candidates(text)
