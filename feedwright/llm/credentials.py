@@ -106,8 +106,9 @@ def find_credentials(documents: DataFrame, text: str = "text", reach: int = 200)
 
     Each kind's matches are leftmost and do not overlap. Strong ones are all reported. A weak one is reported if
     its value is no strong part's, and the value of a complementary part lies wholly before or after its own, at
-    most ``reach`` code points away in the same scope. A null or empty text has no findings, and a text of any
-    length is scanned whole. Repeated rows stay repeated, and ``findings`` replaces a column of that name.
+    most ``reach`` code points away in the same scope. The values of other parts between them, reported or not, add
+    nothing to that distance. A null or empty text has no findings, and a text of any length is scanned whole.
+    Repeated rows stay repeated, and ``findings`` replaces a column of that name.
     """
 
     @F.arrow_udf(FINDINGS_TYPE)
@@ -141,13 +142,15 @@ def scan_text(text: str, reach: int) -> list[Finding]:
     breaks = [-1, *(found.start() for found in _SCOPE_BREAK.finditer(text)), len(text)]
     starts = {role: sorted(part.value_start for part in parts if part.role == role) for role in COMPLEMENTS}
     ends = {role: sorted(part.value_end for part in parts if part.role == role) for role in COMPLEMENTS}
+    outside = _outside_values(parts)
 
     def is_linked(part: Finding) -> bool:
-        scope = bisect_left(breaks, part.value_start)
-        before = max(part.value_start - reach, breaks[scope - 1] + 1), part.value_start
-        after = part.value_end, min(part.value_end + reach, breaks[scope])
-        roles = COMPLEMENTS[part.role]
-        return any(_any_between(ends[role], *before) or _any_between(starts[role], *after) for role in roles)
+        scope, nearest = bisect_left(breaks, part.value_start), []
+        for role in COMPLEMENTS[part.role]:
+            before, after = bisect_right(ends[role], part.value_start), bisect_left(starts[role], part.value_end)
+            nearest += ends[role][max(before - 1, 0) : before] + starts[role][after : after + 1]
+        in_scope = (edge for edge in nearest if breaks[scope - 1] < edge <= breaks[scope])
+        return any(abs(outside[edge] - outside[part.value_start]) <= reach for edge in in_scope)
 
     return sorted((part for part in parts if part.strong or is_linked(part)), key=lambda part: part.start)
 
@@ -176,8 +179,15 @@ def _candidates(text: str) -> list[Finding]:
     return parts
 
 
-def _any_between(positions: list[int], first: int, last: int) -> bool:
-    return bisect_left(positions, first) < bisect_right(positions, last)
+def _outside_values(parts: list[Finding]) -> dict[int, int]:
+    """For the start and end of each value: how many code points before it belong to no value."""
+    opened = Counter(part.value_start for part in parts)
+    opened.subtract(part.value_end for part in parts)
+    outside, last, depth = {0: 0}, 0, 0
+    for edge in sorted(opened):
+        outside[edge] = outside[last] + (0 if depth else edge - last)
+        last, depth = edge, depth + opened[edge]
+    return outside
 
 
 def _between_values(text: str, findings: list[Finding]) -> Iterator[str]:

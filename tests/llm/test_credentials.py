@@ -63,18 +63,33 @@ def test_a_url_is_redacted_however_long_its_user_and_password_are(spark):
     assert rows_of(redact_credentials(rows), "text") == [("https://[REDACTED]:[REDACTED]@[REDACTED]/",)] * 3
 
 
+@pytest.mark.parametrize("tokens", [[RANDOM * 22], [RANDOM * 4] * 3])
+@pytest.mark.parametrize("step", [1, -1])
+def test_values_between_two_parts_do_not_use_up_the_reach(tokens, step):
+    # These settings are made up for the test.
+    secret = RANDOM[::-1] + "MadeUp00"
+    between = [f"aws_session_token={token}" for token in tokens]
+    text = "\n".join([f"aws_access_key_id={ACCESS}", *between, f"aws_secret_access_key={secret}"][::step])
+    values = [text[finding.value_start : finding.value_end] for finding in scan_text(text, 200)]
+    assert values == [ACCESS, *tokens, secret][::step]
+
+
 def test_linking_equals_trying_every_pair():
     for text in mixed_texts(2000):
         parts = credentials._candidates(text)
+        values = {at for part in parts for at in range(part.value_start, part.value_end)}
 
-        def linked(one, other) -> bool:
+        def linked(one, other, left_out=values) -> bool:
             first, second = sorted((one, other), key=lambda part: part.value_start)
             breaks = [found.start() for found in credentials._SCOPE_BREAK.finditer(text)]
             apart = any(first.value_end <= at < second.value_start for at in breaks)
-            return other.role in COMPLEMENTS[one.role] and 0 <= second.value_start - first.value_end <= 40 and not apart
+            distance = sum(at not in left_out for at in range(first.value_end, second.value_start))
+            near = first.value_end <= second.value_start and distance <= 40
+            return other.role in COMPLEMENTS[one.role] and near and not apart
 
         expected = [one for one in parts if one.strong or any(linked(one, other) for other in parts)]
         assert sorted(scan_text(text, 40)) == sorted(expected), repr(text)
+        assert {one for one in parts if any(linked(one, other, left_out=()) for other in parts)} <= set(expected)
 
 
 def test_counts_and_digests_equal_a_plain_scan(spark, tmp_path, sample_documents):
