@@ -1,7 +1,10 @@
 """Delimited and JSON files that lie in a file system."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -9,9 +12,15 @@ from pyspark.sql.types import StringType
 from feedwright.functions import cells
 from feedwright.operators.cleaning import empty_to_null, infer_types, trim_headers, trim_strings
 from feedwright.session import configure
+from feedwright.sinks.paths import qualified
+from feedwright.sinks.plain_files import read_object_files
+from feedwright.sources.folders import files_under, is_walkable
 
 RAGGED_LINE = "_corrupt_record"
 
+# The characters that Spark escapes in the path of a file.
+_NOT_IN_URI = re.compile(r'[\s\x00-\x1f\x7f-\x9f"#%<>?\[\\\]^`{|}]')
+
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = "\t", multi_line: bool = False) -> DataFrame:
     """UTF-8 files that share one header, with every column as untrimmed text.
@@ -41,6 +50,21 @@ def scan_delimited_inferred(
 
 
 def scan_json_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row ``path, doc`` per JSON file at any depth under ``path``, however many lines it has."""
-    files = configure(spark).read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("doc"))
+    """One row ``path, doc`` per JSON file at any depth under ``path``, however many lines it has.
+
+    A folder is listed and read by tasks. A single file, a pattern and storage that Arrow cannot open are left to
+    Spark's reader, which keeps its listing on the driver.
+    """
+    root = qualified(configure(spark), path)
+    if not is_walkable(root):
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+        return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("doc"))
+
+    @F.arrow_udf("string")
+    def as_uri(paths: pa.Array) -> pa.Array:
+        prefix = root.replace(":///", ":/", 1).rstrip("/")
+        escaped = (_NOT_IN_URI.sub(lambda found: quote(found[0]), below) for below in paths.to_pylist())
+        return pa.array([f"{prefix}/{below}" for below in escaped], pa.string())
+
+    files = read_object_files(files_under(spark, root, ".json").withColumn("uri", as_uri("path")), root)
+    return files.select(F.col("uri").alias("path"), F.col("content").cast("string").alias("doc"))

@@ -12,3 +12,20 @@ def test_a_large_partition_is_exported_in_order_as_files_that_tasks_can_share(sp
     scanned = sources.scan_delimited(spark, str(tmp_path), multi_line=True)
     expected = [(*row, f"part-{place // 10:09d}.tsv") for place, row in enumerate(rows)]
     assert rows_of(scanned.select("id", "note", F.col("_metadata.file_name"))) == expected
+
+
+def test_documents_are_listed_by_tasks_and_equal_those_of_sparks_reader(spark, tmp_path):
+    root = tmp_path / "my docs"
+    wanted = ["top.json", "a/1.json", "a/b/c/deep.json", "_day=1/é 50%#+.json"]
+    for name in [*wanted, "a/notes.txt", "a/.draft.json", "_tmp/1.json", "a/_own.json", "a/empty.json"]:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        # Made up for the test, with a byte order mark and a byte that is deliberately not UTF-8.
+        (root / name).write_bytes(b"" if "empty" in name else f'\ufeff{{\r\n"name": "{name}"}}\n'.encode() + b"\xff")
+    listed = spark.read.text(str(root), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    expected = rows_of(listed.select("_metadata.file_path", F.col("value").cast("binary")))
+    scanned = sources.scan_json_documents(spark, str(root))
+    assert rows_of(scanned.select("path", F.col("doc").cast("binary"))) == expected and len(expected) == len(wanted)
+    assert not any(name.endswith(".json") for name in scanned.inputFiles())
+    (root / "bare").mkdir()
+    counts = [sources.scan_json_documents(spark, f"{root}/{name}").count() for name in ("top.json", "a/b*", "bare")]
+    assert counts == [1, 1, 0]
