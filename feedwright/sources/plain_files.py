@@ -44,7 +44,11 @@ def scan_delimited_inferred(
     multi_line: bool = False,
     missing_tokens: Sequence[str] = cells.MISSING_TOKENS,
 ) -> DataFrame:
-    """The same files with trimmed names and cells, missing values as nulls, and numeric columns typed."""
+    """The same files with trimmed names and cells, missing values as nulls, and numeric columns typed.
+
+    The files are read twice, first for the types. With ``multi_line`` each goes whole to one task, so they should be
+    of bounded size, as those of ``write_delimited`` are.
+    """
     raw = scan_delimited(spark, path, sep, multi_line).drop(RAGGED_LINE)
     return infer_types(empty_to_null(trim_strings(trim_headers(raw)), missing_tokens))
 

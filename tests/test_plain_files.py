@@ -29,3 +29,12 @@ def test_documents_are_listed_by_tasks_and_equal_those_of_sparks_reader(spark, t
     (root / "bare").mkdir()
     counts = [sources.scan_json_documents(spark, f"{root}/{name}").count() for name in ("top.json", "a/b*", "bare")]
     assert counts == [1, 1, 0]
+
+
+def test_types_are_inferred_over_all_the_files_of_a_large_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 10)
+    rows = [(number, str(number)) for number in range(30)] + [(30, "0.5")]
+    sinks.write_delimited(frame(spark, rows, "id int, value string").coalesce(1), str(tmp_path))
+    typed = sources.scan_delimited_inferred(spark, str(tmp_path), multi_line=True)
+    assert len(typed.inputFiles()) == 4 and typed.dtypes == [("id", "bigint"), ("value", "double")]
+    assert rows_of(typed) == [(number, float(value)) for number, value in rows]
