@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import cells, periods
 from feedwright.functions.reuse import reusable
+from feedwright.operators.partitions import task_count
 
 OBSERVATION_KEY = ("series_id", "year", "period")
 CELL_COLUMNS = (*OBSERVATION_KEY, "value", "footnote_codes")
@@ -75,7 +76,7 @@ def quarter_years(observations: DataFrame, *scope: str) -> DataFrame:
 
 def quarter_points(observations: DataFrame) -> DataFrame:
     """``series_id, year, period, value`` and the running ``quarter``, partitioned for windows over each series."""
-    years = quarter_years(observations).repartition("series_id")
+    years = quarter_years(observations).repartition(task_count(observations), "series_id")
     exploded = years.select("series_id", "year", F.posexplode_outer("values").alias("index", "value"))
     return exploded.where(F.col("value").isNotNull()).select(
         "series_id",
