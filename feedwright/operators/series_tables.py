@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells, periods
+from feedwright.operators.joins import join_lookup
 from feedwright.operators.observations import OBSERVATION_KEY, exact_total, has_whole_key, value_count, yearly_values
 
 UNKNOWN_CODE = "unknown"
@@ -108,7 +109,8 @@ def distinct_series_estimates(observations: DataFrame) -> DataFrame:
 def value_quantiles(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """The approximate 5th, 50th and 95th percentile of the quarterly values of each measure and year."""
     quarterly = observations.where(F.col("period").isin(*periods.QUARTERS) & F.col("year").isNotNull())
-    grouped = _with_codes(quarterly, catalog, ["measure_code"]).groupBy("measure_code", "year")
+    coded = join_lookup(quarterly, catalog.select("series_id", "measure_code"), "series_id")
+    grouped = coded.fillna(UNKNOWN_CODE, ["measure_code"]).groupBy("measure_code", "year")
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     quantiles = F.percentile_approx("value", list(shares.values()), _QUANTILE_ACCURACY)
     summary = grouped.agg(

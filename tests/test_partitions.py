@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.models.seasonality import imputed_quarters
-from feedwright.operators import partitions
+from feedwright.operators import joins, partitions, series_tables
 from feedwright.operators.observations import quarter_points
-from tests.builders import quarterly, rows_of
+from tests.builders import frame, quarterly, rows_of
 
 TASK_ROWS = 200
 
@@ -42,3 +42,16 @@ def test_more_series_are_imputed_by_more_tasks(spark, names):
     found, tasks = rows_and_tasks(spark, lambda: imputed_quarters(points, hold_out_every=None))
     assert found == [(name, 2001, "Q04", None, 7.0) for name in names]
     assert tasks >= 20 * len(names) / TASK_ROWS and largest_partition(points) <= 3 * TASK_ROWS
+
+
+def test_a_hot_series_is_spread_when_the_catalog_is_too_large_to_broadcast(spark, names, monkeypatch):
+    cells = [(name, 2000, "Q01", 1.0) for name in names] + [("HOT", 2000, "Q01", 2.0), (None, 2000, "Q02", 3.0)] * 2000
+    schema = "row_id bigint, series_id string, year int, period string, value double"
+    rows = frame(spark, [(row_id, *row) for row_id, row in enumerate(cells)], schema)
+    catalog = frame(spark, [("HOT", "h"), *((name, "m") for name in names)], "series_id string, measure_code string")
+    groups = [("h", 2000, 2.0), ("m", len(names), 1.0), ("unknown", 2000, 3.0)]
+    for limit in (joins.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+        found = rows_of(series_tables.value_quantiles(rows, catalog))
+        assert found == [(code, 2000, count, value, value, value) for code, count, value in groups]
+    assert largest_partition(joins.join_lookup(rows, catalog, "series_id")) <= 3 * TASK_ROWS
