@@ -9,6 +9,7 @@ from feedwright.functions import cells, times, urls
 from feedwright.layout import CURRENT_FILE_SUFFIX
 from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key
 from feedwright.operators.ordering import first_per
+from feedwright.operators.partitions import task_count
 from feedwright.operators.reports import best_of_years, has_period_prefix, ranked_sum
 from feedwright.operators.timelines import Timeline
 from feedwright.scratch import stage
@@ -97,17 +98,30 @@ def revision_sizes(updates: DataFrame) -> DataFrame:
 
 
 def best_year_changes(observations: DataFrame, updates: DataFrame, period_prefix: str = "Q") -> DataFrame:
-    """Each series' best year and its sum, before and after the releases."""
-    wanted = has_period_prefix(period_prefix)
-    before = _last_value(observations.where(wanted), "row_id").select(*OBSERVATION_KEY, _boxed_value("old"))
-    after = latest_prints(updates.where(wanted)).select(*OBSERVATION_KEY, _boxed_value("new"))
-    grouped = before.join(after, list(OBSERVATION_KEY), "full").groupBy("series_id", "year")
-    years = grouped.agg(
-        F.bool_or(F.col("old").isNotNull()).alias("was_stored"),
-        ranked_sum(F.col("old.value")).alias("old_total"),
-        ranked_sum(F.coalesce("new", "old")["value"]).alias("new_total"),
+    """Each series' best year and its sum, before and after the releases.
+
+    Nearly every key occurs once, so reducing before the shuffle would save little. The rows are dealt out by series
+    and year, which spreads a hot series too, and one task then picks a year's values and sums them.
+    """
+    wanted, tasks = has_period_prefix(period_prefix) & has_whole_key(), task_count(observations, updates)
+    stored = observations.where(wanted).select(*OBSERVATION_KEY, "value", "row_id", F.lit(False).alias("is_new"))
+    prints = latest_prints(updates.where(wanted).repartition(tasks, *OBSERVATION_KEY))
+    released = prints.select(*OBSERVATION_KEY, "value", F.lit(True).alias("is_new"))
+    rows = stored.unionByName(released, allowMissingColumns=True).repartition(tasks, "series_id", "year")
+    is_new = F.col("is_new")
+    keys = rows.groupBy(*OBSERVATION_KEY).agg(
+        F.bool_or(~is_new).alias("was_stored"),
+        F.bool_or(is_new).alias("was_released"),
+        F.max_by("value", "row_id").alias("old"),
+        F.max(F.when(is_new, F.col("value"))).alias("new"),
+    )
+    years = keys.groupBy("series_id", "year").agg(
+        F.bool_or("was_stored").alias("was_stored"),
+        ranked_sum(F.col("old")).alias("old_total"),
+        ranked_sum(F.when(F.col("was_released"), F.col("new")).otherwise(F.col("old"))).alias("new_total"),
     )
-    best = years.groupBy("series_id").agg(
+    by_series = years.repartition(tasks, "series_id").groupBy("series_id")
+    best = by_series.agg(
         best_of_years(F.col("old_total"), F.col("was_stored")).alias("old"),
         best_of_years(F.col("new_total"), F.lit(True)).alias("new"),
     )

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.models.seasonality import imputed_quarters
-from feedwright.operators import joins, partitions, series_tables
+from feedwright.operators import joins, partitions, releases, series_tables
 from feedwright.operators.observations import quarter_points
-from tests.builders import frame, quarterly, rows_of
+from tests.builders import at, frame, quarterly, rows_of
 
 TASK_ROWS = 200
 
@@ -55,3 +55,22 @@ def test_a_hot_series_is_spread_when_the_catalog_is_too_large_to_broadcast(spark
         found = rows_of(series_tables.value_quantiles(rows, catalog))
         assert found == [(code, 2000, count, value, value, value) for code, count, value in groups]
     assert largest_partition(joins.join_lookup(rows, catalog, "series_id")) <= 3 * TASK_ROWS
+
+
+def test_best_years_of_more_series_are_compared_by_more_tasks(spark, names):
+    stored = quarterly(spark, dict.fromkeys(names, [1.0] * 16 + [2.0] * 4))
+    prints = [
+        (1, at(days=2), names[0], 2001, "Q01", 9.0),
+        (2, at(days=1), names[0], 2001, "Q01", 99.0),
+        (3, at(days=1), names[1], 2004, "Q01", None),
+        (4, at(days=1), "NEW", 2010, "Q05", 5.0),
+    ]
+    schema = "update_id bigint, published_at timestamp, series_id string, year int, period string, value double"
+    found, tasks = rows_and_tasks(spark, lambda: releases.best_year_changes(stored, frame(spark, prints, schema)))
+    assert found == [
+        ("NEW", None, None, 2010, 5.0, True),
+        (names[0], 2004, 8.0, 2001, 12.0, True),
+        (names[1], 2004, 8.0, 2004, 6.0, False),
+        *((name, 2004, 8.0, 2004, 8.0, False) for name in names[2:]),
+    ]
+    assert tasks >= 20 * len(names) / TASK_ROWS
