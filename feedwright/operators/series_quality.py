@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells, periods
-from feedwright.operators.observations import OBSERVATION_KEY, is_bad_cell, yearly_values
-from feedwright.scratch import stage
+from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key, is_bad_cell, yearly_values
+from feedwright.operators.partitions import task_count
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 NORMAL_MAD = 0.6745
@@ -33,16 +33,21 @@ def strict_verdicts(raw_rows: DataFrame, bad: DataFrame) -> DataFrame:
 def key_conflicts(observations: DataFrame) -> DataFrame:
     """Observations that occur more than once; ``conflict`` marks those whose values disagree.
 
-    Counting distinct values triples the rows that are shuffled, so a plain count first finds the few keys
-    that are worth it.
+    Nearly every key occurs once, so reducing before the shuffle would save little. The rows are dealt out by their
+    whole key, which spreads a hot series too, and each key's feeds and values are counted along one sort each.
     """
-    counted = observations.groupBy(*OBSERVATION_KEY).count()
-    repeated = stage(counted.where(F.col("count") > 1).drop("count"), "repeated-keys")
-    grouped = observations.join(repeated, list(OBSERVATION_KEY)).groupBy(*OBSERVATION_KEY)
+    rows = observations.where(has_whole_key()).select(*OBSERVATION_KEY, "feed_id", "value")
+    of_key = Window.partitionBy(*OBSERVATION_KEY)
+    counted = rows.repartition(task_count(observations), *OBSERVATION_KEY).withColumn("rows", F.count("*").over(of_key))
+    is_first = {
+        f"is_new_{name}": F.col(name).isNotNull() & ~F.col(name).eqNullSafe(F.lag(name).over(of_key.orderBy(name)))
+        for name in ("feed_id", "value")
+    }
+    grouped = counted.where(F.col("rows") > 1).withColumns(is_first).groupBy(*OBSERVATION_KEY)
     return grouped.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("feed_id").alias("feed_count"),
-        F.count_distinct("value").alias("distinct_values"),
+        F.count_if("is_new_feed_id").alias("feed_count"),
+        F.count_if("is_new_value").alias("distinct_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ).withColumn("conflict", F.col("distinct_values") > 1)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.models.seasonality import imputed_quarters
-from feedwright.operators import joins, partitions, releases, series_tables
+from feedwright.operators import joins, partitions, releases, series_quality, series_tables
 from feedwright.operators.observations import quarter_points
 from tests.builders import at, frame, quarterly, rows_of
 
@@ -74,3 +74,17 @@ def test_best_years_of_more_series_are_compared_by_more_tasks(spark, names):
         *((name, 2004, 8.0, 2004, 8.0, False) for name in names[2:]),
     ]
     assert tasks >= 20 * len(names) / TASK_ROWS
+
+
+def test_more_keys_are_searched_for_conflicts_by_more_tasks(spark, names):
+    once = quarterly(spark, dict.fromkeys([*names, None], [0.0, 1.0, None, None] + [2.0] * 16))
+    again = quarterly(spark, dict.fromkeys([names[0], None], [-0.0, 3.0, None, 4.0]))
+    rows = once.union(again).union(again.withColumn("feed_id", F.lit(2)).where(F.col("period") == "Q02")).coalesce(2)
+    found, tasks = rows_and_tasks(spark, lambda: series_quality.key_conflicts(rows))
+    assert found == [
+        (names[0], 2000, "Q01", 2, 1, 1, 0.0, 0.0, False),
+        (names[0], 2000, "Q02", 3, 2, 2, 1.0, 3.0, True),
+        (names[0], 2000, "Q03", 2, 1, 0, None, None, False),
+        (names[0], 2000, "Q04", 2, 1, 1, 4.0, 4.0, False),
+    ]
+    assert tasks >= 20 * len(names) / TASK_ROWS
