@@ -9,16 +9,16 @@ An advert that runs once and a reader's comment are unique too. So where repeats
 confined to the element in which the host's pages keep their longest unique runs. Whatever the markup itself puts
 outside the article goes as well, which also serves the only page of a host.
 
-A host too large for one suffix array is cut into groups of pages. Each group first reports the hashes of all its
-windows of tokens. These are tallied over the whole host and sent back, so two pages need not meet in one group, and
-copies count once wherever they are. Two further passes sum up what each slot holds and where the longest unique runs
-are, so the texts do not depend on how a host is cut.
+A host too large for one suffix array is cut into groups of pages. The groups first compare sketches of all their
+windows of tokens, and then report the hashes of those that may be repeated. These are tallied over the whole host and
+sent back, so two pages need not meet in one group, and copies count once wherever they are. Two further passes sum up
+what each slot holds and where the longest unique runs are, so the texts do not depend on how a host is cut.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import chain, groupby, islice, starmap
 from typing import NamedTuple
@@ -34,18 +34,17 @@ from feedwright.llm.batches import run_bounds
 from feedwright.llm.frames import whole_text, with_fields
 from feedwright.llm.hosts import url_host
 from feedwright.llm.html_blocks import ARTICLE, HEADLINE, MAIN, PLAIN, page_blocks
-from feedwright.llm.page_streams import EVERY_PAGE, PageStream
-from feedwright.llm.window_tallies import dealt_out, tallied, unpacked
+from feedwright.llm.packing import packed_text, unpacked_text
+from feedwright.llm.page_streams import PageStream
+from feedwright.llm.window_tallies import GroupWindows, matched, tallied, totals_of
 from feedwright.scratch import stage_and_measure
 
 # No lane holds much more than this fraction of all pages, so at most this many hosts are split.
 _MOST_LANES = 50_000
-# A host's windows are tallied in one lane for so many of its pages, and in some more in case its pages are long.
-_TALLY_PAGES, _SPARE_TALLY_LANES = 256, 32
 # Copies make counts of words fractional. They are compared to so many places, lest the order of a sum break a tie.
 _PLACES = 6
 _LANE = ["host", "lane"]
-_GROUP = "host bigint, home bigint, leader bigint"
+_GROUP = "host bigint, home bigint, leader bigint, part bigint"
 
 
 @dataclass(frozen=True)
@@ -75,13 +74,15 @@ class _Page(NamedTuple):
     lanes: int | None
     key: object
     url: str | None
-    lines: str
+    lines: bytes
+    chars: int
     slots: list[int]
     zones: list[int]
     depths: list[int]
     edition: int
-    copies: int | None
-    tallies: list[bytes] | None = None
+    copies: int | None = None
+    matches: list[dict] | None = None
+    tallies: list[dict] | None = None
     layout: list[dict] | None = None
     votes: list[dict] | None = None
 
@@ -96,25 +97,29 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction(), key
     columns are left out.
     """
 
-    @F.arrow_udf("lines string, slots array<bigint>, zones array<tinyint>, depths array<int>, edition bigint")
+    @F.arrow_udf("lines binary, chars int, slots array<bigint>, zones array<tinyint>, depths array<int>, edition bigint")
     def blocks(sources: pa.Array) -> pa.Array:
         columns = [list(zip(*page_blocks(source))) or [()] * 4 for source in sources.to_pylist()]
         lists = {"slots": pa.list_(pa.int64()), "zones": pa.list_(pa.int8()), "depths": pa.list_(pa.int32())}
         rows = [
-            ("\n".join(texts), slots, zones, depths, _edition(texts, zones, settings))
+            (packed_text(lines := "\n".join(texts)), len(lines), slots, zones, depths, _edition(texts, zones, settings))
             for texts, slots, zones, depths in columns
         ]
-        return pa.array(rows, pa.struct({"lines": pa.string(), **lists, "edition": pa.int64()}))
+        return pa.array(rows, pa.struct({"lines": pa.binary(), "chars": pa.int32(), **lists, "edition": pa.int64()}))
 
     host = url_host(F.col("url"))
     hosted = pages.select(F.col(key).alias("key"), "url", "html", F.when(host != "", F.xxhash64(host)).alias("host"))
-    parsed = with_fields(hosted, blocks(whole_text("html"))).withColumn("draw", F.xxhash64("key", "url", "lines"))
+    # Pages that tie in the draw are alike in every way, so each pass cuts a lane into the same groups.
+    draw = F.xxhash64("key", "url", "lines", "slots", "zones", "depths")
+    parsed = with_fields(hosted, blocks(whole_text("html"))).withColumn("draw", draw)
     lane = F.when(F.col("host").isNull(), F.col("draw")).otherwise(F.zeroifnull(F.pmod("draw", "lanes")))
     crowded, lane_pages = _crowded_hosts(hosted, settings)
+    settings = replace(settings, lane_pages=lane_pages)
     laned = parsed.join(F.broadcast(crowded), "host", "left").withColumn("lane", lane)
     gathered = laned.drop("html").repartition(*_LANE)
     informed = _informed(gathered, _host_copies(shared(gathered)), "edition")
-    informed = _informed(informed, _host_tallies(informed, settings, lane_pages), "draw")
+    informed = _informed(informed, _host_matches(gathered, settings), "draw")
+    informed = _informed(informed, _host_tallies(informed, settings), "draw")
     informed = _informed(informed, _host_layout(informed, settings), "draw")
     informed = _informed(informed, _host_votes(informed, settings), "draw")
     schema = pages.select(key, "url").schema.add("text", "string").add("n_boilerplate_words", "long")
@@ -162,12 +167,22 @@ def _host_copies(pages: DataFrame) -> DataFrame:
     return copied.select(F.struct(*_LANE, "edition").alias("to"), "copies")
 
 
-def _host_tallies(pages: DataFrame, settings: Extraction, lane_pages: int) -> DataFrame:
-    """The ``tallies`` of the repeated windows for each group of a split host."""
-    sight = partial(_Group.sightings, lane_pages=lane_pages)
-    sightings = _reports(pages, settings, sight, "lane bigint, counted binary, named binary")
-    by_window = sightings.repartition(*_LANE).sortWithinPartitions(*_LANE)
-    return _for_leaders(by_window.mapInArrow(_tally_partition, f"{_GROUP}, tally binary"), "tallies", F.col("tally"))
+def _host_matches(pages: DataFrame, settings: Extraction) -> DataFrame:
+    """For each group of a split host, the ``matches`` of its sketches with those of the others."""
+    return _answers(_reports(pages, settings, _Group.sketches, "lane bigint, sketch binary"), matched, "matches")
+
+
+def _host_tallies(pages: DataFrame, settings: Extraction) -> DataFrame:
+    """For each group of a split host, the ``tallies`` of its windows that may be repeated."""
+    fields = "lane bigint, windows binary, counts binary, editions binary, cells binary"
+    return _answers(_reports(pages, settings, _Group.sightings, fields), tallied, "tallies")
+
+
+def _answers(messages: DataFrame, answer: Callable, name: str) -> DataFrame:
+    """Gather the groups' messages in their tally lanes, and send each group what ``answer`` gives for its own."""
+    gathered = messages.repartition(*_LANE).sortWithinPartitions(*_LANE)
+    answers = gathered.mapInArrow(partial(_answer_partition, answer), f"{_GROUP}, lane bigint, answer binary")
+    return _for_leaders(answers, name, F.struct("part", "lane", "answer"))
 
 
 def _host_layout(pages: DataFrame, settings: Extraction) -> DataFrame:
@@ -217,18 +232,19 @@ def _report_partition(
         first = ahead[0][0]
         if first.host is None or (len(ahead) == 1 and not first.lanes):
             continue
-        for group in chain(ahead, groups):
-            if asks(group[0]) and (rows := report(_Group(group, settings))):
-                address = {"host": first.host, "home": first.lane, "leader": group[0].draw}
+        for part, group in enumerate(chain(ahead, groups)):
+            if asks(group[0]) and (rows := report(_Group(group, part, settings))):
+                address = {"host": first.host, "home": first.lane, "leader": group[0].draw, "part": part}
                 yield pa.RecordBatch.from_pylist([address | row for row in rows])
 
 
-def _tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_partition(answer: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     for _, lane in groupby(rows, lambda row: (row["host"], row["lane"])):
-        *address, _, counted, named = zip(*(row.values() for row in lane))
-        if answers := {answer for answer in zip(*address, tallied(counted, named)) if answer[-1]}:
-            yield pa.record_batch(list(map(pa.array, zip(*answers))), ["host", "home", "leader", "tally"])
+        messages = list(lane)
+        addresses = ({name: row[name] for name in ("host", "home", "leader", "part", "lane")} for row in messages)
+        if answers := [address | {"answer": found} for address, found in zip(addresses, answer(messages)) if found]:
+            yield pa.RecordBatch.from_pylist(answers)
 
 
 def _extract_partition(
@@ -237,8 +253,8 @@ def _extract_partition(
     if (first := next(batches, None)) is None:
         return
     types = first["key"].type, first["url"].type, pa.string(), pa.int64()
-    for group in chain.from_iterable(_lanes(chain([first], batches), settings.group_chars)):
-        rows = [(page.key, page.url, *result) for page, result in zip(group, _Group(group, settings).texts())]
+    for part, group in chain.from_iterable(map(enumerate, _lanes(chain([first], batches), settings.group_chars))):
+        rows = [(page.key, page.url, *result) for page, result in zip(group, _Group(group, part, settings).texts())]
         yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names)
 
 
@@ -261,7 +277,7 @@ def _bounded_groups(pages: Iterable[_Page], group_chars: int) -> Iterator[list[_
     full, filling, size = [], [], 0
     for page in pages:
         filling.append(page)
-        size += len(page.lines) + 100
+        size += page.chars + 100
         if size >= group_chars:
             if full:
                 yield full
@@ -270,11 +286,11 @@ def _bounded_groups(pages: Iterable[_Page], group_chars: int) -> Iterator[list[_
 
 
 class _Group:
-    """Pages of one host, with a verdict on each of their words."""
+    """Pages of one host, with a verdict on each of their words. ``part`` is the group's place in its lane."""
 
-    def __init__(self, pages: list[_Page], settings: Extraction):
-        self._settings = settings
-        self._texts = [text for page in pages if page.lines for text in page.lines.split("\n")]
+    def __init__(self, pages: list[_Page], part: int, settings: Extraction):
+        self._part, self._settings = part, settings
+        self._texts = [text for page in pages if page.chars for text in unpacked_text(page.lines).split("\n")]
         self._zones = [zone if settings.use_markup else PLAIN for page in pages for zone in page.zones]
         self._slots = [slot for page in pages for slot in page.slots]
         self._depths = [depth for page in pages for depth in page.depths]
@@ -291,16 +307,20 @@ class _Group:
             self._stream = PageStream(self._texts, self._slots, page_of, page_editions[page_of], settings.min_tokens)
             self._weights = 1 / copies[page_editions[page_of]]
 
-    def sightings(self, lane_pages: int) -> list[dict]:
-        """All windows, dealt out to the lanes that tally them over the host."""
-        counted, named = self._stream.sightings(self._scattered) if self._texts else np.zeros((2, 2, 0), np.int64)
-        scattered = np.flatnonzero(self._scattered)
-        counted = np.hstack((counted, [[EVERY_PAGE], [len(self._editions) - len(scattered)]]))
-        named = np.hstack((named, [np.full(len(scattered), EVERY_PAGE), scattered]))
-        named[1] = self._editions[named[1]]
-        lanes = (self._leader.lanes or 1) * lane_pages // _TALLY_PAGES + _SPARE_TALLY_LANES
-        counted, named = dealt_out(counted, lanes), dealt_out(named, lanes)
-        return [{"lane": to, "counted": counted.get(to, b""), "named": named.get(to, b"")} for to in counted | named]
+    def sketches(self) -> list[dict]:
+        """The leading bits of all windows, dealt out to the lanes that compare them over the host."""
+        return self._windows.sketches()
+
+    def sightings(self) -> list[dict]:
+        """The windows that may be repeated, dealt out to the lanes that tally them over the host."""
+        suspects, scattered = self._suspects(), np.flatnonzero(self._scattered)
+        counts, (places, editions) = np.zeros(1, np.int64), np.zeros((2, 0), np.int64)
+        if self._texts:
+            counts, places, editions = self._stream.sightings(suspects, self._scattered)
+        # The first suspect is the window that every page has.
+        counts[0] = len(self._editions) - len(scattered)
+        places, editions = np.append(np.zeros_like(scattered), places), np.append(scattered, editions)
+        return self._windows.sightings(suspects, counts, places, self._editions[editions])
 
     def contents(self) -> list[dict]:
         """For each slot: its unique and all its words, with copies counting as one page, and whether it is wanted."""
@@ -321,10 +341,22 @@ class _Group:
         votes, has_layout = self._votes(self._stripped_pages())
         return [{"slot": slot, "size": votes[slot], "has_layout": has_layout} for slot in set(self._slots)]
 
+    @cached_property
+    def _windows(self) -> GroupWindows:
+        hashes = self._stream.window_hashes() if self._texts else np.zeros(0, np.uint64)
+        return GroupWindows(hashes, (self._leader.lanes or 1) * self._settings.lane_pages)
+
+    def _own(self, answers: list[dict] | None) -> dict[int, bytes]:
+        """Each tally lane's answer. Groups that begin with copies of one row receive one another's too."""
+        return {one["lane"]: one["answer"] for one in answers or () if one["part"] == self._part}
+
+    def _suspects(self) -> np.ndarray:
+        return self._windows.suspects(self._own(self._leader.matches))
+
     @cached_property
     def _repeats(self) -> tuple[np.ndarray, np.ndarray]:
-        tallies = self._leader.tallies
-        return self._stream.repeats(len(self._editions), np.hstack(list(map(unpacked, tallies))) if tallies else None)
+        tallies = self._own(self._leader.tallies)
+        return self._stream.repeats(len(self._editions), (self._suspects(), totals_of(tallies)) if tallies else None)
 
     def _template_slots(self) -> list[int]:
         if self._leader.layout:

@@ -1,5 +1,7 @@
 """Pages of one host as a stream of tokens, and how widely its windows are repeated."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -12,6 +14,7 @@ EVERY_PAGE = 0
 
 _PAGE_END = np.uint64(1 << 63)
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+_TABLE_BITS = 19
 
 
 class PageStream:
@@ -33,45 +36,65 @@ class PageStream:
         self._editions = np.zeros(len(self._tokens), np.int64)
         self._editions[self._places], self._editions[edges] = editions[self.block_of], editions
 
-    def sightings(self, scattered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all windows, in two tables of two rows each.
+    def window_hashes(self) -> np.ndarray:
+        """The hash of every window that lies within a page."""
+        return self._hashes[self._within_page]
+
+    def sightings(self, windows: np.ndarray, scattered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many editions have each of these sorted hashes, but for the ``scattered``, which other streams have too.
 
-        The first has windows over their number of editions, but for the ``scattered`` ones, which other streams have
-        too. The second has the windows of those over each one's edition number.
+        The windows of those follow as ascending places among the hashes, and each one's edition number.
         """
-        starts = np.flatnonzero(~self._windows_with(self._tokens >= self._first_page_end))
-        windows, codes = np.unique(self._window_hashes()[starts], return_inverse=True)
+        starts, codes = self._find(windows)
+        # The suffix array needs only the tokens of these windows. A unique token stands for each stretch between them.
+        covered = covering_max(starts, self._width)
+        kept = np.flatnonzero(covered | np.roll(covered, 1))
+        tokens = np.where(covered[kept], self._tokens[kept], kept + self._first_page_end)
         counts, editions = np.zeros(len(windows), np.int64), self._editions[starts]
-        counts[codes] = window_support(self._tokens, self._editions, self._width)[starts]
-        pairs = np.sort((editions * len(windows) + codes)[scattered[editions]])
-        editions, codes = np.divmod(pairs[run_bounds(pairs)[:-1]], len(windows))
-        counts -= np.bincount(codes, minlength=len(windows))
-        return np.stack((windows[counts > 0], counts[counts > 0])), np.stack((windows[codes], editions))
+        counts[codes] = window_support(tokens, self._editions[kept], self._width)[starts[kept]]
+        pairs = np.sort((codes * len(scattered) + editions)[scattered[editions]])
+        codes, editions = np.divmod(pairs[run_bounds(pairs)[:-1]], len(scattered))
+        return counts - np.bincount(codes, minlength=len(windows)), codes, editions
 
-    def repeats(self, pages: int, tallies: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    def repeats(self, pages: int, tallies: tuple[np.ndarray, np.ndarray] | None) -> tuple[np.ndarray, np.ndarray]:
         """For each word: how many pages have a window around it, and what share of all ``pages`` that is.
 
-        If the host has further pages, its ``tallies`` hold instead: the hashes of the repeated windows over their
-        numbers of distinct pages.
+        If the host has further pages, its ``tallies`` hold instead: the sorted hashes of the windows that may be
+        repeated, from ``EVERY_PAGE`` on, and their numbers of distinct pages.
         """
         if tallies is None:
             support = window_support(self._tokens, self._editions, self._width)
         else:
-            (windows, totals), hashes = tallies.take(np.argsort(tallies[0]), axis=1), self._window_hashes()
-            places = np.searchsorted(windows, hashes) % len(windows)
-            support = np.where(windows[places] == hashes, totals[places], 1)
-            pages = totals[np.searchsorted(windows, EVERY_PAGE)]
+            windows, totals = tallies
+            starts, codes = self._find(windows)
+            support, pages = np.ones(len(starts), np.int64), totals[0]
+            support[starts] = totals[codes]
         support = covering_max(support, self._width)[self._places]
         return support, support / pages
 
-    def _windows_with(self, flagged: np.ndarray) -> np.ndarray:
-        return covering_max(flagged[::-1], self._width)[::-1]
+    def _find(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether one of these sorted hashes starts at each position, and for those that do, its place among them."""
+        # A table of the leading bits spares most positions the search.
+        occurs, shift = np.zeros(1 << _TABLE_BITS, bool), 64 - _TABLE_BITS
+        occurs[windows >> shift] = True
+        starts = occurs[self._hashes >> shift] & self._within_page
+        likely = np.flatnonzero(starts)
+        codes = np.searchsorted(windows, self._hashes[likely]) % len(windows)
+        starts[likely] = windows[codes] == self._hashes[likely]
+        return starts, codes[starts[likely]]
+
+    @cached_property
+    def _within_page(self) -> np.ndarray:
+        return ~covering_max(self._tokens[::-1] >= self._first_page_end, self._width)[::-1]
 
-    def _window_hashes(self) -> np.ndarray:
+    @cached_property
+    def _hashes(self) -> np.ndarray:
         """For the window at each position, a number that it has in any stream."""
-        words = np.fromiter(map(xxhash.xxh64_intdigest, self._words.cast(pa.large_binary()).to_pylist()), np.uint64)
+        spellings = self._words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        words = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64, len(spellings))
         names = np.concatenate((words, self._slots, [_PAGE_END]))[np.minimum(self._tokens, self._first_page_end)]
-        hashes = np.ones(len(names), np.uint64)
+        hashes, padded = np.ones(len(names), np.uint64), np.pad(names, (0, self._width))
         for shift in range(self._width):
-            hashes = hashes * _HASH_BASE + np.roll(names, -shift)
-        return hashes.view(np.int64)
+            hashes *= _HASH_BASE
+            hashes += padded[shift : shift + len(names)]
+        return hashes

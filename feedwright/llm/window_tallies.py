@@ -1,47 +1,105 @@
 """Counting the distinct pages that have each window of tokens, over all the groups of a host.
 
-There is about one window for each word, so they travel as packed tables of two rows and not as rows of their own.
-A group reports two tables. ``counted`` has windows over their number of editions, of those that no other group has.
-``named`` has the windows of its other editions over each one's name, so that an edition counts once in the host.
+There is about one window for each word, and most occur only once. So they are compared in two exchanges, in which each
+tally lane serves one range of hashes and answers a group by the places in that group's own message.
+
+A group first sends a sketch: the leading bits of all its hashes, which in sorted order take under two bytes each.
+Equal windows have equal bits, so a window whose bits no other has is in no other group. The rest, and those that the
+group itself repeats, are suspects. Only these are then sighted with their whole hashes, and tallied. A chance match
+of the leading bits costs a few bytes and never changes a tally.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
 from feedwright.llm.batches import run_bounds
+from feedwright.llm.packing import packed, packed_rising, unpacked, unpacked_rising
 from feedwright.llm.page_streams import EVERY_PAGE
 
+# A host's windows are tallied in one lane for so many of its pages, and in some more in case its pages are long.
+_TALLY_PAGES, _SPARE_TALLY_LANES = 1024, 32
+# Sketches tell apart so many values for each page of the host. Of pages of 500 words, 1 window in 64 matches by chance.
+_SKETCH_VALUES_PER_PAGE = 1 << 15
+_HASH_VALUES = 1 << 64
+
+
+class GroupWindows:
+    """A group's side of both exchanges, from the hashes of its windows. All of a host's groups agree on its size."""
+
+    def __init__(self, hashes: np.ndarray, host_pages: int):
+        ordered = np.sort(np.append(hashes, np.full(2, EVERY_PAGE, np.uint64)))
+        bounds = run_bounds(ordered)
+        self._windows, self._repeated = ordered[bounds[:-1]], np.diff(bounds) > 1
+        self._span = _HASH_VALUES // (host_pages // _TALLY_PAGES + _SPARE_TALLY_LANES) + 1
+        self._step = _HASH_VALUES // (host_pages * _SKETCH_VALUES_PER_PAGE) + 1
+
+    def sketches(self) -> list[dict]:
+        """The ``sketch`` for each ``lane``."""
+        leading = self._windows % self._span // self._step
+        return [{"lane": lane, "sketch": packed_rising(leading[part])} for lane, part in self._parts(self._windows)]
+
+    def suspects(self, matches: Mapping[int, bytes]) -> np.ndarray:
+        """The sorted hashes of the windows that may be repeated, given each lane's answer. ``EVERY_PAGE`` is first."""
+        suspect = self._repeated.copy()
+        for lane, part in self._parts(self._windows):
+            suspect[part.start + unpacked_rising(matches.get(lane, b""))] = True
+        return self._windows[suspect]
+
+    def sightings(self, suspects: np.ndarray, counts: np.ndarray, places: np.ndarray, names: np.ndarray) -> list[dict]:
+        """For each ``lane``: its ``windows``, with their ``counts`` of editions that no other group has.
+
+        The other editions must count once in the host, so they go by name. Their windows are given as ascending
+        ``places`` among the suspects, each beside an edition's name, and sent as ``cells`` of editions by windows.
+        """
+        messages = []
+        for lane, part in self._parts(suspects):
+            pairs = slice(*np.searchsorted(places, [part.start, part.stop]))
+            editions, rows = np.unique(names[pairs], return_inverse=True)
+            message = {
+                "windows": packed_rising(suspects[part] % self._span),
+                "counts": packed(counts[part]),
+                "editions": editions.astype("<i8").tobytes(),
+                "cells": packed_rising(np.sort(rows * (part.stop - part.start) + places[pairs] - part.start)),
+            }
+            messages.append({"lane": lane} | message)
+        return messages
+
+    def _parts(self, windows: np.ndarray) -> Iterator[tuple[int, slice]]:
+        lanes = windows // self._span
+        bounds = run_bounds(lanes)
+        return zip(lanes[bounds[:-1]].tolist(), map(slice, bounds.tolist(), bounds[1:].tolist()))
+
 
-def unpacked(table: bytes) -> np.ndarray:
-    """The two rows of a packed table."""
-    return np.frombuffer(table, "<i8").reshape(2, -1)
+def matched(messages: Sequence[dict]) -> Iterator[bytes]:
+    """For each sketch that a lane has received: the places of its values that occur more than once in all of them."""
+    sketches = [unpacked_rising(message["sketch"]) for message in messages]
+    values = np.concatenate(sketches)
+    order = np.argsort(values, kind="stable")
+    twins, is_match = np.flatnonzero(np.diff(values[order]) == 0), np.zeros(len(values), bool)
+    is_match[order[twins]] = is_match[order[twins + 1]] = True
+    return (packed_rising(np.flatnonzero(part)) for part in _split_like(is_match, sketches))
 
 
-def dealt_out(table: np.ndarray, lanes: int) -> dict[int, bytes]:
-    """The packed part of a table for each lane that tallies some of its windows."""
-    lane_of = table[0] % lanes
-    order = np.argsort(lane_of.astype(np.min_scalar_type(lanes)), kind="stable")
-    table, lane_of = table.take(order, axis=1), lane_of[order]
-    bounds = run_bounds(lane_of).tolist()
-    return {int(lane_of[start]): _packed(table[:, start:end]) for start, end in zip(bounds, bounds[1:])}
+def tallied(messages: Sequence[dict]) -> Iterator[bytes]:
+    """For each message of sightings that a lane has received: its windows' numbers of distinct pages."""
+    windows = [unpacked_rising(message["windows"], np.uint64) for message in messages]
+    distinct, codes = np.unique(np.concatenate(windows), return_inverse=True)
+    parts, named = _split_like(codes, windows), []
+    for message, part in zip(messages, parts):
+        rows, places = np.divmod(unpacked_rising(message["cells"]), len(part))
+        named.append(np.stack((np.frombuffer(message["editions"], "<i8")[rows], part[places])))
+    names, named_codes = np.hstack(named)
+    pairs = np.sort(np.unique(names, return_inverse=True)[1] * len(distinct) + named_codes)
+    totals = np.bincount(pairs[run_bounds(pairs)[:-1]] % len(distinct), minlength=len(distinct))
+    np.add.at(totals, codes, np.concatenate([unpacked(message["counts"]) for message in messages]))
+    return (packed(totals[part]) for part in parts)
 
 
-def tallied(counted: Sequence[bytes], named: Sequence[bytes]) -> Iterator[bytes]:
-    """For each group's pair of tables: its repeated windows and ``EVERY_PAGE`` over their numbers of distinct pages."""
-    tables = list(map(unpacked, (*counted, *named)))
-    ends = np.cumsum([table.shape[1] for table in tables])
-    (hashes, values), first_named = np.hstack(tables), ends[len(counted) - 1]
-    windows, codes = np.unique(hashes, return_inverse=True)
-    editions = np.unique(values[first_named:], return_inverse=True)[1]
-    pairs = np.sort(editions * len(windows) + codes[first_named:])
-    totals = np.bincount(pairs[run_bounds(pairs)[:-1]] % len(windows), minlength=len(windows))
-    np.add.at(totals, codes[:first_named], values[:first_named])
-    repeated = (totals > 1) | (windows == EVERY_PAGE)
-    parts = [part[repeated[part]] for part in np.split(codes, ends[:-1])]
-    for found in map(np.union1d, parts[: len(counted)], parts[len(counted) :]):
-        yield _packed(np.stack((windows[found], totals[found])))
+def totals_of(tallies: Mapping[int, bytes]) -> np.ndarray:
+    """The number of distinct pages for each of a group's suspects, given each lane's answer."""
+    return np.concatenate([unpacked(tallies[lane]) for lane in sorted(tallies)])
 
 
-def _packed(table: np.ndarray) -> bytes:
-    return table.astype("<i8", copy=False).tobytes()
+def _split_like(joined: np.ndarray, parts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return np.split(joined, np.cumsum([len(part) for part in parts])[:-1])

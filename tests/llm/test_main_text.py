@@ -5,7 +5,7 @@ import re
 import numpy as np
 import pytest
 
-from feedwright.llm import queries
+from feedwright.llm import packing, queries
 from feedwright.llm.main_text import Extraction, extract_main_text
 from feedwright.llm.suffix_arrays import covering_max, suffix_array, window_support
 from feedwright.llm.tables import read_corpus_table
@@ -125,8 +125,29 @@ def test_pages_are_parsed_and_shuffled_once(spark, sample_dir):
     texts.collect()
     plan = texts._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.count("ArrowEvalPython") == 1
-    # One of the two exchanges by lane moves the pages, and the other the hashes of their windows.
-    assert len(re.findall(r"- Exchange hashpartitioning\(host#\w+, lane#\w+, \d+\), REPARTITION", plan)) == 2
+    # Of the three exchanges by lane, one moves the pages, one their windows' sketches, and one the suspects' hashes.
+    assert len(re.findall(r"- Exchange hashpartitioning\(host#\w+, lane#\w+, \d+\), REPARTITION", plan)) == 3
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [0, 0, 1], [2, 2, 2, 90_000], [2**64 - 1], [0, 2**63, 2**64 - 1]])
+def test_packed_numbers_come_back(numbers):
+    given = np.array(numbers, np.uint64)
+    assert packing.unpacked(packing.packed(given), np.uint64).tolist() == numbers
+    assert packing.unpacked_rising(packing.packed_rising(given), np.uint64).tolist() == numbers
+
+
+def test_a_split_host_shuffles_fewer_bytes_than_its_pages_have(spark):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    articles = [prose(100 + number, 2000) for number in range(300)]
+    pages = [(n, f"http://hot.test/{n}", unmarked_page(n, [article])) for n, article in enumerate(articles)]
+    before = shuffled_bytes()
+    texts = extract_main_text(frame(spark, pages, SCHEMA), Extraction(lane_pages=100))
+    assert rows_of(texts, "page_id", "text") == list(enumerate(articles))
+    assert 0 < shuffled_bytes() - before < sum(len(page) for _, _, page in pages)
 
 
 def test_a_revealed_layout_confines_the_text_to_its_article(spark):
