@@ -45,6 +45,7 @@ _MOST_LANES = 50_000
 _PLACES = 6
 _LANE = ["host", "lane"]
 _GROUP = "host bigint, home bigint, leader bigint, part bigint"
+_BLOCKS = "lines binary, chars int, slots array<bigint>, zones array<tinyint>, depths array<int>, edition bigint"
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction(), key
     columns are left out.
     """
 
-    @F.arrow_udf("lines binary, chars int, slots array<bigint>, zones array<tinyint>, depths array<int>, edition bigint")
+    @F.arrow_udf(_BLOCKS)
     def blocks(sources: pa.Array) -> pa.Array:
         columns = [list(zip(*page_blocks(source))) or [()] * 4 for source in sources.to_pylist()]
         lists = {"slots": pa.list_(pa.int64()), "zones": pa.list_(pa.int8()), "depths": pa.list_(pa.int32())}
