series_revision_history: shuffle an ordinary series once

Symptom: 44 MB of input caused 345 MB of shuffle writes and 636 MB of shuffle reads.
Evidence: The 120 MB of stored values were read three times (range sampling, revised keys, settled keys), and every revised key went through the chain of block shuffles that only very long histories need.
Fix: Count rows per series. An ordinary series is dealt out once, to a number of tasks that follows the row count, and is reduced and ordered there. Crowded series keep the block timeline; their ids are broadcast only within 32 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1264 -> 960 s, shuffle 3.93 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.17 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 747 -> 369 MB; at 6 GB of input CPU 5031 -> 3820 s, shuffle 23.89 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 7.03 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 1145 -> 901 s, shuffle 3.36 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.26 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 749 -> 268 MB.

@@ -1,5 +1,7 @@
 """Joins that stay spread out when one key has most of the rows, and that leave wide rows where they are."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ BROADCAST_BYTES = 32 << 20
 # A crowded key is cut finer than a task's share of rows, since hashing may send several lanes to one task.
 _LANES_PER_TASK = 8
 
+# A key is dealt out whole only if at least this many of its size fit into one task.
+_WHOLE_KEYS_PER_TASK = 32
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join to a ``summary`` that was aggregated by the join key, in a form whose hot keys Spark can split.
@@ -32,6 +37,13 @@ def stage_for_join(table: DataFrame, purpose: str, /, **measures: Column) -> tup
     return F.broadcast(staged) if (found["text_bytes"] or 0) <= BROADCAST_BYTES else staged, found
 
 
+def crowded_keys(key: str, *tables: DataFrame) -> DataFrame:
+    """The values of ``key`` that have too many rows in these tables to go to one task, staged for a join."""
+    sizes = reduce(DataFrame.union, (table.select(key) for table in tables)).groupBy(key).count()
+    crowded = sizes.where(F.col("count") * _WHOLE_KEYS_PER_TASK > partitions.ROWS_PER_TASK)
+    return stage_for_join(crowded.select(key), "crowded-keys")[0]
+
+
 def join_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left join to a narrow ``table``, such that no task has to sort all the rows of a hot key.
 

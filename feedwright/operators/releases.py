@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions import cells, times, urls
 from feedwright.layout import CURRENT_FILE_SUFFIX
+from feedwright.operators.joins import crowded_keys
 from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key
 from feedwright.operators.ordering import first_per
 from feedwright.operators.partitions import task_count
@@ -18,6 +19,9 @@ from feedwright.sources.data_files import file_observations, published_data_file
 # A stored value has no valid_from, so it sorts before every release.
 _STATES = Timeline(OBSERVATION_KEY, "valid_from", "value")
 
+# A task that builds whole histories holds its rows in two hash tables and a sort, so it gets a third of the usual rows.
+_HISTORY_COPIES = 3
+
 
 def stored_values(observations: DataFrame) -> DataFrame:
     """The last row of each whole key, with or without a value."""
@@ -48,8 +52,33 @@ def newer_prints(current: DataFrame, updates: DataFrame) -> DataFrame:
 def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     """Each value that a key has held, numbered in ``version``, with ``valid_from`` and ``valid_to``.
 
-    Most keys never see a release. They have one version and bypass the ordering steps.
+    An ordinary series is shuffled once, to the task that does all the rest. A crowded series is reduced first and
+    then ordered in blocks, which takes several shuffles but spreads even one key's releases over many tasks.
     """
+    tables = observations, updates
+    crowded, tasks = crowded_keys("series_id", *tables), _HISTORY_COPIES * task_count(*tables)
+    ordinary = (rows.join(crowded, "series_id", "left_anti") for rows in tables)
+    oversized = (rows.join(crowded, "series_id", "left_semi") for rows in tables)
+    return _history_by_series(*ordinary, tasks).unionByName(_history_in_blocks(*oversized))
+
+
+def _history_by_series(observations: DataFrame, updates: DataFrame, tasks: int) -> DataFrame:
+    """The history of series that each fit into one task. Its aggregate and its windows share one shuffle."""
+    key = list(OBSERVATION_KEY)
+    stored = observations.withColumnRenamed("row_id", "id").withColumn("is_new", F.lit(False))
+    prints = updates.withColumnsRenamed({"update_id": "id", "published_at": "valid_from"})
+    rows = stored.unionByName(prints.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    dealt = rows.select("id", *key, "value", "is_new", "valid_from").repartition(tasks, "series_id")
+    states = _last_value(dealt, "id", "is_new", "valid_from")
+
+    in_order = Window.partitionBy(*_STATES.keys).orderBy(_STATES.time, _STATES.tie)
+    changes = _without_reprints(states.withColumn("before", F.lag(F.struct("value")).over(in_order)))
+    version, valid_to = F.row_number().over(in_order), F.lead("valid_from").over(in_order)
+    return changes.select(*key, version.alias("version"), "value", "valid_from", valid_to.alias("valid_to"))
+
+
+def _history_in_blocks(observations: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history of keys with any number of releases. Those without one bypass the ordering steps."""
     key = list(OBSERVATION_KEY)
     no_time = F.lit(None).cast("timestamp")
     prints = updates.withColumnRenamed("published_at", "valid_from")
@@ -59,9 +88,7 @@ def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     stored = _last_value(observations, "row_id").join(touched, key, "left").withColumn("valid_from", no_time)
 
     states = stored.where(F.col("touched")).drop("touched").unionByName(released)
-    compared = _STATES.with_previous(_STATES.cut(states), "before", F.struct("value"))
-    is_reprint = F.col("before").isNotNull() & F.col("value").eqNullSafe(F.col("before.value"))
-    changes = compared.where(~is_reprint).drop("before")
+    changes = _without_reprints(_STATES.with_previous(_STATES.cut(states), "before", F.struct("value")))
     numbered = _STATES.with_running_count(changes, "version", F.lit(True))
     revised = _STATES.with_next(numbered, "valid_to", F.col("valid_from"))
 
@@ -70,6 +97,12 @@ def revision_history(observations: DataFrame, updates: DataFrame) -> DataFrame:
     return revised.select(columns).unionByName(settled.select(columns))
 
 
+def _without_reprints(states: DataFrame) -> DataFrame:
+    """Drop the states that repeat the value ``before`` them."""
+    is_reprint = F.col("before").isNotNull() & F.col("value").eqNullSafe(F.col("before.value"))
+    return states.where(~is_reprint).drop("before")
+
+
 def values_as_of(observations: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
     """Every key's value as it stood at ``moment``, and the release that it came from, if any."""
     known = latest_prints(updates.where(F.col("published_at") <= times.instant(moment)))
