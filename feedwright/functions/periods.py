@@ -12,6 +12,8 @@ HALF_YEARS = ("S01", "S02")
 # Each annual-average code, with the periods whose mean it is.
 ANNUAL_AVERAGES = {"Q05": QUARTERS, "M13": MONTHS, "S03": HALF_YEARS}
 
+STANDARD_CODES = (*QUARTERS, *MONTHS, *HALF_YEARS, *ANNUAL_AVERAGES)
+
 
 def quarter_code(number: Column) -> Column:
     """``Q03`` for 3."""

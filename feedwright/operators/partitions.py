@@ -8,6 +8,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwright.scratch import stage
+
 ROWS_PER_TASK = 1_000_000
 
 
@@ -19,3 +21,24 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
 def task_count(*tables: DataFrame) -> int:
     """How many tasks the rows of these tables need. They are counted, so they should come straight from a scan."""
     return tasks_for(tables[0].sparkSession, sum(table.count() for table in tables))
+
+
+def stage_in_tasks(rows: DataFrame, purpose: str, tasks: int) -> DataFrame:
+    """Stage ``rows``, with this many tasks for each shuffle that Spark adds by itself.
+
+    ``repartition`` would move an aggregate's rows before they are reduced. The shuffle after the reduction can be
+    sized only by the session's settings, so they are changed while the rows are computed, and then put back.
+    """
+    conf = rows.sparkSession.conf
+    settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    before = {name: conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        return stage(rows, purpose)
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)

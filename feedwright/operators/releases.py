@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedwright.functions import cells, times, urls
+from feedwright.functions import cells, periods, times, urls
 from feedwright.layout import CURRENT_FILE_SUFFIX
 from feedwright.operators.joins import crowded_keys
 from feedwright.operators.observations import OBSERVATION_KEY, has_whole_key
 from feedwright.operators.ordering import first_per
-from feedwright.operators.partitions import task_count
+from feedwright.operators.partitions import stage_in_tasks, task_count
 from feedwright.operators.reports import best_of_years, has_period_prefix, ranked_sum
 from feedwright.operators.timelines import Timeline
 from feedwright.scratch import stage
@@ -133,38 +133,57 @@ def revision_sizes(updates: DataFrame) -> DataFrame:
 def best_year_changes(observations: DataFrame, updates: DataFrame, period_prefix: str = "Q") -> DataFrame:
     """Each series' best year and its sum, before and after the releases.
 
-    Nearly every key occurs once, so reducing before the shuffle would save little. The rows are dealt out by series
-    and year, which spreads a hot series too, and one task then picks a year's values and sums them.
+    Nearly every key occurs once, so reducing by key would save little. A year's periods are folded into one row
+    instead, before the shuffle, which also thins out a hot series.
     """
     wanted, tasks = has_period_prefix(period_prefix) & has_whole_key(), task_count(observations, updates)
     stored = observations.where(wanted).select(*OBSERVATION_KEY, "value", "row_id", F.lit(False).alias("is_new"))
-    prints = latest_prints(updates.where(wanted).repartition(tasks, *OBSERVATION_KEY))
-    released = prints.select(*OBSERVATION_KEY, "value", F.lit(True).alias("is_new"))
-    rows = stored.unionByName(released, allowMissingColumns=True).repartition(tasks, "series_id", "year")
-    is_new = F.col("is_new")
-    keys = rows.groupBy(*OBSERVATION_KEY).agg(
-        F.bool_or(~is_new).alias("was_stored"),
-        F.bool_or(is_new).alias("was_released"),
-        F.max_by("value", "row_id").alias("old"),
-        F.max(F.when(is_new, F.col("value"))).alias("new"),
-    )
-    years = keys.groupBy("series_id", "year").agg(
-        F.bool_or("was_stored").alias("was_stored"),
-        ranked_sum(F.col("old")).alias("old_total"),
-        ranked_sum(F.when(F.col("was_released"), F.col("new")).otherwise(F.col("old"))).alias("new_total"),
+    released = latest_prints(updates.where(wanted)).select(*OBSERVATION_KEY, "value", F.lit(True).alias("is_new"))
+    subtotals = _year_subtotals(stored.unionByName(released, allowMissingColumns=True), period_prefix)
+    by_year = subtotals.repartition(tasks, "series_id").groupBy("series_id", "year")
+    years = by_year.agg(
+        F.bool_or("was_stored").alias("was_stored"), F.sum("old").alias("old_total"), F.sum("new").alias("new_total")
     )
-    by_series = years.repartition(tasks, "series_id").groupBy("series_id")
-    best = by_series.agg(
+    best = years.groupBy("series_id").agg(
         best_of_years(F.col("old_total"), F.col("was_stored")).alias("old"),
         best_of_years(F.col("new_total"), F.lit(True)).alias("new"),
     )
-    return best.select(
+    return stage_in_tasks(best, "best-years", tasks).select(
         "series_id",
         *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("old", "new") for name in ("year", "value")),
         (~F.col("old.year").eqNullSafe(F.col("new.year"))).alias("year_changed"),
     )
 
 
+def _year_subtotals(rows: DataFrame, period_prefix: str) -> DataFrame:
+    """Each year's ``old`` and ``new`` sum, from stored rows and at most one print per key, which ``is_new``.
+
+    A year's standard periods share one row. A period of any other spelling has a row of its own.
+    """
+    period, is_new = F.col("period"), F.col("is_new")
+    codes = [code for code in periods.STANDARD_CODES if code.startswith(period_prefix)]
+    is_odd = ~period.isin(codes)
+    slots = [*(period == code for code in codes), is_odd]
+
+    def old_value(slot: Column) -> Column:
+        return F.max_by("value", F.when(slot, F.col("row_id")))
+
+    def new_value(slot: Column) -> Column:
+        return F.when(F.bool_or(slot & is_new), F.max(F.when(slot & is_new, F.col("value")))).otherwise(old_value(slot))
+
+    group = ["series_id", "year", "odd_period"]
+    grouped = rows.withColumn("odd_period", F.when(is_odd, period)).groupBy(*group)
+    folded = grouped.agg(
+        F.bool_or(~is_new).alias("was_stored"),
+        F.array(*map(old_value, slots)).alias("old"),
+        F.array(*map(new_value, slots)).alias("new"),
+    )
+    values = folded.select(*group, "was_stored", F.inline(F.arrays_zip("old", "new")))
+    return values.groupBy(*group).agg(
+        F.bool_or("was_stored").alias("was_stored"), *(ranked_sum(F.col(side)).alias(side) for side in ("old", "new"))
+    )
+
+
 def fresh_observations(feeds: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of each feed's fresh file, which is the first current file by name in its directory.
 

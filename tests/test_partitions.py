@@ -76,6 +76,15 @@ def test_best_years_of_more_series_are_compared_by_more_tasks(spark, names):
     assert tasks >= 20 * len(names) / TASK_ROWS
 
 
+def test_a_staged_aggregate_gets_its_tasks_and_leaves_the_settings_as_they_were(spark):
+    settings, counts = spark.conf.getAll, spark.range(1000).groupBy(F.col("id") % 500).count()
+    staged = partitions.stage_in_tasks(counts.select(F.spark_partition_id().alias("task")), "counts", 13)
+    assert rows_of(staged.distinct()) == [(task,) for task in range(13)]
+    with pytest.raises(Exception, match="machine lost"):
+        partitions.stage_in_tasks(counts.where(F.raise_error("machine lost").isNull()), "counts", 13)
+    assert spark.conf.getAll == settings
+
+
 def test_more_keys_are_searched_for_conflicts_by_more_tasks(spark, names):
     once = quarterly(spark, dict.fromkeys([*names, None], [0.0, 1.0, None, None] + [2.0] * 16))
     again = quarterly(spark, dict.fromkeys([names[0], None], [-0.0, 3.0, None, 4.0]))

@@ -82,3 +82,67 @@ def test_the_many_releases_of_one_key_are_spread_over_tasks(spark, monkeypatch):
     versions, tasks = map(list, zip(*found))
     assert versions == [1] * len(NAMES) + list(range(2, 3002))
     assert max(map(tasks.count, set(tasks))) < 1500
+
+
+@pytest.fixture
+def unstaged(monkeypatch):
+    """Leave results unwritten, so that their whole plan can be seen."""
+    monkeypatch.setattr(partitions, "stage", lambda rows, purpose: rows, raising=False)
+
+
+def test_best_years_shuffle_a_row_per_year_rather_than_per_period(spark, unstaged):
+    stored = quarterly(spark, dict.fromkeys(NAMES, [1.0] * 20))
+    prints = frame(spark, [(n, at(days=n), name, 2004, "Q04", n / 2) for name in NAMES for n in range(4)], PRINTS)
+    changes = releases.best_year_changes(stored, prints)
+    assert 0 < shuffled_rows(changes) < 0.7 * stored.count()
+    assert rows_of(changes) == [(name, 2000, 4.0, 2004, 4.5, True) for name in NAMES]
+
+
+@pytest.mark.parametrize("period", ["Q01", "Q1"])
+def test_best_years_reduce_a_hot_key_before_any_shuffle(spark, unstaged, period):
+    copies = spark.range(10_000, numPartitions=4).selectExpr(
+        "id AS row_id", "'A' AS series_id", "int(2000 + id % 2) AS year", f"'{period}' AS period", "double(id) AS value"
+    )
+    prints = copies.withColumns({"update_id": -F.col("row_id"), "published_at": F.lit(at())}).drop("row_id")
+    changes = releases.best_year_changes(copies, prints)
+    assert 0 < shuffled_rows(changes) < 100
+    assert rows_of(changes) == [("A", 2001, 9999.0, 2001, 1.0, False)]
+
+
+@pytest.mark.parametrize(("prefix", "old", "new"), [("Q", 3, 1), ("M", 12, 12), ("A", 48, 96), ("", 63, 109)])
+def test_best_years_sum_every_period_with_the_prefix_however_it_is_spelled(spark, prefix, old, new):
+    codes = ["Q05", "Q1", "M01", "M13", "A01", "A02"]
+    stored = frame(spark, [(n, "A", 2000, code, 2.0**n) for n, code in enumerate(codes)], STORED)
+    prints = frame(spark, [(1, at(), "A", 2000, "Q1", None), (2, at(), "A", 2000, "A01", 64.0)], PRINTS)
+    assert rows_of(releases.best_year_changes(stored, prints, prefix)) == [("A", 2000, old, 2000, new, False)]
+
+
+def test_best_years_of_null_repeated_and_missing_rows(spark):
+    keyless = [(None, 2000, "Q01", 99.0), ("A", None, "Q01", 99.0), ("A", 2000, None, 99.0)]
+    rows = [
+        (1, "A", 2000, "Q01", 9.0),
+        (2, "A", 2000, "Q01", 0.3),
+        (2, "A", 2000, "Q01", 0.3),
+        (3, "A", 2001, "Q1", 0.1),
+        (4, "A", 2001, "Q05", 0.2),
+        (5, "A", 2002, "M01", 50.0),
+        (None, "B", 2000, "Q01", 4.0),
+        *((9, *cells) for cells in keyless),
+    ]
+    later = [
+        (1, at(days=2), "A", 2000, "Q01", 7.0),
+        (2, at(days=2), "A", 2000, "Q01", None),
+        (3, at(days=1), "A", 2000, "Q01", 8.0),
+        (4, None, "C", 2003, "Q02", -1.0),
+        (4, None, "C", 2003, "Q02", -1.0),
+        *((9, at(), *cells) for cells in keyless),
+    ]
+
+    def changes(rows: list[tuple], later: list[tuple]) -> list[tuple]:
+        return rows_of(releases.best_year_changes(frame(spark, rows, STORED), frame(spark, later, PRINTS)))
+
+    valueless, new = ("B", 2000, None, 2000, None, False), ("C", None, None, 2003, -1.0, True)
+    assert changes(rows, later) == [("A", 2000, 0.3, 2001, 0.3, True), valueless, new]
+    assert changes(rows, []) == [("A", 2000, 0.3, 2000, 0.3, False), valueless]
+    assert changes([], later) == [("A", None, None, 2000, None, True), new]
+    assert changes([], []) == []
