stream_hourly_message_counts: parse and remember each message once

Symptom: Counting 11 MB of messages took 24 CPU seconds, or 2,207 per GB.
Evidence: Every body was read and parsed twice (731,805 rows read), and every message id passed two state stores, although only busy feeds need the first.
Fix: Classify once into one narrow shuffle that all three counts read, and thin out only the feeds in lanes. Spark cannot resume the new plan from an earlier checkpoint of this stream, so replay its input into a new store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 958 -> 891 s, shuffle 0.31 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2384 -> 1563 s, shuffle 1.61 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.65 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 910 -> 863 s, shuffle 0.29 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.11 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feedwright import schemas
 from feedwright.functions import times
+from feedwright.functions.reuse import shared
 from feedwright.layout import SNAPSHOT_PREFIX, SNAPSHOT_SUFFIX
 from feedwright.operators import notices, versions
 from feedwright.scratch import stage_and_measure
@@ -39,14 +40,18 @@ def count_by_hour(messages: DataFrame, store: Store) -> list[DataStreamWriter]:
     """Keep the numbers of deliveries, distinct messages and distinct feeds per UTC hour and kind.
 
     A stream cannot count distinct values directly. So each delivery names its message and its feed, and
-    only the first mention of each reaches the running count. A busy feed's mentions are first thinned out
-    in several lanes, since streaming deduplication does nothing before its shuffle.
+    only the first mention of each reaches the running count. Streaming deduplication does nothing before its
+    shuffle, so a busy feed's mentions are first thinned out in lanes, by the task that read them.
+
+    The three counts read one shuffle of narrow rows, so that each body is parsed only once.
     """
     group = ["hour_start", "kind"]
-    deliveries = classify_messages(messages).withColumn("hour_start", times.slot_start(F.col("sent_at"), times.HOUR))
-    laned = deliveries.withColumn("lane", F.pmod(F.xxhash64("message_id"), F.lit(_MENTION_LANES)))
-    thinned = laned.unpivot([*group, "lane"], ["message_id", "feed_id"], "counted", "id").dropDuplicates()
-    mentions = thinned.drop("lane").dropDuplicates()
+    classified = classify_messages(messages).withColumn("hour_start", times.slot_start(F.col("sent_at"), times.HOUR))
+    lane = (F.spark_partition_id() % _MENTION_LANES).cast("bigint")
+    laned = classified.select(*group, lane.alias("lane"), "message_id", "feed_id")
+    deliveries = shared(laned.repartition(*group, "lane", "feed_id"))
+    feeds = deliveries.unpivot([*group, "lane"], "feed_id", "counted", "id").dropDuplicates().drop("lane")
+    mentions = feeds.unionByName(deliveries.unpivot(group, "message_id", "counted", "id")).dropDuplicates()
     tallies = mentions.drop("id").unionByName(deliveries.select(*group, F.lit("delivery").alias("counted")))
     counters = {"deliveries": "delivery", "messages": "message_id", "feed_count": "feed_id"}
     counts = tallies.groupBy(*group).agg(

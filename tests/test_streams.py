@@ -95,6 +95,36 @@ def test_hourly_counts_tell_deliveries_messages_and_feeds_apart(store, feed_stre
     assert rows_of(store.hourly_counts.read()) == [(at(), "other", 4, 3, 2), (at(days=9), "broken", 1, 1, 1)]
 
 
+def test_hourly_counts_take_null_as_an_id_and_a_reused_id_once_per_hour_and_kind(store, feed_stream):
+    rows = [(None, None, at()), (1, 1, at()), (1, 2, at()), (1, 1, at(hours=1)), (1, 1, at(), "{"), (2, 1, None)]
+    for landed in ([], rows * 2, rows):
+        feed_stream(monitors.count_by_hour, queue_messages=landed)
+    assert rows_of(store.hourly_counts.read()) == [
+        (None, "other", 3, 1, 1),
+        (at(), "broken", 3, 1, 1),
+        (at(), "other", 9, 2, 3),
+        (at(hours=1), "other", 3, 1, 1),
+    ]
+
+
+@pytest.fixture
+def busy_hour(spark, store, tmp_path):
+    """The progress of a batch of hourly counts over three files, each with a hundred messages of one feed."""
+    for first in (0, 100, 200):
+        data_dir = land(tmp_path / "data", queue_messages=[(first + n, 1, at(), "{}") for n in range(100)])
+    (writer,) = monitors.count_by_hour(follow_table(spark, data_dir, "queue_messages"), store)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert rows_of(store.hourly_counts.read()) == [(at(), "other", 300, 300, 1)]
+    return query.recentProgress[0]
+
+
+def test_hourly_counts_read_and_remember_each_message_once(busy_hour):
+    assert busy_hour.numInputRows == 300
+    counts, lanes, mentions = sorted(state.numRowsUpdated for state in busy_hour.stateOperators)
+    assert counts == 1 and lanes <= 3 and mentions == 301
+
+
 def test_notice_matching_equals_trying_every_pair(store, feed_stream):
     generator = random.Random(6)
     key = "api-data/a.json"
